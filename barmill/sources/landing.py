@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.sources.storage import Folder
 from barmill.sources.versions import VersionedFolder
 
-LANDING_GLOB = "*_raw_*.csv"
+# A little wider than *_raw_*.csv, which the parser applies, as a leading underscore is stored encoded.
+_GLOB = "*raw_*.csv"
 
 
 def run_folder(spark: SparkSession, landing_dir: str, run_date: date) -> VersionedFolder:
@@ -40,7 +41,7 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def read_files(spark: SparkSession, folder_uris: list[str]) -> DataFrame:
     """``file_name`` and ``csv_text`` of the landing files that lie directly in some folders."""
-    texts = spark.read.text(folder_uris, wholetext=True, pathGlobFilter=LANDING_GLOB)
+    texts = spark.read.text(folder_uris, wholetext=True, pathGlobFilter=_GLOB)
     files = texts.selectExpr(_FILE_NAME, "value as csv_text")
     # Spark's readers pass over files of no bytes, but a load has to report them.
     empty = [unquote(name) for uri in folder_uris for name in _empty_files(uri)]
@@ -57,7 +58,7 @@ def stream_landing(spark: SparkSession, landing_dir: str, files_per_batch: int |
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file that was held up for weeks, and kept its old modification time, must still load.
     texts = reader.option("maxFileAge", "36500d").text(
-        str(landing_dir), wholetext=True, pathGlobFilter=LANDING_GLOB, recursiveFileLookup=True
+        str(landing_dir), wholetext=True, pathGlobFilter=_GLOB, recursiveFileLookup=True
     )
     since_1970 = "unix_micros(_metadata.file_modification_time) * interval 1 microsecond"
     arrived_at = f"timestamp_ntz'1970-01-01 00:00:00' + {since_1970} as arrived_at"
@@ -111,7 +112,7 @@ _FILE_NAME = f"{_percent_decoded(_percent_decoded('_metadata.file_name'))} as fi
 def _empty_files(folder_uri: str) -> list[str]:
     system, path = _arrow_location(folder_uri)
     listing = system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
-    return [f.base_name for f in listing if f.size == 0 and fnmatchcase(f.base_name, LANDING_GLOB)]
+    return [f.base_name for f in listing if f.size == 0 and fnmatchcase(f.base_name, _GLOB)]
 
 
 def _arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:

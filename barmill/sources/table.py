@@ -106,7 +106,8 @@ class Table:
     def compact(self) -> None:
         """Rewrite the many folders of appends and upserts as one, in key order."""
         head = self.head()
-        self.replace(self._clustered(head), head)
+        if len(head.folders) + len(head.upserts) > 1:
+            self.replace(self._clustered(head), head)
 
     def as_sql(self) -> str:
         """A query for the table's present rows, to define a catalog view with."""
