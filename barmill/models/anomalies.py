@@ -81,6 +81,8 @@ def _own_surprises(bars: DataFrame) -> DataFrame:
         "low_price <= 0 or volume < 0 or high_price < greatest(open_price, close_price) "
         "or low_price > least(open_price, close_price)"
     )
+    # A short past is a poor yardstick, so it makes for smaller surprises.
+    confidence = f"past / (past + {_PRIOR_BARS})"
     return (
         bars.withColumn("log_volume", F.expr("ln(1D + greatest(volume, 0))"))
         .withColumns(
@@ -103,16 +105,17 @@ def _own_surprises(bars: DataFrame) -> DataFrame:
                 "usual_move": usual("move", RETURN_CAP),
                 "usual_range": usual("range", RETURN_CAP),
                 "usual_change": usual("volume_change", 2),
+                "past": F.count("*").over(trailing(_RECENT_BARS, skip=1)),
             }
         )
         .selectExpr(
             "symbol",
             "trade_date",
             "impossible",
-            "move / usual_move as move",
-            "gap / usual_move as gap",
-            "range / usual_range as range",
-            "volume_change / usual_change as volume",
+            f"{confidence} * move / usual_move as move",
+            f"{confidence} * gap / usual_move as gap",
+            f"{confidence} * ln((range / usual_range + 1) / 2) as range",
+            f"{confidence} * volume_change / usual_change as volume",
         )
     )
 

@@ -110,12 +110,18 @@ class _Smoother:
         sizes.T[self._exists.T] = np.abs(histories.flatten().to_numpy())
         # An unchanged close is mostly a frozen feed, and is evidence for neither state.
         self._moved = sizes > 0
-        usual = np.where(self._moved.any(axis=0), sizes.sum(axis=0), 1) / np.maximum(self._moved.sum(axis=0), 1)
-        self._squares = np.minimum(sizes / usual, _CLIP) ** 2
         self._leave = model.leave
-        self._densities = [np.where(self._moved, np.exp(-self._squares / (2 * v)) / np.sqrt(v), 1) for v in model.variance]
-        self._forward()
-        self._backward()
+        # A symbol's scale is first its mean move. That overstates it for a symbol that was
+        # often turbulent, so it is estimated once more in the light of the states found.
+        expected_size = np.ones(sizes.shape)
+        for _ in range(2):
+            scale = (sizes / expected_size).sum(axis=0) / np.maximum(self._moved.sum(axis=0), 1)
+            self._squares = np.minimum(sizes / np.where(scale > 0, scale, 1), _CLIP) ** 2
+            self._forward(*(np.where(self._moved, np.exp(-self._squares / (2 * v)) / v**0.5, 1) for v in model.variance))
+            self._backward()
+            calm_size, turbulent_size = np.sqrt(np.multiply(model.variance, 2 / np.pi))
+            expected_size = calm_size + self.smoothed * (turbulent_size - calm_size)
+        self._scale = scale
 
     def per_return(self, matrix: np.ndarray) -> np.ndarray:
         return np.clip(matrix.T[self._exists.T], 0, 1)
@@ -132,15 +138,15 @@ class _Smoother:
                 (states * self._squares).sum(axis=(1, 2)),
                 (states[:, :-1] * followed).sum(axis=(1, 2)),
                 [flares[followed].sum(), calms[followed].sum()],
-                np.log(self._evidence[self._moved]).sum(),
+                np.log(self._evidence[self._moved] / (self._scale * self._moved)[self._moved]).sum(),
             ]
         )
 
-    def _forward(self) -> None:
+    def _forward(self, calm_density: np.ndarray, turbulent_density: np.ndarray) -> None:
         flare, calm_down = self._leave
         self._predicted, self._evidence, self.filtered = np.empty((3, *self._exists.shape))
         chance = flare / (flare + calm_down)
-        for step, (if_calm, if_turbulent) in enumerate(zip(*self._densities)):
+        for step, (if_calm, if_turbulent) in enumerate(zip(calm_density, turbulent_density)):
             self._predicted[step] = chance
             self._evidence[step] = chance * if_turbulent + (1 - chance) * if_calm
             self.filtered[step] = chance * if_turbulent / self._evidence[step]

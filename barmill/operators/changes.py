@@ -56,12 +56,17 @@ def daily_changes(mart: DataFrame, new_bars: DataFrame) -> DataFrame:
 
 
 def monthly_changes(mart: DataFrame, all_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """All monthly-mart rows of the symbol-months with a new bar; updates come with their ``id``."""
+    """All monthly-mart rows of the symbol-months with a new bar.
+
+    Updates come with their ``id``, and ``differs`` is false where the mart has the same values already.
+    """
     touched = new_bars.select("symbol", month_start()).distinct()
     their_bars = all_bars.select("*", month_start()).join(touched, touched.columns, "left_semi")
     rows = monthly_metrics(their_bars.drop("month_start"))
-    return rows.join(mart.select(*MONTH_KEY, "id"), MONTH_KEY, "left").selectExpr(
-        _CHANGE_TYPE, "id", *MONTHLY_COLUMNS
+    values = f"struct({', '.join(name for name in MONTHLY_COLUMNS if name not in MONTH_KEY)})"
+    stored = mart.selectExpr(*MONTH_KEY, "id", f"{values} as stored")
+    return rows.join(stored, MONTH_KEY, "left").selectExpr(
+        _CHANGE_TYPE, "id", *MONTHLY_COLUMNS, f"not stored <=> {values} as differs"
     )
 
 

@@ -30,13 +30,17 @@ CORRECTED_BARS = (
 def merge_daily(mart: Table, new_bars: DataFrame, run_time: datetime) -> DataFrame:
     """Add new bars, however late, to the daily mart and repair the rows after them; returns the changes."""
     before = mart.head()
-    return _apply(mart, before, daily_changes(mart.read(before), new_bars), run_time)
+    changes = pinned(daily_changes(mart.read(before), new_bars))
+    _upsert(mart, before, changes, run_time)
+    return changes
 
 
 def merge_monthly(mart: Table, all_bars: DataFrame, new_bars: DataFrame, run_time: datetime) -> DataFrame:
     """Replace the symbol-months that ``new_bars``, a part of ``all_bars``, touch; returns the changes."""
     before = mart.head()
-    return _apply(mart, before, monthly_changes(mart.read(before), all_bars, new_bars), run_time)
+    changes = pinned(monthly_changes(mart.read(before), all_bars, new_bars))
+    _upsert(mart, before, changes.where("differs"), run_time)
+    return changes.drop("differs")
 
 
 def merge_corrections(path: str, raw_bars: DataFrame, quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -53,12 +57,10 @@ def merge_corrections(path: str, raw_bars: DataFrame, quotes: DataFrame, watchli
     return table.read()
 
 
-def _apply(mart: Table, before: Commit, changes: DataFrame, run_time: datetime) -> DataFrame:
-    changes = pinned(changes)
+def _upsert(mart: Table, before: Commit, changes: DataFrame, run_time: datetime) -> None:
     if not changes.isEmpty():
         stamps = {
             "id": F.coalesce("id", fresh_ids(changes, above=mart.highest_id(before))),
             "transformed_at": wall_clock(run_time),
         }
         mart.upsert(changes.withColumns(stamps), after=before, built_from=None)
-    return changes

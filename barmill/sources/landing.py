@@ -40,15 +40,15 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder_uris: list[str]) -> DataFrame:
-    """``file_name`` and ``csv_text`` of the landing files that lie directly in some folders."""
+    """The landing files that lie directly in some folders. ``path_id`` tells namesakes apart."""
     texts = spark.read.text(folder_uris, wholetext=True, pathGlobFilter=_GLOB)
-    files = texts.selectExpr(_FILE_NAME, "value as csv_text")
+    files = texts.selectExpr(*_FILE_COLUMNS)
     # Spark's readers pass over files of no bytes, but a load has to report them.
     empty = [unquote(name) for uri in folder_uris for name in _empty_files(uri)]
     if not empty:
         return files
     names = spark.createDataFrame(pa.table({"file_name": empty})).coalesce(1)
-    return files.unionByName(names.selectExpr("file_name", "'' as csv_text"))
+    return files.unionByName(names.selectExpr("file_name", "0L as path_id", "'' as csv_text"))
 
 
 def stream_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_landing(spark: SparkSession, landing_dir: str, files_per_batch: int |
     )
     since_1970 = "unix_micros(_metadata.file_modification_time) * interval 1 microsecond"
     arrived_at = f"timestamp_ntz'1970-01-01 00:00:00' + {since_1970} as arrived_at"
-    return texts.selectExpr(_FILE_NAME, arrived_at, "value as csv_text")
+    return texts.selectExpr(arrived_at, *_FILE_COLUMNS)
 
 
 def writing_files(files: DataFrame, folder: str) -> DataFrame:
@@ -105,8 +105,12 @@ def _percent_decoded(text: str) -> str:
     return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
-# Spark reports names in URI form, which adds a layer of encoding to that of _stored_name.
-_FILE_NAME = f"{_percent_decoded(_percent_decoded('_metadata.file_name'))} as file_name"
+_FILE_COLUMNS = [
+    # Spark reports names in URI form, which adds a layer of encoding to that of _stored_name.
+    f"{_percent_decoded(_percent_decoded('_metadata.file_name'))} as file_name",
+    "xxhash64(_metadata.file_path) as path_id",
+    "value as csv_text",
+]
 
 
 def _empty_files(folder_uri: str) -> list[str]:

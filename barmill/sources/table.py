@@ -60,8 +60,7 @@ class Table:
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, with no upsert applied."""
         if not folders:
-            nulls = (f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(0).selectExpr(*map(_null_column, self.schema)).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self.folder.path, folders))
 
     def highest_id(self, commit: Commit) -> int:
@@ -113,12 +112,15 @@ class Table:
         """A query for the table's present rows, to define a catalog view with."""
         head = self.head()
         columns = ", ".join(f"`{name}`" for name in self.schema.names)
-        nulls = ", ".join(f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema)
 
         def select(folder: str) -> str:
-            return f"select {columns} from parquet.`{self.folder.path(folder)}`"
+            # Adopted data may lack a column that allows nulls.
+            present = self.spark.read.parquet(self.folder.path(folder)).columns
+            values = (f"`{column.name}`" if column.name in present else _null_column(column) for column in self.schema)
+            return f"select {', '.join(values)} from parquet.`{self.folder.path(folder)}`"
 
-        query = " union all ".join(map(select, head.folders)) or f"select {nulls} where false"
+        no_rows = f"select {', '.join(map(_null_column, self.schema))} where false"
+        query = " union all ".join(map(select, head.folders)) or no_rows
         for newer in map(select, head.upserts):
             kept = f"select {columns} from ({query}) left anti join ({newer}) using ({', '.join(self.key)})"
             query = f"{kept} union all {newer}"
@@ -158,6 +160,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _null_column(column: StructField) -> str:
+    return f"cast(null as {column.dataType.simpleString()}) as `{column.name}`"
+
+
 def _checked_column(column: StructField) -> str:
     value = f"cast(`{column.name}` as {column.dataType.simpleString()})"
     if limit := column.metadata.get("max_length"):

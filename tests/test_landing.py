@@ -57,7 +57,7 @@ def test_names_and_texts_survive_a_folder(spark, awkward_dir, landing):
     assert restore_files(archive, str(landing)) == archive.count() == len(list(landing.iterdir()))
     read_back = read_landing(spark, str(landing))
     assert_same_rows(header_report(read_back), header_report(archive))
-    assert_same_rows(text_rows(read_back).drop("folder"), text_rows(archive))
+    assert_same_rows(text_rows(read_back).drop("path_id"), text_rows(archive))
 
 
 def test_quarantine_keeps_the_original_cells(spark, tmp_path):

@@ -22,7 +22,7 @@ from tests.rows import frame, quote, tuples
 
 
 def test_numbering_in_ranges_equals_one_global_window(spark):
-    rows = spark.range(3000).selectExpr("concat(chr(32 + id % 200), if(id % 3 = 0, '', id % 7)) as name", "id as n")
+    rows = spark.range(3000).selectExpr("concat(chr(32 + id % 200), if(id % 3 = 0, '', string(id % 7))) as name", "id as n")
     numbered = number_rows(rows, ["name", "n"], rows_per_range=130)
     assert numbered.select(RANGE_NO).distinct().count() == 24
     expected = rows.withColumn("id", F.row_number().over(Window.orderBy("name", "n")).cast("bigint"))

@@ -69,7 +69,7 @@ def test_forecasts_beat_their_baselines_on_the_later_period(spark, data_dir, sam
 @pytest.mark.parametrize(("model", "unaffected"), [(forecast_moves, "<"), (forecast_volume, "<=")])
 def test_later_bars_change_no_forecast(spark, sample_dir, model, unaffected):
     bars = Inputs(spark, sample_dir).bars
-    changed = {name: F.expr(f"if(trade_date >= '2024-10-03', 1 + id % 9, {name})") for name in ("close_price", "volume")}
+    changed = {name: F.expr(f"if(trade_date >= '2024-10-03', {name} * (2 + id % 9), {name})") for name in ("close_price", "volume")}
     honest, tampered = (
         model(rows, FORECAST_START).rows.where(f"trade_date {unaffected} '2024-10-03'").drop("actual")
         for rows in (bars, bars.withColumns(changed))

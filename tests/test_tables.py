@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from barmill.sources import scratch
+from barmill.sources.scratch import CHECKPOINT_SETTING, scratch_dir
 from barmill.sources.table import MAX_PENDING_UPSERTS, Table
 from barmill.sources.versions import ConcurrentWriteError
 from tests.rows import bar, bars_frame, tuples
@@ -113,7 +113,10 @@ def test_the_raw_table_enforces_its_constraints(spark, warehouse, change, refusa
     assert warehouse.raw.read().isEmpty()
 
 
-def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path, set_setting):
-    set_setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    set_setting(scratch.CHECKPOINT_SETTING, str(tmp_path))
-    assert Path(scratch.scratch_dir(spark, "work")).parent == tmp_path
+def test_a_cluster_must_name_its_scratch_folder():
+    def cluster(settings: dict[str, str]) -> SimpleNamespace:
+        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+    assert scratch_dir(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"}), "work").startswith("hdfs:///shared/work-")
+    with pytest.raises(RuntimeError, match="all executors"):
+        scratch_dir(cluster({}), "work")
