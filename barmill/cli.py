@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.operators.extract import LOOK_BACK_YEARS
 from barmill.plans.export import export_series
 from barmill.plans.extract import run_extract
-from barmill.plans.load import run_load
+from barmill.plans.load import import_bars, run_load
 from barmill.plans.reporting import log
 from barmill.plans.transform import run_transform, strict_refresh
 from barmill.plans.weekday import Retry, WeekdayRun
@@ -32,6 +32,7 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the raw and mart tables"},
     "--data-dir": {"required": True, "help": "folder of input tables"},
     "--to": {"required": True, "help": "folder to publish the files in"},
+    "--table": {"default": "raw.stock_prices_raw", "help": "the raw table's name in the database"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO date or time of the run; default: now, in UTC"},
     "--look-back-years": {"type": int, "default": LOOK_BACK_YEARS, "help": "years of bars to extract"},
     "--commits": {"type": int, "default": 1, "help": "number of commits to spread the load over"},
@@ -88,13 +89,17 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Copy both marts to the SQL database that the session's settings name."""
-    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
-        raise SystemExit(f"set {SETTINGS_PREFIX}url to the database to publish to")
-    database, marts = Database.from_settings(spark), Warehouse(spark, args.warehouse).marts
+    database, marts = _named_database(spark), Warehouse(spark, args.warehouse).marts
     for name, mart in (("stock_daily_mart", marts.daily), ("stock_monthly_mart", marts.monthly)):
         log.info("published %d rows to %s", database.replace(name, mart.read()), name)
 
 
+def migrate(spark: SparkSession, args: Arguments) -> None:
+    """Fill an empty warehouse from the raw table of the SQL database that the session's settings name."""
+    bars = _named_database(spark).read(args.table, split_by="trade_date")
+    log.info("imported %d bars", import_bars(bars, Warehouse(spark, args.warehouse).raw))
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write all series as ordered CSV files for reports."""
     export_series(Warehouse(spark, args.warehouse).raw.read(), args.to)
@@ -126,6 +131,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], str] = {
     ingest: "--landing --warehouse --run-time --files-per-batch",
     transform: "--warehouse --run-time --preview-symbol --strict",
     publish: "--warehouse",
+    migrate: "--warehouse --table",
     export: "--warehouse --to",
     compact: "--warehouse",
     sql: "statement --warehouse --output",
@@ -158,6 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _named_database(spark: SparkSession) -> Database:
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
+        raise SystemExit(f"set {SETTINGS_PREFIX}url to the database's JDBC address")
+    return Database.from_settings(spark)
+
+
 def _vendor_tables(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
     return spark.read.parquet(args.quotes), spark.read.parquet(args.watchlist)
 

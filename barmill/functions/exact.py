@@ -50,26 +50,40 @@ def pct_change(new: str, old: str, result: DecimalType = RETURN_PCT) -> Column:
     return F.expr(f"try_cast(round({ratio}, {result.scale + 2}) * 100 as {result.simpleString()})")
 
 
-def rounded_deviation(gaps: Sequence[str], count: str) -> Column:
-    """The population standard deviation of ``count`` prices, to six decimals.
+def pct_change_of_units(new: str, old: str, result: DecimalType = RETURN_PCT) -> Column:
+    """:func:`pct_change` for prices in units, by integer division unless that would overflow."""
+    gain = f"(({new} - {old}) * if({old} < 0, -1, 1))"
+    scaled = f"({gain} * {2 * 10 ** (result.scale + 2)} + if({gain} < 0, -1, 1) * abs({old})) div (2 * abs({old}))"
+    as_prices = (f"cast({amount} * 0.0001 as {PRICE.simpleString()})" for amount in (new, old))
+    return F.when(F.expr(f"{old} != 0 and abs({gain}) < {10**12}"), from_units(scaled, result)).otherwise(
+        pct_change(*as_prices, result)
+    )
+
+
+def deviation_estimate(gaps: Sequence[str], count: str) -> Column:
+    """The population standard deviation of ``count`` prices in millionths, as a double.
 
-    ``gaps`` are the distances, in units, from one of the prices to the others, with 0
-    for a price that is absent. Doubles decide nearly every row. Where the estimate is
-    too close to a rounding tie, or too large, for its last digit to be certain, one
-    Newton step on the exact integer variance settles it.
+    ``gaps`` are the distances, in units, from one of the prices to the others, with 0 for a
+    price that is absent. Measuring from a member keeps the subtraction from losing digits.
     """
     total = f"({' + '.join(gaps)})"
     squares = " + ".join(f"double({gap}) * {gap}" for gap in gaps)
-    estimate = f"(100 * sqrt({count} * ({squares}) - double({total}) * {total}) / {count})"
-    nearest = f"bigint(rint({estimate}))"
+    return F.expr(f"100 * sqrt({count} * ({squares}) - double({total}) * {total}) / {count}")
+
+
+def rounded_deviation(estimate: str, gaps: Sequence[str], count: str) -> Column:
+    """The deviation to six decimals, given its :func:`deviation_estimate`.
+
+    The estimate decides nearly every row. Where it is too close to a rounding tie, or too
+    large, for its last digit to be certain, one Newton step on the exact variance settles it.
+    """
 
     def squared(whole: str) -> str:
         return f"cast({whole} as decimal(18,0)) * cast({whole} as decimal(18,0))"
 
-    exact_squares = (
-        f"aggregate(array({', '.join(gaps)}), cast(0 as decimal(38,0)), (s, g) -> s + {squared('g')})"
-    )
-    residual = f"10000 * ({count} * {exact_squares} - {squared(total)}) - {squared(f'{count} * {nearest}')}"
+    nearest = f"bigint(rint({estimate}))"
+    squares = f"aggregate(array({', '.join(gaps)}), cast(0 as decimal(38,0)), (sum, gap) -> sum + {squared('gap')})"
+    residual = f"10000 * ({count} * {squares} - {squared(' + '.join(gaps))}) - {squared(f'{count} * {nearest}')}"
     step = f"double({residual}) / ({count} * {count} * ({estimate} + {nearest}))"
     certain = f"abs({estimate} - {nearest}) < 0.5D - {estimate} * 1e-14"
     return from_units(f"{nearest} + if({certain}, 0, floor(0.5D + {step}))", VOLATILITY)

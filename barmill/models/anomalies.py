@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.labels import market
 from barmill.models.moments import cross_products, fit_linear, weighted_sum
-from barmill.operators.series import RETURN_CAP, history, trailing
+from barmill.operators.series import RETURN_CAP, history, trailing, with_trailing_sums
 from barmill.sources.scratch import pinned
 
 SURPRISES = ["move", "gap", "range", "volume"]
@@ -23,9 +23,10 @@ SURPRISES = ["move", "gap", "range", "volume"]
 IMPOSSIBLE_BAR_SCORE = 25.0
 
 _RECENT_BARS = 30
-# Before a symbol has a past, it is credited with this many bars of these usual values.
+# In logarithms: the usual size of each change, and the most that one bar adds to a symbol's yardstick.
+_SIZES = {"move": (0.015, RETURN_CAP), "range": (0.03, RETURN_CAP), "volume": (0.4, 2.0)}
+# Every symbol is credited with this many bars of the usual sizes.
 _PRIOR_BARS = 3
-_USUAL = {"move": 0.015, "range": 0.03, "volume_change": 0.4}
 # What is learnt from, and what peers are told about, are surprises no greater than this.
 _ORDINARY = 6
 
@@ -72,18 +73,11 @@ def _own_surprises(bars: DataFrame) -> DataFrame:
     def log_ratio(price: str, base: str) -> str:
         return f"if({price} > 0 and {base} > 0, ln(double({price}) / double({base})), null)"
 
-    def usual(name: str, cap: float) -> Column:
-        before = trailing(_RECENT_BARS, skip=1)
-        total = F.coalesce(F.expr(f"sum(if(abs({name}) > {cap}D, {cap}D, abs({name})))").over(before), F.lit(0.0))
-        return (total + _PRIOR_BARS * _USUAL[name]) / (F.count(name).over(before) + _PRIOR_BARS)
-
     impossible = (
         "low_price <= 0 or volume < 0 or high_price < greatest(open_price, close_price) "
         "or low_price > least(open_price, close_price)"
     )
-    # A short past is a poor yardstick, so it makes for smaller surprises.
-    confidence = f"past / (past + {_PRIOR_BARS})"
-    return (
+    changes = (
         bars.withColumn("log_volume", F.expr("ln(1D + greatest(volume, 0))"))
         .withColumns(
             {
@@ -98,26 +92,26 @@ def _own_surprises(bars: DataFrame) -> DataFrame:
             f"{log_ratio('close_price', 'prev_close')} as move",
             f"{log_ratio('open_price', 'prev_close')} as gap",
             f"abs({log_ratio('high_price', 'low_price')}) as range",
-            "log_volume - volume_level as volume_change",
-        )
-        .withColumns(
-            {
-                "usual_move": usual("move", RETURN_CAP),
-                "usual_range": usual("range", RETURN_CAP),
-                "usual_change": usual("volume_change", 2),
-                "past": F.count("*").over(trailing(_RECENT_BARS, skip=1)),
-            }
-        )
-        .selectExpr(
-            "symbol",
-            "trade_date",
-            "impossible",
-            f"{confidence} * move / usual_move as move",
-            f"{confidence} * gap / usual_move as gap",
-            f"{confidence} * ln((range / usual_range + 1) / 2) as range",
-            f"{confidence} * volume_change / usual_change as volume",
+            "log_volume - volume_level as volume",
         )
     )
+    sizes = {f"{name}_sizes": f"least(abs(coalesce({name}, {usual}D)), {cap}D)" for name, (usual, cap) in _SIZES.items()}
+    frames = {name: (value, _RECENT_BARS) for name, value in {"past": "1", **sizes}.items()}
+
+    def relative(name: str, yardstick: str) -> str:
+        return f"{name} * (past + {_PRIOR_BARS}) / ({yardstick}_sizes + {_PRIOR_BARS * _SIZES[yardstick][0]}D)"
+
+    # A short past is a poor yardstick, so it makes for smaller surprises.
+    confidence = f"past / (past + {_PRIOR_BARS})"
+    return with_trailing_sums(changes, frames, skip=1).selectExpr(
+        "symbol",
+        "trade_date",
+        "impossible",
+        f"{confidence} * {relative('move', 'move')} as move",
+        f"{confidence} * {relative('gap', 'move')} as gap",
+        f"{confidence} * ln(({relative('range', 'range')} + 1) / 2) as range",
+        f"{confidence} * {relative('volume', 'volume')} as volume",
+    )
 
 
 def _with_company(surprises: DataFrame, sectors: DataFrame) -> DataFrame:

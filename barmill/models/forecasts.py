@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.models.moments import fit_linear, weighted_sum
-from barmill.operators.series import capped_returns, history, so_far, trailing
+from barmill.operators.series import capped_returns, history, so_far, with_trailing_sums
 from barmill.sources.scratch import pinned
 
 _MOVE_PRIOR = {"baseline": 0.2, "month_mean": 0.4, "life_mean": 0.4, "1": 0.0}
@@ -54,29 +54,23 @@ def forecast_volume(bars: DataFrame, start: date) -> Forecast:
 
 
 def _move_features(bars: DataFrame) -> DataFrame:
-    size = F.avg(F.abs("log_return"))
-    week_follows = F.lead("log_return", 7).over(history()).isNotNull()
-    features = {
-        "return_no": F.row_number().over(history()),
-        "baseline": size.over(trailing(7)),
-        "month_mean": size.over(trailing(30)),
-        "life_mean": size.over(so_far()),
-        "actual": F.when(week_follows, size.over(history().rowsBetween(1, 7))),
-    }
-    return capped_returns(bars).withColumns(features).where("return_no >= 30")
+    sizes = capped_returns(bars).withColumn("size", F.abs("log_return"))
+    means = _with_means(sizes, "size", {"baseline": 7, "month_mean": 30})
+    return means.withColumn("actual", F.lead("baseline", 7).over(history()))
 
 
 def _volume_features(bars: DataFrame) -> DataFrame:
-    level = F.avg("actual")
-    features = {
-        "bar_no": F.row_number().over(history()),
-        "baseline": F.lag("actual").over(history()),
-        "two_day_mean": level.over(trailing(2, skip=1)),
-        "week_mean": level.over(trailing(5, skip=1)),
-        "month_mean": level.over(trailing(30, skip=1)),
-        "life_mean": level.over(so_far(skip=1)),
-    }
-    return bars.where("volume > 0").withColumn("actual", F.ln("volume")).withColumns(features).where("bar_no > 30")
+    levels = bars.where("volume > 0").withColumn("actual", F.ln("volume"))
+    levels = levels.withColumn("baseline", F.lag("actual").over(history()))
+    return _with_means(levels, "actual", {"two_day_mean": 2, "week_mean": 5, "month_mean": 30}, skip=1)
+
+
+def _with_means(rows: DataFrame, value: str, lengths: dict[str, int], skip: int = 0) -> DataFrame:
+    """Add trailing means and ``life_mean`` of a column, for the rows at which all of them are full."""
+    lifelong = {"seen": F.count(value).over(so_far(skip)), "life_mean": F.avg(value).over(so_far(skip))}
+    sums = with_trailing_sums(rows.withColumns(lifelong), {name: (value, n) for name, n in lengths.items()}, skip)
+    full = sums.where(f"seen >= {max(lengths.values())}")
+    return full.withColumns({name: F.expr(f"{name} / {n}") for name, n in lengths.items()})
 
 
 def _scored(features: DataFrame, start: date, weights: dict[str, float], forecast: Column) -> Forecast:

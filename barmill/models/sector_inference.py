@@ -46,7 +46,7 @@ def infer_sectors(bars: DataFrame, sectors: DataFrame, min_bars: int = 60) -> Se
     candidates = _common_labels(labels)
     commonest = F.lit(candidates[0] if candidates else None).cast("string")
 
-    residuals = _residuals(bars).join(labels.where(F.col("label").isin(candidates)), "symbol", "left")
+    residuals = pinned(_residuals(bars).join(labels.where(F.col("label").isin(candidates)), "symbol", "left"))
     best = last_per_key(_affinities(residuals), ["symbol"], ["affinity", "sector"])
     predicted = F.coalesce("sector", commonest).alias("predicted_sector")
     proposals = pinned(symbols.join(best, "symbol", "left").select(*symbols.columns, predicted))

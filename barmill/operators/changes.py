@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barmill.functions.dates import month_start
 from barmill.functions.vendor import is_complete, to_cents
 from barmill.operators.feed import newest_quotes
+from barmill.operators.joins import broadcast_if_small
 from barmill.operators.marts import LONG_FRAME, monthly_metrics, with_daily_metrics
-from barmill.operators.series import history
 from barmill.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -29,29 +29,31 @@ _CHANGE_TYPE = "if(id is null, 'insert', 'update') as change_type"
 _NUMBERS = [*PRICE_COLUMNS, "volume"]
 
 
-def daily_changes(mart: DataFrame, new_bars: DataFrame) -> DataFrame:
+def daily_changes(mart_layers: DataFrame, new_bars: DataFrame) -> DataFrame:
     """The daily-mart rows to insert or update, the latter with their ``id``.
 
     A late bar of any age changes the metrics of the bars after it. So each touched symbol
     is recomputed from its earliest new bar on, with one long frame of stored bars as a
-    run-up; older history is dropped before the shuffle. Bars that the mart already holds
-    change nothing.
+    run-up. Where the mart has a day more than once, the highest ``layer`` counts, and a
+    bar that it already holds changes nothing.
     """
     metrics = f"struct({', '.join(DAILY_METRICS)})"
-    touched = new_bars.groupBy("symbol").agg(F.expr("min(trade_date) as since"))
-    stored = mart.join(touched, "symbol").selectExpr(
-        *BAR_COLUMNS, "id", f"{metrics} as stored_metrics", "trade_date < since as run_up"
+    touched = broadcast_if_small(new_bars.groupBy("symbol").agg(F.expr("min(trade_date) as since")))
+    stored = mart_layers.join(touched, "symbol").selectExpr(
+        *BAR_COLUMNS, "id", "layer", f"{metrics} as stored_metrics", "trade_date < since as run_up"
     )
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
-    run_up = stored.where("run_up").select(*BAR_KEY, "close_price", "id", "run_up").withColumn("age", age)
-    candidates = (
+    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
+    run_up = stored.where("run_up").withColumn("age", age).where(f"age < {LONG_FRAME}").drop("age")
+    offered = new_bars.selectExpr(*BAR_COLUMNS, "-1 as layer", "false as run_up")
+    day_before = F.lag("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date", F.desc("layer")))
+    series = (
         stored.where("not run_up")
-        .unionByName(run_up.where(f"age < {LONG_FRAME}").drop("age"), allowMissingColumns=True)
-        .unionByName(new_bars.selectExpr(*BAR_COLUMNS, "false as run_up"), allowMissingColumns=True)
+        .unionByName(run_up)
+        .unionByName(offered, allowMissingColumns=True)
+        .withColumn("day_before", day_before)
+        .where("not day_before <=> trade_date")
     )
-    day_before = F.lag("trade_date").over(history().orderBy("trade_date", F.asc_nulls_last("id")))
-    series = candidates.withColumn("day_before", day_before).where("not day_before <=> trade_date")
-    changed = with_daily_metrics(series).where(f"not run_up and not stored_metrics <=> {metrics}")
+    changed = with_daily_metrics(series).where(f"id is null or not (run_up or stored_metrics <=> {metrics})")
     return changed.selectExpr(_CHANGE_TYPE, "id", *DAILY_COLUMNS)
 
 
@@ -60,7 +62,7 @@ def monthly_changes(mart: DataFrame, all_bars: DataFrame, new_bars: DataFrame) -
 
     Updates come with their ``id``, and ``differs`` is false where the mart has the same values already.
     """
-    touched = new_bars.select("symbol", month_start()).distinct()
+    touched = broadcast_if_small(new_bars.select("symbol", month_start()).distinct())
     their_bars = all_bars.select("*", month_start()).join(touched, touched.columns, "left_semi")
     rows = monthly_metrics(their_bars.drop("month_start"))
     values = f"struct({', '.join(name for name in MONTHLY_COLUMNS if name not in MONTH_KEY)})"

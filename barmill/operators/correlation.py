@@ -6,12 +6,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.labels import market
 from barmill.operators.components import least_connected
-from barmill.operators.series import dense_returns, history, log_returns, return_vectors, trailing
+from barmill.operators.series import as_series, dense_returns, in_slices, log_returns, return_vectors
 from barmill.operators.tiles import TILE, into_tiles
 
 # Fewer shared days than this say too little about two series.
@@ -22,26 +23,35 @@ PEER_BLOCK_SIZE = 256
 def rolling_beta(bars: DataFrame, benchmark: str, days: int = MIN_SHARED_DAYS) -> DataFrame:
     """Beta and correlation against the benchmark over the last ``days`` days that both have a return.
 
-    The benchmark is broadcast; as a single symbol it has one row per day.
+    The benchmark is broadcast; as a single symbol it has one row per day. Spark's sliding
+    frames work out three moments afresh for each row, several times slower than numpy does.
     """
     is_benchmark = F.col("symbol") == benchmark
     index = log_returns(bars.where(is_benchmark)).selectExpr("trade_date", "log_return as index_return")
     shared = log_returns(bars.where(~is_benchmark)).join(F.broadcast(index), "trade_date")
-    # Spark updates these moments by differences, so equal returns give exactly zero.
-    moments = {
-        "day_no": F.row_number().over(history()),
-        "covariance": F.covar_pop("log_return", "index_return").over(trailing(days)),
-        "own_variance": F.var_pop("log_return").over(trailing(days)),
-        "index_variance": F.var_pop("index_return").over(trailing(days)),
-    }
+
+    def regress(histories: pa.RecordBatch) -> pa.RecordBatch:
+        # The histories lie end to end; frames that straddle two of them are dropped.
+        dates, *returns = histories["series"].flatten().flatten()
+        owner = histories["series"].value_parent_indices().to_numpy()
+        starts = np.flatnonzero(owner[: len(owner) - days + 1] == owner[days - 1 :])
+        own, other = (_centred(sliding_window_view(column.to_numpy(), days)[starts]) for column in returns)
+        both, own_spread, other_spread = (np.einsum("ij,ij->i", *pair) for pair in ((own, other), (own, own), (other, other)))
+        return pa.record_batch(
+            {
+                "symbol": histories["symbol"].take(owner[starts]),
+                "trade_date": dates.take(starts + days - 1),
+                "beta": _ratio(both, other_spread),
+                "correlation": _ratio(both, np.sqrt(own_spread * other_spread)),
+            }
+        )
+
     return (
-        shared.withColumns(moments)
-        .where(f"day_no >= {days}")
-        .selectExpr(
-            "symbol",
-            "trade_date",
-            "try_divide(covariance, index_variance) as beta",
-            "try_divide(covariance, sqrt(own_variance * index_variance)) as correlation",
+        as_series(shared, "log_return", "index_return")
+        .where(f"size(series) >= {days}")
+        .mapInArrow(
+            lambda batches: map(regress, in_slices(batches, symbols=16)),
+            "symbol string, trade_date date, beta double, correlation double",
         )
     )
 
@@ -60,7 +70,10 @@ def cross_market_lag(bars: DataFrame, max_lag_days: int = 7) -> DataFrame:
         "us_move",
         f"explode(sequence(trade_date + 1, least(next_date, trade_date + {max_lag_days}))) as trade_date",
     )
-    correlation = "try_divide(covar_pop(log_return, us_move), sqrt(var_pop(log_return) * var_pop(us_move)))"
+    correlation = """
+        case when min(log_return) < max(log_return) and min(us_move) < max(us_move)
+             then try_divide(covar_pop(log_return, us_move), sqrt(var_pop(log_return) * var_pop(us_move)))
+        end"""
     return (
         returns.where("market = 'IN'")
         .join(F.broadcast(us_before), "trade_date")
@@ -163,6 +176,17 @@ def _correlate_tile(tile: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.nda
     return tile["symbol"], np.minimum(a, b), np.maximum(a, b), n, correlation
 
 
+def _centred(frames: np.ndarray) -> np.ndarray:
+    """Each row less its mean. Measuring from a member first makes a row of equal values exactly zero."""
+    shifted = frames - frames[:, :1]
+    return shifted - shifted.mean(axis=1, keepdims=True)
+
+
+def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> pa.Array:
+    undefined = denominator == 0
+    return pa.array(numerator / np.where(undefined, 1, denominator), mask=undefined)
+
+
 def _pearson(x: np.ndarray, y: np.ndarray) -> float:
     both = ~(np.isnan(x) | np.isnan(y))
     x, y = x[both], y[both]

@@ -22,6 +22,7 @@ _QUOTE_COLUMNS = ["date", "ticker", *_PRICES, "volume"]
 # A feed of repeated downloads has these too; they say which quote of a day is the newest.
 _RECENCY = ["fetched_at", "quote_id"]
 _FEED_NAMES = {"bar_time": "date", "open_px": "open", "high_px": "high", "low_px": "low", "close_px": "close"}
+_SPAN = ["count(*) as bars", "min(date) as first_date", "max(date) as last_date"]
 # How pandas stores a two-level name in Parquet: ('Close', 'XYZ').
 _TWO_LEVELS = re.compile(r"\('([^']*)', .*\)")
 
@@ -74,18 +75,19 @@ def extract_bars(
 
 def landing_texts(bars: DataFrame, run_date: date) -> DataFrame:
     """Per ticker: ``file_name``, ``csv_text`` with the bars in date order, and :func:`ticker_spans`."""
-    texts = {"ticker": quoted("ticker"), "company": quoted("company")}
-    values = [name for name in LANDING_COLUMNS if name not in texts]
-    cells = [f"{name}_cell" if name in texts else f"bar.{name}" for name in LANDING_COLUMNS]
-    bar = ", ".join(f"coalesce(string({name}), '') as {name}" for name in values)
+    labels = ["ticker", "company"]
+    numbers = [name for name in LANDING_COLUMNS if name not in labels]
+    # Through a generator, the labels are quoted once per file instead of once per line.
+    quote_labels = f"inline(array(struct({', '.join(f'{quoted(name)} as {name}_cell' for name in labels)})))"
+    cells = (f"{name}_cell" if name in labels else f"coalesce(string(bar.{name}), '')" for name in LANDING_COLUMNS)
     lines = f"transform(series, bar -> concat_ws(',', {', '.join(cells)}))"
     # A.B and A_B must not share a file, and no name may outgrow a file system's limit.
     risky = "contains(ticker, '_') or octet_length(ticker) > 64"
     stem = f"if({risky}, concat(left(ticker, 16), '~', md5(ticker)), ticker)"
     return (
         bars.groupBy("ticker", "company")
-        .agg(F.expr(f"sort_array(collect_list(struct({bar}))) as series"), *map(F.expr, _SPAN))
-        .selectExpr("*", f"inline(array(struct({', '.join(f'{cell} as {n}_cell' for n, cell in texts.items())})))")
+        .agg(F.sort_array(F.collect_list(F.struct(*numbers))).alias("series"), *map(F.expr, _SPAN))
+        .selectExpr("*", quote_labels)
         .select(
             "ticker",
             landing_file_name(stem, run_date).alias("file_name"),
@@ -97,9 +99,6 @@ def landing_texts(bars: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-_SPAN = ["count(*) as bars", "min(date) as first_date", "max(date) as last_date"]
-
-
 def ticker_spans(bars: DataFrame) -> DataFrame:
     """Per ticker: how many ``bars`` were extracted, from ``first_date`` to ``last_date``."""
     return bars.groupBy("ticker").agg(*map(F.expr, _SPAN))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import local_day
 from barmill.functions.vendor import CENT_TOLERANCE, is_finite
+from barmill.operators.joins import broadcast_if_small
 from barmill.operators.keys import last_per_key
 from barmill.operators.quality import measure, names_that_hold
 from barmill.schemas import BAR_KEY, COMPANY_LENGTH, SYMBOL_LENGTH, VENDOR_PRICE_COLUMNS
@@ -58,7 +59,7 @@ def refused_quotes(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     long_named = watchlist.where(f"length(company) > {COMPANY_LENGTH}").selectExpr("ticker", "true as long_name")
     return (
         with_trade_date(quotes)
-        .join(long_named, "ticker", "left")
+        .join(broadcast_if_small(long_named), "ticker", "left")
         .where(f"{broken} or long_name")
         .withColumn("broken_rules", names_that_hold({**rules, "long_company": "long_name"}))
         .select("quote_id", *QUOTE_KEY, "broken_rules")

@@ -119,7 +119,7 @@ def _bound_rows(files: DataFrame) -> DataFrame:
         end as header_fault"""
     records = f"posexplode_outer({csv_cells.data_records('csv_text')}) as (position, record)"
     return (
-        _with_header(_named_as_landing(files).repartition(_parse_tasks(files), *labels))
+        _with_header(_named_as_landing(files).repartition(*labels))
         .selectExpr("*", header_fault, *slots)
         .selectExpr("*", records)
         .selectExpr("*", f"{csv_cells.cells('record')} as cells")
@@ -138,9 +138,3 @@ def _converted_rows(files: DataFrame) -> DataFrame:
     named = ", ".join(f"if({to} is null, '{name}', null)" for name, to in _LOADS_INTO.items())
     faults = f"concat_ws(', ', {named}, if(size(cells) > size(header), 'surplus', null)) as faults"
     return conform_to_raw(_bound_rows(files)).selectExpr("*", faults)
-
-
-def _parse_tasks(files: DataFrame) -> int:
-    """A fixed task count: adaptive execution goes by compressed bytes, and would use too few."""
-    spark = files.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

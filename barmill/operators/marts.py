@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from barmill.functions.dates import month_start, wall_clock
-from barmill.functions.exact import bigint_sum, pct_change, rounded_deviation, rounded_mean, units
+from barmill.functions.exact import (
+    bigint_sum,
+    deviation_estimate,
+    pct_change,
+    pct_change_of_units,
+    rounded_deviation,
+    rounded_mean,
+    units,
+)
 from barmill.operators.numbering import RANGE_NO, number_rows
 from barmill.operators.series import history
 from barmill.schemas import (
@@ -42,30 +50,29 @@ def with_daily_metrics(
     is one shuffle, one sort and one window pass, from which Catalyst prunes the metrics
     that the caller does not select.
     """
-    by_date = history(*within)
-    earlier = {f"_back_{n}": F.lag("_close", n).over(by_date) for n in range(1, SHORT_FRAME)}
-    gaps = {name: F.expr(f"coalesce({name} - _close, 0)") for name in earlier}
+    by_date = f"partition by {', '.join([*within, 'symbol'])} order by trade_date"
+    gaps = [f"_gap_{n}" for n in range(1, SHORT_FRAME)]
     short_count = f"least(bar_no, {SHORT_FRAME})"
-    short_total = f"({short_count} * _close + {' + '.join(gaps)})"
-    frames = {
-        "bar_no": F.row_number().over(by_date),
-        "prev_close": F.lag("close_price").over(by_date),
-        "_long_total": F.sum("_close").over(by_date.rowsBetween(1 - LONG_FRAME, 0)),
-        **earlier,
+    framed = bars.withColumn("_close", units("close_price")).selectExpr(
+        "*",
+        f"row_number() over ({by_date}) as bar_no",
+        f"lag(close_price) over ({by_date}) as prev_close",
+        f"lag(_close) over ({by_date}) as _before",
+        f"sum(_close) over ({by_date} rows {LONG_FRAME - 1} preceding) as _long_total",
+        *(f"coalesce(lag(_close, {n}) over ({by_date}) - _close, 0) as {gap}" for n, gap in enumerate(gaps, start=1)),
+    )
+    short_frame = {
+        "_short_total": F.expr(f"{short_count} * _close + {' + '.join(gaps)}"),
+        "_deviation": deviation_estimate(gaps, short_count),
     }
     metrics = {
-        "daily_return_pct": pct_change("close_price", "prev_close", return_type),
-        "ma_7d": rounded_mean(short_total, short_count, average_type),
+        "daily_return_pct": pct_change_of_units("_close", "_before", return_type),
+        "ma_7d": rounded_mean("_short_total", short_count, average_type),
         "ma_30d": rounded_mean("_long_total", f"least(bar_no, {LONG_FRAME})", average_type),
-        "volatility_7d": rounded_deviation(list(gaps), short_count),
+        "volatility_7d": rounded_deviation("_deviation", gaps, short_count),
     }
-    return (
-        bars.withColumn("_close", units("close_price"))
-        .withColumns(frames)
-        .withColumns(gaps)
-        .withColumns(metrics)
-        .drop("_close", "_long_total", *gaps)
-    )
+    measured = framed.withColumns(short_frame).withColumns(metrics)
+    return measured.drop("_close", "_before", "_long_total", *gaps, *short_frame)
 
 
 def with_month_closes(bars: DataFrame) -> DataFrame:

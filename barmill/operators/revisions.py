@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from barmill.functions.dates import clock_slot
 from barmill.operators.feed import QUOTE_KEY, RECENCY, priced_quotes
 from barmill.operators.keys import hot_values
+from barmill.sources.scratch import pinned
 
 # A ticker with more quotes than this is not left to one task per day.
 HOT_TICKER_ROWS = 250_000
 
-_VERSION_COLUMNS = ["version_no", "close_px", "volume", "quote_count", "valid_from", "valid_to"]
-
 
 def revision_history(quotes: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFrame:
     """One row per run of quotes that agree on a bar's close and volume, with its time span.
@@ -29,7 +28,7 @@ def revision_history(quotes: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> Data
         return _versions(usable, QUOTE_KEY)
     is_hot = F.col("ticker").isin(hot)
     by_minute = usable.where(is_hot).distinct().withColumn("minute", clock_slot("fetched_at", 1))
-    stitched = _stitch(_versions(by_minute, [*QUOTE_KEY, "minute"]))
+    stitched = _stitch(pinned(_versions(by_minute, [*QUOTE_KEY, "minute"])))
     return _versions(usable.where(~is_hot), QUOTE_KEY).unionByName(stitched)
 
 
@@ -39,33 +38,30 @@ def _differs_from_previous(order: WindowSpec) -> Column:
 
 
 def _versions(quotes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """A version reaches from its first quote to the next version's, or through the group's last quote."""
     order = Window.partitionBy(*group).orderBy(*RECENCY)
-    distinct_quotes = F.count_if("is_first_copy")
-    starts = (
-        quotes.withColumns(
-            {
-                "is_first_copy": ~F.equal_null("quote_id", F.lag("quote_id").over(order)),
-                "starts_version": _differs_from_previous(order),
-            }
-        )
-        .withColumns(
-            {
-                "before": distinct_quotes.over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                "total": distinct_quotes.over(
-                    order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-                ),
-            }
+    marks = {
+        # Copies of a quote tie, and so are counted once.
+        "quote_no": F.dense_rank().over(order),
+        "starts": _differs_from_previous(order),
+        "is_last": F.lead("quote_id").over(order).isNull(),
+    }
+    following = {f"next_{name}": F.lead(name).over(order) for name in ("quote_no", "starts", "fetched_at")}
+    return (
+        quotes.withColumns(marks)
+        .where("starts or is_last")
+        .withColumns({"version_no": F.row_number().over(order).cast("bigint"), **following})
+        .where("starts")
+        .selectExpr(
+            *group,
+            "version_no",
+            "close_px",
+            "volume",
+            "coalesce(next_quote_no - quote_no + int(not next_starts), 1L) as quote_count",
+            "fetched_at as valid_from",
+            "if(next_starts, next_fetched_at, null) as valid_to",
         )
-        .where("starts_version")
     )
-    return starts.withColumns(
-        {
-            "version_no": F.row_number().over(order).cast("bigint"),
-            "quote_count": F.coalesce(F.lead("before").over(order), "total") - F.col("before"),
-            "valid_from": F.col("fetched_at"),
-            "valid_to": F.lead("fetched_at").over(order),
-        }
-    ).selectExpr(*group, *_VERSION_COLUMNS)
 
 
 def _stitch(local: DataFrame) -> DataFrame:
@@ -98,4 +94,4 @@ def _stitch(local: DataFrame) -> DataFrame:
         .join(first_numbers, [*QUOTE_KEY, "minute"])
         .withColumn("version_no", F.expr("overall_no + version_no - 1"))
     )
-    return joined.unionByName(inner.selectExpr(*QUOTE_KEY, *_VERSION_COLUMNS))
+    return joined.unionByName(inner.drop("minute", "overall_no"))

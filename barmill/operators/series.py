@@ -8,7 +8,7 @@ reduced to one row per ticker and day before anything here touches it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,21 @@ def so_far(skip: int = 0) -> WindowSpec:
     return history().rowsBetween(Window.unboundedPreceding, -skip)
 
 
+def with_trailing_sums(rows: DataFrame, frames: Mapping[str, tuple[str, int]], skip: int = 0) -> DataFrame:
+    """For each ``name: (value, bars)``, add the sum of an SQL expression over :func:`trailing` bars.
+
+    A sliding frame adds all of its rows afresh for every row. This takes the difference of two
+    running totals, which is as good for small doubles. Nulls count as 0.
+    """
+    totals = {value: f"_total_{i}" for i, (value, _) in enumerate(frames.values())}
+    running = {total: F.coalesce(F.expr(f"sum({value})").over(so_far(skip)), F.lit(0)) for value, total in totals.items()}
+    sums = {
+        name: F.col(totals[value]) - F.lag(totals[value], bars, 0).over(history())
+        for name, (value, bars) in frames.items()
+    }
+    return rows.withColumns(running).withColumns(sums).drop(*running)
+
+
 def with_log_return(bars: DataFrame) -> DataFrame:
     """Add ``log_return``: ln(close / previous close), null unless both are positive."""
     # Whole units are exact as doubles, so equal price ratios give identical returns.

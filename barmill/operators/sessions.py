@@ -55,9 +55,13 @@ def stale_symbols(
 ) -> DataFrame:
     """Every watched or stored symbol, with how far it lags behind the newest bar of the table."""
     elapsed = market_sessions(calendar).where(F.col("session_date") <= measure(bars, "max(trade_date)"))
-    per_market = elapsed.groupBy("market").agg(F.expr("collect_list(session_date) as sessions"))
+    per_market = elapsed.groupBy("market").agg(F.expr("sort_array(collect_list(session_date), false) as sessions"))
     last_bars = bars.groupBy("symbol").agg(F.expr("max(trade_date) as last_date"))
-    behind = "if(last_date is null, null, size(filter(coalesce(sessions, array()), day -> day > last_date)))"
+    # Newest first, so that the search ends at once for the many symbols that are up to date.
+    behind = """
+        case when array_contains(sessions, last_date) then int(array_position(sessions, last_date)) - 1
+             when last_date is not null then size(filter(coalesce(sessions, array()), day -> day > last_date))
+        end"""
     status = f"""
         case when last_date is null then 'never_loaded'
              when watched is null then 'unwatched'

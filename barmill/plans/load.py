@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from barmill.functions.dates import wall_clock
 from barmill.operators.landing import accepted_bars, judged_lines
 from barmill.operators.loading import BY_NAME, load_outcomes, unseen_bars
 from barmill.operators.numbering import fresh_ids, key_ranges
-from barmill.operators.quality import load_checks
+from barmill.operators.quality import load_checks, repeated_keys
 from barmill.plans.reporting import OnProgress, log, log_checks, log_examples, log_progress
+from barmill.schemas import BAR_KEY
 from barmill.sources.landing import read_landing
 from barmill.sources.scratch import cached, pinned
 from barmill.sources.table import Table
@@ -43,13 +45,12 @@ def run_load(
     can be split into several ``commits``, each with a range of file names, to keep its progress.
     """
     raw.create()
-    history = load_log(raw)
-    logged_before = set(history.head().folders)
-    for files in _in_name_order(read_landing(raw.spark, landing_dir), commits):
-        append_files(files, raw, run_time)
+    outcomes = []
+    for part in _in_name_order(read_landing(raw.spark, landing_dir), commits):
+        outcomes.append(append_files(part, raw, run_time))
         on_progress(FILES_LOADED)
 
-    files = history.scan([name for name in history.head().folders if name not in logged_before])
+    files = reduce(DataFrame.unionByName, outcomes)
     totals = report_files(files)
     checks = load_checks(raw.read()).collect()
     log_checks("raw table", checks)
@@ -72,10 +73,29 @@ def append_files(files: DataFrame, raw: Table, run_time: datetime, file_order: S
                 "source_file": F.col("file_name"),
             }
             raw.append(unseen.withColumns(stamps), after=before)
-        history.append(load_outcomes(lines, unseen).withColumn("loaded_at", wall_clock(run_time)))
+        history.append(load_outcomes(lines, unseen).hint("rebalance").withColumn("loaded_at", wall_clock(run_time)))
     return history.scan(history.head().folders[-1:])
 
 
+def import_bars(bars: DataFrame, raw: Table) -> int:
+    """Fill an empty raw table from another warehouse, keeping ids and load times; returns the row count.
+
+    Nothing is stored if a value is null or too long, or if an id or a symbol's day repeats.
+    """
+
+    def refuse_repeats(written: DataFrame) -> None:
+        for key in (["id"], BAR_KEY):
+            if repeated := repeated_keys(written, key).first():
+                raise ValueError(f"the imported bars repeat a key: {repeated}")
+
+    before = raw.head()
+    if before.folders:
+        raise ValueError(f"{raw.folder.uri} holds bars already")
+    clustered = bars.repartitionByRange(*BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    raw.replace(clustered.withColumn("source_file", F.lit(None)), after=before, validate=refuse_repeats)
+    return raw.read().count()
+
+
 def report_files(outcomes: DataFrame) -> tuple[int, int, int]:
     """Log and return the inserted bars, skipped bars and rejected files among per-file outcomes."""
     inserted, skipped, rejected = outcomes.selectExpr(

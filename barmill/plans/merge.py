@@ -30,7 +30,7 @@ CORRECTED_BARS = (
 def merge_daily(mart: Table, new_bars: DataFrame, run_time: datetime) -> DataFrame:
     """Add new bars, however late, to the daily mart and repair the rows after them; returns the changes."""
     before = mart.head()
-    changes = pinned(daily_changes(mart.read(before), new_bars))
+    changes = pinned(daily_changes(mart.layers(before), new_bars))
     _upsert(mart, before, changes, run_time)
     return changes
 

@@ -24,6 +24,7 @@ from barmill.sources.versions import VersionedFolder
 
 # A little wider than *_raw_*.csv, which the parser applies, as a leading underscore is stored encoded.
 _GLOB = "*raw_*.csv"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def run_folder(spark: SparkSession, landing_dir: str, run_date: date) -> VersionedFolder:
@@ -41,7 +42,7 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def read_files(spark: SparkSession, folder_uris: list[str]) -> DataFrame:
     """The landing files that lie directly in some folders. ``path_id`` tells namesakes apart."""
-    texts = spark.read.text(folder_uris, wholetext=True, pathGlobFilter=_GLOB)
+    texts = spark.read.load(folder_uris, "binaryFile", pathGlobFilter=_GLOB)
     files = texts.selectExpr(*_FILE_COLUMNS)
     # Spark's readers pass over files of no bytes, but a load has to report them.
     empty = [unquote(name) for uri in folder_uris for name in _empty_files(uri)]
@@ -57,10 +58,10 @@ def stream_landing(spark: SparkSession, landing_dir: str, files_per_batch: int |
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file that was held up for weeks, and kept its old modification time, must still load.
-    texts = reader.option("maxFileAge", "36500d").text(
-        str(landing_dir), wholetext=True, pathGlobFilter=_GLOB, recursiveFileLookup=True
+    texts = reader.option("maxFileAge", "36500d").load(
+        str(landing_dir), "binaryFile", _BINARY_FILE, pathGlobFilter=_GLOB, recursiveFileLookup=True
     )
-    since_1970 = "unix_micros(_metadata.file_modification_time) * interval 1 microsecond"
+    since_1970 = "unix_micros(modificationTime) * interval 1 microsecond"
     arrived_at = f"timestamp_ntz'1970-01-01 00:00:00' + {since_1970} as arrived_at"
     return texts.selectExpr(arrived_at, *_FILE_COLUMNS)
 
@@ -109,7 +110,7 @@ _FILE_COLUMNS = [
     # Spark reports names in URI form, which adds a layer of encoding to that of _stored_name.
     f"{_percent_decoded(_percent_decoded('_metadata.file_name'))} as file_name",
     "xxhash64(_metadata.file_path) as path_id",
-    "value as csv_text",
+    "make_valid_utf8(string(content)) as csv_text",
 ]
 
 

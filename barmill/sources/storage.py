@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +61,16 @@ class Folder:
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[str]:
+        """The name of a new, empty subfolder, which is removed again after the block."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._resolve(name), True)
+
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._resolve(pattern)) or []
 

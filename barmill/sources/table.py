@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -51,11 +51,21 @@ class Table:
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of one commit, by default the newest. Later writes do not affect them."""
         commit = commit or self.head()
-        rows = self.scan(commit.folders)
         if not commit.upserts:
-            return rows
-        kept = rows.join(self.scan(commit.upserts), self.key, "left_anti")
-        return self._newest(commit.upserts).unionByName(kept)
+            return self.scan(commit.folders)
+        layers, newest = self.layers(commit), len(commit.upserts)
+        older, newer = layers.where(f"layer < {newest}").alias("older"), layers.where("layer > 0").alias("newer")
+        overruled = " and ".join(["older.layer < newer.layer", *(f"older.{k} = newer.{k}" for k in self.key)])
+        kept = older.join(newer, F.expr(overruled), "left_anti").drop("layer")
+        return kept.unionByName(self.scan(commit.upserts[-1:]))
+
+    def layers(self, commit: Commit) -> DataFrame:
+        """All stored rows, overruled ones included. Of a key's rows, those of the highest ``layer`` count.
+
+        This spares the join in :meth:`read` for a caller that sorts by the key anyway.
+        """
+        parts = [commit.folders, *([name] for name in commit.upserts)]
+        return reduce(DataFrame.union, (self.scan(part).withColumn("layer", F.lit(n)) for n, part in enumerate(parts)))
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, with no upsert applied."""
@@ -132,14 +142,6 @@ class Table:
             return rows.hint("rebalance")
         return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
 
-    def _newest(self, upserts: Sequence[str]) -> DataFrame:
-        if len(upserts) == 1:
-            return self.scan(upserts)
-        layers = [self.scan([name]).withColumn("_layer", F.lit(i)) for i, name in enumerate(upserts)]
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
-        stacked = reduce(DataFrame.unionByName, layers)
-        return stacked.withColumn("_age", age).where("_age = 1").drop("_layer", "_age")
-
     def _write(self, rows: DataFrame, after: Commit, partition_by: Sequence[str] = ()) -> str:
         name = self.folder.new_name(after)
         checked = rows.selectExpr(*map(_checked_column, self.schema))

@@ -13,8 +13,6 @@ import uuid
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import SparkSession
-
 from barmill.sources.storage import Folder
 
 

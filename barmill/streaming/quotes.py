@@ -11,7 +11,6 @@ from barmill.functions.vendor import is_complete
 from barmill.operators.feed import QUOTE_KEY, RECENCY, priced_quotes, with_trade_date
 from barmill.operators.keys import first_per_key, last_per_key
 from barmill.plans.reporting import log
-from barmill.sources.scratch import pinned
 from barmill.sources.table import Table
 from barmill.streaming.runner import run_available
 
@@ -75,13 +74,11 @@ def keep_monthly_statistics(quotes: DataFrame, path: str) -> Table:
     def restate(batch: DataFrame, batch_id: int) -> None:
         before = months.head()
         usable = priced_quotes(batch).where("close_px > 0").select("ticker", *_DAY_COLUMNS)
-        offered = pinned(last_per_key(usable, QUOTE_KEY, RECENCY)).select("*", month_start())
-        touched = months.read(before).join(offered.select(*month).distinct(), month, "left_semi")
-        # A day now has at most two rows, so one shuffle by month serves both aggregations.
-        rivals = offered.unionByName(touched.selectExpr(*month, "inline(days)")).repartition(*month)
+        touched = months.read(before).join(usable.select("ticker", month_start()).distinct(), month, "left_semi")
+        rivals = usable.unionByName(touched.selectExpr("ticker", "inline(days)"))
         statistics = (
-            last_per_key(rivals, [*month, "trade_date"], RECENCY)
-            .groupBy(*month)
+            last_per_key(rivals, QUOTE_KEY, RECENCY)
+            .groupBy("ticker", month_start())
             .agg(
                 F.expr("count(*) as trading_days"),
                 F.expr("avg(close_px) as avg_close"),

@@ -7,10 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.sources.scratch import scratch_dir
+from barmill.sources.scratch import shared_root
 from barmill.sources.storage import Folder
 from barmill.sources.table import Table
 
+# Small row groups let every core take part in reading a small piece.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def replay(archive: DataFrame, order: str, job: Callable[[DataFrame], Table], batches: int = 3) -> Table:
     """Feed all of ``archive`` to ``job`` as a stream, in ascending ``order``, and return the job's table.
@@ -20,18 +23,22 @@ def replay(archive: DataFrame, order: str, job: Callable[[DataFrame], Table], ba
     would do, and has only its saved progress to go on.
     """
     spark = archive.sparkSession
-    folder = Folder(spark, scratch_dir(spark, "replay"))
-    fractions = [piece / batches for piece in range(1, batches + 1)]
-    cuts = archive.agg(F.percentile_approx(order, fractions, 100)).scalar()
-    piece = " + ".join(f"int({order} > cuts[{i}])" for i in range(batches))
-    pieces = archive.withColumn("cuts", cuts).selectExpr(*archive.columns, f"{piece} as piece")
-    pieces.write.parquet(folder.path("held"), partitionBy="piece")
-
-    folder.make("arrived")
-    stream = spark.readStream.schema(archive.schema).parquet(folder.path("arrived"), recursiveFileLookup=True)
-    table = None
-    for number in range(batches):
-        if folder.exists(f"held/piece={number}"):
-            folder.move(f"held/piece={number}", f"arrived/{number}")
+    scratch = Folder(spark, shared_root(spark))
+    with scratch.temporary("replay") as name:
+        folder = Folder(spark, scratch.path(name))
+        writer = _in_pieces(archive, order, batches).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(folder.path("held"), partitionBy="piece")
+
+        folder.make("arrived")
+        stream = spark.readStream.schema(archive.schema).parquet(folder.path("arrived"), recursiveFileLookup=True)
+        for number in range(batches):
+            if folder.exists(f"held/piece={number}"):
+                folder.move(f"held/piece={number}", f"arrived/{number}")
             table = job(stream)
-    return table or job(stream)
+    return table
+
+
+def _in_pieces(archive: DataFrame, order: str, count: int) -> DataFrame:
+    cuts = archive.agg(F.percentile_approx(order, [(n + 1) / count for n in range(count)], 100)).scalar()
+    piece = " + ".join(["0", *(f"int({order} > cuts[{n}])" for n in range(count - 1))])
+    return archive.withColumn("cuts", cuts).selectExpr(*archive.columns, f"coalesce({piece}, 0) as piece")

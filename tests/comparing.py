@@ -23,12 +23,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Names, types and values must be equal; doubles may differ in their last few digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _columns(actual) == _columns(expected)
-    got, wanted = _rows(actual), _rows(expected)
     if not ordered:
-        # Exact columns first, so that a last-digit difference cannot reorder the rows.
-        positions = sorted(range(actual.num_columns), key=lambda i: pa.types.is_floating(actual.schema[i].type))
-        for rows in (got, wanted):
-            rows.sort(key=lambda row: [repr(row[i]) for i in positions])
+        actual, expected = _in_order(actual), _in_order(expected)
+    if all(got.equals(wanted) for got, wanted in zip(actual.columns, expected.columns)):
+        return
+    got, wanted = _rows(actual), _rows(expected)
     for got_row, wanted_row in zip(got, wanted):
         assert got_row == wanted_row or all(map(_same, got_row, wanted_row)), f"{got_row} != {wanted_row}"
     assert len(got) == len(wanted)
@@ -38,6 +37,13 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(f.name, pa.list_(f.type.value_type) if pa.types.is_list(f.type) else f.type) for f in table.schema]
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that a last-digit difference cannot reorder the rows."""
+    scalars = (column for column in table.schema if not pa.types.is_list(column.type))
+    keys = sorted(scalars, key=lambda column: pa.types.is_floating(column.type))
+    return table.sort_by([(column.name, "ascending") for column in keys])
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

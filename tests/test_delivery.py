@@ -9,6 +9,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from barmill.cli import main
 from barmill.plans.export import export_series
 from barmill.plans.layout import ClusteredBars
 from barmill.sources.database import SETTINGS_PREFIX, Database
@@ -51,6 +52,15 @@ def test_rows_that_a_repeated_task_staged_twice_are_published_once(database, loo
     assert_same_rows(database.read("bars", split_by="trade_date"), lookalikes)
 
 
+def test_a_warehouse_is_migrated_from_a_database_and_published_back(spark, database, awkward_dir, warehouse, tmp_path):
+    bars, root = Inputs(spark, awkward_dir).bars, ["--warehouse", str(tmp_path / "warehouse")]
+    database.replace("old_bars", bars)
+    for command in (["migrate", "--table", "old_bars"], ["transform"], ["publish"]):
+        assert main([*command, *root]) == 0
+    assert_same_rows(warehouse.raw.read().drop("source_file"), bars)
+    assert_same_rows(database.read("stock_daily_mart", split_by="id"), warehouse.marts.daily.read())
+
+
 def test_a_table_name_cannot_carry_sql(database, lookalikes):
     with pytest.raises(ValueError, match="plain table name"):
         database.replace("bars; drop table other", lookalikes)

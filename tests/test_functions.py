@@ -37,8 +37,10 @@ def test_only_real_numbers_are_finite(spark):
 def test_percent_change_rounds_ties_away_from_zero_and_is_null_where_it_fails(spark):
     old = prices("3200", "3200", "-4", "0", "0.01", "0.01", "99999999800.0001")
     new = prices("3200.04", "3199.96", "-5", "5", "100.0099", "100.01", "99999949800.0002")
-    expected = ["0.0013", "-0.0013", "25", None, "999999", None, "0"]
-    assert evaluate(spark, exact.pct_change("new", "old"), new=new, old=old) == [e and Decimal(e) for e in expected]
+    expected = [text and Decimal(text) for text in ("0.0013", "-0.0013", "25", None, "999999", None, "0")]
+    assert evaluate(spark, exact.pct_change("new", "old"), new=new, old=old) == expected
+    in_units = exact.pct_change_of_units("bigint(new * 10000)", "bigint(old * 10000)")
+    assert evaluate(spark, in_units, new=new, old=old) == expected
 
 
 def test_deviation_has_the_exact_last_digit_at_every_magnitude(spark):
@@ -52,7 +54,9 @@ def test_deviation_has_the_exact_last_digit_at_every_magnitude(spark):
             return deviation.quantize(Decimal("0.000001"), ROUND_HALF_UP) if deviation < 10**9 else None
 
     columns = {f"gap_{i}": list(gaps) for i, gaps in enumerate(zip(*frames))}
-    assert evaluate(spark, exact.rounded_deviation(list(columns), "7"), **columns) == list(map(by_hand, frames))
+    estimates = evaluate(spark, exact.deviation_estimate(list(columns), "7"), **columns)
+    deviation = exact.rounded_deviation("estimate", list(columns), "7")
+    assert evaluate(spark, deviation, estimate=estimates, **columns) == list(map(by_hand, frames))
 
 
 def test_a_sum_overflows_only_if_its_total_does(spark):

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from barmill.plans.extract import run_extract
-from barmill.plans.load import run_load
+from barmill.plans.load import import_bars, run_load
 from barmill.queries.loading import load_landing_to_raw
 from barmill.queries.sql import statements
 from barmill.sources.inputs import Inputs
 from barmill.sources.warehouse import load_log
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import HEADER, RUN_TIME, csv_line, csv_text, frame, quote, tuples
+from tests.rows import HEADER, RUN_TIME, bar, bars_frame, csv_line, csv_text, frame, quote, tuples
 
 
 def drop_rival_files(landing) -> None:
@@ -78,6 +80,15 @@ def test_a_broken_file_does_not_take_down_its_namesake_in_another_folder(spark,
     assert (report.inserted, report.rejected_files) == (1, 1)
 
 
+def test_an_import_refuses_repeated_keys_and_a_table_that_has_bars(spark, warehouse):
+    one_bar = [bar("AAA", "2024-01-02", 1)]
+    with pytest.raises(ValueError, match="repeat a key"):
+        import_bars(bars_frame(spark, one_bar, one_bar), warehouse.raw)
+    assert import_bars(bars_frame(spark, one_bar), warehouse.raw) == 1
+    with pytest.raises(ValueError, match="holds bars already"):
+        import_bars(bars_frame(spark, one_bar), warehouse.raw)
+
+
 def test_a_whole_load_keeps_the_stored_rows_and_adds_the_unseen_ones(spark, data_dir):
     stored = Inputs(spark, data_dir).bars
     highest = stored.selectExpr("max(id)").first()[0]

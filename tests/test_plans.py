@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from barmill.operators.joins import broadcast_if_small
 from barmill.operators.landing import file_verdicts, judged_lines
 from barmill.operators.marts import daily_mart_rows
 from barmill.queries.catalog import QUERIES
@@ -70,6 +71,12 @@ def test_a_symbol_filter_reaches_the_scan(plan_of, name):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(symbol,ZQINDEX\)", plan_of(name))
 
 
+def test_a_measured_table_is_broadcast_only_within_the_limit(spark, plan_of):
+    names = spark.range(1000).selectExpr("id", "repeat('x', 100) as name")
+    small, large = (plan_of(spark.range(10).join(broadcast_if_small(names, limit), "id")) for limit in (200_000, 100_000))
+    assert "BroadcastHashJoin" in small and "Broadcast" not in large
+
+
 @pytest.mark.parametrize("name", ["daily_top_movers", "watchlist_snapshot"])
 def test_rank_limits_apply_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
