@@ -125,7 +125,10 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], str] = {
-    run: "--quotes --watchlist --landing --warehouse --run-time --look-back-years --commits --preview-symbol --retry-pause",
+    run: (
+        "--quotes --watchlist --landing --warehouse --run-time --look-back-years --commits "
+        "--preview-symbol --retry-pause"
+    ),
     extract: "--quotes --watchlist --landing --run-time --look-back-years",
     load: "--landing --warehouse --run-time --commits",
     ingest: "--landing --warehouse --run-time --files-per-batch",

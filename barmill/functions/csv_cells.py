@@ -19,14 +19,24 @@ _WITH_EXPONENT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+\s*$"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
 
 
+def without_mark(text: str) -> str:
+    """A file's text without its byte-order mark."""
+    return rf"trim(leading '\uFEFF' from {text})"
+
+
 def first_record(text: str) -> str:
-    """A file's first non-empty record, or the empty string if it has none."""
-    return f"regexp_extract({_without_mark(text)}, r'{_RECORD}', 0)"
+    """A text's first non-empty record, or the empty string if it has none."""
+    return f"regexp_extract({text}, r'{_RECORD}', 0)"
+
 
+def records(text: str) -> str:
+    """A text's non-empty records."""
+    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
 
-def data_records(text: str) -> str:
-    """A file's non-empty records after the first."""
-    return f"slice(regexp_extract_all({_without_mark(text)}, r'{_RECORD}', 0), 2, octet_length({text}))"
+
+def record_groups(text: str, size: int) -> str:
+    """A text cut into texts of ``size`` non-empty records each, and a last one of the rest."""
+    return rf"regexp_extract_all({text}, r'(?:{_RECORD}[\r\n]*+){{1,{size}}}+', 0)"
 
 
 def cells(record: str) -> str:
@@ -67,10 +77,6 @@ def as_volume(cell: str) -> str:
     return f"try_cast(try_cast({shortened} as decimal(38,19)) as bigint)"
 
 
-def _without_mark(text: str) -> str:
-    return rf"trim(leading '\uFEFF' from {text})"
-
-
 def _vanishing_as_zero(cell: str) -> str:
     # Casting 1e-99999999 to a decimal would work through all of its digits.
     has_exponent = f"(contains({cell}, 'e') or contains({cell}, 'E')) and {cell} rlike r'{_WITH_EXPONENT}'"

@@ -95,8 +95,9 @@ def _own_surprises(bars: DataFrame) -> DataFrame:
             "log_volume - volume_level as volume",
         )
     )
-    sizes = {f"{name}_sizes": f"least(abs(coalesce({name}, {usual}D)), {cap}D)" for name, (usual, cap) in _SIZES.items()}
-    frames = {name: (value, _RECENT_BARS) for name, value in {"past": "1", **sizes}.items()}
+    frames = {"past": ("1", _RECENT_BARS)}
+    for name, (usual, cap) in _SIZES.items():
+        frames[f"{name}_sizes"] = (f"least(abs(coalesce({name}, {usual}D)), {cap}D)", _RECENT_BARS)
 
     def relative(name: str, yardstick: str) -> str:
         return f"{name} * (past + {_PRIOR_BARS}) / ({yardstick}_sizes + {_PRIOR_BARS * _SIZES[yardstick][0]}D)"

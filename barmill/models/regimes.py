@@ -117,7 +117,7 @@ class _Smoother:
         for _ in range(2):
             scale = (sizes / expected_size).sum(axis=0) / np.maximum(self._moved.sum(axis=0), 1)
             self._squares = np.minimum(sizes / np.where(scale > 0, scale, 1), _CLIP) ** 2
-            self._forward(*(np.where(self._moved, np.exp(-self._squares / (2 * v)) / v**0.5, 1) for v in model.variance))
+            self._forward(*map(self._density, model.variance))
             self._backward()
             calm_size, turbulent_size = np.sqrt(np.multiply(model.variance, 2 / np.pi))
             expected_size = calm_size + self.smoothed * (turbulent_size - calm_size)
@@ -142,6 +142,9 @@ class _Smoother:
             ]
         )
 
+    def _density(self, variance: float) -> np.ndarray:
+        return np.where(self._moved, np.exp(-self._squares / (2 * variance)) / np.sqrt(variance), 1)
+
     def _forward(self, calm_density: np.ndarray, turbulent_density: np.ndarray) -> None:
         flare, calm_down = self._leave
         self._predicted, self._evidence, self.filtered = np.empty((3, *self._exists.shape))

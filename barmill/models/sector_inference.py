@@ -73,11 +73,12 @@ def _common_labels(labels: DataFrame) -> list[str]:
 def _residuals(bars: DataFrame) -> DataFrame:
     """Scaled returns less what the market's move explains. Those moves, two a day, are broadcast."""
     own = Window.partitionBy("symbol")
+    move = F.expr(f"greatest(-{_CLIP}, least({_CLIP}, log_return / usual)) as move")
     scaled = (
         capped_returns(bars)
         .withColumn("usual", F.avg(F.abs("log_return")).over(own))
         .where("usual > 0")
-        .select("symbol", "trade_date", market(), F.expr(f"greatest(-{_CLIP}, least({_CLIP}, log_return / usual)) as move"))
+        .select("symbol", "trade_date", market(), move)
     )
     markets = scaled.groupBy("market", "trade_date").agg(F.expr("sum(move) / (count(*) + 1) as market_move"))
     beta = F.try_divide(F.expr("sum(move * market_move)").over(own), F.expr("sum(market_move * market_move)").over(own))

@@ -36,7 +36,7 @@ def rolling_beta(bars: DataFrame, benchmark: str, days: int = MIN_SHARED_DAYS) -
         owner = histories["series"].value_parent_indices().to_numpy()
         starts = np.flatnonzero(owner[: len(owner) - days + 1] == owner[days - 1 :])
         own, other = (_centred(sliding_window_view(column.to_numpy(), days)[starts]) for column in returns)
-        both, own_spread, other_spread = (np.einsum("ij,ij->i", *pair) for pair in ((own, other), (own, own), (other, other)))
+        both, own_spread, other_spread = _row_dots(own, other), _row_dots(own, own), _row_dots(other, other)
         return pa.record_batch(
             {
                 "symbol": histories["symbol"].take(owner[starts]),
@@ -182,6 +182,10 @@ def _centred(frames: np.ndarray) -> np.ndarray:
     return shifted - shifted.mean(axis=1, keepdims=True)
 
 
+def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
 def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> pa.Array:
     undefined = denominator == 0
     return pa.array(numerator / np.where(undefined, 1, denominator), mask=undefined)

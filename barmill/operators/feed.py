@@ -1,7 +1,7 @@
 """Audits of the vendor feed.
 
-The feed repeats itself, and one polled ticker can hold a large share of it. Everything
-here therefore starts with an aggregation that tasks can apply before the shuffle.
+The feed repeats itself, and one polled ticker can hold a large share of it. So quotes
+are aggregated within each task before they are shuffled, or are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import local_day
 from barmill.functions.vendor import CENT_TOLERANCE, is_finite
-from barmill.operators.joins import broadcast_if_small
+from barmill.operators.joins import broadcast_if_small, within_reach
 from barmill.operators.keys import last_per_key
 from barmill.operators.quality import measure, names_that_hold
 from barmill.schemas import BAR_KEY, COMPANY_LENGTH, SYMBOL_LENGTH, VENDOR_PRICE_COLUMNS
@@ -19,6 +19,9 @@ from barmill.schemas import BAR_KEY, COMPANY_LENGTH, SYMBOL_LENGTH, VENDOR_PRICE
 QUOTE_KEY = ["ticker", "trade_date"]
 RECENCY = ["fetched_at", "quote_id"]
 
+HOT_TICKER_ROWS = 250_000
+MAX_HOT_TICKERS = 500
+
 # 2^14 registers: a sketch of 8 kB with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -39,6 +42,28 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     return last_per_key(with_trade_date(quotes).drop("bar_time"), QUOTE_KEY, RECENCY)
 
 
+def hot_tickers(quotes: DataFrame, min_rows: int = HOT_TICKER_ROWS) -> list[str]:
+    """The tickers with more than ``min_rows`` quotes, to be given a path of their own.
+
+    The list is cut at ``MAX_HOT_TICKERS``, so a ticker left out holds no large share of the feed.
+    """
+    counts = quotes.groupBy("ticker").count().where(f"ticker is not null and count > {min_rows}")
+    return [ticker for ticker, _ in counts.orderBy(F.desc("count"), "ticker").take(MAX_HOT_TICKERS)]
+
+
+def with_stored_close(priced: DataFrame, bars: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFrame:
+    """Those :func:`priced_quotes` whose bar is stored, with its close as a double, ``stored_close``.
+
+    The quotes of hot tickers are not shuffled. Their stored bars, one a day for a bounded number
+    of tickers, are broadcast to them instead.
+    """
+    stored = bars.selectExpr("symbol as ticker", "trade_date", "double(close_price) as stored_close")
+    is_hot = F.col("ticker").isin(hot_tickers(priced, hot_rows))
+    usual = priced.where(~is_hot)
+    polled = priced.where(is_hot).join(F.broadcast(stored.where(is_hot)), QUOTE_KEY)
+    return usual.join(within_reach(stored, usual, "ticker"), QUOTE_KEY).unionByName(polled)
+
+
 def as_bars(quotes: DataFrame) -> DataFrame:
     """The feed's key and close under the raw table's names, for the load checks."""
     return with_trade_date(quotes).selectExpr("ticker as symbol", "trade_date", "close_px as close_price")

@@ -1,4 +1,4 @@
-"""Broadcasting a table that is usually small but has no bound."""
+"""Joins with a side that is usually small but has no bound, and so is measured before any broadcast."""
 
 from __future__ import annotations
 
@@ -19,7 +19,25 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     A table that is too big is joined by shuffle, where adaptive execution splits any hot key.
     """
     rows = pinned(rows)
+    return F.broadcast(rows) if _size(rows) <= max_bytes else rows
+
+
+def within_reach(stored: DataFrame, batch: DataFrame, symbol: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """A superset of the stored bars that share a ``symbol`` column and ``trade_date`` with a batch.
+
+    Joining a small batch to a large table would shuffle all of the table. The span of dates that
+    the batch has for each symbol filters the table as it is scanned. If there are too many spans
+    to broadcast, the batch is no small one, and the table is returned as it is.
+    """
+    dates = F.min("trade_date").alias("span_start"), F.max("trade_date").alias("span_end")
+    spans = pinned(batch.groupBy(F.col(symbol).alias("span_symbol")).agg(*dates))
+    if _size(spans) > max_bytes:
+        return stored
+    reached = F.expr(f"{symbol} = span_symbol and trade_date between span_start and span_end")
+    return stored.join(F.broadcast(spans), reached, "left_semi")
+
+
+def _size(rows: DataFrame) -> int:
     texts = [f"coalesce(octet_length({f.name}), 0)" for f in rows.schema if isinstance(f.dataType, StringType)]
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L", *texts])
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

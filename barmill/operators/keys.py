@@ -26,12 +26,3 @@ def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: st
     payload = [name for name in rows.columns if name not in (*key, *order)]
     chosen = F.expr(f"{extreme}(struct({', '.join([*order, *payload])})) as chosen")
     return rows.groupBy(*key).agg(chosen).selectExpr(*key, "chosen.*")
-
-
-def hot_values(rows: DataFrame, column: str, min_rows: int, at_most: int = 1000) -> list:
-    """The commonest values with more than ``min_rows`` rows, to be routed down a split path.
-
-    Any value left out holds under one ``at_most``-th of the table.
-    """
-    counts = rows.groupBy(column).count().where(f"count > {min_rows}")
-    return [value for value, _ in counts.orderBy(F.desc("count"), column).take(at_most)]

@@ -1,19 +1,28 @@
 """From landing files to typed bars.
 
 ``files`` has one row per file: ``csv_text``, and ``file_name`` with any further columns
-that identify it. Those label every line made from the file. The texts are shuffled once,
-by file; converting the lines and rejecting a file whole need no further shuffle.
+that identify it. Those label every line made from the file. The texts are shuffled once;
+converting the lines and rejecting a file whole need no further shuffle. An unusually large
+file is cut into parts first, so that its lines are spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions import csv_cells
+from barmill.operators.joins import broadcast_if_small
 from barmill.schemas import BAR_COLUMNS, COMPANY_LENGTH, LANDING_COLUMNS, SYMBOL_LENGTH
+from barmill.sources.scratch import cached
+
+# Five years of one ticker are about 100 kB. A file beyond this size is cut into parts.
+LARGE_FILE_BYTES = 2**20
+PART_RECORDS = 10_000
 
 # How the cell under each required name becomes a warehouse value; null marks a fault.
 _CONVERTERS = {
@@ -33,7 +42,7 @@ _MISSING = f"array_except({_REQUIRED}, header)"
 
 def header_report(files: DataFrame) -> DataFrame:
     """Per file, whether its header will do, and which names are missing or extra."""
-    return _with_header(_named_as_landing(files)).selectExpr(
+    return _with_header(files).selectExpr(
         "file_name",
         f"size({_MISSING}) = 0 as header_ok",
         f"header = {_REQUIRED} as standard_order",
@@ -59,15 +68,14 @@ def judged_lines(files: DataFrame) -> DataFrame:
 
     The reason is null in a sound file. A file without data rows gives one line of nulls.
     """
-    fault = "coalesce(file_fault, concat('row ', row_no, ': ', nullif(faults, '')))"
-    first_fault = F.expr("min_by(fault, if(fault is null, null, coalesce(row_no, 0)))")
-    labels = _labels(files)
-    return (
-        _converted_rows(files)
-        .selectExpr(*labels, "row_no", *BAR_COLUMNS, f"{fault} as fault")
-        .withColumn("reason", first_fault.over(Window.partitionBy(*labels)))
-        .drop("fault")
-    )
+    return _judged_whole(_judged_by_part(files), _labels(files))
+
+
+@contextmanager
+def cached_lines(files: DataFrame) -> Iterator[DataFrame]:
+    """:func:`judged_lines` for a block that uses them more than once. The files are read only once."""
+    with cached(_judged_by_part(files)) as lines:
+        yield _judged_whole(lines, _labels(files))
 
 
 def file_labels(lines: DataFrame) -> list[str]:
@@ -99,33 +107,46 @@ def _labels(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "csv_text"]
 
 
-def _named_as_landing(files: DataFrame) -> DataFrame:
-    return files.where(r"file_name like r'%\_raw\_%.csv'")
-
-
 def _with_header(files: DataFrame) -> DataFrame:
+    """The files named ``*_raw_*.csv``, with the names in their ``header``."""
+    named = files.where(r"file_name like r'%\_raw\_%.csv'")
+    texts = named.withColumn("csv_text", F.expr(csv_cells.without_mark("csv_text")))
+    first = texts.selectExpr("*", f"{csv_cells.first_record('csv_text')} as first_record")
     header = f"if(first_record = '', array(), {csv_cells.cells('first_record')})"
-    first = files.selectExpr("*", f"{csv_cells.first_record('csv_text')} as first_record")
     return first.selectExpr(*files.columns, f"{header} as header")
 
 
+def _parts(files: DataFrame) -> DataFrame:
+    """One row per ``part`` of a file's ``text``, spread over the tasks. Most files are a single part."""
+    labels = _labels(files)
+    is_large = f"octet_length(csv_text) > {LARGE_FILE_BYTES}"
+    texts = f"if({is_large}, {csv_cells.record_groups('csv_text', PART_RECORDS)}, array(csv_text))"
+    return (
+        _with_header(files)
+        .selectExpr("*", f"{is_large} as is_large")
+        .selectExpr(*labels, "header", "is_large", f"posexplode_outer({texts}) as (part, text)")
+        .repartition(*labels, "part")
+    )
+
+
 def _bound_rows(files: DataFrame) -> DataFrame:
     """One row per data row, or per file without any, with its cells picked out by header name."""
-    labels = _labels(files)
     slots = [f"int(array_position(header, '{name}')) - 1 as {name}_slot" for name in LANDING_COLUMNS]
     header_fault = f"""
         case when size(header) = 0 then 'empty file'
              when size({_MISSING}) > 0 then concat('missing columns: ', array_join({_MISSING}, ', '))
         end as header_fault"""
-    records = f"posexplode_outer({csv_cells.data_records('csv_text')}) as (position, record)"
+    data_records = f"slice({csv_cells.records('text')}, if(part = 0, 2, 1), octet_length(text))"
     return (
-        _with_header(_named_as_landing(files).repartition(*labels))
+        _parts(files)
         .selectExpr("*", header_fault, *slots)
-        .selectExpr("*", records)
+        .selectExpr("*", f"posexplode_outer({data_records}) as (position, record)")
         .selectExpr("*", f"{csv_cells.cells('record')} as cells")
         .selectExpr(
-            *labels,
-            "position + 1L as row_no",
+            *_labels(files),
+            "part",
+            "is_large",
+            f"greatest(part * {PART_RECORDS}L, 1) + position as row_no",
             "coalesce(header_fault, if(position is null, 'no data rows', null)) as file_fault",
             "header",
             "cells",
@@ -138,3 +159,26 @@ def _converted_rows(files: DataFrame) -> DataFrame:
     named = ", ".join(f"if({to} is null, '{name}', null)" for name, to in _LOADS_INTO.items())
     faults = f"concat_ws(', ', {named}, if(size(cells) > size(header), 'surplus', null)) as faults"
     return conform_to_raw(_bound_rows(files)).selectExpr("*", faults)
+
+
+def _judged_by_part(files: DataFrame) -> DataFrame:
+    """The converted lines, with the first fault of their own part as ``reason``."""
+    fault = "coalesce(file_fault, concat('row ', row_no, ': ', nullif(faults, '')))"
+    first_fault = F.expr("min_by(fault, if(fault is null, null, coalesce(row_no, 0)))")
+    labels = _labels(files)
+    return (
+        _converted_rows(files)
+        .selectExpr(*labels, "part", "is_large", "row_no", *BAR_COLUMNS, f"{fault} as fault")
+        .withColumn("reason", first_fault.over(Window.partitionBy(*labels, "part", "is_large")))
+        .drop("part", "fault")
+    )
+
+
+def _judged_whole(lines: DataFrame, labels: list[str]) -> DataFrame:
+    """Extend the first fault of each large file to all of its parts."""
+    faulty_parts = lines.where("is_large and reason is not null")
+    faults = faulty_parts.groupBy(*labels).agg(F.expr("min_by(reason, coalesce(row_no, 0)) as first_fault"))
+    if not faults.isEmpty():
+        lines = lines.join(broadcast_if_small(faults), labels, "left")
+        lines = lines.withColumn("reason", F.coalesce("first_fault", "reason"))
+    return lines.drop("is_large", "first_fault")

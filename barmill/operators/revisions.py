@@ -8,13 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.functions.dates import clock_slot
-from barmill.operators.feed import QUOTE_KEY, RECENCY, priced_quotes
-from barmill.operators.keys import hot_values
+from barmill.operators.feed import HOT_TICKER_ROWS, QUOTE_KEY, RECENCY, hot_tickers, priced_quotes
 from barmill.sources.scratch import pinned
 
-# A ticker with more quotes than this is not left to one task per day.
-HOT_TICKER_ROWS = 250_000
-
 
 def revision_history(quotes: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFrame:
     """One row per run of quotes that agree on a bar's close and volume, with its time span.
@@ -23,7 +19,7 @@ def revision_history(quotes: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> Data
     first freed of copies, then versioned minute by minute, and the minutes stitched together.
     """
     usable = priced_quotes(quotes).select(*QUOTE_KEY, *RECENCY, "close_px", "volume")
-    hot = hot_values(quotes.where("ticker is not null"), "ticker", hot_rows)
+    hot = hot_tickers(quotes, hot_rows)
     if not hot:
         return _versions(usable, QUOTE_KEY)
     is_hot = F.col("ticker").isin(hot)

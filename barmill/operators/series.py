@@ -44,7 +44,7 @@ def with_trailing_sums(rows: DataFrame, frames: Mapping[str, tuple[str, int]], s
     running totals, which is as good for small doubles. Nulls count as 0.
     """
     totals = {value: f"_total_{i}" for i, (value, _) in enumerate(frames.values())}
-    running = {total: F.coalesce(F.expr(f"sum({value})").over(so_far(skip)), F.lit(0)) for value, total in totals.items()}
+    running = {total: F.zeroifnull(F.expr(f"sum({value})").over(so_far(skip))) for value, total in totals.items()}
     sums = {
         name: F.col(totals[value]) - F.lag(totals[value], bars, 0).over(history())
         for name, (value, bars) in frames.items()

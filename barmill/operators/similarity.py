@@ -13,17 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.series import capped_returns, dense_returns, in_slices, return_vectors
 from barmill.operators.tiles import TILE, into_tiles
 from barmill.sources.scratch import pinned
 
+BUCKET_BLOCK_SIZE = 2048
+
 _WORDS = 8
 _SIGNS = 64 * _WORDS
 _SEED = 2002
-BUCKET_BLOCK_SIZE = 2048
+_IN_ORDER = ["least(symbol_a, symbol_b) as symbol_a", "greatest(symbol_a, symbol_b) as symbol_b"]
 
 
 def similar_symbols(
@@ -59,8 +61,7 @@ def similar_symbols(
     )
     across = matches.join(_side(owners, "a"), "history_a").join(_side(owners, "b"), "history_b")
     copies = _meetings(owners, "history", block_size).withColumn("similarity", F.lit(1.0))
-    columns = ["least(symbol_a, symbol_b) as symbol_a", "greatest(symbol_a, symbol_b) as symbol_b", "similarity"]
-    return across.selectExpr(*columns).unionByName(copies.selectExpr(*columns))
+    return across.selectExpr(*_IN_ORDER, "similarity").unionByName(copies.selectExpr(*_IN_ORDER, "similarity"))
 
 
 def _signatures(vectors: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def _candidates(signed: DataFrame, masks: np.ndarray, disagree: float, block_siz
     distance = " + ".join(f"bit_count(word_{w}_a ^ word_{w}_b)" for w in range(_WORDS))
     plausible = _SIGNS * disagree + 4 * math.sqrt(_SIGNS * disagree * (1 - disagree))
     near = _meetings(bucketed, "bucket", block_size).where(f"{distance} <= {math.ceil(plausible)}")
-    return near.selectExpr("least(symbol_a, symbol_b) as symbol_a", "greatest(symbol_a, symbol_b) as symbol_b").distinct()
+    return near.selectExpr(*_IN_ORDER).distinct()
 
 
 def _meetings(members: DataFrame, group: str, block_size: int) -> DataFrame:
@@ -119,7 +120,7 @@ def _side(rows: DataFrame, side: str, shared: list[str] | None = None) -> DataFr
     return rows.toDF(*(name if name in (shared or []) else f"{name}_{side}" for name in rows.columns))
 
 
-def _cosine():
+def _cosine() -> Column:
     @F.arrow_udf("double")
     def cosine(days_a: pa.Array, returns_a: pa.Array, days_b: pa.Array, returns_b: pa.Array) -> pa.Array:
         found = []

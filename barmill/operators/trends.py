@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.functions.exact import from_units, pct_change, units
@@ -26,7 +26,7 @@ def year_range(bars: DataFrame, days: int = 364) -> DataFrame:
     earlier_in_block = block.orderBy("day_in_block").rangeBetween(Window.unboundedPreceding, -1)
     later_in_block = block.orderBy(F.desc("day_in_block")).rangeBetween(Window.unboundedPreceding, -1)
 
-    def extremes(part: str, close: str, frame) -> dict[str, Column]:
+    def extremes(part: str, close: str, frame: WindowSpec) -> dict[str, Column]:
         return {f"{part}_{f}": F.expr(f"{f}({close})").over(frame) for f in ("max", "min", "count")}
 
     placed = bars.repartition("symbol").selectExpr(
@@ -64,7 +64,8 @@ def trailing_returns(bars: DataFrame, months: Sequence[int] = (1, 3, 12)) -> Dat
     base_days = {f"return_{n}m_pct": f"add_months(trade_date, {-n})" for n in months}
     base_days["return_ytd_pct"] = "trunc(trade_date, 'year') - 1"
     # Position 0 is the bar itself, so that it sorts before the lookups that fall on its day.
-    days = f"if(next_date <= last_day(trade_date), array(trade_date), array(trade_date, {', '.join(base_days.values())}))"
+    with_lookups = f"array(trade_date, {', '.join(base_days.values())})"
+    days = f"if(next_date <= last_day(trade_date), array(trade_date), {with_lookups})"
     timeline = Window.partitionBy("symbol").orderBy("day", "lookup").rowsBetween(Window.unboundedPreceding, 0)
     returns = (
         pct_change("close_price", f"max(if(lookup = {position}, base, null))").alias(name)
@@ -111,7 +112,8 @@ def bull_bear_phases(bars: DataFrame, percent: int = 20) -> DataFrame:
     """
 
     def phase(bull: str, start: str, end: str, count: str, extreme: str) -> str:
-        return f"struct({bull} as bull, {start} as start_date, {end} as end_date, {count} as bars, {extreme} as extreme)"
+        span = f"{start} as start_date, {end} as end_date, {count} as bars"
+        return f"struct({bull} as bull, {span}, {extreme} as extreme)"
 
     def begun_by(bar: str, bull: str) -> str:
         return phase(bull, f"{bar}.trade_date", f"{bar}.trade_date", "1", bar)

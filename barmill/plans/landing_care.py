@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barmill.operators.landing import accepted_bars, faulty_rows, file_verdicts, judged_lines
+from barmill.operators.landing import accepted_bars, cached_lines, faulty_rows, file_verdicts
 from barmill.operators.loading import distinct_versions, load_outcomes, unseen_bars
 from barmill.plans.load import report_files
 from barmill.plans.reporting import log_examples
-from barmill.sources.scratch import cached, pinned
+from barmill.sources.scratch import pinned
 from barmill.sources.table import store
 
 
@@ -24,7 +24,7 @@ class Archive:
 
 def rehearse_load(files: DataFrame, stored: DataFrame) -> DataFrame:
     """What a load would make of each file, without writing to the raw table."""
-    with cached(judged_lines(files)) as lines:
+    with cached_lines(files) as lines:
         outcomes = pinned(load_outcomes(lines, unseen_bars(accepted_bars(lines), stored)))
     report_files(outcomes)
     return outcomes
@@ -37,7 +37,7 @@ def quarantine(files: DataFrame, path: str) -> DataFrame:
 
 def archive_landing(files: DataFrame, location: str) -> Archive:
     """Fold the overlapping files into one typed table that has each distinct version of a bar once."""
-    with cached(judged_lines(files)) as lines:
+    with cached_lines(files) as lines:
         bars = store(distinct_versions(accepted_bars(lines)), f"{location}/bars")
         refused = file_verdicts(lines).where("status = 'rejected'").select("file_name", "reason")
         rejected = store(refused.hint("rebalance"), f"{location}/rejected_files")

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barmill.functions.dates import wall_clock
-from barmill.operators.landing import accepted_bars, judged_lines
+from barmill.operators.joins import within_reach
+from barmill.operators.landing import accepted_bars, cached_lines
 from barmill.operators.loading import BY_NAME, load_outcomes, unseen_bars
 from barmill.operators.numbering import fresh_ids, key_ranges
 from barmill.operators.quality import load_checks, repeated_keys
 from barmill.plans.reporting import OnProgress, log, log_checks, log_examples, log_progress
 from barmill.schemas import BAR_KEY
 from barmill.sources.landing import read_landing
-from barmill.sources.scratch import cached, pinned
+from barmill.sources.scratch import pinned
 from barmill.sources.table import Table
 from barmill.sources.warehouse import load_log
 
@@ -64,8 +65,9 @@ def append_files(files: DataFrame, raw: Table, run_time: datetime, file_order: S
     """
     before = raw.head()
     history = load_log(raw)
-    with cached(judged_lines(files)) as lines:
-        unseen = pinned(unseen_bars(accepted_bars(lines), raw.read(before), file_order))
+    with cached_lines(files) as lines:
+        offered = accepted_bars(lines)
+        unseen = pinned(unseen_bars(offered, within_reach(raw.read(before), offered, "symbol"), file_order))
         if not unseen.isEmpty():
             stamps = {
                 "id": fresh_ids(unseen, above=raw.highest_id(before)),

@@ -112,10 +112,10 @@ class Table:
         else:
             self.replace(self._clustered(Commit(folders=after.folders, upserts=upserts)), after, **notes)
 
-    def compact(self) -> None:
-        """Rewrite the many folders of appends and upserts as one, in key order."""
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the table as one folder, in key order, if writes have left more than ``max_folders``."""
         head = self.head()
-        if len(head.folders) + len(head.upserts) > 1:
+        if len(head.folders) + len(head.upserts) > max_folders:
             self.replace(self._clustered(head), head)
 
     def as_sql(self) -> str:

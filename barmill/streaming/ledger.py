@@ -17,6 +17,7 @@ from barmill.streaming.runner import has_applied
 
 QUARTER_MINUTES = 15
 
+_MAX_FOLDERS = 100
 _DOWNLOAD = ["ticker", "fetched_at", "quarter"]
 _BLOCKS = (
     "ticker string, fetched_at timestamp_ntz, quarter bigint, block bigint, seen bigint, marked bigint, "
@@ -28,7 +29,7 @@ class QuoteLedger:
     """The ledger that belongs to one result table."""
 
     def __init__(self, result: Table) -> None:
-        self._blocks = Table(result.spark, result.folder.path("ledger"), _BLOCKS)
+        self._blocks = Table(result.spark, result.folder.path("ledger"), _BLOCKS, ["quarter", "block"])
 
     def record(
         self, quotes: DataFrame, batch_id: int, mark: Column | bool = False, margin_quarters: int = 0
@@ -40,6 +41,7 @@ class QuoteLedger:
         bar times, and the ``first_batch`` and ``last_batch`` that had a part of it.
         """
         if not has_applied(self._blocks, batch_id):
+            self._blocks.compact(_MAX_FOLDERS)
             self._blocks.append(_as_blocks(quotes.withColumn("is_marked", F.lit(mark)), batch_id), batch_id=batch_id)
         latest = self._blocks.scan(self._blocks.head().folders[-1:])
         # At most 96 values for each day that the batch spans.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import clock_slot, slot_start
 from barmill.functions.vendor import CENT_TOLERANCE, is_complete
-from barmill.operators.feed import QUOTE_KEY, priced_quotes
+from barmill.operators.feed import priced_quotes, with_stored_close
 from barmill.sources.scratch import pinned
 from barmill.sources.table import Table
 from barmill.streaming.ledger import QUARTER_MINUTES, QuoteLedger
@@ -77,11 +77,10 @@ def keep_restatement_alerts(quotes: DataFrame, bars: DataFrame, path: str, share
     """Upsert one alert per download with a close that is more than ``share`` away from the stored one."""
     alerts = Table(quotes.sparkSession, path, RESTATEMENT_ALERTS, ["ticker", "fetched_at"])
     ledger = QuoteLedger(alerts)
-    stored = bars.selectExpr("symbol as ticker", "trade_date", "double(close_price) as stored_close")
     restated = F.expr(f"abs(close_px - stored_close) > greatest({CENT_TOLERANCE}D, {share}D * abs(stored_close))")
 
     def compare(batch: DataFrame, batch_id: int) -> None:
-        downloads = ledger.record(priced_quotes(batch).join(stored, QUOTE_KEY), batch_id, mark=restated)
+        downloads = ledger.record(with_stored_close(priced_quotes(batch), bars), batch_id, mark=restated)
         raised = downloads.where(f"marked > 0 and last_batch = {batch_id}").selectExpr(
             "ticker",
             "fetched_at",

@@ -9,6 +9,7 @@ from barmill.functions.dates import month_start
 from barmill.functions.exact import bigint_sum
 from barmill.functions.vendor import is_complete
 from barmill.operators.feed import QUOTE_KEY, RECENCY, priced_quotes, with_trade_date
+from barmill.operators.joins import within_reach
 from barmill.operators.keys import first_per_key, last_per_key
 from barmill.plans.reporting import log
 from barmill.sources.table import Table
@@ -39,7 +40,9 @@ def keep_first_seen(quotes: DataFrame, path: str) -> Table:
         before = bars.head()
         incomplete = before.notes.get("incomplete_quotes", 0) + batch.where(~is_complete()).count()
         complete = with_trade_date(batch.where(is_complete())).drop("bar_time")
-        unseen = first_per_key(complete, QUOTE_KEY, ["quote_id"]).join(bars.read(before), QUOTE_KEY, "left_anti")
+        unseen = first_per_key(complete, QUOTE_KEY, ["quote_id"])
+        if before.folders:
+            unseen = unseen.join(within_reach(bars.read(before), complete, "ticker"), QUOTE_KEY, "left_anti")
         bars.append(unseen, after=before, batch_id=batch_id, incomplete_quotes=incomplete)
         log.info("%d incomplete quotes so far", incomplete)
 

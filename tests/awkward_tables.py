@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,8 @@ START = date(2023, 11, 1)
 DAYS = weekdays(340, START)
 
 # Names that differ only slightly, or that file systems, CSV or sort orders trip over.
-ODD_SYMBOLS = ["abc", "ABC", "ABC ", " ABC", "A.B", "A_B", ".DJI", "A/B", "X:Y*", "%41+", 'Q"T,', "L\nF", "Ａ", "\U0001f402"]
+LOOKALIKES = ["abc", "ABC", "ABC ", " ABC", "A.B", "A_B"]
+ODD_SYMBOLS = [*LOOKALIKES, ".DJI", "A/B", "X:Y*", "%41+", 'Q"T,', "L\nF", "Ａ", "\U0001f402"]
 ODD_COMPANIES = ['Say "hi", Inc.', "  padded  ", "two\nlines", "back\\slash", "Żółw वेल", "carriage\r\nreturn"]
 
 
@@ -79,13 +81,13 @@ def _bars(generator: random.Random) -> list[dict]:
     rows += series("DOUBLES.NS", [2**n / 10**4 for n in range(45)], company_name="Before")
     rows += [bar("SPARSE", day, 9) for day in ("2019-12-31", "2023-02-28", "2024-02-29", "2024-03-02", "2024-03-31")]
     rows += [bar("AHEAD", "2025-02-22", 3), bar("AHEAD", "2026-01-05", 4, volume=0), bar("ONCE", "2024-06-28", -0.004)]
-    for i, symbol in enumerate(ODD_SYMBOLS):
-        rows += series(symbol, [10.005, 10.015, 9], date(2025, 3, 3), company_name=ODD_COMPANIES[i % len(ODD_COMPANIES)])
+    for symbol, company in zip(ODD_SYMBOLS, cycle(ODD_COMPANIES)):
+        rows += series(symbol, [10.005, 10.015, 9], date(2025, 3, 3), company_name=company)
     return rows
 
 
 def _watchlist() -> list[tuple]:
-    odd = [(symbol, ODD_COMPANIES[i % len(ODD_COMPANIES)]) for i, symbol in enumerate(ODD_SYMBOLS)]
+    odd = zip(ODD_SYMBOLS, cycle(ODD_COMPANIES))
     plain = [(symbol, "Plain Co") for symbol in ("ZQINDEX", "LINK1", "DIRTY", "SILENT", "", "T" * 21, "é" * 120)]
     return [*odd, *plain, ("LONGNAME", "é" * 151), ("FULLNAME", "\U0001f402" * 150), ("NAMELESS", "")]
 
@@ -93,14 +95,17 @@ def _watchlist() -> list[tuple]:
 def _quotes(generator: random.Random) -> list[dict]:
     clean_prices = [0.125, 0.545, 1.005, 1.015, 10.005, 10.0, 10.0, -0.001, 12345678.905]
     dirty_prices = [*clean_prices, None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e10, 1e11, 9999999999.999]
-    days = ["2020-03-30 23:59:59", "2020-03-31", "2025-03-03", "2025-03-03 15:30", "2025-03-04", "2025-03-31 23:59", "2025-04-01"]
-    tickers = [ticker for ticker, _ in _watchlist() if ticker != "SILENT"] + ["ZQINDEX", "DIRTY"] * 12 + [None, "unwatched"]
+    look_back_edges = ["2020-03-30 23:59:59", "2020-03-31", "2025-03-31 23:59", "2025-04-01"]
+    days = [*look_back_edges, "2025-03-03", "2025-03-03 15:30", "2025-03-04"]
+    watched = [ticker for ticker, _ in _watchlist() if ticker != "SILENT"]
+    tickers = [*watched, *["ZQINDEX", "DIRTY"] * 12, None, "unwatched"]
 
     rows, quote_id = [], -150
     for _ in range(260):
         ticker = generator.choice(tickers)
         # These minutes include the hour that American clocks skipped that night.
-        fetched = datetime(2025, 3, 9, 1) + timedelta(minutes=5 * generator.randrange(50), microseconds=generator.randrange(2))
+        since_one = timedelta(minutes=5 * generator.randrange(50), microseconds=generator.randrange(2))
+        fetched = datetime(2025, 3, 9, 1) + since_one
         for day in generator.sample(days, 4) + [str(generator.choice(DAYS)), None]:
             quote_id += generator.choice([1, 1, 1, 70])
             rows.append(quote(quote_id, ticker, day, generator.choice(clean_prices), str(fetched)))
@@ -115,7 +120,9 @@ def _landing_files(generator: random.Random) -> list[tuple]:
         return csv_text(csv_line(ticker, "2025-03-07", 4), csv_line(ticker, day, close, **cells))
 
     texts = {
-        "A_raw_1.csv": csv_text(csv_line("NEW", "2025-03-10", 1), csv_line("NEW", "2025-03-10", 2), csv_line("abc", "2025-03-03", 3)),
+        "A_raw_1.csv": csv_text(
+            csv_line("NEW", "2025-03-10", 1), csv_line("NEW", "2025-03-10", 2), csv_line("abc", "2025-03-03", 3)
+        ),
         "A_raw_1 (1).csv": one("NEW", "1.50") + csv_line("abc", "2025-03-03", 10.005),
         "B_raw_2.csv": one("NEW", 1.5) + csv_line("abc", "2025-03-03", 4) + "\n" + csv_line("abc", "2025-03-03", 3),
         "0_raw_rejected_rival.csv": one("NEW", 99) + csv_line("NEW", "2025-02-30", 1),

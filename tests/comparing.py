@@ -19,6 +19,10 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_tuples(statement: str, data_dir: str | Path) -> list[tuple]:
+    return _rows(run_sql(statement, data_dir))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
     """Names, types and values must be equal; doubles may differ in their last few digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

@@ -108,4 +108,5 @@ def csv_text(*lines: str, header: str = HEADER) -> str:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some SQL expressions over them, as sorted tuples."""
-    return sorted(map(tuple, rows.selectExpr(*columns or "*").collect()), key=lambda row: [(v is not None, v) for v in row])
+    selected = rows.selectExpr(*columns) if columns else rows
+    return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])

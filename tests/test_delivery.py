@@ -47,7 +47,12 @@ def test_a_failed_write_keeps_the_published_rows(spark, database, lookalikes):
 
 def test_rows_that_a_repeated_task_staged_twice_are_published_once(database, lookalikes, monkeypatch):
     write = database._write
-    monkeypatch.setattr(database, "_write", lambda rows, *how: [write(rows, *how) for _ in range(1 + ("append" in how))])
+
+    def write_twice(rows, table: str, mode: str) -> None:
+        write(rows, table, mode)
+        write(rows, table, "append")
+
+    monkeypatch.setattr(database, "_write", write_twice)
     database.replace("bars", lookalikes)
     assert_same_rows(database.read("bars", split_by="trade_date"), lookalikes)
 

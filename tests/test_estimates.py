@@ -15,7 +15,7 @@ from barmill.queries.markets import similar_symbols
 from barmill.queries.series import approx_return_quantiles
 from barmill.queries.sql import statements
 from barmill.sources.inputs import Inputs
-from tests.comparing import run_sql
+from tests.comparing import run_sql, sql_tuples
 from tests.histories import prices_from, return_matrix
 from tests.rows import bars_frame, series, tuples
 
@@ -28,7 +28,7 @@ def data_dir(request, data_root, awkward_dir) -> str:
 
 def test_feed_cardinality_is_within_five_percent(spark, data_dir):
     by_day = defaultdict(list)
-    for day, *bar in zip(*run_sql("SELECT fetched_at::DATE, ticker, bar_time::DATE FROM vendor_quotes", data_dir).to_pydict().values()):
+    for day, *bar in sql_tuples("SELECT fetched_at::DATE, ticker, bar_time::DATE FROM vendor_quotes", data_dir):
         by_day[day].append(tuple(bar))
 
     found = tuples(approx_feed_cardinality(spark, data_dir))
@@ -37,13 +37,14 @@ def test_feed_cardinality_is_within_five_percent(spark, data_dir):
     for day, _, *estimates in found:
         bars = {bar for bar in by_day[day] if None not in bar}
         so_far |= bars
-        assert estimates == pytest.approx([len({ticker for ticker, _ in bars}), len(bars), len(so_far)], rel=0.05, abs=2)
+        tickers = {ticker for ticker, _ in bars}
+        assert estimates == pytest.approx([len(tickers), len(bars), len(so_far)], rel=0.05, abs=2)
 
 
 def test_repeating_and_reordering_the_feed_moves_no_estimate(spark, data_dir):
     feed = Inputs(spark, data_dir).quotes
-    once, twice = (feed_cardinality(rows).drop("deliveries") for rows in (feed.coalesce(1), feed.union(feed).repartition(5)))
-    assert tuples(once) == tuples(twice)
+    once, twice = feed_cardinality(feed.coalesce(1)), feed_cardinality(feed.union(feed).repartition(5))
+    assert tuples(once.drop("deliveries")) == tuples(twice.drop("deliveries"))
 
 
 def test_return_quantiles_have_nearly_the_right_rank(spark, data_dir):

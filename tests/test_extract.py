@@ -70,7 +70,8 @@ def test_a_failed_rerun_leaves_the_earlier_files(spark, quotes, watchlist, landi
 
 
 def test_a_plain_download_with_capitalised_two_level_names_is_accepted(spark, watchlist):
-    names = ["Date", "TICKER", *(f"('{name}', 'AAA.X')" for name in ("Adj Close", "Close", "High", "Low", "Open", "Volume"))]
+    numbers = ["Adj Close", "Close", "High", "Low", "Open", "Volume"]
+    names = ["Date", "TICKER", *(f"('{name}', 'AAA.X')" for name in numbers)]
     download = spark.sql("select '2025-03-03 00:00:00+05:30', 'AAA', 9D, 4D, 5D, 2D, 3D, 10L").toDF(*names)
     assert tuples(extract_bars(download, watchlist, MONDAY)) == [(MONDAY, "AAA", "Alpha", 3, 5, 2, 4, 10)]
 

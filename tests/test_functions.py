@@ -71,7 +71,8 @@ def test_a_day_is_the_one_written_whatever_the_offset(spark):
 
 
 def test_labels(spark):
-    assert evaluate(spark, labels.price_label("p"), p=prices("-0.004", "-0.005", "1234.5")) == ["0.00", "-0.01", "1234.50"]
+    closes = prices("-0.004", "-0.005", "1234.5")
+    assert evaluate(spark, labels.price_label("p"), p=closes) == ["0.00", "-0.01", "1234.50"]
     volumes = [0, -1000, 2**63 - 1]
     assert evaluate(spark, labels.volume_label("v"), v=volumes) == [f"{volume:,}" for volume in volumes]
     assert evaluate(spark, labels.market("s"), s=["A.NS", "a.ns", "A.NS "]) == ["IN", "US", "US"]

@@ -10,7 +10,7 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barmill.operators.landing import accepted_bars, faulty_rows, header_report, judged_lines, text_rows
+from barmill.operators.landing import accepted_bars, faulty_rows, file_verdicts, header_report, judged_lines, text_rows
 from barmill.plans.landing_care import archive_landing, quarantine
 from barmill.sources.inputs import Inputs
 from barmill.sources.landing import read_landing, restore_files
@@ -52,6 +52,19 @@ def test_a_long_file_with_a_huge_unclosed_cell_is_read_to_its_end(spark):
     assert tuples(faulty_rows(files(spark, text)), "row_no", "length(cells[0])") == [(20_001, 400_000)]
 
 
+def test_a_large_file_is_spread_over_tasks_yet_numbered_and_rejected_as_one(spark):
+    lines = [csv_line("AAA", "2024-01-02", 1, volume=n, company='"two\nlines"') + "\r\n" for n in range(1, 35_001)]
+    spoilt = [*lines[:19_999], "nonsense", *lines[19_999:], "more nonsense"]
+    judged = judged_lines(files(spark, csv_text(*lines), csv_text(*spoilt), csv_text(lines[0]), "\n" * 2**21))
+    assert tuples(file_verdicts(judged), "bars", "left(reason, 15)") == [
+        (0, "empty file"),
+        (0, "row 20000: date"),
+        (1, None),
+        (35_000, None),
+    ]
+    assert accepted_bars(judged).where("row_no != volume").isEmpty()
+
+
 def test_names_and_texts_survive_a_folder(spark, awkward_dir, landing):
     archive = Inputs(spark, awkward_dir).landing_files.drop("arrived_at")
     assert restore_files(archive, str(landing)) == archive.count() == len(list(landing.iterdir()))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from barmill.operators.components import least_connected
 from barmill.operators.correlation import comovement_clusters, peer_correlations
+from barmill.operators.feed import hot_tickers, priced_quotes, with_stored_close
+from barmill.operators.joins import within_reach
 from barmill.operators.numbering import RANGE_NO, fresh_ids, number_rows
 from barmill.operators.ranking import exact_medians, with_rank
 from barmill.operators.revisions import revision_history
@@ -18,11 +20,12 @@ from barmill.queries.sql import statements
 from barmill.sources.inputs import Inputs
 from barmill.sources.scratch import pinned
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import frame, quote, tuples
+from tests.rows import bar, bars_frame, frame, quote, series, tuples
 
 
 def test_numbering_in_ranges_equals_one_global_window(spark):
-    rows = spark.range(3000).selectExpr("concat(chr(32 + id % 200), if(id % 3 = 0, '', string(id % 7))) as name", "id as n")
+    name = "concat(chr(32 + id % 200), if(id % 3 = 0, '', string(id % 7)))"
+    rows = spark.range(3000).selectExpr(f"{name} as name", "id as n")
     numbered = number_rows(rows, ["name", "n"], rows_per_range=130)
     assert numbered.select(RANGE_NO).distinct().count() == 24
     expected = rows.withColumn("id", F.row_number().over(Window.orderBy("name", "n")).cast("bigint"))
@@ -31,9 +34,15 @@ def test_numbering_in_ranges_equals_one_global_window(spark):
 
 def test_fresh_ids_are_distinct_and_close_above_the_given_one(spark):
     rows = pinned(spark.range(0, 1000, 1, 7))
-    assert tuples(rows.select(fresh_ids(rows, above=50).alias("n")), "count(distinct n)", "min(n)", "max(n) < 1060") == [
-        (1000, 51, True)
-    ]
+    ids = rows.select(fresh_ids(rows, above=50).alias("n"))
+    assert tuples(ids, "count(distinct n)", "min(n)", "max(n) < 1060") == [(1000, 51, True)]
+
+
+def test_a_small_batch_narrows_the_stored_bars_and_a_large_one_leaves_them(spark):
+    stored = bars_frame(spark, series("AAA", range(5)), series("BBB", range(5)))
+    batch = bars_frame(spark, [bar("AAA", "2024-01-02", 1), bar("AAA", "2024-01-04", 1), bar("CCC", "2024-01-01", 1)])
+    assert tuples(within_reach(stored, batch, "symbol"), "symbol", "day(trade_date)") == [("AAA", n) for n in (2, 3, 4)]
+    assert within_reach(stored, batch, "symbol", max_bytes=10) is stored
 
 
 def test_ranks_in_bands_equal_a_window_over_the_group(spark):
@@ -72,6 +81,13 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert tuples(least_connected(spark.createDataFrame(links, "a int, b int"))) == expected
 
 
+def test_quotes_of_hot_tickers_meet_the_same_stored_closes(spark, sample_dir):
+    tables = Inputs(spark, sample_dir)
+    priced = priced_quotes(tables.quotes)
+    assert hot_tickers(priced, 2000)[0] == "ZQINDEX"
+    assert_same_rows(with_stored_close(priced, tables.bars, hot_rows=2000), with_stored_close(priced, tables.bars))
+
+
 def test_versions_of_a_polled_ticker_are_stitched_across_minutes(spark):
     generator, rows, close, volume = random.Random(5), [], 1.0, None
     for quote_id in range(1500):

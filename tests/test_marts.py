@@ -144,14 +144,16 @@ def test_a_strict_refresh_replaces_only_the_marts_without_a_cause(spark, warehou
         return report.daily_replaced, report.monthly_replaced, *sizes, [r for (r,) in tuples(report.blockers, "reason")]
 
     assert refresh_with(*BASIC) == (True, True, 13, 6, [])
-    assert refresh_with(bar("CCC", "2024-02-02", 0, company_name="Renamed")) == (True, False, 14, 6, ["monthly_duplicate"])
+    renamed = bar("CCC", "2024-02-02", 0, company_name="Renamed")
+    assert refresh_with(renamed) == (True, False, 14, 6, ["monthly_duplicate"])
     assert refresh_with(bar("CCC", "2024-03-01", 5)) == (False, False, 14, 6, ["daily_zero_base", "monthly_duplicate"])
 
 
 @pytest.fixture
 def split_history(spark):
     """All bars, and the old and new ones: a late bar, a latest one, a first one and a new symbol."""
-    bars = bars_frame(spark, series("AAA", [n * n % 37 + 1 for n in range(120)]), series("BBB", [1, 2]), series("CCC", [3]))
+    closes = [n * n % 37 + 1 for n in range(120)]
+    bars = bars_frame(spark, series("AAA", closes), series("BBB", [1, 2]), series("CCC", [3]))
     is_new = "(id - 1) / 3 in (50, 119, 120, 122)"
     return bars, bars.where(f"not {is_new}"), bars.where(is_new)
 

@@ -19,7 +19,7 @@ from barmill.queries import models
 from barmill.queries.settings import FORECAST_START
 from barmill.sources.inputs import Inputs
 from barmill.sources.versions import VersionedFolder
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_sql, sql_tuples
 from tests.histories import prices_from, return_matrix, returns_by_symbol
 from tests.rows import bars_frame, frame, series, tuples, weekdays
 
@@ -54,7 +54,9 @@ def test_least_squares_finds_the_weights_or_falls_back_on_the_prior(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "targets"), [(models.volatility_forecast, MOVE_TARGETS), (models.expected_volume, VOLUME_TARGETS)], ids=["moves", "volume"]
+    ("query", "targets"),
+    [(models.volatility_forecast, MOVE_TARGETS), (models.expected_volume, VOLUME_TARGETS)],
+    ids=["moves", "volume"],
 )
 def test_forecasts_beat_their_baselines_on_the_later_period(spark, data_dir, sample_dir, query, targets):
     scored = query(spark, data_dir)
@@ -68,7 +70,8 @@ def test_forecasts_beat_their_baselines_on_the_later_period(spark, data_dir, sam
 @pytest.mark.parametrize(("model", "unaffected"), [(forecast_moves, "<"), (forecast_volume, "<=")])
 def test_later_bars_change_no_forecast(spark, sample_dir, model, unaffected):
     bars = Inputs(spark, sample_dir).bars
-    changed = {name: F.expr(f"if(trade_date >= '2024-10-03', {name} * (2 + id % 9), {name})") for name in ("close_price", "volume")}
+    factor = F.expr("if(trade_date >= '2024-10-03', 2 + id % 9, 1)")
+    changed = {name: F.col(name) * factor for name in ("close_price", "volume")}
     honest, tampered = (
         model(rows, FORECAST_START).rows.where(f"trade_date {unaffected} '2024-10-03'").drop("actual")
         for rows in (bars, bars.withColumns(changed))
@@ -79,7 +82,7 @@ def test_later_bars_change_no_forecast(spark, sample_dir, model, unaffected):
 
 def test_risk_classes_are_as_tight_as_the_best_of_many_plain_runs(spark, data_dir, tmp_path):
     found = models.risk_clusters(spark, data_dir, str(tmp_path)).toPandas().set_index("symbol")
-    volumes = dict(zip(*run_sql("SELECT symbol, avg(greatest(volume, 0)) FROM stock_prices_raw GROUP BY 1", data_dir).to_pydict().values()))
+    volumes = dict(sql_tuples("SELECT symbol, avg(greatest(volume, 0)) FROM stock_prices_raw GROUP BY 1", data_dir))
     features = {
         symbol: [np.log(0.001 + np.abs(list(own.values())).clip(max=0.2).mean()), np.log1p(volumes[symbol])]
         for symbol, own in returns_by_symbol(data_dir).items()
@@ -179,7 +182,7 @@ def test_planted_faults_score_highest_and_a_shared_crash_does_not(spark):
 
 def test_every_bar_gets_one_finite_anomaly_score(spark, data_dir):
     scores = models.bar_anomaly_scores(spark, data_dir).toPandas()
-    assert len(scores) == len(scores[["symbol", "trade_date"]].drop_duplicates()) == Inputs(spark, data_dir).bars.count()
+    assert len(scores) == Inputs(spark, data_dir).bars.count() and not scores.duplicated(["symbol", "trade_date"]).any()
     assert np.isfinite(scores.select_dtypes(float)).all(axis=None) and scores.anomaly_score.median() < 2.5
 
 
@@ -189,7 +192,8 @@ def test_hidden_regimes_are_recovered(spark):
     for day in range(1, 500):
         turbulent[:, day] = turbulent[:, day - 1] ^ (random.random(30) < np.where(turbulent[:, day - 1], 0.03, 0.01))
     returns = random.normal(0, np.where(turbulent, 3, 1) * random.uniform(0.003, 0.015, (30, 1)))
-    regimes = learn_regimes(bars_frame(spark, *(series(f"S{n:02d}", prices_from(own)) for n, own in enumerate(returns))))
+    histories = [series(f"S{n:02d}", prices_from(own)) for n, own in enumerate(returns)]
+    regimes = learn_regimes(bars_frame(spark, *histories))
 
     days = regimes.days.toPandas().sort_values(["symbol", "trade_date"])
     truth = turbulent[:, 1:].ravel()

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from barmill.operators.joins import broadcast_if_small
-from barmill.operators.landing import file_verdicts, judged_lines
+from barmill.operators.landing import accepted_bars, judged_lines
 from barmill.operators.marts import daily_mart_rows
 from barmill.queries.catalog import QUERIES
 from barmill.sources.inputs import Inputs
@@ -38,8 +38,7 @@ def test_ids_and_metrics_of_the_daily_mart_share_one_shuffle_and_one_sort(spark,
 
 
 def test_landing_files_are_cut_once_and_judged_without_shuffling_their_lines(spark, sample_dir, plan_of):
-    verdicts = file_verdicts(judged_lines(Inputs(spark, sample_dir).landing_files))
-    plan = plan_of(verdicts.where("status = 'rejected'"))
+    plan = plan_of(accepted_bars(judged_lines(Inputs(spark, sample_dir).landing_files)).where("volume > 0"))
     assert (shuffles(plan), plan.count("split(record")) == (1, 1)
 
 
@@ -73,8 +72,8 @@ def test_a_symbol_filter_reaches_the_scan(plan_of, name):
 
 def test_a_measured_table_is_broadcast_only_within_the_limit(spark, plan_of):
     names = spark.range(1000).selectExpr("id", "repeat('x', 100) as name")
-    small, large = (plan_of(spark.range(10).join(broadcast_if_small(names, limit), "id")) for limit in (200_000, 100_000))
-    assert "BroadcastHashJoin" in small and "Broadcast" not in large
+    assert "Broadcast" in plan_of(spark.range(10).join(broadcast_if_small(names, max_bytes=200_000), "id"))
+    assert "Broadcast" not in plan_of(spark.range(10).join(broadcast_if_small(names, max_bytes=100_000), "id"))
 
 
 @pytest.mark.parametrize("name", ["daily_top_movers", "watchlist_snapshot"])

@@ -14,7 +14,8 @@ from tests.histories import closes_by_symbol, returns_by_symbol
 
 def assert_rows(actual, expected: list[tuple]) -> None:
     actual = actual.toArrow()
-    assert_same_rows(actual, pa.Table.from_pylist([dict(zip(actual.column_names, row)) for row in expected], actual.schema))
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(records, actual.schema))
 
 
 def test_exponential_averages(spark, data_dir):

@@ -115,7 +115,8 @@ def test_the_raw_table_enforces_its_constraints(spark, warehouse, change, refusa
 
 def test_a_cluster_must_name_its_scratch_folder():
     def cluster(settings: dict[str, str]) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch_dir(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"}), "work").startswith("hdfs:///shared/work-")
     with pytest.raises(RuntimeError, match="all executors"):
