@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from barmill.sources.scratch import pinned
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+CHEAP_SHUFFLE_BYTES = 256 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -22,13 +23,21 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if _size(rows) <= max_bytes else rows
 
 
-def within_reach(stored: DataFrame, batch: DataFrame, symbol: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def within_reach(
+    stored: DataFrame,
+    batch: DataFrame,
+    symbol: str,
+    min_stored_bytes: int = CHEAP_SHUFFLE_BYTES,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """A superset of the stored bars that share a ``symbol`` column and ``trade_date`` with a batch.
 
     Joining a small batch to a large table would shuffle all of the table. The span of dates that
-    the batch has for each symbol filters the table as it is scanned. If there are too many spans
-    to broadcast, the batch is no small one, and the table is returned as it is.
+    the batch has for each symbol filters the table as it is scanned. The table is returned as
+    it is if it is cheap to shuffle, or if the batch has too many spans to broadcast.
     """
+    if stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < min_stored_bytes:
+        return stored
     dates = F.min("trade_date").alias("span_start"), F.max("trade_date").alias("span_end")
     spans = pinned(batch.groupBy(F.col(symbol).alias("span_symbol")).agg(*dates))
     if _size(spans) > max_bytes:

@@ -31,6 +31,7 @@ from barmill.schemas import (
     PRICE,
     RETURN_PCT,
 )
+from barmill.sources.scratch import pinned
 
 # Lengths of the two moving frames, in bars. The volatility uses the short one.
 SHORT_FRAME = 7
@@ -127,6 +128,6 @@ def daily_mart_rows(bars: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def monthly_mart_rows(daily: DataFrame, run_time: datetime) -> DataFrame:
-    """The whole monthly mart, with ids by symbol, month and company name."""
-    numbered = number_rows(monthly_metrics(daily), MONTH_KEY)
+    """The whole monthly mart, with ids by symbol, month and company name. The days are read once."""
+    numbered = number_rows(pinned(monthly_metrics(daily)), MONTH_KEY)
     return numbered.withColumn("transformed_at", wall_clock(run_time)).selectExpr(*MONTHLY_MART.names)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 RANGE_NO = "range_no"
 ROWS_PER_RANGE = 4_000_000
+MIN_ROWS_PER_RANGE = 10_000
 # Beyond this, ranges grow instead: their bounds are part of the plan.
 MAX_RANGES = 99_999
 
@@ -33,11 +34,10 @@ def number_rows(
     over ``range_no`` and the first column need no further shuffle, and files written
     from them are clustered. ``rows`` must give the same rows when read again.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = key_ranges(rows, order[0], tasks)
-    needed = min(math.ceil(sum(size for _, size in ranges) / rows_per_range), MAX_RANGES)
-    if needed > tasks:
-        ranges = key_ranges(rows, order[0], needed)
+    total = rows.count()
+    to_keep_busy = min(rows.sparkSession.sparkContext.defaultParallelism, total // MIN_ROWS_PER_RANGE)
+    wanted = min(max(math.ceil(total / rows_per_range), to_keep_busy), MAX_RANGES)
+    ranges = key_ranges(rows, order[0], wanted) if wanted > 1 else []
 
     offsets = ", ".join(f"{before}L" for before in accumulate((size for _, size in ranges), initial=0))
     position = F.row_number().over(Window.partitionBy(RANGE_NO).orderBy(*order))

@@ -15,7 +15,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.numbering import ROWS_PER_RANGE
+from barmill.operators.numbering import MIN_ROWS_PER_RANGE, ROWS_PER_RANGE
 from barmill.operators.reports import of_symbol
 from barmill.plans.reporting import log
 from barmill.schemas import BAR_KEY, INPUT_TABLES
@@ -24,7 +24,6 @@ from barmill.sources.table import Table
 _BAND = ["band_start", "band_end"]
 # A modest table still gets a 4 by 4 grid, as long as its files are not tiny.
 _SMALL_GRID_FILES = 16
-_MIN_ROWS_PER_FILE = 10_000
 
 
 class ClusteredBars:
@@ -37,7 +36,7 @@ class ClusteredBars:
         """Replace the table with ``bars``, once the written row count is verified; returns that count."""
         per_day = sorted(bars.groupBy("trade_date").count().collect())
         total = sum(count for _, count in per_day)
-        files = max(math.ceil(total / rows_per_file), min(_SMALL_GRID_FILES, total // _MIN_ROWS_PER_FILE), 1)
+        files = max(math.ceil(total / rows_per_file), min(_SMALL_GRID_FILES, total // MIN_ROWS_PER_RANGE), 1)
 
         def verify(written: DataFrame) -> None:
             if (stored := written.count()) != total:

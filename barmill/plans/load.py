@@ -103,6 +103,8 @@ def report_files(outcomes: DataFrame) -> tuple[int, int, int]:
     inserted, skipped, rejected = outcomes.selectExpr(
         "coalesce(sum(inserted), 0)", "coalesce(sum(skipped), 0)", "count(reason)"
     ).first()
+    if not (inserted or skipped or rejected):
+        log.warning("found no landing files")
     log.info("inserted %d bars and skipped %d known ones", inserted, skipped)
     if rejected:
         log.warning("rejected %d landing files", rejected)

@@ -1,8 +1,4 @@
-"""The checks after a load and after a refresh, together and one by one.
-
-The single mart checks measure the marts as a refresh would build them, without storing
-anything, so that they can be run beforehand. ``transform_and_check`` measures stored marts.
-"""
+"""The checks after a load and after a refresh, together and one by one."""
 
 from __future__ import annotations
 
@@ -12,9 +8,8 @@ from pyspark.sql import functions as F
 from barmill.functions.dates import month_start
 from barmill.operators import quality
 from barmill.operators.feed import as_bars
-from barmill.operators.marts import monthly_metrics, with_daily_metrics
 from barmill.plans.reporting import log_checks, log_examples
-from barmill.queries.settings import TRACKER
+from barmill.queries.settings import TRACKER, refreshed_warehouse
 from barmill.sources.inputs import Inputs
 from barmill.sources.scratch import pinned, scratch_dir
 from barmill.sources.table import store
@@ -104,6 +99,6 @@ def filter_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart_checks(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
-    bars = Inputs(spark, data_dir).bars
-    daily = with_daily_metrics(bars)
-    return quality.mart_checks(bars, daily, monthly_metrics(daily), only)
+    """Refresh the marts, and measure what was stored."""
+    warehouse = refreshed_warehouse(spark, data_dir)
+    return quality.mart_checks(warehouse.raw.read(), warehouse.marts.daily.read(), warehouse.marts.monthly.read(), only)

@@ -10,9 +10,9 @@ from barmill.functions.exact import bigint_sum
 from barmill.operators.marts import daily_mart_rows, monthly_mart_rows
 from barmill.plans.load import FILES_LOADED
 from barmill.plans.merge import merge_corrections, merge_daily, merge_monthly
-from barmill.plans.transform import DAILY_REFRESHED, refresh_daily, refresh_monthly, run_transform, strict_refresh
+from barmill.plans.transform import DAILY_REFRESHED, refresh_daily, run_transform, strict_refresh
 from barmill.plans.weekday import Retry, WeekdayRun, stop_once_after
-from barmill.queries.settings import LAST_REFRESH, RUN_TIME, TRACKER, scratch_warehouse
+from barmill.queries.settings import LAST_REFRESH, RUN_TIME, TRACKER, refreshed_warehouse, scratch_warehouse
 from barmill.schemas import DAILY_COLUMNS, DAILY_METRICS
 from barmill.sources.inputs import Inputs
 from barmill.sources.landing import restore_files
@@ -31,12 +31,12 @@ def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the monthly mart from the daily one: close statistics, return, volume and trading days."""
-    return _refreshed_marts(spark, data_dir).monthly.read()
+    return refreshed_warehouse(spark, data_dir).marts.monthly.read()
 
 
 def mart_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace both marts, and report the row count and the id range of each."""
-    marts = _refreshed_marts(spark, data_dir)
+    marts = refreshed_warehouse(spark, data_dir).marts
     extent = ["count(*) as row_count", "min(id) as first_id", "max(id) as last_id"]
     daily = marts.daily.read().selectExpr("'stock_daily_mart' as table_name", *extent)
     return daily.unionByName(marts.monthly.read().selectExpr("'stock_monthly_mart' as table_name", *extent))
@@ -116,13 +116,6 @@ def upsert_restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.drop("known_at")
 
 
-def _refreshed_marts(spark: SparkSession, data_dir: str) -> Marts:
-    warehouse = scratch_warehouse(spark, data_dir)
-    refresh_daily(warehouse.raw, warehouse.marts, RUN_TIME)
-    refresh_monthly(warehouse.marts, RUN_TIME)
-    return warehouse.marts
-
-
 def _split_at_last_refresh(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_new = F.col("ingested_at") >= wall_clock(LAST_REFRESH)
     return bars.where(~is_new), bars.where(is_new)

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from barmill.plans.transform import refresh_daily, refresh_monthly
 from barmill.sources.inputs import Inputs
 from barmill.sources.scratch import scratch_dir
 from barmill.sources.warehouse import Warehouse
@@ -29,3 +30,11 @@ def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
     warehouse.raw.adopt(Inputs(spark, data_dir).path("stock_prices_raw"))
     return warehouse
+
+
+def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A :func:`scratch_warehouse` with both marts built."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    refresh_daily(warehouse.raw, warehouse.marts, RUN_TIME)
+    refresh_monthly(warehouse.marts, RUN_TIME)
+    return warehouse

@@ -35,25 +35,18 @@ def run_folder(spark: SparkSession, landing_dir: str, run_date: date) -> Version
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """``file_name`` and ``csv_text`` of the dropped files and of every published run."""
     root = Folder(spark, landing_dir)
-    root.make()
+    if not root.exists():
+        return spark.sql("select '' as file_name, 0L as path_id, '' as csv_text where false")
     runs = [VersionedFolder(spark, root.path(name)) for name in root.matching("run-????-??-??")]
-    return read_files(spark, [root.uri, *(uri for run in runs for uri in run.current())])
-
-
-def read_files(spark: SparkSession, folder_uris: list[str]) -> DataFrame:
-    """The landing files that lie directly in some folders. ``path_id`` tells namesakes apart."""
-    texts = spark.read.load(folder_uris, "binaryFile", pathGlobFilter=_GLOB)
-    files = texts.selectExpr(*_FILE_COLUMNS)
-    # Spark's readers pass over files of no bytes, but a load has to report them.
-    empty = [unquote(name) for uri in folder_uris for name in _empty_files(uri)]
-    if not empty:
-        return files
-    names = spark.createDataFrame(pa.table({"file_name": empty})).coalesce(1)
-    return files.unionByName(names.selectExpr("file_name", "0L as path_id", "'' as csv_text"))
+    return _read_files(spark, [root.uri, *(uri for run in runs for uri in run.current())])
 
 
 def stream_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landing files as a stream, oldest first, with their modification time as ``arrived_at``."""
+    """The landing files as a stream, oldest first, with their modification time as ``arrived_at``.
+
+    The stream takes an extracted file as soon as it is whole, without waiting for its run to be
+    published, and does not see files of no bytes.
+    """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -63,7 +56,7 @@ def stream_landing(spark: SparkSession, landing_dir: str, files_per_batch: int |
     )
     since_1970 = "unix_micros(modificationTime) * interval 1 microsecond"
     arrived_at = f"timestamp_ntz'1970-01-01 00:00:00' + {since_1970} as arrived_at"
-    return texts.selectExpr(arrived_at, *_FILE_COLUMNS)
+    return texts.selectExpr(arrived_at, *_file_columns())
 
 
 def writing_files(files: DataFrame, folder: str) -> DataFrame:
@@ -102,16 +95,28 @@ def _stored_name(name: str) -> str:
     return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=" &^(),"))
 
 
-def _percent_decoded(text: str) -> str:
-    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+def _file_columns() -> list[str]:
+    # Spark reports names in URI form, which adds a layer of encoding to that of _stored_name.
+    name = "_metadata.file_name"
+    for _ in range(2):
+        name = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+    return [
+        f"{name} as file_name",
+        "xxhash64(_metadata.file_path) as path_id",
+        "make_valid_utf8(string(content)) as csv_text",
+    ]
 
 
-_FILE_COLUMNS = [
-    # Spark reports names in URI form, which adds a layer of encoding to that of _stored_name.
-    f"{_percent_decoded(_percent_decoded('_metadata.file_name'))} as file_name",
-    "xxhash64(_metadata.file_path) as path_id",
-    "make_valid_utf8(string(content)) as csv_text",
-]
+def _read_files(spark: SparkSession, folder_uris: list[str]) -> DataFrame:
+    """The landing files that lie directly in some folders. ``path_id`` tells namesakes apart."""
+    texts = spark.read.load(folder_uris, "binaryFile", pathGlobFilter=_GLOB)
+    files = texts.selectExpr(*_file_columns())
+    # Spark's readers pass over files of no bytes, but a load has to report them.
+    empty = [unquote(name) for uri in folder_uris for name in _empty_files(uri)]
+    if not empty:
+        return files
+    names = spark.createDataFrame(pa.table({"file_name": empty})).coalesce(1)
+    return files.unionByName(names.selectExpr("file_name", "0L as path_id", "'' as csv_text"))
 
 
 def _empty_files(folder_uri: str) -> list[str]:

@@ -40,9 +40,8 @@ def keep_first_seen(quotes: DataFrame, path: str) -> Table:
         before = bars.head()
         incomplete = before.notes.get("incomplete_quotes", 0) + batch.where(~is_complete()).count()
         complete = with_trade_date(batch.where(is_complete())).drop("bar_time")
-        unseen = first_per_key(complete, QUOTE_KEY, ["quote_id"])
-        if before.folders:
-            unseen = unseen.join(within_reach(bars.read(before), complete, "ticker"), QUOTE_KEY, "left_anti")
+        written = within_reach(bars.read(before), complete, "ticker")
+        unseen = first_per_key(complete, QUOTE_KEY, ["quote_id"]).join(written, QUOTE_KEY, "left_anti")
         bars.append(unseen, after=before, batch_id=batch_id, incomplete_quotes=incomplete)
         log.info("%d incomplete quotes so far", incomplete)
 

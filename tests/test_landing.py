@@ -9,11 +9,12 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from barmill.operators.landing import accepted_bars, faulty_rows, file_verdicts, header_report, judged_lines, text_rows
 from barmill.plans.landing_care import archive_landing, quarantine
 from barmill.sources.inputs import Inputs
-from barmill.sources.landing import read_landing, restore_files
+from barmill.sources.landing import read_landing, restore_files, writing_files
 from tests.comparing import assert_same_rows
 from tests.rows import HEADER, csv_line, csv_text, frame, tuples
 
@@ -73,6 +74,17 @@ def test_names_and_texts_survive_a_folder(spark, awkward_dir, landing):
     assert_same_rows(text_rows(read_back).drop("path_id"), text_rows(archive))
 
 
+def test_a_task_that_is_lost_after_writing_its_files_does_no_harm(spark, landing):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss")
+
+    written = writing_files(files(spark, "one", "two", "three"), str(landing))
+    assert written.mapInArrow(lose_first_attempt, written.schema).count() == 3
+    assert [path.read_text() for path in sorted(landing.iterdir())] == ["one", "two", "three"]
+
+
 def test_quarantine_keeps_the_original_cells(spark, tmp_path):
     text = csv_text(csv_line("AAA", "2024-01-02", 1), csv_line("AAA", "2024-01-03", "halted", volume="1,2"))
     (row,) = quarantine(files(spark, text), str(tmp_path)).collect()

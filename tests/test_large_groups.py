@@ -41,8 +41,9 @@ def test_fresh_ids_are_distinct_and_close_above_the_given_one(spark):
 def test_a_small_batch_narrows_the_stored_bars_and_a_large_one_leaves_them(spark):
     stored = bars_frame(spark, series("AAA", range(5)), series("BBB", range(5)))
     batch = bars_frame(spark, [bar("AAA", "2024-01-02", 1), bar("AAA", "2024-01-04", 1), bar("CCC", "2024-01-01", 1)])
-    assert tuples(within_reach(stored, batch, "symbol"), "symbol", "day(trade_date)") == [("AAA", n) for n in (2, 3, 4)]
-    assert within_reach(stored, batch, "symbol", max_bytes=10) is stored
+    narrowed = within_reach(stored, batch, "symbol", min_stored_bytes=0)
+    assert tuples(narrowed, "symbol", "day(trade_date)") == [("AAA", 2), ("AAA", 3), ("AAA", 4)]
+    assert within_reach(stored, batch, "symbol", min_stored_bytes=0, max_bytes=10) is stored
 
 
 def test_ranks_in_bands_equal_a_window_over_the_group(spark):

@@ -119,3 +119,15 @@ def test_a_watched_folder_is_loaded_in_order_of_arrival_and_no_file_twice(spark,
         ("held_up_raw_1.csv", 1, None),
     ]
     assert warehouse.raw.read().select("id").distinct().count() == 3
+
+
+def test_a_batch_of_files_that_is_replayed_inserts_nothing(spark, warehouse, landing, crashing, monkeypatch):
+    (landing / "A_raw_1.csv").write_text(csv_text(csv_line("AAA", "2024-01-01", 1)))
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        ingest_files(stream_landing(spark, str(landing)), warehouse.raw, RUN_TIME)
+    after_crash = warehouse.raw.head()
+
+    monkeypatch.undo()
+    ingest_files(stream_landing(spark, str(landing)), warehouse.raw, RUN_TIME)
+    assert (warehouse.raw.head(), warehouse.raw.read().count()) == (after_crash, 1)
+    assert tuples(load_log(warehouse.raw).read(), "inserted", "skipped") == [(0, 1)]
