@@ -13,12 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barmill.operators.series import capped_returns, in_slices, return_vectors
 from barmill.sources.scratch import pinned
 
 # Scaled returns are clipped here, lest the turbulent state be spent on one-day glitches.
 _CLIP = 6.0
+_SLICE_SYMBOLS = 256
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ def learn_regimes(bars: DataFrame, max_passes: int = 30, tolerance: float = 1e-4
     ``p_calm`` and ``p_turbulent`` draw on a symbol's whole history. ``p_turbulent_live`` weighs
     only the returns up to the day, though under the model and the scale learnt from all of them.
     """
-    vectors = pinned(return_vectors(capped_returns(bars), 1))
+    # Histories are padded to the longest of their slice, so those of like length are put together.
+    vectors = pinned(return_vectors(capped_returns(bars), 1).sortWithinPartitions(F.size("returns")))
     model, fit = RegimeModel(), -np.inf
     for _ in range(max_passes):
         before = fit
@@ -58,7 +61,7 @@ def _improve(vectors: DataFrame, model: RegimeModel) -> tuple[RegimeModel, float
     names = [f"count_{i}" for i in range(9)]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, _SLICE_SYMBOLS):
             yield pa.record_batch(list(_Smoother(batch["returns"], model).expected_counts()[:, None]), names)
 
     partials = vectors.select("returns").mapInArrow(expect, ", ".join(f"{name} double" for name in names))
@@ -74,7 +77,7 @@ def _improve(vectors: DataFrame, model: RegimeModel) -> tuple[RegimeModel, float
 
 def _state_chances(vectors: DataFrame, model: RegimeModel) -> DataFrame:
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, _SLICE_SYMBOLS):
             smoother = _Smoother(batch["returns"], model)
             yield pa.record_batch(
                 {
