@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.labels import market
 from barmill.models.moments import cross_products, fit_linear, weighted_sum
-from barmill.operators.series import RETURN_CAP, history, trailing, with_trailing_sums
+from barmill.operators.series import RETURN_CAP, history, trailing, trailing_sum
 from barmill.sources.scratch import pinned
 
 SURPRISES = ["move", "gap", "range", "volume"]
@@ -95,16 +95,17 @@ def _own_surprises(bars: DataFrame) -> DataFrame:
             "log_volume - volume_level as volume",
         )
     )
-    frames = {"past": ("1", _RECENT_BARS)}
+    recent = {"past": trailing_sum("1", _RECENT_BARS, skip=1)}
     for name, (usual, cap) in _SIZES.items():
-        frames[f"{name}_sizes"] = (f"least(abs(coalesce({name}, {usual}D)), {cap}D)", _RECENT_BARS)
+        size = f"least(abs(coalesce({name}, {usual}D)), {cap}D)"
+        recent[f"{name}_sizes"] = trailing_sum(size, _RECENT_BARS, skip=1)
 
     def relative(name: str, yardstick: str) -> str:
         return f"{name} * (past + {_PRIOR_BARS}) / ({yardstick}_sizes + {_PRIOR_BARS * _SIZES[yardstick][0]}D)"
 
     # A short past is a poor yardstick, so it makes for smaller surprises.
     confidence = f"past / (past + {_PRIOR_BARS})"
-    return with_trailing_sums(changes, frames, skip=1).selectExpr(
+    return changes.withColumns(recent).selectExpr(
         "symbol",
         "trade_date",
         "impossible",

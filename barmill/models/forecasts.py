@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.models.moments import fit_linear, weighted_sum
-from barmill.operators.series import capped_returns, history, so_far, with_trailing_sums
+from barmill.operators.series import capped_returns, history, so_far, trailing_sum
 from barmill.sources.scratch import pinned
 
 _MOVE_PRIOR = {"baseline": 0.2, "month_mean": 0.4, "life_mean": 0.4, "1": 0.0}
@@ -67,10 +67,9 @@ def _volume_features(bars: DataFrame) -> DataFrame:
 
 def _with_means(rows: DataFrame, value: str, lengths: dict[str, int], skip: int = 0) -> DataFrame:
     """Add trailing means and ``life_mean`` of a column, for the rows at which all of them are full."""
+    means = {name: trailing_sum(value, length, skip) / length for name, length in lengths.items()}
     lifelong = {"seen": F.count(value).over(so_far(skip)), "life_mean": F.avg(value).over(so_far(skip))}
-    sums = with_trailing_sums(rows.withColumns(lifelong), {name: (value, n) for name, n in lengths.items()}, skip)
-    full = sums.where(f"seen >= {max(lengths.values())}")
-    return full.withColumns({name: F.expr(f"{name} / {n}") for name, n in lengths.items()})
+    return rows.withColumns({**means, **lifelong}).where(f"seen >= {max(lengths.values())}")
 
 
 def _scored(features: DataFrame, start: date, weights: dict[str, float], forecast: Column) -> Forecast:

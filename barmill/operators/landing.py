@@ -139,7 +139,7 @@ def _bound_rows(files: DataFrame) -> DataFrame:
     data_records = f"slice({csv_cells.records('text')}, if(part = 0, 2, 1), octet_length(text))"
     return (
         _parts(files)
-        .selectExpr("*", header_fault, *slots)
+        .selectExpr("*", header_fault, "size(header) as width", *slots)
         .selectExpr("*", f"posexplode_outer({data_records}) as (position, record)")
         .selectExpr("*", f"{csv_cells.cells('record')} as cells")
         .selectExpr(
@@ -148,6 +148,7 @@ def _bound_rows(files: DataFrame) -> DataFrame:
             "is_large",
             f"greatest(part * {PART_RECORDS}L, 1) + position as row_no",
             "coalesce(header_fault, if(position is null, 'no data rows', null)) as file_fault",
+            "size(cells) > width as has_surplus",
             "header",
             "cells",
             *(f"get(cells, {name}_slot) as {name}" for name in LANDING_COLUMNS),
@@ -157,7 +158,7 @@ def _bound_rows(files: DataFrame) -> DataFrame:
 
 def _converted_rows(files: DataFrame) -> DataFrame:
     named = ", ".join(f"if({to} is null, '{name}', null)" for name, to in _LOADS_INTO.items())
-    faults = f"concat_ws(', ', {named}, if(size(cells) > size(header), 'surplus', null)) as faults"
+    faults = f"concat_ws(', ', {named}, if(has_surplus, 'surplus', null)) as faults"
     return conform_to_raw(_bound_rows(files)).selectExpr("*", faults)
 
 

@@ -54,12 +54,14 @@ def with_daily_metrics(
     by_date = f"partition by {', '.join([*within, 'symbol'])} order by trade_date"
     gaps = [f"_gap_{n}" for n in range(1, SHORT_FRAME)]
     short_count = f"least(bar_no, {SHORT_FRAME})"
+    # A sliding frame would add all of its bars afresh for every row; two running totals add one each.
+    total_until = f"sum(_close) over ({by_date} rows between unbounded preceding and {{}} preceding)"
     framed = bars.withColumn("_close", units("close_price")).selectExpr(
         "*",
         f"row_number() over ({by_date}) as bar_no",
         f"lag(close_price) over ({by_date}) as prev_close",
         f"lag(_close) over ({by_date}) as _before",
-        f"sum(_close) over ({by_date} rows {LONG_FRAME - 1} preceding) as _long_total",
+        f"{total_until.format(0)} - coalesce({total_until.format(LONG_FRAME)}, 0) as _long_total",
         *(f"coalesce(lag(_close, {n}) over ({by_date}) - _close, 0) as {gap}" for n, gap in enumerate(gaps, start=1)),
     )
     short_frame = {

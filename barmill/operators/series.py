@@ -8,12 +8,12 @@ reduced to one row per ticker and day before anything here touches it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.functions.exact import units
@@ -37,19 +37,14 @@ def so_far(skip: int = 0) -> WindowSpec:
     return history().rowsBetween(Window.unboundedPreceding, -skip)
 
 
-def with_trailing_sums(rows: DataFrame, frames: Mapping[str, tuple[str, int]], skip: int = 0) -> DataFrame:
-    """For each ``name: (value, bars)``, add the sum of an SQL expression over :func:`trailing` bars.
+def trailing_sum(value: str, bars: int, skip: int = 0) -> Column:
+    """The sum of an SQL expression over :func:`trailing` bars; 0 if there is nothing to add.
 
     A sliding frame adds all of its rows afresh for every row. This takes the difference of two
-    running totals, which is as good for small doubles. Nulls count as 0.
+    running totals, which is as good for small doubles.
     """
-    totals = {value: f"_total_{i}" for i, (value, _) in enumerate(frames.values())}
-    running = {total: F.zeroifnull(F.expr(f"sum({value})").over(so_far(skip))) for value, total in totals.items()}
-    sums = {
-        name: F.col(totals[value]) - F.lag(totals[value], bars, 0).over(history())
-        for name, (value, bars) in frames.items()
-    }
-    return rows.withColumns(running).withColumns(sums).drop(*running)
+    total, zero = F.expr(f"sum({value})"), F.lit(0)
+    return F.coalesce(total.over(so_far(skip)), zero) - F.coalesce(total.over(so_far(skip + bars)), zero)
 
 
 def with_log_return(bars: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def _candidates(signed: DataFrame, masks: np.ndarray, disagree: float, block_siz
         *signed.columns, f"xxhash64(band, {masked}) as bucket"
     )
     distance = " + ".join(f"bit_count(word_{w}_a ^ word_{w}_b)" for w in range(_WORDS))
-    plausible = _SIGNS * disagree + 4 * math.sqrt(_SIGNS * disagree * (1 - disagree))
+    plausible = _SIGNS * disagree + 3 * math.sqrt(_SIGNS * disagree * (1 - disagree))
     near = _meetings(bucketed, "bucket", block_size).where(f"{distance} <= {math.ceil(plausible)}")
     return near.selectExpr(*_IN_ORDER).distinct()
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from barmill.sources.storage import Folder
 from barmill.sources.versions import Commit, VersionedFolder
 
 # Upserts are kept apart, and applied on reading, until there are this many.
@@ -25,15 +26,14 @@ class Table:
     instead of overruling a concurrent one.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
 
     def head(self) -> Commit:
+        """The newest commit."""
         return self.folder.head()
 
     def create(self) -> Table:
@@ -45,7 +45,7 @@ class Table:
 
     def adopt(self, parquet_path: str) -> Table:
         """Start a new table as a copy of existing Parquet data, which is shared but never changed."""
-        self._commit(Commit(), {}, folders=[VersionedFolder(self.spark, parquet_path).uri])
+        self._commit(Commit(), {}, folders=[Folder(self.spark, parquet_path).uri])
         return self
 
     def read(self, commit: Commit | None = None) -> DataFrame:
@@ -75,8 +75,7 @@ class Table:
 
     def highest_id(self, commit: Commit) -> int:
         """The greatest ``id`` in a commit, or 0 if there is none."""
-        stored = commit.folders + commit.upserts
-        return (stored and self.scan(stored).agg(F.max("id")).first()[0]) or 0
+        return self.scan(commit.folders + commit.upserts).agg(F.max("id")).first()[0] or 0
 
     def replace(
         self,

@@ -3,7 +3,7 @@
 That takes remembering every ``quote_id``, and ``dropDuplicates`` would keep a row of state
 for each. The ids of a download are consecutive, so the ledger stores them as 64-bit masks,
 in an append-only table. Masks are merged by OR, which makes repeats vanish, and a batch
-reads back only the quarter hours that it touches.
+reads back only the hours that it spans on each day.
 """
 
 from __future__ import annotations
@@ -44,10 +44,9 @@ class QuoteLedger:
             self._blocks.compact(_MAX_FOLDERS)
             self._blocks.append(_as_blocks(quotes.withColumn("is_marked", F.lit(mark)), batch_id), batch_id=batch_id)
         latest = self._blocks.scan(self._blocks.head().folders[-1:])
-        # At most 96 values for each day that the batch spans.
-        touched = [row.quarter for row in latest.select("quarter").distinct().collect()]
-        near = {quarter + shift for quarter in touched for shift in range(-margin_quarters, margin_quarters + 1)}
-        wanted = f"quarter in ({', '.join(map(str, near))})" if near else "false"
+        per_day = latest.groupBy(F.to_date("fetched_at")).agg(F.min("quarter"), F.max("quarter")).collect()
+        spans = (f"quarter between {low - margin_quarters} and {high + margin_quarters}" for _, low, high in per_day)
+        wanted = " or ".join(spans) or "false"
         return _download_totals(self._blocks.read().where(wanted), batch_id)
 
 
