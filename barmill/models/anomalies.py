@@ -4,6 +4,9 @@ A bar is described by four surprises, each on the scale of the symbol's own rece
 move beyond what its peers and its market explain, its overnight gap, its range and its volume.
 Their joint distribution over ordinary bars is learnt, and a bar scores its Mahalanobis distance
 from it. A crash that the whole peer group shares is thus less remarkable than a lone glitch.
+
+A frozen feed is unusual for the opposite reason, so a fifth surprise is added: how unlikely the
+present run of unchanged closes is, going by how often the symbol stood still before.
 """
 
 from __future__ import annotations
@@ -14,14 +17,13 @@ from pyspark.sql import functions as F
 
 from barmill.functions.labels import market
 from barmill.models.moments import cross_products, fit_linear, weighted_sum
-from barmill.operators.series import RETURN_CAP, history, trailing, trailing_sum
+from barmill.operators.series import RETURN_CAP, history, so_far, trailing, trailing_sum
 from barmill.sources.scratch import pinned
 
-SURPRISES = ["move", "gap", "range", "volume"]
-
 # Added to the score of a bar whose prices or volume contradict each other.
 IMPOSSIBLE_BAR_SCORE = 25.0
 
+_JOINT = ["move", "gap", "range", "volume"]
 _RECENT_BARS = 30
 # In logarithms: the usual size of each change, and the most that one bar adds to a symbol's yardstick.
 _SIZES = {"move": (0.015, RETURN_CAP), "range": (0.03, RETURN_CAP), "volume": (0.4, 2.0)}
@@ -32,43 +34,39 @@ _ORDINARY = 6
 
 
 def score_bars(bars: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Every bar with its ``anomaly_score``, the ``main_cause`` of it, and the four surprises.
+    """Every bar with its ``anomaly_score``, the ``main_cause`` of it, and its surprises in standard deviations.
 
     Ordinary bars score about 2, and few of them above 6.
     """
-    described = pinned(_with_company(_own_surprises(bars), sectors))
-    ordinary = described.where(" and ".join(["not impossible", *(f"abs({s}) < {_ORDINARY}" for s in SURPRISES)]))
+    described = pinned(_with_others_moves(_own_surprises(_changes(bars)), sectors))
+    ordinary = described.where(" and ".join(["not impossible", *(f"abs({name}) < {_ORDINARY}" for name in _JOINT)]))
     following = fit_linear(ordinary, "move", {"peer_move": 0.5, "market_move": 0.5})
     unexplained = {"move": F.col("move") - weighted_sum(following)}
-
-    products = cross_products(ordinary.withColumns(unexplained), ["1", *SURPRISES])
-    # One imagined bar of unit spread keeps the covariance invertible on any input.
-    count = products[0, 0] + 1
-    mean = products[0, 1:] / count
-    covariance = (products[1:, 1:] + np.eye(len(SURPRISES))) / count - np.outer(mean, mean)
-    spread = np.sqrt(np.diag(covariance))
+    mean, spread, correlation = _normal_fit(ordinary.withColumns(unexplained))
 
     standard = {
-        f"{name}_surprise": F.coalesce((F.col(name) - centre) / unit, F.lit(0.0))
-        for name, centre, unit in zip(SURPRISES, mean.tolist(), spread.tolist())
+        name: F.coalesce((F.col(name) - centre) / unit, F.lit(0.0))
+        for name, centre, unit in zip(_JOINT, mean.tolist(), spread.tolist())
     }
-    distance = _mahalanobis(list(standard), covariance / np.outer(spread, spread))
-    causes = ", ".join(f"struct(abs({name}_surprise) as size, '{name}' as cause)" for name in SURPRISES)
+    whitening = np.linalg.inv(np.linalg.cholesky(correlation))
+    squares = sum(weighted_sum(dict(zip(_JOINT, row))) ** 2 for row in whitening) + F.col("stillness") ** 2
+    surprises = [*_JOINT, "stillness"]
+    causes = ", ".join(f"struct(abs({name}) as size, '{name}' as cause)" for name in surprises)
     return (
         described.withColumns(unexplained)
         .withColumns(standard)
         .select(
             "symbol",
             "trade_date",
-            (distance + F.expr(f"if(impossible, {IMPOSSIBLE_BAR_SCORE}D, 0D)")).alias("anomaly_score"),
+            (F.sqrt(squares) + F.expr(f"if(impossible, {IMPOSSIBLE_BAR_SCORE}D, 0D)")).alias("anomaly_score"),
             F.expr(f"if(impossible, 'impossible', greatest({causes}).cause) as main_cause"),
-            *standard,
+            *(F.col(name).alias(f"{name}_surprise") for name in surprises),
         )
     )
 
 
-def _own_surprises(bars: DataFrame) -> DataFrame:
-    """The surprises against the symbol's past alone; null where one cannot be worked out."""
+def _changes(bars: DataFrame) -> DataFrame:
+    """What each bar did, in logarithms; null where that cannot be worked out."""
 
     def log_ratio(price: str, base: str) -> str:
         return f"if({price} > 0 and {base} > 0, ln(double({price}) / double({base})), null)"
@@ -77,35 +75,47 @@ def _own_surprises(bars: DataFrame) -> DataFrame:
         "low_price <= 0 or volume < 0 or high_price < greatest(open_price, close_price) "
         "or low_price > least(open_price, close_price)"
     )
-    changes = (
+    context = {
+        "bar_no": F.row_number().over(history()),
+        "prev_close": F.lag("close_price").over(history()),
+        "volume_level": F.avg("log_volume").over(trailing(10, skip=1)),
+    }
+    return (
         bars.withColumn("log_volume", F.expr("ln(1D + greatest(volume, 0))"))
-        .withColumns(
-            {
-                "prev_close": F.lag("close_price").over(history()),
-                "volume_level": F.avg("log_volume").over(trailing(10, skip=1)),
-            }
-        )
+        .withColumns(context)
         .selectExpr(
             "symbol",
             "trade_date",
+            "bar_no",
             f"{impossible} as impossible",
+            "close_price <=> prev_close as unchanged",
             f"{log_ratio('close_price', 'prev_close')} as move",
             f"{log_ratio('open_price', 'prev_close')} as gap",
             f"abs({log_ratio('high_price', 'low_price')}) as range",
             "log_volume - volume_level as volume",
         )
     )
-    recent = {"past": trailing_sum("1", _RECENT_BARS, skip=1)}
+
+
+def _own_surprises(changes: DataFrame) -> DataFrame:
+    """The changes measured against the symbol's past alone."""
+    past = {
+        "past": F.expr(f"least(bar_no - 1, {_RECENT_BARS})"),
+        "last_change_no": F.expr("max(if(unchanged, null, bar_no))").over(so_far()),
+        "unchanged_bars": F.count_if("unchanged").over(so_far()),
+    }
     for name, (usual, cap) in _SIZES.items():
         size = f"least(abs(coalesce({name}, {usual}D)), {cap}D)"
-        recent[f"{name}_sizes"] = trailing_sum(size, _RECENT_BARS, skip=1)
+        past[f"{name}_sizes"] = trailing_sum(size, _RECENT_BARS, skip=1)
 
     def relative(name: str, yardstick: str) -> str:
         return f"{name} * (past + {_PRIOR_BARS}) / ({yardstick}_sizes + {_PRIOR_BARS * _SIZES[yardstick][0]}D)"
 
     # A short past is a poor yardstick, so it makes for smaller surprises.
     confidence = f"past / (past + {_PRIOR_BARS})"
-    return changes.withColumns(recent).selectExpr(
+    run = "(bar_no - last_change_no)"
+    chance_of_standing_still = f"(unchanged_bars - {run} + 1) / (last_change_no + 2)"
+    return changes.withColumns(past).selectExpr(
         "symbol",
         "trade_date",
         "impossible",
@@ -113,10 +123,11 @@ def _own_surprises(bars: DataFrame) -> DataFrame:
         f"{confidence} * {relative('gap', 'move')} as gap",
         f"{confidence} * ln(({relative('range', 'range')} + 1) / 2) as range",
         f"{confidence} * {relative('volume', 'volume')} as volume",
+        f"sqrt(2 * {run} * -ln({chance_of_standing_still})) as stillness",
     )
 
 
-def _with_company(surprises: DataFrame, sectors: DataFrame) -> DataFrame:
+def _with_others_moves(surprises: DataFrame, sectors: DataFrame) -> DataFrame:
     """Add the mean move, on the same day, of the other symbols in the market and among the peers.
 
     Peers are the symbol's peer group, or failing that its sector. Their totals are joined back
@@ -146,6 +157,12 @@ def _with_company(surprises: DataFrame, sectors: DataFrame) -> DataFrame:
     )
 
 
-def _mahalanobis(columns: list[str], covariance: np.ndarray) -> Column:
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    return F.sqrt(sum(weighted_sum(dict(zip(columns, row))) ** 2 for row in whitening))
+def _normal_fit(ordinary: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The means, standard deviations and correlations of the four joint surprises."""
+    products = cross_products(ordinary, ["1", *_JOINT])
+    # One imagined bar of unit spread keeps the covariance invertible on any input.
+    count = products[0, 0] + 1
+    mean = products[0, 1:] / count
+    covariance = (products[1:, 1:] + np.eye(len(_JOINT))) / count - np.outer(mean, mean)
+    spread = np.sqrt(np.diag(covariance))
+    return mean, spread, covariance / np.outer(spread, spread)

@@ -180,6 +180,14 @@ def test_planted_faults_score_highest_and_a_shared_crash_does_not(spark):
     ]
 
 
+def test_standing_still_is_remarkable_only_in_a_symbol_that_usually_moves(spark):
+    lively = prices_from(np.random.default_rng(3).normal(0, 0.01, 100))
+    sluggish = [1000 + n // 10 for n in range(100)]
+    bars = bars_frame(spark, series("FROZEN", lively + lively[-1:] * 8), series("SLUGGISH", sluggish))
+    scores = score_bars(bars, frame(spark, "symbol_sectors", [])).groupBy("symbol").max("stillness_surprise")
+    assert [surprise > 6 for _, surprise in tuples(scores)] == [True, False]
+
+
 def test_every_bar_gets_one_finite_anomaly_score(spark, data_dir):
     scores = models.bar_anomaly_scores(spark, data_dir).toPandas()
     assert len(scores) == Inputs(spark, data_dir).bars.count() and not scores.duplicated(["symbol", "trade_date"]).any()
