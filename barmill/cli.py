@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,14 +21,16 @@ from barmill.queries.catalog import QUERIES
 from barmill.session import build_session
 from barmill.sources.database import SETTINGS_PREFIX, Database
 from barmill.sources.landing import stream_landing
+from barmill.sources.vendor import download_quotes
 from barmill.sources.warehouse import Warehouse
 from barmill.streaming.warehouse import ingest_files
 
 Arguments = argparse.Namespace
 
 _OPTIONS = {
-    "--quotes": {"required": True, "help": "Parquet table of vendor quotes"},
-    "--watchlist": {"required": True, "help": "Parquet table of ticker and company"},
+    "--quotes": {"help": "Parquet table of vendor quotes"},
+    "--vendor": {"type": resolve_name, "help": "instead of --quotes: module:function that downloads a ticker's bars"},
+    "--watchlist": {"required": True, "help": "Parquet table or .csv file of ticker and company"},
     "--landing": {"required": True, "help": "folder of landing files"},
     "--warehouse": {"required": True, "help": "root folder of the raw and mart tables"},
     "--data-dir": {"required": True, "help": "folder of input tables"},
@@ -41,6 +44,7 @@ _OPTIONS = {
     "--retry-pause": {"type": float, "default": Retry.pause_seconds, "help": "seconds before a stage's one retry"},
     "--files-per-batch": {"type": int, "help": "most files to load in one commit"},
     "--output": {"help": "write the whole result here as Parquet instead of showing its first rows"},
+    "--conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting; may be repeated"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that 'list' shows"},
     "statement": {"help": "Spark SQL over raw.stock_prices_raw, mart.stock_daily_mart and mart.stock_monthly_mart"},
 }
@@ -126,10 +130,10 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], str] = {
     run: (
-        "--quotes --watchlist --landing --warehouse --run-time --look-back-years --commits "
+        "--quotes --vendor --watchlist --landing --warehouse --run-time --look-back-years --commits "
         "--preview-symbol --retry-pause"
     ),
-    extract: "--quotes --watchlist --landing --run-time --look-back-years",
+    extract: "--quotes --vendor --watchlist --landing --run-time --look-back-years",
     load: "--landing --warehouse --run-time --commits",
     ingest: "--landing --warehouse --run-time --files-per-batch",
     transform: "--warehouse --run-time --preview-symbol --strict",
@@ -152,7 +156,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     args.run_time = getattr(args, "run_time", None) or datetime.now(timezone.utc).replace(tzinfo=None)
-    return args.job(build_session(), args) or 0
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
+    return args.job(spark, args) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -161,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     for job, options in _COMMANDS.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in options.split():
+        for option in [*options.split(), "--conf"]:
             command.add_argument(option, **_OPTIONS[option])
     commands.add_parser("list", help="Show the named queries.").set_defaults(job=None)
     return parser
@@ -174,7 +179,16 @@ def _named_database(spark: SparkSession) -> Database:
 
 
 def _vendor_tables(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    return spark.read.parquet(args.quotes), spark.read.parquet(args.watchlist)
+    """The quotes and the watchlist."""
+    if (args.quotes is None) == (args.vendor is None):
+        raise SystemExit("give either --quotes or --vendor")
+    if args.watchlist.endswith(".csv"):
+        watchlist = spark.read.csv(args.watchlist, header=True, escape='"')
+    else:
+        watchlist = spark.read.parquet(args.watchlist)
+    if args.vendor:
+        return download_quotes(watchlist, args.vendor, args.look_back_years), watchlist
+    return spark.read.parquet(args.quotes), watchlist
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barmill.operators.extract import extract_bars, normalize_columns
 from barmill.plans.extract import run_extract
 from barmill.sources.landing import read_landing
+from barmill.sources.vendor import download_quotes
 from tests.rows import csv_text, frame, quote, tuples
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -76,6 +78,23 @@ def test_a_plain_download_with_capitalised_two_level_names_is_accepted(spark, wa
     assert tuples(extract_bars(download, watchlist, MONDAY)) == [(MONDAY, "AAA", "Alpha", 3, 5, 2, 4, 10)]
 
 
+def test_a_failed_or_empty_download_does_not_stop_the_others(spark, watchlist, landing):
+    def made_up_vendor(ticker: str, years: int) -> pd.DataFrame:
+        if ticker == "AAA":
+            raise ConnectionError("too many requests")
+        if ticker == "SILENT":
+            return pd.DataFrame()
+        names = pd.MultiIndex.from_product([["Close", "High", "Low", "Open", "Volume"], [ticker]])
+        return pd.DataFrame([[4.004, years, 2, 3, 10]], pd.DatetimeIndex(["2025-03-03"], tz="Asia/Kolkata"), names)
+
+    quotes = download_quotes(watchlist, made_up_vendor, years=5, connections=2, pause_seconds=0)
+    report = run_extract(quotes, watchlist, str(landing), MONDAY)
+    assert (report.succeeded, report.watched) == (1, 3)
+    assert landed(spark, landing) == {
+        "BBB_NS_raw_2025-03-03.csv": csv_text('2025-03-03,BBB.NS,"Beta ""B"", Ltd.",3.0,5.0,2.0,4.0,10')
+    }
+
+
 def test_a_missing_vendor_column_is_named(quotes):
     with pytest.raises(ValueError, match="lack close, volume"):
         normalize_columns(quotes.drop("close_px", "volume"))

@@ -78,6 +78,27 @@ def test_commands_run_rerun_and_query_a_warehouse(spark, awkward_dir, warehouse,
     assert "volatility_overflow" in capsys.readouterr().out
 
 
+def test_single_commands_take_bars_from_the_feed_to_an_export(spark, awkward_dir, landing, tmp_path, capsys):
+    watchlist, export = tmp_path / "watchlist.csv", tmp_path / "export"
+    watchlist.write_text('ticker,company\nLINK1,"Link, ""One"""\n')
+    source = ["--quotes", Inputs(spark, awkward_dir).path("vendor_quotes"), "--watchlist", str(watchlist)]
+    folder, root = ["--landing", str(landing)], ["--warehouse", str(tmp_path / "warehouse")]
+
+    for run_date in ("2025-03-03", "2025-03-04"):
+        main(["extract", *source, *folder, "--run-time", run_date, "--look-back-years", "0"])
+        main(["ingest", *folder, *root])
+    main(["load", *folder, *root])
+    main(["compact", *root])
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
+    main(["export", *root, "--to", str(export)])
+    (exported,) = export.rglob("*.csv")
+    assert [line.split(",")[:3] for line in exported.read_text().splitlines()[1:]] == [
+        ["1", "LINK1", "2025-03-03"],
+        ["2", "LINK1", "2025-03-04"],
+    ]
+
+
 def test_queries_are_listed_and_run_by_name(spark, awkward_dir, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
