@@ -63,23 +63,23 @@ def conform_to_raw(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*others, *(f"{_CONVERTERS[name](name)} as {to}" for name, to in _LOADS_INTO.items()))
 
 
-def judged_lines(files: DataFrame) -> DataFrame:
+def vetted_lines(files: DataFrame) -> DataFrame:
     """Every line as a bar, with its ``row_no`` and the ``reason`` that its file is rejected for.
 
     The reason is null in a sound file. A file without data rows gives one line of nulls.
     """
-    return _judged_whole(_judged_by_part(files), _labels(files))
+    return _vetted_whole(_vetted_by_part(files), _labels(files))
 
 
 @contextmanager
 def cached_lines(files: DataFrame) -> Iterator[DataFrame]:
-    """:func:`judged_lines` for a block that uses them more than once. The files are read only once."""
-    with cached(_judged_by_part(files)) as lines:
-        yield _judged_whole(lines, _labels(files))
+    """:func:`vetted_lines` for a block that uses them more than once. The files are read only once."""
+    with cached(_vetted_by_part(files)) as lines:
+        yield _vetted_whole(lines, _labels(files))
 
 
 def file_labels(lines: DataFrame) -> list[str]:
-    """The columns of :func:`judged_lines` that identify a file."""
+    """The columns of :func:`vetted_lines` that identify a file."""
     return [name for name in lines.columns if name not in ("row_no", "reason", *BAR_COLUMNS)]
 
 
@@ -162,7 +162,7 @@ def _converted_rows(files: DataFrame) -> DataFrame:
     return conform_to_raw(_bound_rows(files)).selectExpr("*", faults)
 
 
-def _judged_by_part(files: DataFrame) -> DataFrame:
+def _vetted_by_part(files: DataFrame) -> DataFrame:
     """The converted lines, with the first fault of their own part as ``reason``."""
     fault = "coalesce(file_fault, concat('row ', row_no, ': ', nullif(faults, '')))"
     first_fault = F.expr("min_by(fault, if(fault is null, null, coalesce(row_no, 0)))")
@@ -175,7 +175,7 @@ def _judged_by_part(files: DataFrame) -> DataFrame:
     )
 
 
-def _judged_whole(lines: DataFrame, labels: list[str]) -> DataFrame:
+def _vetted_whole(lines: DataFrame, labels: list[str]) -> DataFrame:
     """Extend the first fault of each large file to all of its parts."""
     faulty_parts = lines.where("is_large and reason is not null")
     faults = faulty_parts.groupBy(*labels).agg(F.expr("min_by(reason, coalesce(row_no, 0)) as first_fault"))

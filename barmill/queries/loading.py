@@ -75,7 +75,7 @@ def parse_trade_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files that a load rejects whole, each with the first reason."""
-    verdicts = landing.file_verdicts(landing.judged_lines(_files(spark, data_dir)))
+    verdicts = landing.file_verdicts(landing.vetted_lines(_files(spark, data_dir)))
     return verdicts.where(F.col("status") == "rejected").select("file_name", "reason")
 
 
@@ -87,7 +87,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored closes that landing files contradict: the corrections that a load throws away."""
-    offered = landing.accepted_bars(landing.judged_lines(_files(spark, data_dir)))
+    offered = landing.accepted_bars(landing.vetted_lines(_files(spark, data_dir)))
     return contradicted_closes(offered, Inputs(spark, data_dir).bars)
 
 

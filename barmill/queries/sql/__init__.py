@@ -2,6 +2,7 @@
 
 ``<query>.sql`` reads the input tables by their names. Steps that several statements share
 are in ``shared/<step>.sql``, and a statement uses one by selecting from its name.
+``partial`` has statements for the fixed columns of queries that also return a learnt one.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ import re
 from importlib.resources import files
 
 
-def statements() -> dict[str, str]:
+def statements(*folder: str) -> dict[str, str]:
     """Each query's statement, complete with the shared steps that it uses."""
     shared = _read("shared")
-    return {name: _with_steps(text, shared) for name, text in _read().items()}
+    return {name: _with_steps(text, shared) for name, text in _read(*folder).items()}
 
 
 def _read(*folder: str) -> dict[str, str]:

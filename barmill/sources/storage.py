@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -25,6 +25,10 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def size(self, names: Iterable[str]) -> int:
+        """The bytes in some files or folders."""
+        return sum(self._fs.getContentSummary(self._resolve(name)).getLength() for name in names)
+
     def make(self, name: str = ".") -> None:
         self._fs.mkdirs(self._resolve(name))
 

@@ -13,8 +13,10 @@ from pyspark.sql.types import StructField, StructType
 from barmill.sources.storage import Folder
 from barmill.sources.versions import Commit, VersionedFolder
 
-# Upserts are kept apart, and applied on reading, until there are this many.
+# Upserts are kept apart, and applied on reading, until there are this many. They are then merged
+# with each other, or with the whole table once they have reached this share of its size.
 MAX_PENDING_UPSERTS = 12
+MAX_PENDING_SHARE = 0.1
 
 
 class Table:
@@ -108,6 +110,9 @@ class Table:
         upserts = [*after.upserts, self._write(rows, after)]
         if len(upserts) < MAX_PENDING_UPSERTS:
             self._commit(after, notes, upserts=upserts)
+        elif self.folder.size(upserts) < MAX_PENDING_SHARE * self.folder.size(after.folders):
+            merged = self._clustered(Commit(folders=upserts[:1], upserts=upserts[1:]))
+            self._commit(after, notes, upserts=[self._write(merged, after)])
         else:
             self.replace(self._clustered(Commit(folders=after.folders, upserts=upserts)), after, **notes)
 

@@ -1,4 +1,4 @@
-"""Cutting landing files into cells, and keeping them in a folder."""
+"""Cutting landing files into cells, and keeping them in a folder. The corrupted texts are made up."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
-from barmill.operators.landing import accepted_bars, faulty_rows, file_verdicts, header_report, judged_lines, text_rows
+from barmill.operators.landing import accepted_bars, faulty_rows, file_verdicts, header_report, vetted_lines, text_rows
 from barmill.plans.landing_care import archive_landing, quarantine
 from barmill.sources.inputs import Inputs
 from barmill.sources.landing import read_landing, restore_files, writing_files
@@ -44,7 +44,7 @@ def test_numbers_at_the_edges_of_their_types(spark):
         ("1.00004999999999999999999999999999999999999999", "-0.9"): ("1", 0),
     }
     text = csv_text(*(csv_line("AAA", "2024-01-02", *cells) for cells in cases))
-    found = tuples(accepted_bars(judged_lines(files(spark, text))), "row_no", "close_price", "volume")
+    found = tuples(accepted_bars(vetted_lines(files(spark, text))), "row_no", "close_price", "volume")
     assert [row[1:] for row in found] == [(Decimal(close), volume) for close, volume in cases.values()]
 
 
@@ -56,14 +56,14 @@ def test_a_long_file_with_a_huge_unclosed_cell_is_read_to_its_end(spark):
 def test_a_large_file_is_spread_over_tasks_yet_numbered_and_rejected_as_one(spark):
     lines = [csv_line("AAA", "2024-01-02", 1, volume=n, company='"two\nlines"') + "\r\n" for n in range(1, 35_001)]
     spoilt = [*lines[:19_999], "nonsense", *lines[19_999:], "more nonsense"]
-    judged = judged_lines(files(spark, csv_text(*lines), csv_text(*spoilt), csv_text(lines[0]), "\n" * 2**21))
-    assert tuples(file_verdicts(judged), "bars", "left(reason, 15)") == [
+    vetted = vetted_lines(files(spark, csv_text(*lines), csv_text(*spoilt), csv_text(lines[0]), "\n" * 2**21))
+    assert tuples(file_verdicts(vetted), "bars", "left(reason, 15)") == [
         (0, "empty file"),
         (0, "row 20000: date"),
         (1, None),
         (35_000, None),
     ]
-    assert accepted_bars(judged).where("row_no != volume").isEmpty()
+    assert accepted_bars(vetted).where("row_no != volume").isEmpty()
 
 
 def test_names_and_texts_survive_a_folder(spark, awkward_dir, landing):

@@ -1,4 +1,4 @@
-"""The load job."""
+"""The load job. All files, including the broken ones, are made up for the tests."""
 
 from __future__ import annotations
 

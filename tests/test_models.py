@@ -17,30 +17,13 @@ from barmill.models.risk_classes import learn_risk_classes
 from barmill.models.sector_inference import infer_sectors
 from barmill.queries import models
 from barmill.queries.settings import FORECAST_START
+from barmill.queries.sql import statements
 from barmill.sources.inputs import Inputs
 from barmill.sources.versions import VersionedFolder
 from tests.comparing import assert_same_rows, run_sql, sql_tuples
 from tests.histories import prices_from, return_matrix, returns_by_symbol
 from tests.rows import bars_frame, frame, series, tuples, weekdays
 
-MOVE_TARGETS = """
-    WITH moves AS (
-        SELECT *, lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous FROM stock_prices_raw
-    ), sizes AS (
-        SELECT *, least(abs(ln(close_price / previous)), 0.2) AS size FROM moves WHERE close_price > 0 AND previous > 0
-    )
-    SELECT symbol, trade_date, avg(size) OVER (history ROWS 6 PRECEDING) AS baseline,
-           CASE WHEN lead(size, 7) OVER history IS NOT NULL
-                THEN avg(size) OVER (history ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING) END AS actual
-    FROM sizes WINDOW history AS (PARTITION BY symbol ORDER BY trade_date)
-    QUALIFY row_number() OVER history >= 30 AND trade_date >= DATE '2024-10-01'
-"""
-VOLUME_TARGETS = """
-    SELECT symbol, trade_date, lag(ln(volume)) OVER history AS baseline, ln(volume) AS actual
-    FROM stock_prices_raw WHERE volume > 0 WINDOW history AS (PARTITION BY symbol ORDER BY trade_date)
-    QUALIFY row_number() OVER history > 30 AND trade_date >= DATE '2024-10-01'
-"""
-
 
 def side_output(spark, path):
     return spark.read.parquet(*VersionedFolder(spark, str(path)).current())
@@ -53,14 +36,10 @@ def test_least_squares_finds_the_weights_or_falls_back_on_the_prior(spark):
     assert fit_linear(rows.limit(0), "y", prior) == prior
 
 
-@pytest.mark.parametrize(
-    ("query", "targets"),
-    [(models.volatility_forecast, MOVE_TARGETS), (models.expected_volume, VOLUME_TARGETS)],
-    ids=["moves", "volume"],
-)
-def test_forecasts_beat_their_baselines_on_the_later_period(spark, data_dir, sample_dir, query, targets):
+@pytest.mark.parametrize("query", [models.volatility_forecast, models.expected_volume])
+def test_forecasts_beat_their_baselines_on_the_later_period(spark, data_dir, sample_dir, query):
     scored = query(spark, data_dir)
-    assert_same_rows(scored.drop("forecast"), run_sql(targets, data_dir))
+    assert_same_rows(scored.drop("forecast"), run_sql(statements("partial")[query.__name__], data_dir))
     rows = scored.toPandas()
     assert np.isfinite(rows.forecast).all() and (rows.forecast >= 0).all()
     if data_dir == sample_dir:

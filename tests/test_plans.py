@@ -7,7 +7,7 @@ import re
 import pytest
 
 from barmill.operators.joins import broadcast_if_small
-from barmill.operators.landing import accepted_bars, judged_lines
+from barmill.operators.landing import accepted_bars, vetted_lines
 from barmill.operators.marts import daily_mart_rows
 from barmill.queries.catalog import QUERIES
 from barmill.sources.inputs import Inputs
@@ -37,8 +37,8 @@ def test_ids_and_metrics_of_the_daily_mart_share_one_shuffle_and_one_sort(spark,
     assert "SinglePartition" not in plan and "Python" not in plan
 
 
-def test_landing_files_are_cut_once_and_judged_without_shuffling_their_lines(spark, sample_dir, plan_of):
-    plan = plan_of(accepted_bars(judged_lines(Inputs(spark, sample_dir).landing_files)).where("volume > 0"))
+def test_landing_files_are_cut_once_and_vetted_without_shuffling_their_lines(spark, sample_dir, plan_of):
+    plan = plan_of(accepted_bars(vetted_lines(Inputs(spark, sample_dir).landing_files)).where("volume > 0"))
     assert (shuffles(plan), plan.count("split(record")) == (1, 1)
 
 

@@ -1,4 +1,4 @@
-"""Streams across restarts, crashes, late rows and repeated deliveries."""
+"""Streams across restarts, crashes, late rows and repeated deliveries. Files and faults are made up."""
 
 from __future__ import annotations
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from barmill.sources.scratch import CHECKPOINT_SETTING, scratch_dir
 from barmill.sources.table import MAX_PENDING_UPSERTS, Table
@@ -78,12 +79,14 @@ def test_an_upsert_replaces_all_rows_of_a_key_also_in_sql(spark, table, rows):
     assert (len(table.head().folders), table.head().upserts, tuples(table.read())) == (1, [], expected)
 
 
-def test_pending_upserts_are_folded_in_and_notes_carry_on(table, rows):
-    table.replace(rows(("kept", 0)), origin="test")
+@pytest.mark.parametrize(("stored", "left_pending"), [(5, 0), (50_000, 1)])
+def test_pending_upserts_are_merged_and_a_large_table_is_not_rewritten(spark, table, rows, stored, left_pending):
+    table.replace(spark.range(stored).selectExpr("md5(string(id)) as name", "-1 as amount"), origin="test")
     for amount in range(MAX_PENDING_UPSERTS):
-        table.upsert(rows(("changed", amount)))
-    assert (table.head().upserts, table.head().notes["origin"]) == ([], "test")
-    assert tuples(table.read()) == [("changed", MAX_PENDING_UPSERTS - 1), ("kept", 0)]
+        table.upsert(rows((amount % 2, amount)).withColumn("name", F.expr("md5(string(name))")))
+    assert (len(table.head().upserts), table.head().notes["origin"]) == (left_pending, "test")
+    last = MAX_PENDING_UPSERTS - 1
+    assert tuples(table.read().groupBy("amount").count()) == [(-1, stored - 2), (last - 1, 1), (last, 1)]
 
 
 def test_adopted_data_is_never_changed(table, rows, tmp_path):
