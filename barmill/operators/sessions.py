@@ -6,10 +6,13 @@ repeats. That leaves at most 732 rows a year, whatever the size of the other tab
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.labels import MARKETS, market
+from barmill.operators.extract import LOOK_BACK_YEARS
 from barmill.operators.quality import measure
 from barmill.operators.series import history
 
@@ -27,7 +30,7 @@ def market_sessions(calendar: DataFrame) -> DataFrame:
 
 def filled_closes(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every session of a symbol's life, with the last close known on it."""
-    return _sessions_covered(_with_last_covered(bars), calendar).selectExpr(
+    return _sessions_between(_with_days_covered(bars), calendar).selectExpr(
         "symbol",
         "session_date",
         "close_price",
@@ -38,8 +41,7 @@ def filled_closes(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def missing_sessions(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """The runs of consecutive sessions without a bar, between a symbol's first and last bar."""
-    before_a_break = _with_last_covered(bars).where("last_covered > trade_date")
-    missed = _sessions_covered(before_a_break, calendar).where("session_date > trade_date")
+    missed = _sessions_between(_with_days_covered(bars).withColumn("first_day", F.expr("trade_date + 1")), calendar)
     # Within a run, the market's count of sessions and the symbol's count of misses rise together.
     miss_no = F.row_number().over(Window.partitionBy("symbol").orderBy("session_no"))
     runs = missed.withColumn("run", F.col("session_no") - miss_no).groupBy("symbol", "market", "run")
@@ -50,6 +52,33 @@ def missing_sessions(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def refetch_plan(
+    watchlist: DataFrame, bars: DataFrame, calendar: DataFrame, run_date: date, look_back_years: int = LOOK_BACK_YEARS
+) -> DataFrame:
+    """For each watched ticker that lacks a session of the look-back, the day that its next download must start on.
+
+    Sessions before a symbol's first bar are not missed. The ``reason`` is ``never_loaded``,
+    ``holes`` if a session is missing between two bars, and otherwise ``behind``.
+    """
+    start = f"add_months(date'{run_date}', {-12 * look_back_years})"
+    watched = watchlist.selectExpr("ticker as symbol").join(bars.select("symbol", "trade_date"), "symbol", "left")
+    stretches = watched.withColumn("next_date", F.lead("trade_date").over(history())).selectExpr(
+        "symbol",
+        "case when trade_date is null then 'never_loaded' when next_date is null then 'behind' else 'holes' end as why",
+        f"greatest(trade_date + 1, {start}) as first_day",
+        f"least(next_date - 1, date'{run_date}') as last_day",
+    )
+    return (
+        _sessions_between(stretches, calendar)
+        .groupBy(F.col("symbol").alias("ticker"))
+        .agg(
+            F.expr("min_by(why, session_date) as reason"),
+            F.expr("min(session_date) as fetch_from"),
+            F.expr("count(*) as missing_sessions"),
+        )
+    )
+
+
 def stale_symbols(
     watchlist: DataFrame, bars: DataFrame, calendar: DataFrame, stale_after: int = STALE_AFTER_SESSIONS
 ) -> DataFrame:
@@ -98,19 +127,19 @@ def implausible_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _with_last_covered(bars: DataFrame) -> DataFrame:
-    """Add the last day on which a bar is its symbol's newest, or the bar's own day for the final one."""
+def _with_days_covered(bars: DataFrame) -> DataFrame:
+    """Add ``first_day`` and ``last_day``: from a bar's own day until before the next bar, if there is one."""
     until_next = F.date_sub(F.lead("trade_date").over(history()), 1)
-    return bars.withColumn("last_covered", F.coalesce(until_next, "trade_date"))
+    return bars.withColumns({"first_day": F.col("trade_date"), "last_day": F.coalesce(until_next, "trade_date")})
 
 
-def _sessions_covered(spans: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per bar and session from its ``trade_date`` through ``last_covered``."""
+def _sessions_between(spans: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per span and session of its symbol's market, from ``first_day`` through ``last_day``."""
     # Spans are cut to the calendar, so that a bar misdated by centuries costs nothing.
     clipped = spans.withColumns(
         {
-            "first_day": F.greatest("trade_date", measure(calendar, "min(session_date)")),
-            "last_day": F.least("last_covered", measure(calendar, "max(session_date)")),
+            "first_day": F.greatest("first_day", measure(calendar, "min(session_date)")),
+            "last_day": F.least("last_day", measure(calendar, "max(session_date)")),
         }
     )
     days = "if(first_day <= last_day, sequence(unix_date(first_day), unix_date(last_day)), null)"

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.labels import market
+from barmill.operators.feed import RECENCY, newest_quotes, priced_quotes
 from barmill.operators.load_history import sound_splits
 from barmill.operators.marts import LONG_FRAME, with_daily_metrics
 from barmill.operators.ranking import exact_medians
 from barmill.operators.series import history, so_far, trailing
+from barmill.schemas import BAR_KEY
 from barmill.sources.scratch import pinned
 
 # A close that is back within this band around an earlier one undoes a jump.
 _BACK_TO_NORMAL = "{0} between 0.9 * {1} and 1.1 * {1}"
 # Vendors report a split's date up to this many days off.
 _SPLIT_SLACK_DAYS = 7
+# Rounding and dividends move the log ratio of a stored and a quoted close by less than this.
+_LEVEL = 0.05
+# Below this price, a single tick of the stored close can look like a split.
+_COARSE_PRICE = 1
 
 
 def price_jumps(bars: DataFrame, splits: DataFrame, factor: float = 1.3) -> DataFrame:
@@ -31,16 +37,36 @@ def price_jumps(bars: DataFrame, splits: DataFrame, factor: float = 1.3) -> Data
         "close_price > 0 and prev_close > 0 "
         f"and greatest(close_price, prev_close) >= {factor}BD * least(close_price, prev_close)"
     )
-    ex_dates = sound_splits(splits).groupBy("symbol").agg(F.expr("collect_list(ex_date) as ex_dates"))
     cause = f"""
-        case when exists(ex_dates, day -> abs(datediff(day, trade_date)) <= {_SPLIT_SLACK_DAYS}) then 'split'
+        case when is_listed then 'split'
              when {_BACK_TO_NORMAL.format("next_close", "prev_close")} then 'spike'
              when {_BACK_TO_NORMAL.format("close_price", "two_back")} then 'rebound'
              else 'unexplained'
         end as cause"""
-    return jumps.join(ex_dates, "symbol", "left").selectExpr(
-        "symbol", "trade_date", "prev_close", "close_price", cause
+    return _with_is_listed(jumps, splits).selectExpr("symbol", "trade_date", "prev_close", "close_price", cause)
+
+
+def implied_splits(bars: DataFrame, quotes: DataFrame, splits: DataFrame, factor: float = 1.2) -> DataFrame:
+    """Where the stored series changes its share basis, found without relying on the list of splits.
+
+    The vendor restates all history after a split and the raw table does not, so the ratio of the
+    two closes steps on the first day stored at the new price. A step counts if it is at least
+    ``factor``, the ratio is level on both sides of it, and it is the stored close that jumps.
+    ``is_listed`` is false for the splits that the list lacks or garbles.
+    """
+    closes = priced_quotes(quotes).where("close_px > 0").select("ticker", "bar_time", "close_px", *RECENCY)
+    vendor = newest_quotes(closes).selectExpr("ticker as symbol", "trade_date", "ln(close_px) as quoted")
+    shared = bars.where(f"close_price >= {_COARSE_PRICE}").join(vendor, BAR_KEY)
+    gaps = shared.withColumn("gap", F.expr("ln(close_price) - quoted"))
+
+    def change(name: str, bars_back: int = 0) -> Column:
+        return F.lag(name, bars_back).over(history()) - F.lag(name, bars_back + 1).over(history())
+
+    changes = {"step": change("gap"), "before": change("gap", 1), "after": change("gap", -1), "move": change("quoted")}
+    steps = gaps.withColumns(changes).where(
+        f"abs(step) >= ln({factor}D) and abs(move) < abs(step) / 2 and abs(before) + abs(after) < {_LEVEL}D"
     )
+    return _with_is_listed(steps, splits).selectExpr(*BAR_KEY, "exp(-step) as new_per_old_share", "is_listed")
 
 
 def price_streaks(bars: DataFrame, min_bars: int = 5) -> DataFrame:
@@ -106,6 +132,13 @@ def crossover_outcomes(bars: DataFrame, horizons: Sequence[int] = (5, 20, 60)) -
     return tallies.join(exact_medians(scored, group, "ratio"), group).withColumnRenamed("median", "median_ratio")
 
 
+def _with_is_listed(days: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add whether a split of the symbol is listed for about that day."""
+    ex_dates = sound_splits(splits).groupBy("symbol").agg(F.expr("collect_list(ex_date) as ex_dates"))
+    near = f"exists(ex_dates, day -> abs(datediff(day, trade_date)) <= {_SPLIT_SLACK_DAYS})"
+    return days.join(ex_dates, "symbol", "left").withColumn("is_listed", F.expr(f"coalesce({near}, false)"))
+
+
 def _with_signal(bars: DataFrame) -> DataFrame:
     signal = f"""
         case when bar_no <= {LONG_FRAME} then null

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.operators import feed, load_history, sessions
+from barmill.operators import feed, load_history, sessions, signals
 from barmill.operators.revisions import revision_history
 from barmill.queries.settings import RUN_DATE
 from barmill.sources.inputs import Inputs
@@ -58,6 +58,12 @@ def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history.split_adjusted(tables.bars, tables.splits, RUN_DATE)
 
 
+def implied_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits that the vendor's restated history reveals, and whether the list of splits has them."""
+    tables = Inputs(spark, data_dir)
+    return signals.implied_splits(tables.bars, tables.quotes, tables.splits)
+
+
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each series: runs of trading sessions without a bar."""
     tables = Inputs(spark, data_dir)
@@ -76,6 +82,12 @@ def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.stale_symbols(tables.watchlist, tables.bars, tables.calendar)
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day from which each watched ticker must be downloaded, in place of five years for all."""
+    tables = Inputs(spark, data_dir)
+    return sessions.refetch_plan(tables.watchlist, tables.bars, tables.calendar, RUN_DATE)
+
+
 def implausible_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars that pass the table's constraints but cannot be right."""
     tables = Inputs(spark, data_dir)

@@ -22,7 +22,7 @@ DAYS = weekdays(340, START)
 
 # Names that differ only slightly, or that file systems, CSV or sort orders trip over.
 LOOKALIKES = ["abc", "ABC", "ABC ", " ABC", "A.B", "A_B"]
-ODD_SYMBOLS = [*LOOKALIKES, ".DJI", "A/B", "X:Y*", "%41+", 'Q"T,', "L\nF", "Ａ", "\U0001f402"]
+ODD_SYMBOLS = [*LOOKALIKES, ".DJI", "A/B", "X:Y*", "%41+", 'Q"T,', "L\nF", "C\rR", "#\\", "Ａ", "\U0001f402"]
 ODD_COMPANIES = ['Say "hi", Inc.', "  padded  ", "two\nlines", "back\\slash", "Żółw वेल", "carriage\r\nreturn"]
 
 
@@ -81,6 +81,7 @@ def _bars(generator: random.Random) -> list[dict]:
     rows += series("DOUBLES.NS", [2**n / 10**4 for n in range(45)], company_name="Before")
     rows += [bar("SPARSE", day, 9) for day in ("2019-12-31", "2023-02-28", "2024-02-29", "2024-03-02", "2024-03-31")]
     rows += [bar("AHEAD", "2025-02-22", 3), bar("AHEAD", "2026-01-05", 4, volume=0), bar("ONCE", "2024-06-28", -0.004)]
+    rows += series("HALVED", [100, 102, 101, 51, 50, 5100, 52, 53, 265, 270, 268])
     for symbol, company in zip(ODD_SYMBOLS, cycle(ODD_COMPANIES)):
         rows += series(symbol, [10.005, 10.015, 9], date(2025, 3, 3), company_name=company)
     return rows
@@ -112,6 +113,9 @@ def _quotes(generator: random.Random) -> list[dict]:
             if ticker in ("DIRTY", None):
                 rows[-1][generator.choice(["open_px", "close_px"])] = generator.choice(dirty_prices)
                 rows[-1]["volume"] = generator.choice([None, 100, 100, MAX_VOLUME])
+    restated = [250, 255, 252.5, 255, 250, 255, 260, 265, 265, 270, 268]
+    for n, (day, close) in enumerate(zip(weekdays(len(restated)), restated), start=1):
+        rows.append(quote(quote_id + n, "HALVED", str(day), float(close), "2025-03-10"))
     return rows + generator.choices(rows, k=200)
 
 
@@ -179,6 +183,7 @@ def _splits() -> list[tuple]:
         ("LINK2", date(2024, 12, 3), 2, None),
         ("EXTREME", date(2024, 1, 24), 2, 1),
         ("EXTREME", date(2024, 1, 24), 2, 1),
+        ("HALVED", date(2024, 1, 2), 2, 1),
         ("UNKNOWN", date(2024, 1, 1), 2, 1),
     ]
 
