@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmill.operators.keys import first_per_key
 from barmill.operators.series import capped_returns, dense_returns, in_slices, return_vectors
 from barmill.operators.tiles import TILE, into_tiles
 from barmill.sources.scratch import pinned
@@ -43,16 +44,15 @@ def similar_symbols(
     vectors = pinned(
         return_vectors(capped_returns(bars), min_returns)
         .where("exists(returns, move -> move != 0)")
-        .selectExpr("*", "struct(xxhash64(days, returns) as a, xxhash64(returns, days) as b) as history")
+        .selectExpr("*", "concat(xxhash64(days, returns), ' ', xxhash64(returns, days)) as history")
     )
+    signed = pinned(_signatures(vectors))
+    owners = signed.select("symbol", "history")
     # One symbol searches on behalf of all that have exactly its history.
-    owners = vectors.select("symbol", "history")
-    delegates = owners.groupBy("history").agg(F.expr("min(symbol) as symbol"))
-    searchers = vectors.join(delegates.select("symbol"), "symbol", "left_semi")
+    searchers = first_per_key(signed, ["history"], ["symbol"]).drop("history")
 
     disagree = math.acos(threshold) / math.pi
-    signed = pinned(_signatures(searchers))
-    candidates = _candidates(signed, _band_masks(signed.count(), disagree, miss_rate), disagree, block_size)
+    candidates = _candidates(searchers, _band_masks(signed.count(), disagree, miss_rate), disagree, block_size)
     matches = (
         candidates.join(_side(vectors, "a"), "symbol_a")
         .join(_side(vectors, "b"), "symbol_b")
@@ -65,7 +65,7 @@ def similar_symbols(
 
 
 def _signatures(vectors: DataFrame) -> DataFrame:
-    """Each symbol's signs, packed into the columns ``word_0``, ``word_1`` and so on."""
+    """Each symbol's ``history`` fingerprint and its signs, packed into the columns ``word_0``, ``word_1`` and so on."""
     words = [f"word_{w}" for w in range(_WORDS)]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +76,10 @@ def _signatures(vectors: DataFrame) -> DataFrame:
             for day in set(days.tolist()) - directions.keys():
                 directions[day] = np.random.default_rng([_SEED, day % 2**32]).standard_normal(_SIGNS)
             signs = returns @ np.stack([directions[day] for day in days.tolist()]) > 0
-            yield pa.record_batch([batch["symbol"], *_packed(signs).T], ["symbol", *words])
+            yield pa.record_batch([batch["symbol"], batch["history"], *_packed(signs).T], ["symbol", "history", *words])
 
-    schema = ", ".join(["symbol string", *(f"{word} bigint" for word in words)])
-    return vectors.select("symbol", "days", "returns").mapInArrow(sign, schema)
+    schema = ", ".join(["symbol string", "history string", *(f"{word} bigint" for word in words)])
+    return vectors.mapInArrow(sign, schema)
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
