@@ -49,7 +49,9 @@ def contradicted_closes(offered: DataFrame, stored: DataFrame) -> DataFrame:
         F.expr("count(*) as lines"), F.expr("max(struct(file_name, row_no)) as last_line")
     )
     return (
-        offers.join(stored.selectExpr(*BAR_KEY, "close_price as stored_close"), BAR_KEY)
+        # Spark would size the offers by their compressed files, and broadcast far too many.
+        offers.hint("merge")
+        .join(stored.selectExpr(*BAR_KEY, "close_price as stored_close"), BAR_KEY)
         .where("offered_close != stored_close")
         .groupBy(*BAR_KEY, "stored_close")
         .agg(

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.keys import first_per_key
 from barmill.operators.series import capped_returns, dense_returns, in_slices, return_vectors
 from barmill.operators.tiles import TILE, into_tiles
 from barmill.sources.scratch import pinned
@@ -49,7 +48,8 @@ def similar_symbols(
     signed = pinned(_signatures(vectors))
     owners = signed.select("symbol", "history")
     # One symbol searches on behalf of all that have exactly its history.
-    searchers = first_per_key(signed, ["history"], ["symbol"]).drop("history")
+    delegates = owners.groupBy("history").agg(F.min("symbol").alias("symbol"))
+    searchers = signed.drop("history").join(delegates.select("symbol"), "symbol", "left_semi")
 
     disagree = math.acos(threshold) / math.pi
     candidates = _candidates(searchers, _band_masks(signed.count(), disagree, miss_rate), disagree, block_size)
@@ -113,7 +113,8 @@ def _meetings(members: DataFrame, group: str, block_size: int) -> DataFrame:
     shared = [group, *TILE]
     left = _side(tiled.where("block = low_block"), "a", shared)
     right = _side(tiled.where("block = high_block"), "b", shared)
-    return left.join(right, shared).where("low_block < high_block or symbol_a < symbol_b")
+    # Spark's size estimates ignore the copies that tiles and bands make, so it is kept from broadcasting.
+    return left.join(right.hint("merge"), shared).where("low_block < high_block or symbol_a < symbol_b")
 
 
 def _side(rows: DataFrame, side: str, shared: list[str] | None = None) -> DataFrame:
