@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from barmill.sources.scratch import pinned
 
@@ -14,7 +14,7 @@ _ROW_OVERHEAD_BYTES = 48
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure a flat table, and mark it for broadcast only if it is within ``max_bytes``.
+    """Compute and measure a table, and mark it for broadcast only if it is within ``max_bytes``.
 
     Adaptive execution makes the same choice, but only after it has shuffled the large side too.
     A table that is too big is joined by shuffle, where adaptive execution splits any hot key.
@@ -47,6 +47,15 @@ def within_reach(
 
 
 def _size(rows: DataFrame) -> int:
-    texts = [f"coalesce(octet_length({f.name}), 0)" for f in rows.schema if isinstance(f.dataType, StringType)]
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L", *texts])
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *(_bytes(f.name, f.dataType) for f in rows.schema)])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes(f"{value}.{f.name}", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_bytes('item', kind.elementType)}), 8)"
+    return "8"

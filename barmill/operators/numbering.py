@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 RANGE_NO = "range_no"
 ROWS_PER_RANGE = 4_000_000
@@ -16,8 +18,8 @@ MIN_ROWS_PER_RANGE = 10_000
 MAX_RANGES = 99_999
 
 
-def key_ranges(rows: DataFrame, key: str, count: int) -> list[tuple[str, int]]:
-    """Cut the values of a text column into up to ``count`` ranges: (first value, exact rows)."""
+def key_ranges(rows: DataFrame, key: str, count: int) -> list[tuple[str | int, int]]:
+    """Cut the values of a text or integer column into up to ``count`` ranges: (first value, exact rows)."""
     sizes = rows.groupBy(key).count().repartitionByRange(count, key)
     ranges = sizes.groupBy(F.spark_partition_id()).agg(F.min(key), F.sum("count")).collect()
     return [(first, size) for _, first, size in sorted(ranges)]
@@ -39,12 +41,12 @@ def number_rows(
     wanted = min(max(math.ceil(total / rows_per_range), to_keep_busy), MAX_RANGES)
     ranges = key_ranges(rows, order[0], wanted) if wanted > 1 else []
 
-    offsets = ", ".join(f"{before}L" for before in accumulate((size for _, size in ranges), initial=0))
+    offsets = constant_array(list(accumulate((size for _, size in ranges), initial=0)), LongType())
     position = F.row_number().over(Window.partitionBy(RANGE_NO).orderBy(*order))
     return (
-        rows.withColumn(RANGE_NO, _range_of(order[0], [first for first, _ in ranges]))
+        with_range_no(rows, order[0], [first for first, _ in ranges])
         .repartitionById(max(len(ranges), 1), RANGE_NO)
-        .withColumn(name, F.expr(f"array({offsets})[{RANGE_NO}]") + position)
+        .withColumn(name, offsets[F.col(RANGE_NO)] + position)
     )
 
 
@@ -59,11 +61,19 @@ def fresh_ids(pinned_rows: DataFrame, above: int) -> Column:
     return F.expr(f"{above}L + 1 + ({position}) * {partitions} + spark_partition_id()")
 
 
-def _range_of(key: str, firsts: Sequence[str]) -> Column:
-    """Binary search for the last of the ascending ``firsts`` that is not above the key."""
-    if len(firsts) < 2:
-        return F.lit(0)
-    bounds = ", ".join(f"string(x'{first.encode().hex()}')" for first in firsts)
-    steps = ", ".join(str(1 << bit) for bit in reversed(range((len(firsts) - 1).bit_length())))
-    advance = f"if(get(array({bounds}), found + step) <= {key}, found + step, found)"
-    return F.expr(f"aggregate(array({steps}), 0, (found, step) -> {advance})")
+def with_range_no(rows: DataFrame, key: str, firsts: Sequence[str | int]) -> DataFrame:
+    """Add ``range_no``: the position of the last of the ascending ``firsts`` that is not above the key, or 0.
+
+    This is a binary search, unrolled so that it compiles. Each step holds only the bounds that it can meet.
+    """
+    rows = rows.withColumn(RANGE_NO, F.lit(0))
+    for bit in reversed(range(max(len(firsts) - 1, 0).bit_length())):
+        middles = constant_array(firsts[1 << bit :: 2 << bit], rows.schema[key].dataType)
+        upper_half = F.when(F.get(middles, F.col(RANGE_NO)) <= F.col(key), 1).otherwise(0)
+        rows = rows.withColumn(RANGE_NO, F.col(RANGE_NO) * 2 + upper_half)
+    return rows
+
+
+def constant_array(values: Sequence, element: DataType) -> Column:
+    """An array that enters the plan as one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element))

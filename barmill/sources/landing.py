@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.sources.storage import Folder
+from barmill.sources.storage import Folder, arrow_location
 from barmill.sources.versions import VersionedFolder
 
 # A little wider than *_raw_*.csv, which the parser applies, as a leading underscore is stored encoded.
@@ -72,7 +72,7 @@ def writing_files(files: DataFrame, folder: str) -> DataFrame:
     uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _arrow_location(uri)
+        system, path = arrow_location(uri)
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
                 if text.is_valid:
@@ -120,13 +120,6 @@ def _read_files(spark: SparkSession, folder_uris: list[str]) -> DataFrame:
 
 
 def _empty_files(folder_uri: str) -> list[str]:
-    system, path = _arrow_location(folder_uri)
+    system, path = arrow_location(folder_uri)
     listing = system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
     return [f.base_name for f in listing if f.size == 0 and fnmatchcase(f.base_name, _GLOB)]
-
-
-def _arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barmill.sources.storage import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,6 +36,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder under the shared scratch folder, which is removed again after the block."""
+    root = Folder(spark, shared_root(spark))
+    with root.temporary(purpose) as name:
+        yield root.path(name)
+
+
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, fixing their partitions and order."""
     context = rows.sparkSession.sparkContext

@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow.fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -80,3 +82,11 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))
+
+
+def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system and path for the URI of a :class:`Folder`. Tasks have no other access to files."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), rest
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
