@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barmill.functions.labels import market
 from barmill.models.moments import cross_products, fit_linear, weighted_sum
 from barmill.operators.series import RETURN_CAP, history, so_far, trailing, trailing_sum
-from barmill.sources.scratch import pinned
+from barmill.sources.scratch import cached, pinned
 
 # Added to the score of a bar whose prices or volume contradict each other.
 IMPOSSIBLE_BAR_SCORE = 25.0
@@ -38,7 +38,7 @@ def score_bars(bars: DataFrame, sectors: DataFrame) -> DataFrame:
 
     Ordinary bars score about 2, and few of them above 6.
     """
-    described = pinned(_with_others_moves(_own_surprises(_changes(bars)), sectors))
+    described = with_others_moves(_own_surprises(_changes(bars)), sectors)
     ordinary = described.where(" and ".join(["not impossible", *(f"abs({name}) < {_ORDINARY}" for name in _JOINT)]))
     following = fit_linear(ordinary, "move", {"peer_move": 0.5, "market_move": 0.5})
     unexplained = {"move": F.col("move") - weighted_sum(following)}
@@ -127,8 +127,8 @@ def _own_surprises(changes: DataFrame) -> DataFrame:
     )
 
 
-def _with_others_moves(surprises: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Add the mean move, on the same day, of the other symbols in the market and among the peers.
+def with_others_moves(surprises: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Add the mean ``move``, on the same day, of the other symbols in the market and among the peers; 0 without any.
 
     Peers are the symbol's peer group, or failing that its sector. Their totals are joined back
     by day as well as by group, which spreads even the largest group. The market's totals, two
@@ -137,7 +137,7 @@ def _with_others_moves(surprises: DataFrame, sectors: DataFrame) -> DataFrame:
     circles = sectors.groupBy("symbol").agg(
         F.expr("if(count(peer_group) > 0, xxhash64(min(peer_group)), xxhash64(min(sector))) as circle")
     )
-    placed = pinned(
+    placed = (
         surprises.join(circles, "symbol", "left")
         .withColumn("circle", F.expr("coalesce(circle, xxhash64(string(null)))"))
         .select("*", market(), F.expr(f"if(abs(move) > {_ORDINARY}, sign(move) * {_ORDINARY}, move) as told"))
@@ -147,14 +147,16 @@ def _with_others_moves(surprises: DataFrame, sectors: DataFrame) -> DataFrame:
         return placed.groupBy(*key).agg(F.expr(f"sum(told) as {name}_total"), F.expr(f"count(told) as {name}_count"))
 
     def others(name: str) -> Column:
-        return F.expr(f"coalesce(try_divide({name}_total - told, {name}_count), 0D) as {name}_move")
+        mean = f"try_divide({name}_total - coalesce(told, 0), {name}_count - int(told is not null))"
+        return F.expr(f"coalesce({mean}, 0D) as {name}_move")
 
     by_market, by_circle = ["trade_date", "market"], ["trade_date", "circle"]
-    return (
-        placed.join(F.broadcast(totals("market", by_market)), by_market)
-        .join(totals("peer", by_circle), by_circle)
-        .select(*surprises.columns, others("peer"), others("market"))
-    )
+    with cached(placed):
+        return pinned(
+            placed.join(F.broadcast(totals("market", by_market)), by_market)
+            .join(totals("peer", by_circle), by_circle)
+            .select(*surprises.columns, others("peer"), others("market"))
+        )
 
 
 def _normal_fit(ordinary: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.series import capped_returns, in_slices, return_vectors
+from barmill.operators.series import RETURN_CAP, in_slices, return_vectors, with_log_return
 from barmill.sources.scratch import pinned
 
 # Scaled returns are clipped here, lest the turbulent state be spent on one-day glitches.
@@ -33,26 +33,26 @@ class RegimeModel:
 
 @dataclass(frozen=True)
 class Regimes:
-    """The chance of each state on every day with a return, and the model that gave it."""
+    """The chance of each state for every bar, and the model that gave it."""
 
     days: DataFrame
     model: RegimeModel
 
 
-def learn_regimes(bars: DataFrame, max_passes: int = 30, tolerance: float = 1e-4) -> Regimes:
+def learn_regimes(bars: DataFrame, tolerance: float = 1e-4) -> Regimes:
     """Fit the model until the log likelihood per return gains less than ``tolerance``, and apply it.
 
     ``p_calm`` and ``p_turbulent`` draw on a symbol's whole history. ``p_turbulent_live`` weighs
     only the returns up to the day, though under the model and the scale learnt from all of them.
+    A bar without a return is evidence for neither state, and gets the chances that the other days predict.
     """
+    size = F.expr(f"least(abs(coalesce(log_return, 0)), {RETURN_CAP}D)")
+    moves = with_log_return(bars).withColumn("log_return", size)
     # Histories are padded to the longest of their slice, so those of like length are put together.
-    vectors = pinned(return_vectors(capped_returns(bars), 1).sortWithinPartitions(F.size("returns")))
-    model, fit = RegimeModel(), -np.inf
-    for _ in range(max_passes):
-        before = fit
-        model, fit = _improve(vectors, model)
-        if fit - before < tolerance:
-            break
+    vectors = pinned(return_vectors(moves, 1).sortWithinPartitions(F.size("returns")))
+    before, (model, fit) = -np.inf, _improve(vectors, RegimeModel())
+    while fit - before >= tolerance:
+        before, (model, fit) = fit, _improve(vectors, model)
     return Regimes(_state_chances(vectors, model), model)
 
 

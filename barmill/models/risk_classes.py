@@ -104,7 +104,7 @@ def _lloyd(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.nd
         members = members[members.any(axis=1)]
         return members @ cells / members.sum(axis=1, keepdims=True)
 
-    return _until_settled(step, centres, shift=1e-3, max_steps=100)
+    return _until_settled(step, centres, shift=1e-3)
 
 
 def _polish(points: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -112,18 +112,16 @@ def _polish(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         means = points.groupBy(_nearest(centres)).avg("x", "y").collect()
         return np.array([mean[1:] for mean in sorted(means)])
 
-    return _until_settled(step, centres, shift=0.02, max_steps=10) if len(centres) else centres
+    return _until_settled(step, centres, shift=0.02) if len(centres) else centres
 
 
-def _until_settled(
-    step: Callable[[np.ndarray], np.ndarray], centres: np.ndarray, shift: float, max_steps: int
-) -> np.ndarray:
-    """Repeat ``step``, and return the last centres that it found to leave no cluster empty."""
+def _until_settled(step: Callable[[np.ndarray], np.ndarray], centres: np.ndarray, shift: float) -> np.ndarray:
+    """Repeat ``step`` until no centre moves by ``shift``, and return the last centres that left no cluster empty.
+
+    This ends, because every such move lowers the summed squared distances by at least its own square.
+    """
     sound = centres
-    for _ in range(max_steps):
-        means = step(centres)
-        if len(means) < len(centres):
-            break
+    while len(means := step(centres)) == len(centres):
         sound, centres = centres, means
         if np.abs(centres - sound).max() < shift:
             break

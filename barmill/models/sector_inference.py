@@ -2,7 +2,8 @@
 
 Once its market's move is taken out, a symbol's return still follows its sector. The labelled
 symbols give each sector a daily series of such residuals, and a symbol is assigned to the
-sector whose series its own residuals correlate with best.
+sector whose series its own residuals correlate with best. Every training sector competes, however
+rare; of two that match about as well, such as a name and its misspelling, the commoner wins.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.labels import market
+from barmill.operators.joins import broadcast_if_small
 from barmill.operators.keys import last_per_key
-from barmill.operators.quality import measure
 from barmill.operators.series import capped_returns
 from barmill.sources.scratch import pinned
 
@@ -22,9 +23,6 @@ from barmill.sources.scratch import pinned
 _CLIP = 4
 # A sector's mean on a day is shrunk as if this many more members had not moved.
 _SHRINKAGE = 5
-# A name that fewer than one in this many labels carry is taken for a typo and never proposed.
-# It also bounds the sectors whose series are broadcast.
-_RAREST_SECTOR = 200
 
 
 @dataclass(frozen=True)
@@ -43,11 +41,12 @@ def infer_sectors(bars: DataFrame, sectors: DataFrame, min_bars: int = 60) -> Se
     """Predict a sector for each symbol with enough bars, from training labels alone."""
     symbols = pinned(_folds(bars, sectors, min_bars))
     labels = symbols.where("fold = 'train'").selectExpr("symbol", "known_sector as label")
-    candidates = _common_labels(labels)
-    commonest = F.lit(candidates[0] if candidates else None).cast("string")
+    sizes = labels.groupBy(F.expr("label as sector")).agg(F.expr("count(*) as labels"))
+    commonest = sizes.orderBy(F.desc("labels"), "sector").select("sector").first()
+    commonest = F.lit(commonest and commonest.sector).cast("string")
 
-    residuals = pinned(_residuals(bars).join(labels.where(F.col("label").isin(candidates)), "symbol", "left"))
-    best = last_per_key(_affinities(residuals), ["symbol"], ["affinity", "sector"])
+    residuals = pinned(_residuals(bars).join(labels, "symbol", "left"))
+    best = last_per_key(_affinities(residuals, sizes), ["symbol"], ["affinity", "sector"])
     predicted = F.coalesce("sector", commonest).alias("predicted_sector")
     proposals = pinned(symbols.join(best, "symbol", "left").select(*symbols.columns, predicted))
 
@@ -63,13 +62,6 @@ def _folds(bars: DataFrame, sectors: DataFrame, min_bars: int) -> DataFrame:
     return eligible.join(known, "symbol", "left").selectExpr("symbol", f"{fold} as fold", "known_sector")
 
 
-def _common_labels(labels: DataFrame) -> list[str]:
-    """The sectors worth proposing, commonest first; the commonest always is one."""
-    counts = labels.groupBy("label").count().withColumn("total", measure(labels))
-    ranked = counts.orderBy(F.desc("count"), "label").take(_RAREST_SECTOR)
-    return [label for i, (label, count, total) in enumerate(ranked) if i == 0 or count * _RAREST_SECTOR >= total]
-
-
 def _residuals(bars: DataFrame) -> DataFrame:
     """Scaled returns less what the market's move explains. Those moves, two a day, are broadcast."""
     own = Window.partitionBy("symbol")
@@ -89,18 +81,24 @@ def _residuals(bars: DataFrame) -> DataFrame:
     )
 
 
-def _affinities(residuals: DataFrame) -> DataFrame:
-    """Per symbol and sector, how well the sector's series, without the symbol itself, matches it."""
+def _affinities(residuals: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per symbol and sector, the log odds that the symbol follows the sector's series, taken without itself.
+
+    The series of a few symbols is mostly their own noise, so its evidence is discounted.
+    """
     series = (
         residuals.where("label is not null")
         .groupBy("market", "trade_date", F.expr("label as sector"))
         .agg(F.expr("sum(residual) as total"), F.expr("count(*) as members"))
+        .join(sizes, "sector")
     )
     own = "int(label <=> sector)"
     return (
-        residuals.join(F.broadcast(series), ["market", "trade_date"])
+        residuals.join(broadcast_if_small(series), ["market", "trade_date"])
         .withColumn("others", F.expr(f"(total - {own} * residual) / (members - {own} + {_SHRINKAGE})"))
-        .groupBy("symbol", "sector")
-        .agg(F.expr("try_divide(sum(residual * others), sqrt(sum(others * others))) as affinity"))
-        .where("affinity is not null")
+        .groupBy("symbol", "sector", "labels")
+        .agg(F.expr("try_divide(sum(residual * others), sqrt(sum(others * others))) as fit"))
+        .where("fit is not null")
+        .withColumn("affinity", F.expr(f"fit * abs(fit) / 2 * labels / (labels + {_SHRINKAGE}) + ln(labels)"))
+        .select("symbol", "sector", "affinity")
     )

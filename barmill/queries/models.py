@@ -56,7 +56,7 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's chance of being in a calm or a turbulent state, on every day with a return."""
+    """Each symbol's chance of being in a calm or a turbulent state, on every day with a bar."""
     regimes = learn_regimes(Inputs(spark, data_dir).bars)
     log.info("volatility regimes: %s", regimes.model)
     return regimes.days

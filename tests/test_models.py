@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barmill.models.anomalies import score_bars
+from barmill.models.anomalies import score_bars, with_others_moves
 from barmill.models.forecasts import forecast_moves, forecast_volume
 from barmill.models.moments import fit_linear
 from barmill.models.regimes import learn_regimes
@@ -118,6 +118,16 @@ def test_sectors_are_inferred_far_better_than_by_the_commonest(spark, data_root)
     assert proposals.model_accuracy > 0.9 and proposals.baseline_accuracy < 0.3
 
 
+def test_hundreds_of_small_sectors_are_all_told_apart(spark):
+    days = spark.range(300 * 8 * 80).selectExpr("id div 80 as member", "int(id % 80) as day")
+    level = "(hash(member % 300, day) + hash(day, member, 1) / 5) / 1e11"
+    close = f"cast(100 * exp({level}) as decimal(15,4)) as close_price"
+    bars = days.selectExpr("string(member) as symbol", "date_add('2024-01-01', day) as trade_date", close)
+    sectors = spark.range(300 * 8).selectExpr("string(id) as symbol", "string(id % 300) as sector")
+    proposals = infer_sectors(bars, sectors)
+    assert proposals.model_accuracy > 0.99 and proposals.baseline_accuracy < 0.02
+
+
 def test_neither_test_labels_nor_peer_groups_reach_a_prediction(spark, data_dir):
     tables = Inputs(spark, data_dir)
     honest = models.infer_sector(spark, data_dir)
@@ -159,6 +169,16 @@ def test_planted_faults_score_highest_and_a_shared_crash_does_not(spark):
     ]
 
 
+def test_a_symbol_is_compared_with_the_mean_of_its_other_peers(spark):
+    moves = spark.sql(
+        "select *, date'2024-01-02' as trade_date "
+        "from values ('A', 3D), ('B', 3D), ('C', 3D), ('D', 1D), ('E', 4D), ('F', null), ('G', 2D) as t(symbol, move)"
+    )
+    sectors = frame(spark, "symbol_sectors", [(symbol, "All", place // 3) for place, symbol in enumerate("ABCDEFG")])
+    of_peers = tuples(with_others_moves(moves, sectors), "symbol", "peer_move")
+    assert [move for _, move in of_peers] == [3, 3, 3, 4, 1, 2.5, 0]
+
+
 def test_standing_still_is_remarkable_only_in_a_symbol_that_usually_moves(spark):
     lively = prices_from(np.random.default_rng(3).normal(0, 0.01, 100))
     sluggish = [1000 + n // 10 for n in range(100)]
@@ -183,14 +203,22 @@ def test_hidden_regimes_are_recovered(spark):
     regimes = learn_regimes(bars_frame(spark, *histories))
 
     days = regimes.days.toPandas().sort_values(["symbol", "trade_date"])
-    truth = turbulent[:, 1:].ravel()
+    truth = turbulent.ravel()
     assert ((days.regime == "turbulent") == truth).mean() > ((days.p_turbulent_live > 0.5) == truth).mean() > 0.9
     assert regimes.model.leave == pytest.approx((0.01, 0.03), rel=0.4)
     assert regimes.model.variance[1] / regimes.model.variance[0] == pytest.approx(9, rel=0.25)
 
 
-def test_every_return_gets_regime_chances(spark, data_dir):
+def test_every_bar_gets_regime_chances(spark, data_dir):
     days = models.volatility_regimes(spark, data_dir).toPandas()
-    expected = [(symbol, day) for symbol, own in returns_by_symbol(data_dir).items() for day in own]
-    assert sorted(zip(days.symbol, days.trade_date)) == expected
+    assert sorted(zip(days.symbol, days.trade_date)) == tuples(Inputs(spark, data_dir).bars, "symbol", "trade_date")
     assert days.p_turbulent.between(0, 1).all() and np.allclose(days.p_calm + days.p_turbulent, 1)
+
+
+def test_a_bar_without_a_return_gets_the_predicted_chance(spark):
+    closes = [*prices_from(np.random.default_rng(4).normal(0, 0.01, 60)), 0]
+    regimes = learn_regimes(bars_frame(spark, series("AAA", closes), series("ONCE", [5])))
+    *_, before, unpriced, alone = (row[-1] for row in tuples(regimes.days, "symbol", "trade_date", "p_turbulent_live"))
+    flare, calm_down = regimes.model.leave
+    assert unpriced == pytest.approx(before * (1 - calm_down) + (1 - before) * flare)
+    assert alone == pytest.approx(flare / (flare + calm_down))
