@@ -20,10 +20,8 @@ from barmill.sources.scratch import pinned
 _BACK_TO_NORMAL = "{0} between 0.9 * {1} and 1.1 * {1}"
 # Vendors report a split's date up to this many days off.
 _SPLIT_SLACK_DAYS = 7
-# Rounding and dividends move the log ratio of a stored and a quoted close by less than this.
+# Dividends move the log ratio of a stored and a quoted close by less than this.
 _LEVEL = 0.05
-# Below this price, a single tick of the stored close can look like a split.
-_COARSE_PRICE = 1
 
 
 def price_jumps(bars: DataFrame, splits: DataFrame, factor: float = 1.3) -> DataFrame:
@@ -43,30 +41,52 @@ def price_jumps(bars: DataFrame, splits: DataFrame, factor: float = 1.3) -> Data
              when {_BACK_TO_NORMAL.format("close_price", "two_back")} then 'rebound'
              else 'unexplained'
         end as cause"""
-    return _with_is_listed(jumps, splits).selectExpr("symbol", "trade_date", "prev_close", "close_price", cause)
+    listed = _with_is_listed(jumps, splits, "trade_date", "trade_date")
+    return listed.selectExpr("symbol", "trade_date", "prev_close", "close_price", cause)
 
 
 def implied_splits(bars: DataFrame, quotes: DataFrame, splits: DataFrame, factor: float = 1.2) -> DataFrame:
     """Where the stored series changes its share basis, found without relying on the list of splits.
 
     The vendor restates all history after a split and the raw table does not, so the ratio of the
-    two closes steps on the first day stored at the new price. A step counts if it is at least
-    ``factor``, the ratio is level on both sides of it, and it is the stored close that jumps.
-    ``is_listed`` is false for the splits that the list lacks or garbles.
+    two closes steps between ``last_old_date`` and ``trade_date``, the first day stored at the new price.
+    A step counts if it is at least ``factor``, the ratio is level on both sides of it, and it is the
+    stored close that jumps. Each bound allows for the rounding of the stored closes, however cheap.
+
+    Beyond the last shared day the ratio is taken as 1, which reveals a split since the last load; its
+    ``trade_date`` is null. ``is_listed`` is false for the splits that the list lacks or garbles.
     """
     closes = priced_quotes(quotes).where("close_px > 0").select("ticker", "bar_time", "close_px", *RECENCY)
-    vendor = newest_quotes(closes).selectExpr("ticker as symbol", "trade_date", "ln(close_px) as quoted")
-    shared = bars.where(f"close_price >= {_COARSE_PRICE}").join(vendor, BAR_KEY)
-    gaps = shared.withColumn("gap", F.expr("ln(close_price) - quoted"))
+    vendor = newest_quotes(closes).selectExpr("ticker as symbol", "trade_date", "ln(close_px) as quoted", "fetched_at")
+    half_tick = "if(close_price % 0.01 = 0, 0.005D, 0.00005D)"
+    gaps = (
+        bars.where("close_price > 0")
+        .join(vendor, BAR_KEY)
+        .selectExpr("*", "ln(close_price) - quoted as gap", f"-ln(1 - {half_tick} / close_price) as blur")
+    )
 
-    def change(name: str, bars_back: int = 0) -> Column:
-        return F.lag(name, bars_back).over(history()) - F.lag(name, bars_back + 1).over(history())
+    def at(name: str, bars_on: int) -> Column:
+        return F.lag(name, -bars_on, 0 if bars_on > 0 else None).over(history())
 
-    changes = {"step": change("gap"), "before": change("gap", 1), "after": change("gap", -1), "move": change("quoted")}
+    changes = {
+        "step": at("gap", 1) - F.col("gap"),
+        "step_blur": F.col("blur") + at("blur", 1),
+        "unevenness": F.abs(F.col("gap") - at("gap", -1)) + F.abs(at("gap", 2) - at("gap", 1)),
+        "outer_blur": at("blur", -1) + at("blur", 2),
+        "move": F.coalesce(F.lead("quoted").over(history()) - F.col("quoted"), F.lit(0)),
+        "next_date": F.lead("trade_date").over(history()),
+    }
     steps = gaps.withColumns(changes).where(
-        f"abs(step) >= ln({factor}D) and abs(move) < abs(step) / 2 and abs(before) + abs(after) < {_LEVEL}D"
+        f"abs(step) >= ln({factor}D) + step_blur and abs(move) < abs(step) / 2 "
+        f"and unevenness < {_LEVEL}D + step_blur + outer_blur"
+    )
+    return _with_is_listed(steps, splits, "trade_date", "coalesce(next_date, date(fetched_at))").selectExpr(
+        "symbol",
+        "trade_date as last_old_date",
+        "next_date as trade_date",
+        "exp(-step) as new_per_old_share",
+        "is_listed",
     )
-    return _with_is_listed(steps, splits).selectExpr(*BAR_KEY, "exp(-step) as new_per_old_share", "is_listed")
 
 
 def price_streaks(bars: DataFrame, min_bars: int = 5) -> DataFrame:
@@ -132,10 +152,10 @@ def crossover_outcomes(bars: DataFrame, horizons: Sequence[int] = (5, 20, 60)) -
     return tallies.join(exact_medians(scored, group, "ratio"), group).withColumnRenamed("median", "median_ratio")
 
 
-def _with_is_listed(days: DataFrame, splits: DataFrame) -> DataFrame:
-    """Add whether a split of the symbol is listed for about that day."""
+def _with_is_listed(days: DataFrame, splits: DataFrame, first: str, last: str) -> DataFrame:
+    """Add whether a split of the symbol is listed for about the days from ``first`` to ``last``."""
     ex_dates = sound_splits(splits).groupBy("symbol").agg(F.expr("collect_list(ex_date) as ex_dates"))
-    near = f"exists(ex_dates, day -> abs(datediff(day, trade_date)) <= {_SPLIT_SLACK_DAYS})"
+    near = f"exists(ex_dates, day -> greatest(datediff({first}, day), datediff(day, {last})) <= {_SPLIT_SLACK_DAYS})"
     return days.join(ex_dates, "symbol", "left").withColumn("is_listed", F.expr(f"coalesce({near}, false)"))
 
 
