@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from barmill.operators.numbering import constant_array
 from barmill.operators.series import capped_returns, dense_returns, in_slices, return_vectors
-from barmill.operators.tiles import TILE, into_tiles
+from barmill.operators.tiles import TILE, counted_into_tiles
 from barmill.sources.scratch import pinned
 
 BUCKET_BLOCK_SIZE = 2048
@@ -48,11 +50,12 @@ def similar_symbols(
     signed = pinned(_signatures(vectors))
     owners = signed.select("symbol", "history")
     # One symbol searches on behalf of all that have exactly its history.
-    delegates = owners.groupBy("history").agg(F.min("symbol").alias("symbol"))
-    searchers = signed.drop("history").join(delegates.select("symbol"), "symbol", "left_semi")
+    words = (F.min(f"word_{w}").alias(f"word_{w}") for w in range(_WORDS))
+    histories = pinned(signed.groupBy("history").agg(F.expr("min(symbol) symbol"), F.expr("count(*) count"), *words))
+    searchers = histories.drop("history", "count")
 
     disagree = math.acos(threshold) / math.pi
-    candidates = _candidates(searchers, _band_masks(signed.count(), disagree, miss_rate), disagree, block_size)
+    candidates = _candidates(searchers, _band_masks(searchers.count(), disagree, miss_rate), disagree, block_size)
     matches = (
         candidates.join(_side(vectors, "a"), "symbol_a")
         .join(_side(vectors, "b"), "symbol_b")
@@ -60,7 +63,8 @@ def similar_symbols(
         .where(F.col("similarity") >= threshold)
     )
     across = matches.join(_side(owners, "a"), "history_a").join(_side(owners, "b"), "history_b")
-    copies = _meetings(owners, "history", block_size).withColumn("similarity", F.lit(1.0))
+    twins = owners.join(histories.select("history", "count").where("count > 1"), "history")
+    copies = _meetings(twins, "history", block_size).withColumn("similarity", F.lit(1.0))
     return across.selectExpr(*_IN_ORDER, "similarity").unionByName(copies.selectExpr(*_IN_ORDER, "similarity"))
 
 
@@ -95,21 +99,23 @@ def _band_masks(symbols: int, disagree: float, miss_rate: float) -> np.ndarray:
 
 
 def _candidates(signed: DataFrame, masks: np.ndarray, disagree: float, block_size: int) -> DataFrame:
-    """Pairs that share a band and disagree on no more signs than a true pair plausibly would."""
-    mask_list = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in masks)
+    """Pairs that share a band and disagree on no more signs than a true pair plausibly would.
+
+    The bands are expanded once, without the signatures. Most buckets have one symbol, and only the rest get them.
+    """
     masked = ", ".join(f"word_{w} & mask[{w}]" for w in range(_WORDS))
-    bucketed = signed.selectExpr("*", f"posexplode(array({mask_list})) as (band, mask)").selectExpr(
-        *signed.columns, f"xxhash64(band, {masked}) as bucket"
-    )
+    bands = F.posexplode(constant_array(masks.tolist(), ArrayType(LongType()))).alias("band", "mask")
+    bucketed = pinned(signed.select("*", bands).selectExpr("symbol", f"xxhash64(band, {masked}) as bucket"))
+    in_company = bucketed.join(bucketed.groupBy("bucket").count().where("count > 1").hint("merge"), "bucket")
     distance = " + ".join(f"bit_count(word_{w}_a ^ word_{w}_b)" for w in range(_WORDS))
     plausible = _SIGNS * disagree + 3 * math.sqrt(_SIGNS * disagree * (1 - disagree))
-    near = _meetings(bucketed, "bucket", block_size).where(f"{distance} <= {math.ceil(plausible)}")
-    return near.selectExpr(*_IN_ORDER).distinct()
+    meetings = _meetings(in_company.hint("merge").join(signed, "symbol"), "bucket", block_size)
+    return meetings.where(f"{distance} <= {math.ceil(plausible)}").selectExpr(*_IN_ORDER).distinct()
 
 
 def _meetings(members: DataFrame, group: str, block_size: int) -> DataFrame:
-    """Join members of a group tile by tile, each two of them once; later filters run inside the join."""
-    tiled = into_tiles(members, [group], block_size)
+    """Join the ``count`` members of a group tile by tile, each two of them once; later filters run inside the join."""
+    tiled = counted_into_tiles(pinned(members), block_size)
     shared = [group, *TILE]
     left = _side(tiled.where("block = low_block"), "a", shared)
     right = _side(tiled.where("block = high_block"), "b", shared)

@@ -18,15 +18,15 @@ def into_tiles(members: DataFrame, group: Sequence[str], block_size: int) -> Dat
     group is a single tile, and a group that holds much of the table spreads over the cluster.
     """
     crowded = members.groupBy(*group).count().where(f"count > {block_size}")
+    return counted_into_tiles(members.join(crowded, list(group), "left"), block_size)
+
+
+def counted_into_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """:func:`into_tiles` for members that have the ``count`` of their group, or null if that is small."""
     return (
-        members.join(crowded, list(group), "left")
-        .withColumn("blocks", F.expr(f"int(ceil(coalesce(count, 1) / {block_size}))"))
+        members.withColumn("blocks", F.expr(f"int(ceil(coalesce(count, 1) / {block_size}))"))
         .withColumn("block", F.expr("int(pmod(xxhash64(symbol), blocks))"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .selectExpr(
-            *members.columns,
-            "block",
-            "least(block, other) as low_block",
-            "greatest(block, other) as high_block",
-        )
+        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        .drop("count", "blocks", "other")
     )
