@@ -89,16 +89,21 @@ def daily_blockers(bars: DataFrame) -> DataFrame:
 
 def monthly_blockers(bars: DataFrame) -> DataFrame:
     """The symbol-months with a failed calculation, or with more than one company name."""
-    months = bars.groupBy("symbol", month_start()).agg(
-        F.expr("min_by(close_price, trade_date) as first_close"),
-        F.expr("max_by(close_price, trade_date) as last_close"),
-        F.expr("count(distinct company_name) as names"),
+    by_name = bars.groupBy("symbol", month_start(), "company_name").agg(
+        F.expr("struct(min(trade_date), min_by(close_price, trade_date) as close) as first_bar"),
+        F.expr("struct(max(trade_date), max_by(close_price, trade_date) as close) as last_bar"),
         bigint_sum("volume").alias("total_volume"),
     )
+    months = by_name.groupBy("symbol", "month_start").agg(
+        F.expr("min(first_bar).close as first_close"),
+        F.expr("max(last_bar).close as last_close"),
+        F.expr("count(*) as names"),
+        F.expr("count(total_volume) as sound_totals"),
+    )
     causes = {
         "monthly_zero_base": "first_close = 0",
         "monthly_overflow": "first_close != 0 and monthly_return_pct is null",
-        "volume_overflow": "total_volume is null",
+        "volume_overflow": "sound_totals < names",
         "monthly_duplicate": "names > 1",
     }
     returns = months.withColumn("monthly_return_pct", pct_change("last_close", "first_close"))
