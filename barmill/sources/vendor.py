@@ -15,7 +15,7 @@ from barmill.sources.scratch import pinned
 VendorClient = Callable[[str, int], pd.DataFrame]
 
 _PRICES = ["open", "high", "low", "close"]
-_QUOTES = "date date, ticker string, open double, high double, low double, close double, volume double"
+_QUOTES = "date date, ticker string, open double, high double, low double, close double, volume double, quote_id bigint"
 
 
 def download_quotes(
@@ -44,7 +44,11 @@ def download_quotes(
 
 
 def _as_quotes(bars: pd.DataFrame, ticker: str) -> pd.DataFrame:
-    """Turn the date index into a column, keeping its local day, and flatten two-level names."""
+    """Turn the date index into a column, keeping its local day, and flatten two-level names.
+
+    A download may hold today's bar twice. The row's position becomes its ``quote_id``, so that the later one wins.
+    """
     named = bars.set_axis(bars.columns.get_level_values(0).str.lower(), axis="columns")
     numbers = named[[*_PRICES, "volume"]].astype(float)
-    return numbers.assign(date=pd.DatetimeIndex(bars.index).date, ticker=ticker).reset_index(drop=True)
+    labelled = numbers.assign(date=pd.DatetimeIndex(bars.index).date, ticker=ticker, quote_id=range(len(bars)))
+    return labelled.reset_index(drop=True)
