@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.operators.extract import LOOK_BACK_YEARS
 from barmill.plans.export import export_series
 from barmill.plans.extract import run_extract
-from barmill.plans.load import import_bars, run_load
+from barmill.plans.load import run_load
+from barmill.plans.migrate import run_migration
+from barmill.plans.publish import publish_marts
 from barmill.plans.reporting import log
 from barmill.plans.transform import run_transform, strict_refresh
 from barmill.plans.weekday import Retry, WeekdayRun
 from barmill.queries.catalog import QUERIES
 from barmill.session import build_session
 from barmill.sources.database import SETTINGS_PREFIX, Database
-from barmill.sources.landing import stream_landing
+from barmill.sources.landing import MAX_FILE_BYTES
 from barmill.sources.vendor import download_quotes
-from barmill.sources.warehouse import Warehouse
-from barmill.streaming.warehouse import ingest_files
+from barmill.sources.warehouse import Warehouse, load_log
+from barmill.streaming.warehouse import ingest_landing
 
 Arguments = argparse.Namespace
 
@@ -39,14 +41,15 @@ _OPTIONS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO date or time of the run; default: now, in UTC"},
     "--look-back-years": {"type": int, "default": LOOK_BACK_YEARS, "help": "years of bars to extract"},
     "--commits": {"type": int, "default": 1, "help": "number of commits to spread the load over"},
-    "--preview-symbol": {"help": "symbol of the daily preview; default: the first"},
+    "--preview-symbol": {"help": "symbol of the spot checks and previews; default: the first"},
     "--strict": {"action": "store_true", "help": "refuse a mart that would hold a failed calculation"},
     "--retry-pause": {"type": float, "default": Retry.pause_seconds, "help": "seconds before a stage's one retry"},
-    "--files-per-batch": {"type": int, "help": "most files to load in one commit"},
+    "--files-per-batch": {"type": int, "help": "about how many files to load in one commit"},
+    "--max-file-bytes": {"type": int, "default": MAX_FILE_BYTES, "help": "reject a landing file that is larger"},
     "--output": {"help": "write the whole result here as Parquet instead of showing its first rows"},
     "--conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting; may be repeated"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that 'list' shows"},
-    "statement": {"help": "Spark SQL over raw.stock_prices_raw, mart.stock_daily_mart and mart.stock_monthly_mart"},
+    "statement": {"help": "Spark SQL over the tables in the schemas raw and mart"},
 }
 
 
@@ -57,13 +60,14 @@ def extract(spark: SparkSession, args: Arguments) -> None:
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Append the unseen bars of all landing files to the raw table."""
-    run_load(args.landing, Warehouse(spark, args.warehouse).raw, args.run_time, args.commits)
+    options = {"sample_symbol": args.preview_symbol, "max_file_bytes": args.max_file_bytes}
+    run_load(args.landing, Warehouse(spark, args.warehouse).raw, args.run_time, args.commits, **options)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load only the landing files that arrived since the last ingest."""
-    files = stream_landing(spark, args.landing, args.files_per_batch)
-    ingest_files(files, Warehouse(spark, args.warehouse).raw, args.run_time)
+    raw = Warehouse(spark, args.warehouse).raw
+    ingest_landing(args.landing, raw, args.run_time, args.files_per_batch, args.max_file_bytes)
 
 
 def transform(spark: SparkSession, args: Arguments) -> int:
@@ -93,15 +97,12 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Copy both marts to the SQL database that the session's settings name."""
-    database, marts = _named_database(spark), Warehouse(spark, args.warehouse).marts
-    for name, mart in (("stock_daily_mart", marts.daily), ("stock_monthly_mart", marts.monthly)):
-        log.info("published %d rows to %s", database.replace(name, mart.read()), name)
+    publish_marts(Warehouse(spark, args.warehouse).marts, _named_database(spark))
 
 
 def migrate(spark: SparkSession, args: Arguments) -> None:
     """Fill an empty warehouse from the raw table of the SQL database that the session's settings name."""
-    bars = _named_database(spark).read(args.table, split_by="trade_date")
-    log.info("imported %d bars", import_bars(bars, Warehouse(spark, args.warehouse).raw))
+    run_migration(_named_database(spark), args.table, Warehouse(spark, args.warehouse))
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -111,7 +112,8 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite tables that have grown many folders, and print the folders that no reader needs any more."""
-    for table in Warehouse(spark, args.warehouse).tables.values():
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (*warehouse.tables.values(), warehouse.journal, load_log(warehouse.raw)):
         table.compact()
         for uri in table.folder.superseded():
             print(uri)
@@ -134,8 +136,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], str] = {
         "--preview-symbol --retry-pause"
     ),
     extract: "--quotes --vendor --watchlist --landing --run-time --look-back-years",
-    load: "--landing --warehouse --run-time --commits",
-    ingest: "--landing --warehouse --run-time --files-per-batch",
+    load: "--landing --warehouse --run-time --commits --preview-symbol --max-file-bytes",
+    ingest: "--landing --warehouse --run-time --files-per-batch --max-file-bytes",
     transform: "--warehouse --run-time --preview-symbol --strict",
     publish: "--warehouse",
     migrate: "--warehouse --table",
@@ -173,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _named_database(spark: SparkSession) -> Database:
-    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
+    if not Database.is_named(spark):
         raise SystemExit(f"set {SETTINGS_PREFIX}url to the database's JDBC address")
     return Database.from_settings(spark)
 

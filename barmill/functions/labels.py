@@ -15,11 +15,21 @@ def market(symbol: str = "symbol") -> Column:
     return F.expr(f"if(endswith({symbol}, '.NS'), 'IN', 'US') as market")
 
 
-def landing_file_name(ticker: str, run_date: date) -> Column:
+def landing_label(ticker: str, run_date: date) -> Column:
     """``<ticker>_raw_<run date>.csv``, with ``_`` for each dot in the ticker."""
     return F.expr(f"concat(replace({ticker}, '.', '_'), '_raw_{run_date.isoformat()}.csv')")
 
 
+def landing_file_name(ticker: str, run_date: date) -> Column:
+    """The name that a ticker's file is written under: nearly always its :func:`landing_label`.
+
+    ``A.B`` and ``A_B`` must not share a file, and no name may outgrow a file system's limit. So a ticker with
+    an underscore, or of more than 64 bytes, stands as its first 16 characters, a tilde and its MD5.
+    """
+    risky = f"contains({ticker}, '_') or octet_length({ticker}) > 64"
+    return landing_label(f"if({risky}, concat(left({ticker}, 16), '~', md5({ticker})), {ticker})", run_date)
+
+
 def date_label(day: str) -> Column:
     """``YYYY-MM-DD``."""
     return F.expr(f"string({day})")

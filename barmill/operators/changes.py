@@ -29,27 +29,31 @@ _CHANGE_TYPE = "if(id is null, 'insert', 'update') as change_type"
 _NUMBERS = [*PRICE_COLUMNS, "volume"]
 
 
-def daily_changes(mart_layers: DataFrame, new_bars: DataFrame) -> DataFrame:
+def from_run_up(mart: DataFrame, touched: DataFrame) -> DataFrame:
+    """The mart rows of some symbols from the day ``since`` on, and as their ``run_up`` one long frame before it."""
+    age = F.count_if("run_up").over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
+    rows = mart.join(touched.hint("shuffle_hash"), "symbol").withColumn("run_up", F.expr("trade_date < since"))
+    return rows.withColumn("age", age).where(f"age < {LONG_FRAME}").drop("age", "since")
+
+
+def short_of_run_up(touched: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``touched`` symbols for which :func:`from_run_up` found less than a whole frame."""
+    complete = stored.where("run_up").groupBy("symbol").count().where(f"count >= {LONG_FRAME - 1}")
+    return touched.join(complete, "symbol", "left_anti")
+
+
+def daily_changes(stored: DataFrame, new_bars: DataFrame) -> DataFrame:
     """The daily-mart rows to insert or update, the latter with their ``id``.
 
-    A late bar of any age changes the metrics of the bars after it. So each touched symbol
-    is recomputed from its earliest new bar on, with one long frame of stored bars as a
-    run-up. Where the mart has a day more than once, the highest ``layer`` counts, and a
-    bar that it already holds changes nothing.
+    A late bar of any age changes the metrics of the bars after it. So each touched symbol is
+    recomputed from its earliest new bar on, over the ``stored`` rows of :func:`from_run_up`.
+    A bar that the mart already holds changes nothing.
     """
     metrics = f"struct({', '.join(DAILY_METRICS)})"
-    touched = broadcast_if_small(new_bars.groupBy("symbol").agg(F.expr("min(trade_date) as since")))
-    stored = mart_layers.join(touched, "symbol").selectExpr(
-        *BAR_COLUMNS, "id", "layer", f"{metrics} as stored_metrics", "trade_date < since as run_up"
-    )
-    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
-    run_up = stored.where("run_up").withColumn("age", age).where(f"age < {LONG_FRAME}").drop("age")
-    offered = new_bars.selectExpr(*BAR_COLUMNS, "-1 as layer", "false as run_up")
-    day_before = F.lag("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date", F.desc("layer")))
+    day_before = F.lag("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date", F.asc_nulls_last("id")))
     series = (
-        stored.where("not run_up")
-        .unionByName(run_up)
-        .unionByName(offered, allowMissingColumns=True)
+        stored.selectExpr(*BAR_COLUMNS, "id", f"{metrics} as stored_metrics", "run_up")
+        .unionByName(new_bars.selectExpr(*BAR_COLUMNS, "false as run_up"), allowMissingColumns=True)
         .withColumn("day_before", day_before)
         .where("not day_before <=> trade_date")
     )
@@ -66,7 +70,7 @@ def monthly_changes(mart: DataFrame, all_bars: DataFrame, new_bars: DataFrame) -
     their_bars = all_bars.select("*", month_start()).join(touched, touched.columns, "left_semi")
     rows = monthly_metrics(their_bars.drop("month_start"))
     values = f"struct({', '.join(name for name in MONTHLY_COLUMNS if name not in MONTH_KEY)})"
-    stored = mart.selectExpr(*MONTH_KEY, "id", f"{values} as stored")
+    stored = mart.join(touched, touched.columns, "left_semi").selectExpr(*MONTH_KEY, "id", f"{values} as stored")
     return rows.join(stored, MONTH_KEY, "left").selectExpr(
         _CHANGE_TYPE, "id", *MONTHLY_COLUMNS, f"not stored <=> {values} as differs"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.sources.scratch import pinned
+from barmill.operators.joins import pinned_compactly
 
 
 def least_connected(links: DataFrame) -> DataFrame:
@@ -15,11 +15,11 @@ def least_connected(links: DataFrame) -> DataFrame:
     component's size, even for a long chain, and no step gathers the neighbours of a hub.
     """
     a, b = links.columns
-    edges = pinned(
+    edges = pinned_compactly(
         links.where(f"{a} != {b}").selectExpr(f"greatest({a}, {b}) as node", f"least({a}, {b}) as least").distinct()
     )
     while not _only_stars(edges):
-        edges = pinned(_small_star(_large_star(edges)))
+        edges = pinned_compactly(_small_star(_large_star(edges)))
     return edges
 
 

@@ -81,16 +81,13 @@ def landing_texts(bars: DataFrame, run_date: date) -> DataFrame:
     quote_labels = f"inline(array(struct({', '.join(f'{quoted(name)} as {name}_cell' for name in labels)})))"
     cells = (f"{name}_cell" if name in labels else f"coalesce(string(bar.{name}), '')" for name in LANDING_COLUMNS)
     lines = f"transform(series, bar -> concat_ws(',', {', '.join(cells)}))"
-    # A.B and A_B must not share a file, and no name may outgrow a file system's limit.
-    risky = "contains(ticker, '_') or octet_length(ticker) > 64"
-    stem = f"if({risky}, concat(left(ticker, 16), '~', md5(ticker)), ticker)"
     return (
         bars.groupBy("ticker", "company")
         .agg(F.sort_array(F.collect_list(F.struct(*numbers))).alias("series"), *map(F.expr, _SPAN))
         .selectExpr("*", quote_labels)
         .select(
             "ticker",
-            landing_file_name(stem, run_date).alias("file_name"),
+            landing_file_name("ticker", run_date).alias("file_name"),
             F.expr(rf"concat('{','.join(LANDING_COLUMNS)}\n', array_join({lines}, '\n'), '\n') as csv_text"),
             "bars",
             "first_date",
@@ -105,12 +102,15 @@ def ticker_spans(bars: DataFrame) -> DataFrame:
 
 
 def extract_outcomes(spans: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Every watched ticker with its span, and a ``status`` of ``failed`` if it gave no bars."""
-    return watchlist.join(spans, "ticker", "left").selectExpr(
-        "ticker",
-        "company",
-        "if(bars is null, 'failed', 'ok') as status",
-        "coalesce(bars, 0) as bars",
-        "first_date",
-        "last_date",
+    """Every watched ticker with the columns of its span, and a ``status`` of ``failed`` if it gave no bars."""
+    return (
+        watchlist.select("ticker", "company")
+        .join(spans, "ticker", "left")
+        .selectExpr(
+            "ticker",
+            "company",
+            "if(bars is null, 'failed', 'ok') as status",
+            "coalesce(bars, 0) as bars",
+            *spans.drop("ticker", "bars").columns,
+        )
     )

@@ -20,7 +20,6 @@ QUOTE_KEY = ["ticker", "trade_date"]
 RECENCY = ["fetched_at", "quote_id"]
 
 HOT_TICKER_ROWS = 250_000
-MAX_HOT_TICKERS = 500
 
 # 2^14 registers: a sketch of 8 kB with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -42,26 +41,26 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     return last_per_key(with_trade_date(quotes).drop("bar_time"), QUOTE_KEY, RECENCY)
 
 
-def hot_tickers(quotes: DataFrame, min_rows: int = HOT_TICKER_ROWS) -> list[str]:
-    """The tickers with more than ``min_rows`` quotes, to be given a path of their own.
-
-    The list is cut at ``MAX_HOT_TICKERS``, so a ticker left out holds no large share of the feed.
-    """
-    counts = quotes.groupBy("ticker").count().where(f"ticker is not null and count > {min_rows}")
-    return [ticker for ticker, _ in counts.orderBy(F.desc("count"), "ticker").take(MAX_HOT_TICKERS)]
+def hot_tickers(quotes: DataFrame, min_rows: int = HOT_TICKER_ROWS) -> DataFrame:
+    """Every ``ticker`` with more than ``min_rows`` quotes, and their ``count``, to be given a path of its own."""
+    return broadcast_if_small(quotes.groupBy("ticker").count().where(f"ticker is not null and count > {min_rows}"))
 
 
-def with_stored_close(priced: DataFrame, bars: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFrame:
+def with_stored_close(
+    priced: DataFrame, bars: DataFrame, buckets: int | None = None, hot_rows: int = HOT_TICKER_ROWS
+) -> DataFrame:
     """Those :func:`priced_quotes` whose bar is stored, with its close as a double, ``stored_close``.
 
-    The quotes of hot tickers are not shuffled. Their stored bars, one a day for a bounded number
-    of tickers, are broadcast to them instead.
+    Only the stored bars within the quotes' reach leave their ``buckets``. The quotes of hot tickers are
+    not shuffled while their stored bars, one a day, fit a broadcast.
     """
-    stored = bars.selectExpr("symbol as ticker", "trade_date", "double(close_price) as stored_close")
-    is_hot = F.col("ticker").isin(hot_tickers(priced, hot_rows))
-    usual = priced.where(~is_hot)
-    polled = priced.where(is_hot).join(F.broadcast(stored.where(is_hot)), QUOTE_KEY)
-    return usual.join(within_reach(stored, usual, "ticker"), QUOTE_KEY).unionByName(polled)
+    closes = bars.selectExpr("symbol as ticker", "trade_date", "double(close_price) as stored_close")
+    stored, hot = within_reach(closes, priced, "ticker", buckets), hot_tickers(priced, hot_rows)
+    if hot.isEmpty():
+        return priced.join(stored, QUOTE_KEY)
+    their_bars = broadcast_if_small(stored.join(hot, "ticker", "left_semi"))
+    polled = priced.join(hot, "ticker", "left_semi").join(their_bars, QUOTE_KEY)
+    return priced.join(hot, "ticker", "left_anti").join(stored, QUOTE_KEY).unionByName(polled)
 
 
 def as_bars(quotes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins with a side that is usually small but has no bound, and so is measured before any broadcast."""
+"""Joins of a batch, which is usually small but has no bound, with a table that must not be shuffled."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from barmill.sources.scratch import pinned
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-CHEAP_SHUFFLE_BYTES = 256 * 2**20
+_BYTES_PER_TASK = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -19,36 +19,48 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     Adaptive execution makes the same choice, but only after it has shuffled the large side too.
     A table that is too big is joined by shuffle, where adaptive execution splits any hot key.
     """
-    rows = pinned(rows)
-    return F.broadcast(rows) if _size(rows) <= max_bytes else rows
-
-
-def within_reach(
-    stored: DataFrame,
-    batch: DataFrame,
-    symbol: str,
-    min_stored_bytes: int = CHEAP_SHUFFLE_BYTES,
-    max_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """A superset of the stored bars that share a ``symbol`` column and ``trade_date`` with a batch.
-
-    Joining a small batch to a large table would shuffle all of the table. The span of dates that
-    the batch has for each symbol filters the table as it is scanned. The table is returned as
-    it is if it is cheap to shuffle, or if the batch has too many spans to broadcast.
-    """
-    if stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < min_stored_bytes:
-        return stored
+    rows, size = _measured(rows)
+    return F.broadcast(rows) if size <= max_bytes else rows
+
+
+def pinned_compactly(rows: DataFrame) -> DataFrame:
+    """Checkpoint a table that is read many times, and read it in as few tasks as suit its size."""
+    return _measured(rows)[0]
+
+
+def into_buckets(rows: DataFrame, symbol: str, buckets: int | None) -> DataFrame:
+    """Deal rows out as a table with so many ``buckets`` is, so that a join by symbol leaves that table in place."""
+    return rows.repartition(buckets, symbol) if buckets else rows
+
+
+def within_reach(stored: DataFrame, batch: DataFrame, symbol: str, buckets: int | None = None) -> DataFrame:
+    """The stored bars in the span of dates that a batch has for their ``symbol`` column."""
     dates = F.min("trade_date").alias("span_start"), F.max("trade_date").alias("span_end")
-    spans = pinned(batch.groupBy(F.col(symbol).alias("span_symbol")).agg(*dates))
-    if _size(spans) > max_bytes:
-        return stored
+    spans = into_buckets(batch.groupBy(F.col(symbol).alias("span_symbol")).agg(*dates), "span_symbol", buckets)
     reached = F.expr(f"{symbol} = span_symbol and trade_date between span_start and span_end")
-    return stored.join(F.broadcast(spans), reached, "left_semi")
+    return stored.join(spans.hint("shuffle_hash"), reached, "left_semi")
+
+
+def unstored_days(batch: DataFrame, stored: DataFrame, symbol: str, buckets: int | None = None) -> DataFrame:
+    """Each pair of ``symbol`` column and ``trade_date`` that a batch has and the stored bars lack.
+
+    The two sides meet as one set of days per symbol. The calendar bounds such a set, however often
+    a day is offered, and it takes four bytes a day to shuffle.
+    """
+    offered = into_buckets(batch.groupBy(symbol).agg(F.collect_set("trade_date").alias("offered")), symbol, buckets)
+    known = stored.groupBy(symbol).agg(F.collect_set("trade_date").alias("known"))
+    missing = "explode(array_except(offered, coalesce(known, array()))) as trade_date"
+    return offered.join(known.hint("merge"), symbol, "left").selectExpr(symbol, missing)
 
 
-def _size(rows: DataFrame) -> int:
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *(_bytes(f.name, f.dataType) for f in rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The checkpointed rows, and their bytes in memory as taken in the same pass."""
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *(_bytes(f"`{f.name}`", f.dataType) for f in rows.schema)])
+    observed = rows.observe("size", F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    rows = pinned(observed)
+    # An Observation would wait for ever if a busy listener queue dropped its event.
+    size = observed._jdf.queryExecution().observedMetrics().apply("size").getLong(0)
+    return rows.coalesce(max(size // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)), size
 
 
 def _bytes(value: str, kind: DataType) -> str:

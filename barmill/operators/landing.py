@@ -1,9 +1,9 @@
 """From landing files to typed bars.
 
-``files`` has one row per file: ``csv_text``, and ``file_name`` with any further columns
-that identify it. Those label every line made from the file. The texts are shuffled once;
-converting the lines and rejecting a file whole need no further shuffle. An unusually large
-file is cut into parts first, so that its lines are spread over many tasks.
+``files`` has one row per file: ``csv_text``, which is null if it could not be read, and ``file_name``
+with any further columns that identify it. Those label every line made from the file. The texts are
+shuffled once; converting the lines and rejecting a file whole need no further shuffle. An unusually
+large file is cut into parts first, so that its lines are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def _with_header(files: DataFrame) -> DataFrame:
 def _parts(files: DataFrame) -> DataFrame:
     """One row per ``part`` of a file's ``text``, spread over the tasks. Most files are a single part."""
     labels = _labels(files)
-    is_large = f"octet_length(csv_text) > {LARGE_FILE_BYTES}"
+    is_large = f"coalesce(octet_length(csv_text), 0) > {LARGE_FILE_BYTES}"
     texts = f"if({is_large}, {csv_cells.record_groups('csv_text', PART_RECORDS)}, array(csv_text))"
     return (
         _with_header(files)
@@ -133,7 +133,8 @@ def _bound_rows(files: DataFrame) -> DataFrame:
     """One row per data row, or per file without any, with its cells picked out by header name."""
     slots = [f"int(array_position(header, '{name}')) - 1 as {name}_slot" for name in LANDING_COLUMNS]
     header_fault = f"""
-        case when size(header) = 0 then 'empty file'
+        case when header is null then 'too large or unreadable'
+             when size(header) = 0 then 'empty file'
              when size({_MISSING}) > 0 then concat('missing columns: ', array_join({_MISSING}, ', '))
         end as header_fault"""
     data_records = f"slice({csv_cells.records('text')}, if(part = 0, 2, 1), octet_length(text))"

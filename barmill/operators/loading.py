@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.operators.joins import broadcast_if_small, unstored_days
 from barmill.operators.keys import first_per_key
 from barmill.operators.landing import file_labels, file_verdicts
 from barmill.schemas import BAR_COLUMNS, BAR_KEY
@@ -15,31 +16,24 @@ BY_NAME = ("file_name",)
 BY_ARRIVAL = ("arrived_at", "file_name")
 
 
-def unseen_bars(offered: DataFrame, stored: DataFrame, file_order: Sequence[str] = BY_NAME) -> DataFrame:
+def unseen_bars(
+    offered: DataFrame, stored: DataFrame, file_order: Sequence[str] = BY_NAME, buckets: int | None = None
+) -> DataFrame:
     """The bars to append. The first write wins: a stored bar, then the first file, then its first line.
 
-    Rivals are reduced before the shuffle, and the anti-join reuses that partitioning and
-    reads only the key of the stored table.
+    Most lines repeat stored days. The new days are therefore found first, from keys alone and bucket by
+    bucket. While they fit a broadcast, Catalyst drops the other lines before it reduces the rivals.
     """
-    winners = first_per_key(offered, BAR_KEY, [*file_order, "row_no"])
-    return winners.join(stored.select(*BAR_KEY), BAR_KEY, "left_anti")
+    new_days = broadcast_if_small(unstored_days(offered, stored, "symbol", buckets))
+    return first_per_key(offered, BAR_KEY, [*file_order, "row_no"]).join(new_days, BAR_KEY, "left_semi")
 
 
 def load_outcomes(lines: DataFrame, unseen: DataFrame) -> DataFrame:
-    """Per file: its verdict, and how many of its bars are ``inserted`` and ``skipped``."""
+    """Per file: its labels, its verdict, and how many of its bars are ``inserted`` and ``skipped``."""
     labels = file_labels(lines)
     inserted = unseen.groupBy(*labels).count()
-    return (
-        file_verdicts(lines)
-        .join(inserted, labels, "left")
-        .selectExpr(
-            "file_name",
-            "status",
-            "reason",
-            "coalesce(count, 0) as inserted",
-            "bars - coalesce(count, 0) as skipped",
-        )
-    )
+    counts = "coalesce(count, 0) as inserted", "bars - coalesce(count, 0) as skipped"
+    return file_verdicts(lines).join(inserted, labels, "left").selectExpr(*labels, "status", "reason", *counts)
 
 
 def contradicted_closes(offered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -19,11 +19,10 @@ from barmill.functions.exact import (
     rounded_mean,
     units,
 )
-from barmill.operators.numbering import RANGE_NO, number_rows
+from barmill.operators.numbering import rows_before
 from barmill.operators.series import history
 from barmill.schemas import (
     BAR_COLUMNS,
-    BAR_KEY,
     DAILY_MART,
     MONTH_KEY,
     MONTHLY_COLUMNS,
@@ -31,6 +30,7 @@ from barmill.schemas import (
     PRICE,
     RETURN_PCT,
 )
+from barmill.sources.layout import bucket_count
 from barmill.sources.scratch import pinned
 
 # Lengths of the two moving frames, in bars. The volatility uses the short one.
@@ -42,7 +42,7 @@ def with_daily_metrics(
     bars: DataFrame,
     return_type: DecimalType = RETURN_PCT,
     average_type: DecimalType = PRICE,
-    within: Sequence[str] = (),
+    ties_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``bar_no``, ``prev_close``, ``daily_return_pct``, ``ma_7d``, ``ma_30d`` and ``volatility_7d``.
 
@@ -51,7 +51,7 @@ def with_daily_metrics(
     is one shuffle, one sort and one window pass, from which Catalyst prunes the metrics
     that the caller does not select.
     """
-    by_date = f"partition by {', '.join([*within, 'symbol'])} order by trade_date"
+    by_date = f"partition by symbol order by {', '.join(['trade_date', *ties_by])}"
     gaps = [f"_gap_{n}" for n in range(1, SHORT_FRAME)]
     short_count = f"least(bar_no, {SHORT_FRAME})"
     # A sliding frame would add all of its bars afresh for every row; two running totals add one each.
@@ -94,17 +94,19 @@ def monthly_metrics(bars: DataFrame) -> DataFrame:
 
     The return runs from the first to the last *close* of the symbol's whole month, so a
     rename within a month gives two rows with the same return. Bars are aggregated before
-    the shuffle; the window across company names sees only monthly rows.
+    the shuffle; the window across company names sees only monthly rows. Bars of one day follow their ``id``.
     """
+    # One number for day and id, because an order of two columns would turn the hash aggregation into a sort.
+    turn = F.expr(f"shiftleft(bigint(day(trade_date)), 58) + (id & {2**58 - 1})")
     months = (
-        bars.withColumn("_close", units("close_price"))
+        bars.withColumns({"_close": units("close_price"), "_turn": turn})
         .groupBy("symbol", month_start(), "company_name")
         .agg(
             rounded_mean("sum(_close)", "count(*)").alias("avg_close_price"),
             F.expr("min(close_price) as min_close_price"),
             F.expr("max(close_price) as max_close_price"),
-            F.expr("struct(min(trade_date), min_by(close_price, trade_date) as close) as first_bar"),
-            F.expr("struct(max(trade_date), max_by(close_price, trade_date) as close) as last_bar"),
+            F.expr("struct(min(_turn), min_by(close_price, _turn) as close) as first_bar"),
+            F.expr("struct(max(_turn), max_by(close_price, _turn) as close) as last_bar"),
             bigint_sum("volume").alias("total_volume"),
             F.expr("int(count(*)) as trading_days"),
         )
@@ -122,14 +124,28 @@ def monthly_metrics(bars: DataFrame) -> DataFrame:
     )
 
 
-def daily_mart_rows(bars: DataFrame, run_time: datetime) -> DataFrame:
-    """The whole daily mart, with ids by symbol and date. Ids and metrics share one shuffle."""
-    numbered = number_rows(bars.selectExpr(*BAR_COLUMNS), BAR_KEY)
-    stamped = with_daily_metrics(numbered, within=[RANGE_NO]).withColumn("transformed_at", wall_clock(run_time))
-    return stamped.selectExpr(*DAILY_MART.names)
+def daily_mart_rows(bars: DataFrame, run_time: datetime, expected_rows: int | None = None) -> DataFrame:
+    """The whole daily mart, with ids by symbol and date, in as many buckets as ``expected_rows`` call for.
 
-
-def monthly_mart_rows(daily: DataFrame, run_time: datetime) -> DataFrame:
-    """The whole monthly mart, with ids by symbol, month and company name. The days are read once."""
-    numbered = number_rows(pinned(monthly_metrics(daily)), MONTH_KEY)
-    return numbered.withColumn("transformed_at", wall_clock(run_time)).selectExpr(*MONTHLY_MART.names)
+    Bars that are stored in those buckets are not shuffled at all, and others once.
+    """
+    rows = bars.count() if expected_rows is None else expected_rows
+    placed = bars.select("id", *BAR_COLUMNS).repartition(bucket_count(rows), "symbol")
+    metrics = with_daily_metrics(placed, ties_by=["id"])
+    return _stamped(metrics, "bar_no", bars, rows, run_time).select(*DAILY_MART.names)
+
+
+def monthly_mart_rows(daily: DataFrame, run_time: datetime, expected_rows: int | None = None) -> DataFrame:
+    """The whole monthly mart, with ids by symbol, month and company name, in buckets likewise. Reads the days once."""
+    months = pinned(monthly_metrics(daily))
+    rows = months.count() if expected_rows is None else expected_rows
+    row_no = F.row_number().over(Window.partitionBy("symbol").orderBy(*MONTH_KEY[1:]))
+    placed = months.repartition(bucket_count(rows), "symbol").withColumn("row_no", row_no)
+    return _stamped(placed, "row_no", months, rows, run_time).select(*MONTHLY_MART.names)
+
+
+def _stamped(placed: DataFrame, position: str, source: DataFrame, rows: int, run_time: datetime) -> DataFrame:
+    """Add the run time, and an ``id`` that counts on from the lesser symbols' rows to a row's ``position``."""
+    offsets = rows_before(source, "symbol", rows).repartition(bucket_count(rows), "symbol")
+    stamps = {"id": F.expr(f"rows_before + {position}"), "transformed_at": wall_clock(run_time)}
+    return placed.join(offsets.hint("shuffle_hash"), "symbol").withColumns(stamps)

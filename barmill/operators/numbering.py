@@ -50,6 +50,23 @@ def number_rows(
     )
 
 
+def rows_before(rows: DataFrame, key: str, total_rows: int, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """For each value of a text column, ``rows_before``: how many rows have a lesser one.
+
+    Only one count per value is shuffled. The counts are summed up range by range, so ``total_rows``,
+    which may be a rough figure, decides the plan and not the result.
+    """
+    wanted = min(math.ceil(total_rows / rows_per_range), MAX_RANGES)
+    ranges = key_ranges(rows, key, wanted) if wanted > 1 else []
+    offsets = constant_array(list(accumulate((size for _, size in ranges), initial=0)), LongType())
+    up_to_here = F.sum("count").over(Window.partitionBy(RANGE_NO).orderBy(key))
+    return (
+        with_range_no(rows.groupBy(key).count(), key, [first for first, _ in ranges])
+        .repartitionById(max(len(ranges), 1), RANGE_NO)
+        .select(key, (offsets[F.col(RANGE_NO)] + up_to_here - F.col("count")).alias("rows_before"))
+    )
+
+
 def fresh_ids(pinned_rows: DataFrame, above: int) -> Column:
     """Distinct ids greater than ``above``, with gaps, at the cost of no pass and no shuffle.
 

@@ -7,17 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmill.operators.joins import broadcast_if_small
+from barmill.sources.scratch import pinned
+
+CROWDED_SCORE_ROWS = 250_000
+
 # Near the square root of the number of decimal(10,4) values, which bounds both windows below.
 _BAND_WIDTH = 1 << 17
 _SKETCH_ACCURACY = 10_000
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], score: str) -> DataFrame:
+def with_rank(rows: DataFrame, group: Sequence[str], score: str, crowded_rows: int = CROWDED_SCORE_ROWS) -> DataFrame:
     """Add ``rank``, 1 plus the rows of the group with a higher integer ``score``, and ``group_size``.
 
     Equal scores are counted before the shuffle. The distinct scores are ranked inside bands
-    of fixed width, and the bands by their totals, so no window grows with the group.
-    ``rows`` is read more than once.
+    of fixed width, and the bands by their totals, so no window grows with the group. A score that more
+    than ``crowded_rows`` share, such as a return of 0, is broadcast to them. ``rows`` is read more than once.
     """
     levels = rows.groupBy(*group, score).count().withColumn("band", F.expr(f"floor({score} / {_BAND_WIDTH})"))
     bands = levels.groupBy(*group, "band").agg(F.expr("sum(count) as in_band"))
@@ -29,12 +34,17 @@ def with_rank(rows: DataFrame, group: Sequence[str], score: str) -> DataFrame:
         F.sum("in_band").over(whole_group).alias("group_size"),
     )
     down_to_here = F.sum("count").over(Window.partitionBy(*group, "band").orderBy(F.desc(score)))
-    ranks = (
+    ranks = pinned(
         levels.withColumn("down_to_here", down_to_here)
         .join(placed_bands, [*group, "band"])
-        .selectExpr(*group, score, "above_band + down_to_here - count + 1 as rank", "group_size")
+        .selectExpr(*group, score, "above_band + down_to_here - count + 1 as rank", "group_size", "count")
     )
-    return rows.join(ranks, [*group, score])
+    level, crowded = [*group, score], ranks.where(f"count > {crowded_rows}").drop("count")
+    if crowded.isEmpty():
+        return rows.join(ranks.drop("count"), level)
+    crowded = broadcast_if_small(crowded)
+    others = rows.join(crowded, level, "left_anti").join(ranks.drop("count"), level)
+    return rows.join(crowded, level).unionByName(others)
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, accuracy: int = _SKETCH_ACCURACY) -> DataFrame:

@@ -7,25 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barmill.functions.dates import clock_slot
 from barmill.operators.feed import HOT_TICKER_ROWS, QUOTE_KEY, RECENCY, hot_tickers, priced_quotes
+from barmill.operators.numbering import MAX_RANGES
 from barmill.sources.scratch import pinned
 
 
 def revision_history(quotes: DataFrame, hot_rows: int = HOT_TICKER_ROWS) -> DataFrame:
     """One row per run of quotes that agree on a bar's close and volume, with its time span.
 
-    Most tickers take one shuffle and one sort. The quotes of a heavily polled ticker are
-    first freed of copies, then versioned minute by minute, and the minutes stitched together.
+    Most tickers take one shuffle and one sort. The quotes of heavily polled tickers are first freed of copies and
+    cut, in their order, into stretches of equal size, however many fall into one moment. Each stretch is versioned
+    by itself, and the stretches are stitched together.
     """
     usable = priced_quotes(quotes).select(*QUOTE_KEY, *RECENCY, "close_px", "volume")
     hot = hot_tickers(quotes, hot_rows)
-    if not hot:
+    hot_quotes = hot.agg(F.sum("count")).first()[0]
+    if not hot_quotes:
         return _versions(usable, QUOTE_KEY)
-    is_hot = F.col("ticker").isin(hot)
-    by_minute = usable.where(is_hot).distinct().withColumn("minute", clock_slot("fetched_at", 1))
-    stitched = _stitch(pinned(_versions(by_minute, [*QUOTE_KEY, "minute"])))
-    return _versions(usable.where(~is_hot), QUOTE_KEY).unionByName(stitched)
+    stretches = min(2 * hot_quotes // hot_rows, MAX_RANGES)
+    ordered = usable.join(hot, "ticker", "left_semi").distinct().repartitionByRange(stretches, *QUOTE_KEY, *RECENCY)
+    in_stretches = pinned(ordered).withColumn("stretch", F.spark_partition_id())
+    stitched = _stitch(pinned(_versions(in_stretches, [*QUOTE_KEY, "stretch"])))
+    return _versions(usable.join(hot, "ticker", "left_anti"), QUOTE_KEY).unionByName(stitched)
 
 
 def _differs_from_previous(order: WindowSpec) -> Column:
@@ -61,13 +64,13 @@ def _versions(quotes: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _stitch(local: DataFrame) -> DataFrame:
-    """Join versions that were found per minute into versions per ticker and day.
+    """Join versions that were found per stretch into versions per ticker and day.
 
-    Only a minute's first and last version can run on into a neighbour, so the window across
-    minutes sees at most two rows per minute, however many quotes there are.
+    Only a stretch's first and last version can run on into a neighbour, so the window across
+    stretches sees at most two rows per stretch, however many quotes there are.
     """
     is_edge = "(version_no = 1 or valid_to is null)"
-    order = Window.partitionBy(*QUOTE_KEY).orderBy("minute", "version_no")
+    order = Window.partitionBy(*QUOTE_KEY).orderBy("stretch", "version_no")
     versions_since_last_edge = F.expr("sum(if(version_no = 1, int(differs), version_no - 1))")
     edges = (
         local.where(is_edge)
@@ -82,12 +85,12 @@ def _stitch(local: DataFrame) -> DataFrame:
     joined = edges.groupBy(*QUOTE_KEY, F.expr("overall_no as version_no"), "close_px", "volume").agg(
         F.expr("sum(quote_count) as quote_count"),
         F.expr("min(valid_from) as valid_from"),
-        F.expr("max_by(valid_to, minute) as valid_to"),
+        F.expr("max_by(valid_to, stretch) as valid_to"),
     )
-    first_numbers = edges.where("version_no = 1").select(*QUOTE_KEY, "minute", "overall_no")
+    first_numbers = edges.where("version_no = 1").select(*QUOTE_KEY, "stretch", "overall_no")
     inner = (
         local.where(f"not {is_edge}")
-        .join(first_numbers, [*QUOTE_KEY, "minute"])
+        .join(first_numbers, [*QUOTE_KEY, "stretch"])
         .withColumn("version_no", F.expr("overall_no + version_no - 1"))
     )
-    return joined.unionByName(inner.drop("minute", "overall_no"))
+    return joined.unionByName(inner.drop("stretch", "overall_no"))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from barmill.operators.extract import LOOK_BACK_YEARS, extract_bars, extract_outcomes, landing_texts
 from barmill.plans.reporting import log, log_examples
-from barmill.sources.landing import run_folder, writing_files
-from barmill.sources.scratch import pinned
+from barmill.sources.landing import Landing
 
 
 @dataclass(frozen=True)
@@ -31,16 +30,13 @@ def run_extract(
 ) -> ExtractReport:
     """Land the bars of every watched ticker as CSV. A ticker without bars is reported, not fatal.
 
-    The files are published together. They replace those of an earlier attempt on the same
-    run date and leave other run dates alone.
+    The files are published together, with the whole report as their manifest. They replace those
+    of an earlier attempt on the same run date and leave other run dates alone.
     """
-    run = run_folder(quotes.sparkSession, landing_dir, run_date)
-    before = run.head()
-    attempt = run.new_name(before)
     texts = landing_texts(extract_bars(quotes, watchlist, run_date, look_back_years), run_date)
-    written = pinned(writing_files(texts, run.path(attempt)))
-    run.publish(before, folders=[attempt])
-    return report_extract(extract_outcomes(written, watchlist))
+    landing = Landing(quotes.sparkSession, landing_dir)
+    tickers = landing.publish(run_date.isoformat(), texts, lambda files: extract_outcomes(files, watchlist))
+    return report_extract(tickers)
 
 
 def report_extract(tickers: DataFrame) -> ExtractReport:

@@ -6,21 +6,23 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barmill.functions.dates import wall_clock
-from barmill.operators.joins import within_reach
 from barmill.operators.landing import accepted_bars, cached_lines
 from barmill.operators.loading import BY_NAME, load_outcomes, unseen_bars
 from barmill.operators.numbering import fresh_ids, key_ranges
-from barmill.operators.quality import load_checks, repeated_keys
+from barmill.operators.quality import load_checks, symbol_coverage
+from barmill.operators.reports import latest_raw_sample
+from barmill.plans.overlap import side_by_side
 from barmill.plans.reporting import OnProgress, log, log_checks, log_examples, log_progress
-from barmill.schemas import BAR_KEY
-from barmill.sources.landing import read_landing
+from barmill.sources.bucketed import BucketedTable
+from barmill.sources.landing import MAX_FILE_BYTES, Landing
 from barmill.sources.scratch import pinned
-from barmill.sources.table import Table
+from barmill.sources.table import store
 from barmill.sources.warehouse import load_log
 
 FILES_LOADED = "files loaded"
@@ -28,74 +30,90 @@ FILES_LOADED = "files loaded"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """``files`` has the status, the reason for a rejection and the two counts of every file."""
+    """``files`` has the status, the reason for a rejection and the two counts of every file that was read.
+
+    ``finished_runs`` are the extracts that were not read again. ``coverage`` is the stored row count and date
+    span per symbol and company, and ``sample`` has the newest bars of one symbol.
+    """
 
     files: DataFrame
     inserted: int
     skipped: int
     rejected_files: int
+    finished_runs: list[str]
     checks: list[Row]
+    coverage: DataFrame
+    sample: DataFrame
 
 
 def run_load(
-    landing_dir: str, raw: Table, run_time: datetime, commits: int = 1, on_progress: OnProgress = log_progress
+    landing_dir: str,
+    raw: BucketedTable,
+    run_time: datetime,
+    commits: int = 1,
+    on_progress: OnProgress = log_progress,
+    sample_symbol: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> LoadReport:
-    """Append the unseen bars of all sound landing files, then check the table.
+    """Append the unseen bars of all sound landing files, then check and describe the table.
 
-    Loading again inserts nothing, so a stopped load is simply run again. A long backfill
-    can be split into several ``commits``, each with a range of file names, to keep its progress.
+    Loading again inserts nothing, so a stopped load is simply run again, and a published extract that a load has
+    finished is not even read. A long backfill can be split into several ``commits``, each with a range of file
+    names, to keep its progress. The sample shows ``sample_symbol``, by default the first.
     """
-    raw.create()
-    outcomes = []
-    for part in _in_name_order(read_landing(raw.spark, landing_dir), commits):
-        outcomes.append(append_files(part, raw, run_time))
+    landing = Landing(raw.spark, landing_dir)
+    published, done = landing.published(), set(load_log(raw.create()).head().notes.get("finished_runs", []))
+    finished_runs = [run for run in published if run in done]
+    if finished_runs:
+        log.info("passed over %d extracts that are loaded already, up to %s", len(finished_runs), finished_runs[-1])
+
+    listing = landing.listing([run for run in published if run not in done]).drop("arrived_at")
+    parts, outcomes = list(_in_name_order(listing, commits)), []
+    for part in parts:
+        notes = {"finished_runs": published} if part is parts[-1] else {}
+        outcomes.append(append_files(landing.texts(part, max_file_bytes), raw, run_time, **notes))
         on_progress(FILES_LOADED)
 
-    files = reduce(DataFrame.unionByName, outcomes)
-    totals = report_files(files)
-    checks = load_checks(raw.read()).collect()
+    files, bars = reduce(DataFrame.unionByName, outcomes), raw.read()
+    totals, checks, coverage = side_by_side(
+        raw.spark,
+        lambda: report_files(files),
+        lambda: load_checks(bars).collect(),
+        lambda: store(symbol_coverage(bars), f"{raw.folder.uri}_coverage"),
+    )
     log_checks("raw table", checks)
-    return LoadReport(files, *totals, checks)
+    if sample_symbol is None:
+        sample_symbol = coverage.agg(F.min("symbol")).first()[0]
+    sample = latest_raw_sample(bars, sample_symbol)
+    log_examples("newest bars", sample)
+    return LoadReport(files, *totals, finished_runs, checks, coverage, sample)
 
 
-def append_files(files: DataFrame, raw: Table, run_time: datetime, file_order: Sequence[str] = BY_NAME) -> DataFrame:
+def append_files(
+    files: DataFrame, raw: BucketedTable, run_time: datetime, file_order: Sequence[str] = BY_NAME, **notes: Any
+) -> DataFrame:
     """Load a DataFrame of files in one commit, so that each is in whole or not at all.
 
-    Returns the outcome of each file, as added to the load log.
+    Of the stored table, only the keys in the files' months are read, and none is shuffled.
+    Returns the outcome of each file, as added to the load log with the ``notes``.
     """
-    before = raw.head()
     history = load_log(raw)
+    before, logged = raw.head(), history.head()
     with cached_lines(files) as lines:
         offered = accepted_bars(lines)
-        unseen = pinned(unseen_bars(offered, within_reach(raw.read(before), offered, "symbol"), file_order))
-        if not unseen.isEmpty():
-            stamps = {
-                "id": fresh_ids(unseen, above=raw.highest_id(before)),
-                "ingested_at": wall_clock(run_time),
-                "source_file": F.col("file_name"),
-            }
-            raw.append(unseen.withColumns(stamps), after=before)
-        history.append(load_outcomes(lines, unseen).hint("rebalance").withColumn("loaded_at", wall_clock(run_time)))
-    return history.scan(history.head().folders[-1:])
-
-
-def import_bars(bars: DataFrame, raw: Table) -> int:
-    """Fill an empty raw table from another warehouse, keeping ids and load times; returns the row count.
-
-    Nothing is stored if a value is null or too long, or if an id or a symbol's day repeats.
-    """
-
-    def refuse_repeats(written: DataFrame) -> None:
-        for key in (["id"], BAR_KEY):
-            if repeated := repeated_keys(written, key).first():
-                raise ValueError(f"the imported bars repeat a key: {repeated}")
-
-    before = raw.head()
-    if before.folders:
-        raise ValueError(f"{raw.folder.uri} holds bars already")
-    clustered = bars.repartitionByRange(*BAR_KEY).sortWithinPartitions(*BAR_KEY)
-    raw.replace(clustered.withColumn("source_file", F.lit(None)), after=before, validate=refuse_repeats)
-    return raw.read().count()
+        unseen = pinned(unseen_bars(offered, raw.near(offered, before), file_order, raw.layout(before).buckets))
+        outcomes = load_outcomes(lines, unseen).hint("rebalance").withColumn("loaded_at", wall_clock(run_time))
+        staged = history.stage(outcomes.unionByName(history.scan([]), allowMissingColumns=True), logged)
+    if not unseen.isEmpty():
+        stamps = {
+            "id": fresh_ids(unseen, above=raw.extent(before).highest_id),
+            "ingested_at": wall_clock(run_time),
+            "source_file": F.col("file_name"),
+        }
+        entry = {"folder": staged, "after_version": logged.version, "notes": notes}
+        raw.append(unseen.withColumns(stamps), after=before, vetted=True, log_entry=entry)
+    history.append_staged(staged, logged, **notes)
+    return history.scan([staged])
 
 
 def report_files(outcomes: DataFrame) -> tuple[int, int, int]:
@@ -104,7 +122,7 @@ def report_files(outcomes: DataFrame) -> tuple[int, int, int]:
         "coalesce(sum(inserted), 0)", "coalesce(sum(skipped), 0)", "count(reason)"
     ).first()
     if not (inserted or skipped or rejected):
-        log.warning("found no landing files")
+        log.warning("found no landing files to load")
     log.info("inserted %d bars and skipped %d known ones", inserted, skipped)
     if rejected:
         log.warning("rejected %d landing files", rejected)

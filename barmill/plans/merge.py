@@ -1,4 +1,4 @@
-"""Jobs that bring a stored table up to date by writing only what changed.
+"""Jobs that bring a stored table up to date by rewriting only the periods that change.
 
 Each merge is one commit, and repeating it alters nothing. Merged marts equal a full
 refresh in all business columns; ids stay unique but follow the sort order again only
@@ -12,10 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.dates import wall_clock
-from barmill.operators.changes import corrected_bars, daily_changes, monthly_changes
+from barmill.functions.dates import month_start, wall_clock
+from barmill.operators.changes import corrected_bars, daily_changes, from_run_up, monthly_changes, short_of_run_up
+from barmill.operators.joins import into_buckets
 from barmill.operators.numbering import fresh_ids
 from barmill.schemas import BAR_COLUMNS, BAR_KEY
+from barmill.sources.bucketed import BucketedTable
+from barmill.sources.layout import month_number
 from barmill.sources.scratch import pinned
 from barmill.sources.table import Table
 from barmill.sources.versions import Commit
@@ -25,20 +28,23 @@ CORRECTED_BARS = (
     "high_price decimal(15,4), low_price decimal(15,4), close_price decimal(15,4), volume bigint, "
     "known_at timestamp_ntz"
 )
+# A symbol that trades on every session fills the long frame within so many days.
+_RUN_UP_DAYS = 50
 
 
-def merge_daily(mart: Table, new_bars: DataFrame, run_time: datetime) -> DataFrame:
+def merge_daily(mart: BucketedTable, new_bars: DataFrame, run_time: datetime) -> DataFrame:
     """Add new bars, however late, to the daily mart and repair the rows after them; returns the changes."""
     before = mart.head()
-    changes = pinned(daily_changes(mart.layers(before), new_bars))
+    changes = pinned(daily_changes(_rows_around(mart, before, new_bars), new_bars))
     _upsert(mart, before, changes, run_time)
     return changes
 
 
-def merge_monthly(mart: Table, all_bars: DataFrame, new_bars: DataFrame, run_time: datetime) -> DataFrame:
-    """Replace the symbol-months that ``new_bars``, a part of ``all_bars``, touch; returns the changes."""
+def merge_monthly(mart: BucketedTable, all_bars: DataFrame, new_bars: DataFrame, run_time: datetime) -> DataFrame:
+    """Replace the symbol-months that ``new_bars`` touch; returns the changes. ``all_bars`` must hold those whole."""
     before = mart.head()
-    changes = pinned(monthly_changes(mart.read(before), all_bars, new_bars))
+    stored = mart.near(new_bars.select("symbol", month_start()), before)
+    changes = pinned(monthly_changes(stored, all_bars, new_bars))
     _upsert(mart, before, changes.where("differs"), run_time)
     return changes.drop("differs")
 
@@ -57,10 +63,31 @@ def merge_corrections(path: str, raw_bars: DataFrame, quotes: DataFrame, watchli
     return table.read()
 
 
-def _upsert(mart: Table, before: Commit, changes: DataFrame, run_time: datetime) -> None:
+def _rows_around(mart: BucketedTable, before: Commit, new_bars: DataFrame) -> DataFrame:
+    """The stored rows that the new bars' metrics need or change.
+
+    Most lie in the months from shortly before the earliest new bar. Older months are searched only for the
+    symbols that lack a full run-up there, such as new or halted ones.
+    """
+    buckets, months = mart.layout(before).buckets, mart.extent(before).months
+
+    def rows_of(symbols: DataFrame, wanted: list[int]) -> DataFrame:
+        return from_run_up(mart.near(symbols, before, wanted), into_buckets(symbols, "symbol", buckets))
+
+    touched = pinned(new_bars.groupBy("symbol").agg(F.expr("min(trade_date) as since")))
+    first_month = touched.selectExpr(month_number(f"date_sub(min(since), {_RUN_UP_DAYS})")).first()[0] or 0
+    recent = rows_of(touched, [month for month in months if month >= first_month])
+    older = [month for month in months if month < first_month]
+    if not older:
+        return recent
+    recent = pinned(recent)
+    return recent.union(rows_of(pinned(short_of_run_up(touched, recent)), older))
+
+
+def _upsert(mart: BucketedTable, before: Commit, changes: DataFrame, run_time: datetime) -> None:
     if not changes.isEmpty():
         stamps = {
-            "id": F.coalesce("id", fresh_ids(changes, above=mart.highest_id(before))),
+            "id": F.coalesce("id", fresh_ids(changes, above=mart.extent(before).highest_id)),
             "transformed_at": wall_clock(run_time),
         }
         mart.upsert(changes.withColumns(stamps), after=before, built_from=None)

@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame
 from barmill.operators.marts import daily_mart_rows, monthly_mart_rows
 from barmill.operators.quality import daily_blockers, mart_checks, monthly_blockers, repeated_keys, with_verdict
 from barmill.operators.reports import daily_preview, monthly_preview
+from barmill.plans.overlap import side_by_side
 from barmill.plans.reporting import OnProgress, log, log_checks, log_examples, log_progress
-from barmill.sources.table import Table, store
+from barmill.sources.bucketed import BucketedTable
+from barmill.sources.layout import Layout
+from barmill.sources.table import store
 from barmill.sources.versions import Commit
 from barmill.sources.warehouse import Marts
 
 DAILY_REFRESHED = "daily mart refreshed"
 MONTHLY_REFRESHED = "monthly mart refreshed"
 
+_SESSIONS_PER_MONTH = 21
+
 
 @dataclass(frozen=True)
 class TransformReport:
@@ -27,6 +32,7 @@ class TransformReport:
 
     daily_rows: int
     monthly_rows: int
+    repeated_months: DataFrame
     checks: DataFrame
     passed: bool
     daily_preview: DataFrame
@@ -42,23 +48,28 @@ class StrictReport:
     monthly_replaced: bool
 
 
-def refresh_daily(raw: Table, marts: Marts, run_time: datetime) -> int:
+def refresh_daily(raw: BucketedTable, marts: Marts, run_time: datetime) -> int:
     """Replace the daily mart whole, or not at all; returns its row count."""
     return _refresh(marts.daily, raw, daily_mart_rows, run_time)
 
 
 def refresh_monthly(marts: Marts, run_time: datetime) -> int:
     """Replace the monthly mart from the stored daily one; returns its row count."""
-    rows = _refresh(marts.monthly, marts.daily, monthly_mart_rows, run_time)
-    renamed = repeated_keys(marts.monthly.read(), ["symbol", "month_start"])
-    if count := renamed.count():
+    return _refresh(marts.monthly, marts.daily, monthly_mart_rows, run_time, shrinkage=_SESSIONS_PER_MONTH)
+
+
+def report_repeated_months(marts: Marts) -> DataFrame:
+    """Store, beside the marts, every symbol-month that the monthly one has under several company names."""
+    repeated = repeated_keys(marts.monthly.read(), ["symbol", "month_start"])
+    stored = store(repeated.hint("rebalance"), f"{marts.location}/repeated_months")
+    if count := stored.count():
         log.warning("%d symbol-months occur more than once, under different company names", count)
-        log_examples("renamed", renamed)
-    return rows
+        log_examples("renamed", stored)
+    return stored
 
 
 def run_transform(
-    raw: Table,
+    raw: BucketedTable,
     marts: Marts,
     run_time: datetime,
     preview_symbol: str | None = None,
@@ -75,7 +86,11 @@ def run_transform(
     on_progress(MONTHLY_REFRESHED)
 
     daily, monthly = marts.daily.read(), marts.monthly.read()
-    checks = store(with_verdict(mart_checks(raw.read(), daily, monthly)), f"{marts.location}/checks")
+    repeated_months, checks = side_by_side(
+        raw.spark,
+        lambda: report_repeated_months(marts),
+        lambda: store(with_verdict(mart_checks(raw.read(), daily, monthly)), f"{marts.location}/checks"),
+    )
     results = checks.collect()
     log_checks("marts", results)
 
@@ -84,10 +99,11 @@ def run_transform(
     previews = daily_preview(daily, preview_symbol), monthly_preview(monthly)
     log_examples("daily mart", previews[0])
     log_examples("monthly mart", previews[1])
-    return TransformReport(daily_rows, monthly_rows, checks, all(check.passed for check in results), *previews)
+    passed = all(check.passed for check in results)
+    return TransformReport(daily_rows, monthly_rows, repeated_months, checks, passed, *previews)
 
 
-def strict_refresh(raw: Table, marts: Marts, run_time: datetime) -> StrictReport:
+def strict_refresh(raw: BucketedTable, marts: Marts, run_time: datetime) -> StrictReport:
     """Refresh only what needs no null for a zero divisor or an overflow, and repeats no monthly key.
 
     A daily cause keeps both old marts. Monthly causes alone keep the old monthly mart.
@@ -112,17 +128,21 @@ def strict_refresh(raw: Table, marts: Marts, run_time: datetime) -> StrictReport
 
 
 def _refresh(
-    mart: Table,
-    source: Table,
-    build: Callable[[DataFrame, datetime], DataFrame],
+    mart: BucketedTable,
+    source: BucketedTable,
+    build: Callable[[DataFrame, datetime, int], DataFrame],
     run_time: datetime,
     source_commit: Commit | None = None,
+    shrinkage: int = 1,
 ) -> int:
     """Rebuild a mart, unless an earlier attempt of the same run has done so from the same source."""
     source_commit = source_commit or source.head()
     origin = f"{source.folder.uri} version {source_commit.version} at {run_time.isoformat()}"
     if mart.create().head().notes.get("built_from") != origin:
-        mart.replace(build(source.read(source_commit), run_time), built_from=origin)
-    rows = mart.read().count()
+        extent = source.extent(source_commit)
+        expected_rows = extent.rows // shrinkage
+        built = build(source.read(source_commit), run_time, expected_rows)
+        mart.replace(built, placed_for=Layout.fitting(extent, expected_rows), built_from=origin)
+    rows = mart.extent().rows
     log.info("%s holds %d rows", mart.folder.uri, rows)
     return rows

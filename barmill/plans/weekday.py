@@ -1,4 +1,4 @@
-"""The scheduled run: extract, load and transform, in that order.
+"""The scheduled run: extract, load, enter both in the journal, and transform, in that order.
 
 Every stage can be repeated without harm and keeps what it knows in the warehouse, so a
 retry and a restart of the whole process end with the same tables as an unbroken run.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from barmill.operators.extract import LOOK_BACK_YEARS
 from barmill.plans.extract import ExtractReport, run_extract
+from barmill.plans.journal import record_run
 from barmill.plans.load import LoadReport, run_load
 from barmill.plans.reporting import OnProgress, log, log_progress
 from barmill.plans.transform import TransformReport, run_transform
@@ -55,7 +56,13 @@ class WeekdayRun:
     on_progress: OnProgress = log_progress
 
     def run(self, quotes: DataFrame, watchlist: DataFrame) -> tuple[ExtractReport, LoadReport, TransformReport]:
-        return self.extract(quotes, watchlist), self.load(), self.transform()
+        return *self.take_in(quotes, watchlist), self.transform()
+
+    def take_in(self, quotes: DataFrame, watchlist: DataFrame) -> tuple[ExtractReport, LoadReport]:
+        """All of the run that changes the ``raw`` namespace."""
+        extracted, loaded = self.extract(quotes, watchlist), self.load()
+        self.retry.run("journal", lambda: record_run(self.warehouse, extracted.tickers, self.run_time.date()))
+        return extracted, loaded
 
     def extract(self, quotes: DataFrame, watchlist: DataFrame) -> ExtractReport:
         return self.retry.run(
@@ -64,10 +71,8 @@ class WeekdayRun:
         )
 
     def load(self) -> LoadReport:
-        return self.retry.run(
-            "load",
-            lambda: run_load(self.landing_dir, self.warehouse.raw, self.run_time, self.load_commits, self.on_progress),
-        )
+        settings = self.run_time, self.load_commits, self.on_progress, self.preview_symbol
+        return self.retry.run("load", lambda: run_load(self.landing_dir, self.warehouse.raw, *settings))
 
     def transform(self) -> TransformReport:
         raw, marts = self.warehouse.raw, self.warehouse.marts

@@ -9,7 +9,8 @@ from barmill.functions.dates import month_start
 from barmill.operators import quality
 from barmill.operators.feed import as_bars
 from barmill.plans.reporting import log_checks, log_examples
-from barmill.queries.settings import TRACKER, refreshed_warehouse
+from barmill.plans.transform import refresh_daily, refresh_monthly
+from barmill.queries.settings import RUN_TIME, TRACKER, scratch_warehouse
 from barmill.sources.inputs import Inputs
 from barmill.sources.scratch import pinned, scratch_dir
 from barmill.sources.table import store
@@ -99,6 +100,9 @@ def filter_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart_checks(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
-    """Refresh the marts, and measure what was stored."""
-    warehouse = refreshed_warehouse(spark, data_dir)
+    """Refresh the marts that the checks read, and measure what was stored."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    refresh_daily(warehouse.raw, warehouse.marts, RUN_TIME)
+    if only in (None, "month_coverage"):
+        refresh_monthly(warehouse.marts, RUN_TIME)
     return quality.mart_checks(warehouse.raw.read(), warehouse.marts.daily.read(), warehouse.marts.monthly.read(), only)

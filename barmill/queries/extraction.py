@@ -19,7 +19,7 @@ from barmill.sources.scratch import pinned, scratch_dir
 def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land five years of cleaned bars per watched ticker as CSV, and read them back."""
     return text_rows(_landed_files(spark, data_dir)).select(
-        labels.landing_file_name("ticker", RUN_DATE).alias("file_name"),
+        labels.landing_label("ticker", RUN_DATE).alias("file_name"),
         local_day("date").alias("trade_date"),
         "ticker",
         "company",

@@ -13,25 +13,22 @@ from barmill.operators import landing
 from barmill.operators.loading import contradicted_closes
 from barmill.plans.landing_care import archive_landing, quarantine, rehearse_load
 from barmill.plans.load import append_files, run_load
-from barmill.queries.settings import RUN_TIME, scratch_warehouse
+from barmill.queries.settings import RUN_TIME, TRACKER, before_a_load, live_warehouse, scratch_warehouse
 from barmill.schemas import BAR_COLUMNS
 from barmill.sources.inputs import Inputs
-from barmill.sources.landing import restore_files
 from barmill.sources.scratch import scratch_dir
 
 
 def load_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the landing files into a folder, load that into a copy of the raw table, and return the table."""
-    landing_dir = scratch_dir(spark, "landing")
-    restore_files(_files(spark, data_dir), landing_dir)
-    raw = scratch_warehouse(spark, data_dir).raw
-    run_load(landing_dir, raw, RUN_TIME)
-    return raw.read().drop("source_file")
+    warehouse, landing_dir = before_a_load(spark, data_dir)
+    run_load(landing_dir, warehouse.raw, RUN_TIME, sample_symbol=TRACKER)
+    return warehouse.raw.read().drop("source_file")
 
 
 def raw_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landing files' unseen bars to a copy of the raw table, and return just those."""
-    raw = scratch_warehouse(spark, data_dir).raw
+    raw = live_warehouse(spark, data_dir).raw
     append_files(_files(spark, data_dir), raw, RUN_TIME)
     return raw.read().where("source_file is not null").selectExpr(*BAR_COLUMNS, "source_file")
 

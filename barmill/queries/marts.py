@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,27 @@ from barmill.functions.exact import bigint_sum
 from barmill.operators.marts import daily_mart_rows, monthly_mart_rows
 from barmill.plans.load import FILES_LOADED
 from barmill.plans.merge import merge_corrections, merge_daily, merge_monthly
-from barmill.plans.transform import DAILY_REFRESHED, refresh_daily, run_transform, strict_refresh
+from barmill.plans.transform import (
+    DAILY_REFRESHED,
+    refresh_daily,
+    report_repeated_months,
+    run_transform,
+    strict_refresh,
+)
 from barmill.plans.weekday import Retry, WeekdayRun, stop_once_after
-from barmill.queries.settings import LAST_REFRESH, RUN_TIME, TRACKER, refreshed_warehouse, scratch_warehouse
+from barmill.queries.settings import (
+    JOURNAL_DATES,
+    LAST_REFRESH,
+    RUN_TIME,
+    TRACKER,
+    before_a_load,
+    live_warehouse,
+    refreshed_warehouse,
+    scratch_warehouse,
+)
 from barmill.schemas import DAILY_COLUMNS, DAILY_METRICS
 from barmill.sources.inputs import Inputs
-from barmill.sources.landing import restore_files
+from barmill.sources.layout import Extent, Layout
 from barmill.sources.scratch import scratch_dir
 from barmill.sources.warehouse import Marts
 
@@ -31,7 +48,9 @@ def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the monthly mart from the daily one: close statistics, return, volume and trading days."""
-    return refreshed_warehouse(spark, data_dir).marts.monthly.read()
+    marts = refreshed_warehouse(spark, data_dir).marts
+    report_repeated_months(marts)
+    return marts.monthly.read()
 
 
 def mart_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +75,32 @@ def strict_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, load, refresh and check, as the schedule does, and return the daily mart."""
-    tables, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark, data_dir)
+    tables, warehouse = Inputs(spark, data_dir), live_warehouse(spark, data_dir)
     job = WeekdayRun(warehouse, scratch_dir(spark, "landing"), RUN_TIME, preview_symbol=TRACKER, retry=_AT_ONCE)
     job.run(tables.quotes, tables.watchlist)
     return warehouse.marts.daily.read().selectExpr(*DAILY_COLUMNS)
 
 
+def run_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one warehouse through three runs, and return what each fetched, refused and stored per watched ticker.
+
+    Each run sees the quotes that had been fetched by the end of its day.
+    """
+    tables, warehouse = Inputs(spark, data_dir), live_warehouse(spark, data_dir)
+    landing_dir = scratch_dir(spark, "landing")
+    for day in JOURNAL_DATES:
+        run_time = datetime.combine(day, RUN_TIME.time())
+        job = WeekdayRun(warehouse, landing_dir, run_time, preview_symbol=TRACKER, retry=_AT_ONCE)
+        job.take_in(tables.quotes.where(f"fetched_at < timestamp_ntz'{day}' + interval 1 day"), tables.watchlist)
+    return warehouse.journal.read().drop("reason")
+
+
 def resume_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the load halfway and the transform between the marts, and restart each.
 
     Returns the trading days, volume and last close of every symbol-month in the final marts.
     """
-    warehouse, landing_dir = scratch_warehouse(spark, data_dir), scratch_dir(spark, "landing")
-    restore_files(Inputs(spark, data_dir).landing_files, landing_dir)
+    warehouse, landing_dir = before_a_load(spark, data_dir)
     drill = WeekdayRun(
         warehouse,
         landing_dir,
@@ -95,7 +127,8 @@ def incremental_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bars loaded since the last refresh into the daily mart, and return the changes."""
     earlier, since = _split_at_last_refresh(Inputs(spark, data_dir).bars)
     mart = Marts(spark, scratch_dir(spark, "mart")).daily
-    mart.replace(daily_mart_rows(earlier, LAST_REFRESH))
+    extent = Extent.of(earlier, "trade_date")
+    mart.replace(daily_mart_rows(earlier, LAST_REFRESH, extent.rows), placed_for=Layout.fitting(extent))
     changes = merge_daily(mart, since, RUN_TIME)
     return changes.selectExpr("change_type", "trade_date", "symbol", "close_price", *DAILY_METRICS)
 

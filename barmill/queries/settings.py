@@ -6,8 +6,10 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from barmill.plans.overlap import side_by_side
 from barmill.plans.transform import refresh_daily, refresh_monthly
 from barmill.sources.inputs import Inputs
+from barmill.sources.landing import Landing
 from barmill.sources.scratch import scratch_dir
 from barmill.sources.warehouse import Warehouse
 
@@ -21,17 +23,35 @@ LOOKUP_RANGE = (date(2024, 1, 1), date(2024, 12, 31))
 
 # Bars loaded from this moment on are new to the marts that the incremental queries start from.
 LAST_REFRESH = datetime(2025, 2, 1)
+# The runs of the journal, and the load times that part the bars into the loads of a growing warehouse.
+JOURNAL_DATES = (date(2025, 2, 28), date(2025, 3, 14), RUN_DATE)
+LOAD_BREAKS = (datetime(2024, 7, 1), datetime(2025, 1, 1), datetime(2025, 2, 21))
 # Forecasts are fitted on the bars before this day and scored from it on.
 FORECAST_START = date(2024, 10, 1)
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose raw table starts as a copy of the folder's ``stock_prices_raw``."""
+    """A new warehouse whose raw table shares the files of the folder's ``stock_prices_raw``, as they are."""
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
-    warehouse.raw.adopt(Inputs(spark, data_dir).path("stock_prices_raw"))
+    warehouse.raw.adopt(Inputs(spark, data_dir).path("stock_prices_raw"), vetted=True)
     return warehouse
 
 
+def live_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A :func:`scratch_warehouse` with its own copy of the bars, partitioned and bucketed to take loads."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.raw.compact()
+    return warehouse
+
+
+def before_a_load(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
+    """A :func:`live_warehouse`, and a new landing folder that holds the ``landing_files``."""
+    landing = Landing(spark, scratch_dir(spark, "landing"))
+    files = Inputs(spark, data_dir).landing_files
+    warehouse, _ = side_by_side(spark, lambda: live_warehouse(spark, data_dir), lambda: landing.drop(files))
+    return warehouse, landing.uri
+
+
 def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A :func:`scratch_warehouse` with both marts built."""
     warehouse = scratch_warehouse(spark, data_dir)

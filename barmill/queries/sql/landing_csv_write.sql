@@ -1,5 +1 @@
-SELECT replace(CASE WHEN contains(ticker, '_') OR strlen(ticker) > 64 THEN ticker[:16] || '~' || md5(ticker)
-                    ELSE ticker END, '.', '_') || '_raw_2025-03-31.csv' AS file_name,
-       count(*) AS bars
-FROM extracted
-GROUP BY ticker
+SELECT file_name, count(*) AS bars FROM extracted JOIN file_names USING (ticker) GROUP BY file_name

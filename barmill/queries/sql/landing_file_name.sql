@@ -1 +1 @@
-SELECT ticker, replace(ticker, '.', '_') || '_raw_2025-03-31.csv' AS file_name FROM watchlist
+SELECT ticker, file_name FROM file_names

@@ -7,23 +7,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.queries.settings import RUN_TIME, scratch_warehouse
+from barmill.queries.settings import RUN_TIME, live_warehouse
 from barmill.schemas import BAR_COLUMNS, DAILY_COLUMNS
 from barmill.sources.inputs import Inputs
+from barmill.sources.landing import Landing
 from barmill.sources.scratch import scratch_dir
 from barmill.sources.table import Table
 from barmill.sources.warehouse import Marts
 from barmill.streaming import monitors, quotes
-from barmill.streaming.replay import replay
-from barmill.streaming.warehouse import ingest_files, maintain_daily_mart
+from barmill.streaming.replay import in_order, replay
+from barmill.streaming.warehouse import ingest_landing, maintain_daily_mart
 
 _BUT_THE_CLOSE = ("open_px", "high_px", "low_px")
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Absorb the landing files in order of arrival, and return the bars that they added to the raw table."""
-    job = partial(ingest_files, raw=scratch_warehouse(spark, data_dir).raw, run_time=RUN_TIME)
-    raw = replay(Inputs(spark, data_dir).landing_files, "arrived_at", job)
+    """Absorb the landing files in order of arrival, and return the bars that they added to the raw table.
+
+    The files reach a landing folder in three deliveries, and the ingest job is started after each.
+    """
+    raw, landing = live_warehouse(spark, data_dir).raw, Landing(spark, scratch_dir(spark, "landing"))
+    for number, files in enumerate(in_order(Inputs(spark, data_dir).landing_files, "arrived_at", 3), start=1):
+        landing.publish(f"delivery-{number}", files)
+        ingest_landing(landing.uri, raw, RUN_TIME)
     return raw.read().where("source_file is not null").selectExpr(*BAR_COLUMNS, "source_file as file_name")
 
 
@@ -63,9 +69,8 @@ def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each download that contradicts stored history, as after a split or a dividend."""
-    tables = Inputs(spark, data_dir)
-    feed = tables.quotes.drop(*_BUT_THE_CLOSE, "volume")
-    return _backfill(feed, partial(monitors.keep_restatement_alerts, bars=tables.bars))
+    feed = Inputs(spark, data_dir).quotes.drop(*_BUT_THE_CLOSE, "volume")
+    return _backfill(feed, partial(monitors.keep_restatement_alerts, raw=live_warehouse(spark, data_dir).raw))
 
 
 def _backfill(feed: DataFrame, job: Callable[..., Table]) -> DataFrame:

@@ -34,6 +34,11 @@ BAR_COLUMNS = ["trade_date", "symbol", "company_name", *PRICE_COLUMNS, "volume"]
 
 DAILY_METRICS = ["daily_return_pct", "ma_7d", "ma_30d", "volatility_7d"]
 
+_STORED_BARS = (
+    "id bigint, trade_date date, symbol string, company_name string, open_price decimal(15,4), "
+    "high_price decimal(15,4), low_price decimal(15,4), close_price decimal(15,4), "
+    "volume bigint, ingested_at timestamp_ntz"
+)
 INPUT_TABLES = {
     "watchlist": "ticker string, company string",
     "vendor_quotes": (
@@ -41,11 +46,8 @@ INPUT_TABLES = {
         "low_px double, close_px double, volume bigint, fetched_at timestamp_ntz"
     ),
     "landing_files": "file_name string, arrived_at timestamp_ntz, csv_text string",
-    "stock_prices_raw": (
-        "id bigint, trade_date date, symbol string, company_name string, open_price decimal(15,4), "
-        "high_price decimal(15,4), low_price decimal(15,4), close_price decimal(15,4), "
-        "volume bigint, ingested_at timestamp_ntz"
-    ),
+    "stock_prices_raw": _STORED_BARS,
+    "legacy_prices_raw": _STORED_BARS,
     "symbol_sectors": "symbol string, sector string, peer_group bigint",
     "stock_splits": "symbol string, ex_date date, new_shares int, old_shares int",
     "trading_calendar": "session_date date, market string",

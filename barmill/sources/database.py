@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from barmill.sources.scratch import is_local, pinned
 
@@ -17,6 +18,19 @@ SETTINGS_PREFIX = "spark.barmill.jdbc."
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?")
 _TEXT_TYPE = "varchar(4000)"
+# The Spark types that standard SQL spells differently.
+_STANDARD_TYPES = {"int": "integer", "timestamp_ntz": "timestamp"}
+
+
+@dataclass(frozen=True)
+class Constraints:
+    """What a database enforces and indexes. ``widths`` has the code points of every text column."""
+
+    primary_key: str
+    unique: Sequence[str]
+    indexed: Sequence[str]
+    widths: Mapping[str, int]
+    nullable: Collection[str] = ()
 
 
 class Database:
@@ -28,6 +42,11 @@ class Database:
         self._connections = connections
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options["url"])
 
+    @staticmethod
+    def is_named(spark: SparkSession) -> bool:
+        """Whether the session's settings name a database."""
+        return spark.conf.get(f"{SETTINGS_PREFIX}url", None) is not None
+
     @classmethod
     def from_settings(cls, spark: SparkSession, in_process_name: str = "barmill") -> Database:
         """The database that the session's settings name, or else one in this process's memory."""
@@ -36,7 +55,7 @@ class Database:
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if "url" in options:
+        if cls.is_named(spark):
             return cls(spark, options)
         if not is_local(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url: executors cannot see an in-process database")
@@ -44,6 +63,31 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, {"url": f"jdbc:derby:memory:{in_process_name};create=true"})
 
+    def create(self, table: str, schema: StructType, constraints: Constraints) -> None:
+        """Create ``namespace.name`` with its keys and indexes, and the namespace, unless they exist."""
+        namespace, _, name = _checked(table).partition(".")
+        quoted = self._dialect.quoteIdentifier
+        with self._transaction() as statement:
+            catalog = statement.getConnection().getMetaData()
+            as_stored = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+            if catalog.getTables(None, as_stored(namespace), as_stored(name), None).next():
+                return
+            if not catalog.getSchemas(None, as_stored(namespace)).next():
+                statement.executeUpdate(f"create schema {namespace}")
+            statement.executeUpdate(f"create table {table} ({', '.join(self._definitions(schema, constraints))})")
+            for column in constraints.indexed:
+                statement.executeUpdate(f"create index {name}_by_{column} on {table} ({quoted(column)})")
+
+    def count(self, table: str) -> int:
+        """A table's rows, as the database itself counts them."""
+        with self._transaction() as statement:
+            return int(_first_row(statement, f"select count(*) from {_checked(table)}")[0])
+
+    def dump(self, table: str, rows: DataFrame) -> None:
+        """Drop and fill a table without constraints or text widths. Unlike :meth:`replace`, this is not atomic."""
+        writer = rows.write.format("jdbc").options(**self._options, dbtable=_checked(table))
+        writer.option("numPartitions", self._connections).save(mode="overwrite")
+
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the content of ``table``, which is created if absent; returns their number.
 
@@ -83,6 +127,23 @@ class Database:
             )
         return reader.option("preferTimestampNTZ", True).load()
 
+    def _definitions(self, schema: StructType, constraints: Constraints) -> Iterator[str]:
+        """Columns and keys. Derby counts text in UTF-16 units, and pads it with spaces when it compares."""
+        quoted, is_derby = self._dialect.quoteIdentifier, self._options["url"].startswith("jdbc:derby:")
+        unique = [quoted(name) for name in constraints.unique]
+        for column in schema:
+            kind = column.dataType.simpleString()
+            if kind == "string":
+                kind = f"varchar({constraints.widths[column.name] * (2 if is_derby else 1)})"
+            null = "" if column.name in constraints.nullable else " not null"
+            yield f"{quoted(column.name)} {_STANDARD_TYPES.get(kind, kind)}{null}"
+        for name in constraints.unique:
+            if is_derby and name in constraints.widths:
+                unique.append(quoted(f"{name}_length"))
+                yield f"{unique[-1]} generated always as (length({quoted(name)}))"
+        yield f"primary key ({quoted(constraints.primary_key)})"
+        yield f"unique ({', '.join(unique)})"
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self._options, dbtable=table)
         texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]

@@ -36,6 +36,10 @@ class Inputs:
     def bars(self) -> DataFrame:
         return self.read("stock_prices_raw")
 
+    @property
+    def legacy_bars(self) -> DataFrame:
+        return self.read("legacy_prices_raw")
+
     @property
     def sectors(self) -> DataFrame:
         return self.read("symbol_sectors")

@@ -1,93 +1,164 @@
 """The landing folder, seen as a DataFrame with one row per file.
 
-A file holds a few years of one ticker's daily bars, so it is small and is loaded whole
-or not at all; scale comes from the number of files. Other tools may drop files straight
-into the folder. The extract job publishes its own under ``run-<date>``, where a rerun
-takes the place of the earlier attempt only once it is complete.
+A file holds a few years of one ticker's daily bars, so it is small and is loaded whole or not at all.
+Scale comes from the number of files, which are therefore listed, read and written in tasks.
+
+Other tools drop files into the folder itself or, when there are many, into any folders under ``inbox``,
+each of which is listed by one task. The extract job publishes its own under ``runs/<date>``, with a manifest
+that lists them. Nothing reads an attempt before it is published, or after a rerun has taken its place.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
-from collections.abc import Iterator
-from datetime import date
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from fnmatch import fnmatchcase
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from barmill.sources.scratch import pinned
 from barmill.sources.storage import Folder, arrow_location
 from barmill.sources.versions import VersionedFolder
 
-# A little wider than *_raw_*.csv, which the parser applies, as a leading underscore is stored encoded.
-_GLOB = "*raw_*.csv"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def run_folder(spark: SparkSession, landing_dir: str, run_date: date) -> VersionedFolder:
-    """Where the extract job publishes the files of one run date."""
-    return VersionedFolder(spark, f"{landing_dir}/run-{run_date.isoformat()}")
-
-
-def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """``file_name`` and ``csv_text`` of the dropped files and of every published run."""
-    root = Folder(spark, landing_dir)
-    if not root.exists():
-        return spark.sql("select '' as file_name, 0L as path_id, '' as csv_text where false")
-    runs = [VersionedFolder(spark, root.path(name)) for name in root.matching("run-????-??-??")]
-    return _read_files(spark, [root.uri, *(uri for run in runs for uri in run.current())])
-
-
-def stream_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landing files as a stream, oldest first, with their modification time as ``arrived_at``.
-
-    The stream takes an extracted file as soon as it is whole, without waiting for its run to be
-    published, and does not see files of no bytes.
-    """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file that was held up for weeks, and kept its old modification time, must still load.
-    texts = reader.option("maxFileAge", "36500d").load(
-        str(landing_dir), "binaryFile", _BINARY_FILE, pathGlobFilter=_GLOB, recursiveFileLookup=True
-    )
-    since_1970 = "unix_micros(modificationTime) * interval 1 microsecond"
-    arrived_at = f"timestamp_ntz'1970-01-01 00:00:00' + {since_1970} as arrived_at"
-    return texts.selectExpr(arrived_at, *_file_columns())
-
-
-def writing_files(files: DataFrame, folder: str) -> DataFrame:
-    """``files`` without ``csv_text``; computing the result writes each text under its ``file_name``.
-
-    Spark's own writers cannot name a file, and a folder per ticker takes ten times as long
-    to write and to list, so tasks write through Arrow's file systems. Each file appears
-    by a rename, which makes a repeated or speculative task harmless. A row with a null
-    text passes through without a file.
-    """
-    target = Folder(files.sparkSession, folder)
-    target.make()
-    uri = target.uri
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = arrow_location(uri)
-        for batch in batches:
-            for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
-                if text.is_valid:
-                    draft = f"{path}/.{uuid.uuid4().hex}.draft"
+# A file's path is relative to the landing folder, and tells namesakes apart.
+LISTING = "file_name string, path string, size bigint, arrived_at timestamp_ntz"
+# A text is one value in a task's memory, several times over. This is some 2,500 times a usual file.
+MAX_FILE_BYTES = 256 * 2**20
+
+_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_BATCH = 8 * 2**20
+
+
+class Landing(Folder):
+    """A landing folder. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._spark = spark
+        self._cores = spark.sparkContext.defaultParallelism
+
+    def publish(
+        self, run: str, files: DataFrame, describe: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Write a table of ``file_name`` and ``csv_text`` as the files of a run, in place of its earlier ones.
+
+        Returns the stored manifest: the listing, with the other columns of ``files`` and whatever ``describe``
+        adds. A file arrives when it is written, unless ``files`` says otherwise in ``arrived_at``.
+        """
+        attempts = VersionedFolder(self._spark, self.path(f"runs/{run}"))
+        before = attempts.head()
+        attempt = attempts.new_name(before)
+        written = self._writing(files, f"runs/{run}/{attempt}/files")
+        manifest = describe(written) if describe else written
+        manifest.write.parquet(attempts.path(f"{attempt}/manifest"))
+        attempts.publish(before, folders=[attempt])
+        return self._spark.read.schema(manifest.schema).parquet(attempts.path(f"{attempt}/manifest"))
+
+    def drop(self, files: DataFrame) -> int:
+        """Put a table of ``file_name`` and ``csv_text`` into the inbox, as another tool would; returns their number."""
+        return self._writing(files.select("file_name", "csv_text"), "inbox").count()
+
+    def published(self) -> list[str]:
+        """The folder of each run's current attempt."""
+        runs = (f"runs/{name}" for name in self.matching("runs/*"))
+        return [f"{run}/{name}" for run in runs for name in VersionedFolder(self._spark, self.path(run)).head().folders]
+
+    def listing(self, attempts: Sequence[str] | None = None) -> DataFrame:
+        """The dropped files, and those of some or all :meth:`published` attempts, as they are now."""
+        files = self._dropped_files()
+        manifests = [self.path(f"{name}/manifest") for name in (self.published() if attempts is None else attempts)]
+        if manifests:
+            files = files.union(self._spark.read.schema(LISTING).parquet(*manifests).where("path is not null"))
+        return pinned(files)
+
+    def not_withdrawn(self, listing: DataFrame) -> DataFrame:
+        """An earlier listing without the files of attempts that have been replaced since."""
+        attempt = F.substring_index("path", "/", 3)
+        return listing.where(~F.col("path").startswith("runs/") | attempt.isin(self.published()))
+
+    def texts(self, listing: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+        """The listed files with their ``csv_text``, which is null if a file is too large, gone or forbidden."""
+        uri = self.uri
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = arrow_location(uri)
+            for batch in batches:
+                contents, held = [], 0
+                for end, path in enumerate(batch["path"].to_pylist(), start=1):
+                    contents.append(_content(system, f"{root}/{path}", max_file_bytes))
+                    held += len(contents[-1] or b"")
+                    if held >= _BYTES_PER_BATCH or end == len(batch):
+                        yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                        contents, held = [], 0
+
+        total = listing.agg(F.sum("size")).first()[0] or 0
+        files = listing.drop("size").repartition(max(total // _BYTES_PER_TASK, self._cores), "path")
+        with_content = files.mapInArrow(read, StructType([*files.schema]).add("content", "binary"))
+        return with_content.selectExpr(*files.columns, "make_valid_utf8(string(content)) as csv_text")
+
+    def _dropped_files(self) -> DataFrame:
+        uri, folders = self.uri, ["", *(f"inbox/{name}/" for name in self.matching("inbox/*"))]
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = arrow_location(uri)
+            for folder in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
+                entries = system.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
+                found = [entry for entry in entries if entry.is_file and _is_landing_file(entry.base_name)]
+                columns = {
+                    "file_name": pa.array([unquote(entry.base_name) for entry in found], pa.string()),
+                    "path": pa.array([folder + entry.base_name for entry in found], pa.string()),
+                    "size": pa.array([entry.size for entry in found], pa.int64()),
+                    "arrived_at": pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us")),
+                }
+                yield pa.record_batch(columns)
+
+        return self._spark.range(0, len(folders), 1, min(len(folders), self._cores)).mapInArrow(list_folders, LISTING)
+
+    def _writing(self, files: DataFrame, folder: str) -> DataFrame:
+        """The listing of ``files``; computing it writes them, hashed by name into a subfolder per core.
+
+        Spark's own writers cannot name a file, and a folder per ticker takes ten times as long
+        to write and to list, so tasks write through Arrow's file systems. Each file appears
+        by a rename, which makes a repeated or speculative task harmless.
+        """
+        uri, subfolders = self.uri, self._cores
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (system, root), made = arrow_location(uri), set()
+            for batch in batches:
+                paths, moments = [], []
+                for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
+                    parent = f"{folder}/{zlib.crc32(name.encode()) % subfolders}"
+                    if parent not in made:
+                        system.create_dir(f"{root}/{parent}")
+                        made.add(parent)
+                    draft = f"{root}/{parent}/.{uuid.uuid4().hex}.draft"
                     with system.open_output_stream(draft) as out:
                         out.write(text.as_buffer())
-                    system.move(draft, f"{path}/{_stored_name(name)}")
-            yield batch.drop_columns("csv_text")
+                    paths.append(f"{parent}/{_stored_name(name)}")
+                    system.move(draft, f"{root}/{paths[-1]}")
+                    moments.append(time.time_ns() // 1000)
+                listed = batch.drop_columns("csv_text").append_column("path", pa.array(paths, pa.string()))
+                yield listed.append_column("written_at", pa.array(moments, pa.timestamp("us")))
 
-    return files.mapInArrow(write, files.drop("csv_text").schema)
+        sized = files.withColumn("size", F.octet_length("csv_text").cast("bigint"))
+        schema = StructType([*sized.drop("csv_text").schema]).add("path", "string").add("written_at", "timestamp_ntz")
+        arrived_at = F.col("arrived_at" if "arrived_at" in files.columns else "written_at")
+        return sized.mapInArrow(write, schema).withColumn("arrived_at", arrived_at).drop("written_at")
 
 
-def restore_files(archive: DataFrame, landing_dir: str) -> int:
-    """Put a table of ``file_name`` and ``csv_text`` into a folder; returns the number of files."""
-    return writing_files(archive.select("file_name", "csv_text"), landing_dir).count()
+def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """``file_name``, ``path`` and ``csv_text`` of the dropped files and of every published run."""
+    landing = Landing(spark, landing_dir)
+    return landing.texts(landing.listing().drop("arrived_at"))
 
 
 def _stored_name(name: str) -> str:
@@ -95,31 +166,13 @@ def _stored_name(name: str) -> str:
     return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=" &^(),"))
 
 
-def _file_columns() -> list[str]:
-    # Spark reports names in URI form, which adds a layer of encoding to that of _stored_name.
-    name = "_metadata.file_name"
-    for _ in range(2):
-        name = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
-    return [
-        f"{name} as file_name",
-        "xxhash64(_metadata.file_path) as path_id",
-        "make_valid_utf8(string(content)) as csv_text",
-    ]
-
-
-def _read_files(spark: SparkSession, folder_uris: list[str]) -> DataFrame:
-    """The landing files that lie directly in some folders. ``path_id`` tells namesakes apart."""
-    texts = spark.read.load(folder_uris, "binaryFile", pathGlobFilter=_GLOB)
-    files = texts.selectExpr(*_file_columns())
-    # Spark's readers pass over files of no bytes, but a load has to report them.
-    empty = [unquote(name) for uri in folder_uris for name in _empty_files(uri)]
-    if not empty:
-        return files
-    names = spark.createDataFrame(pa.table({"file_name": empty})).coalesce(1)
-    return files.unionByName(names.selectExpr("file_name", "0L as path_id", "'' as csv_text"))
-
-
-def _empty_files(folder_uri: str) -> list[str]:
-    system, path = arrow_location(folder_uri)
-    listing = system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
-    return [f.base_name for f in listing if f.size == 0 and fnmatchcase(f.base_name, _GLOB)]
+def _is_landing_file(stored_name: str) -> bool:
+    return not stored_name.startswith(".") and fnmatchcase(unquote(stored_name), "*_raw_*.csv")
+
+
+def _content(system: arrow_fs.FileSystem, path: str, max_bytes: int) -> bytes | None:
+    try:
+        with system.open_input_file(path) as source:
+            return source.read() if source.size() <= max_bytes else None
+    except (FileNotFoundError, PermissionError):
+        return None

@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from barmill.sources.storage import Folder
 from barmill.sources.versions import Commit, VersionedFolder
 
-# Upserts are kept apart, and applied on reading, until there are this many. They are then merged
-# with each other, or with the whole table once they have reached this share of its size.
-MAX_PENDING_UPSERTS = 12
-MAX_PENDING_SHARE = 0.1
+Validation = Callable[[DataFrame], None]
 
 
 class Table:
-    """A stored table. Writes refuse nulls and over-long texts as the schema declares.
+    """A stored table without partitions, for logs and reports. Writes refuse nulls and over-long texts as declared.
 
     Keyword ``notes`` of a write are committed together with its rows and carried on by
     later commits, which lets a job remember how far it got. A job that derives its
@@ -45,112 +39,74 @@ class Table:
             self._commit(head, {})
         return self
 
-    def adopt(self, parquet_path: str) -> Table:
-        """Start a new table as a copy of existing Parquet data, which is shared but never changed."""
-        self._commit(Commit(), {}, folders=[Folder(self.spark, parquet_path).uri])
-        return self
-
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of one commit, by default the newest. Later writes do not affect them."""
-        commit = commit or self.head()
-        if not commit.upserts:
-            return self.scan(commit.folders)
-        layers, newest = self.layers(commit), len(commit.upserts)
-        older, newer = layers.where(f"layer < {newest}").alias("older"), layers.where("layer > 0").alias("newer")
-        overruled = " and ".join(["older.layer < newer.layer", *(f"older.{k} = newer.{k}" for k in self.key)])
-        kept = older.join(newer, F.expr(overruled), "left_anti").drop("layer")
-        return kept.unionByName(self.scan(commit.upserts[-1:]))
-
-    def layers(self, commit: Commit) -> DataFrame:
-        """All stored rows, overruled ones included. Of a key's rows, those of the highest ``layer`` count.
-
-        This spares the join in :meth:`read` for a caller that sorts by the key anyway.
-        """
-        parts = [commit.folders, *([name] for name in commit.upserts)]
-        return reduce(DataFrame.union, (self.scan(part).withColumn("layer", F.lit(n)) for n, part in enumerate(parts)))
+        return self.scan((commit or self.head()).folders)
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders, with no upsert applied."""
+        """The rows in some of the table's folders."""
         if not folders:
             return self.spark.range(0).selectExpr(*map(_null_column, self.schema)).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self.folder.path, folders))
 
-    def highest_id(self, commit: Commit) -> int:
-        """The greatest ``id`` in a commit, or 0 if there is none."""
-        return self.scan(commit.folders + commit.upserts).agg(F.max("id")).first()[0] or 0
-
     def replace(
         self,
         rows: DataFrame,
         after: Commit | None = None,
+        validate: Validation | None = None,
         partition_by: Sequence[str] = (),
-        validate: Callable[[DataFrame], None] | None = None,
         **notes: Any,
     ) -> None:
         """Swap in new content. ``validate`` sees it as written and may refuse it by raising."""
         after = after or self.head()
-        written = self._write(rows, after, partition_by)
+        written = self.stage(rows, after, partition_by)
         if validate:
             validate(self.scan([written]))
-        self._commit(after, notes, folders=[written], upserts=[])
+        self._commit(after, notes, folders=[written])
 
     def append(self, rows: DataFrame, after: Commit | None = None, **notes: Any) -> None:
-        """Add rows whose keys the table does not have yet."""
+        """Add rows."""
         after = after or self.head()
-        self._commit(after, notes, folders=[*after.folders, self._write(rows, after)])
+        self.append_staged(self.stage(rows, after), after, **notes)
+
+    def stage(self, rows: DataFrame, after: Commit, partition_by: Sequence[str] = ()) -> str:
+        """Write rows to a new folder that no reader sees yet, and return its name."""
+        name = self.folder.new_name(after)
+        self._conformed(rows).write.parquet(self.folder.path(name), partitionBy=list(partition_by) or None)
+        return name
+
+    def append_staged(self, name: str, after: Commit, **notes: Any) -> None:
+        """Add the rows of a staged folder."""
+        self._commit(after, notes, folders=[*after.folders, name])
 
     def upsert(self, rows: DataFrame, after: Commit | None = None, **notes: Any) -> None:
-        """Put ``rows`` in the place of all stored rows that share a key with them."""
-        if not self.key:
-            raise ValueError(f"{self.folder.uri} has no key to upsert by")
+        """Rewrite the table with ``rows``, which are read twice, in place of the stored rows with their keys."""
         after = after or self.head()
-        if not after.folders:
-            self.replace(rows, after, **notes)
-            return
-        upserts = [*after.upserts, self._write(rows, after)]
-        if len(upserts) < MAX_PENDING_UPSERTS:
-            self._commit(after, notes, upserts=upserts)
-        elif self.folder.size(upserts) < MAX_PENDING_SHARE * self.folder.size(after.folders):
-            merged = self._clustered(Commit(folders=upserts[:1], upserts=upserts[1:]))
-            self._commit(after, notes, upserts=[self._write(merged, after)])
-        else:
-            self.replace(self._clustered(Commit(folders=after.folders, upserts=upserts)), after, **notes)
+        kept = self.read(after).join(rows.select(*self.key), self.key, "left_anti")
+        self.replace(kept.unionByName(self._conformed(rows)).hint("rebalance"), after, **notes)
 
     def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the table as one folder, in key order, if writes have left more than ``max_folders``."""
+        """Rewrite the table as one folder, in key order, if appends have left more than ``max_folders``."""
         head = self.head()
-        if len(head.folders) + len(head.upserts) > max_folders:
-            self.replace(self._clustered(head), head)
+        if len(head.folders) > max_folders:
+            rows = self.read(head)
+            self.replace(rows.orderBy(*self.key) if self.key else rows.hint("rebalance"), head)
 
     def as_sql(self) -> str:
         """A query for the table's present rows, to define a catalog view with."""
-        head = self.head()
-        columns = ", ".join(f"`{name}`" for name in self.schema.names)
+        return " union all ".join(self._selects(self.head().folders))
 
-        def select(folder: str) -> str:
+    def _selects(self, folders: Sequence[str]) -> list[str]:
+        selects = [f"select {', '.join(map(_null_column, self.schema))} where false"]
+        for uri in map(self.folder.path, folders):
             # Adopted data may lack a column that allows nulls.
-            present = self.spark.read.parquet(self.folder.path(folder)).columns
+            present = self.spark.read.parquet(uri).columns
             values = (f"`{column.name}`" if column.name in present else _null_column(column) for column in self.schema)
-            return f"select {', '.join(values)} from parquet.`{self.folder.path(folder)}`"
-
-        no_rows = f"select {', '.join(map(_null_column, self.schema))} where false"
-        query = " union all ".join(map(select, head.folders)) or no_rows
-        for newer in map(select, head.upserts):
-            kept = f"select {columns} from ({query}) left anti join ({newer}) using ({', '.join(self.key)})"
-            query = f"{kept} union all {newer}"
-        return query
-
-    def _clustered(self, commit: Commit) -> DataFrame:
-        rows = self.read(commit)
-        if not self.key:
-            return rows.hint("rebalance")
-        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-
-    def _write(self, rows: DataFrame, after: Commit, partition_by: Sequence[str] = ()) -> str:
-        name = self.folder.new_name(after)
-        checked = rows.selectExpr(*map(_checked_column, self.schema))
-        checked.write.parquet(self.folder.path(name), partitionBy=list(partition_by) or None)
-        return name
+            selects.append(f"select {', '.join(values)} from parquet.`{uri}`")
+        return selects
+
+    def _conformed(self, rows: DataFrame, checked: bool = True) -> DataFrame:
+        return rows.selectExpr(*(_typed_column(column, checked) for column in self.schema))
 
     def _commit(self, after: Commit, notes: dict[str, Any], **changes: Any) -> None:
         columns = self.schema.simpleString()
@@ -170,11 +126,11 @@ def _null_column(column: StructField) -> str:
     return f"cast(null as {column.dataType.simpleString()}) as `{column.name}`"
 
 
-def _checked_column(column: StructField) -> str:
+def _typed_column(column: StructField, checked: bool) -> str:
     value = f"cast(`{column.name}` as {column.dataType.simpleString()})"
-    if limit := column.metadata.get("max_length"):
+    if checked and (limit := column.metadata.get("max_length")):
         refusal = f"raise_error('{column.name} is longer than {limit} characters')"
         value = f"if(length({value}) > {limit}, {refusal}, {value})"
-    if not column.nullable:
+    if checked and not column.nullable:
         value = f"coalesce({value}, raise_error('{column.name} must not be null'))"
     return f"{value} as `{column.name}`"

@@ -22,11 +22,10 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One published state: data folders, folders of upserted rows, and the writers' notes."""
+    """One published state: data folders, and the writers' notes."""
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -57,9 +56,7 @@ class VersionedFolder(Folder):
     def superseded(self) -> list[str]:
         """URIs of replaced and abandoned folders, for a retention policy to expire."""
         head = self.head()
-        live = {*head.folders, *head.upserts}
-        return [
-            self.path(name)
-            for name in self.matching("v[0-9]*-*")
-            if name not in live and int(name[1:].partition("-")[0]) <= head.version
-        ]
+        partly_live = {name.partition("/")[0] for name in head.folders} - set(head.folders)
+        written = [name for name in self.matching("v[0-9]*-*") if int(name[1:].partition("-")[0]) <= head.version]
+        parts = [f"{name}/{part}" for name in written if name in partly_live for part in self.matching(f"{name}/*=*")]
+        return [self.path(name) for name in sorted({*written, *parts} - partly_live - set(head.folders))]

@@ -5,22 +5,35 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from barmill.schemas import BAR_KEY, DAILY_MART, MONTH_KEY, MONTHLY_MART, RAW_BARS
+from barmill.sources.bucketed import BucketedTable
 from barmill.sources.table import Table
 
 LOAD_LOG = (
-    "file_name string, status string, reason string, inserted bigint, skipped bigint, "
+    "file_name string, path string, status string, reason string, inserted bigint, skipped bigint, "
     "loaded_at timestamp_ntz"
 )
+RUN_JOURNAL = (
+    "run_date date, ticker string, status string, reason string, extracted bigint, inserted bigint, skipped bigint, "
+    "stored_bars bigint, first_date date, last_date date, last_close decimal(15,4)"
+)
 
 
-def raw_table(spark: SparkSession, path: str) -> Table:
+def raw_table(spark: SparkSession, path: str) -> BucketedTable:
     """The source of truth: one bar per symbol and day, never updated."""
-    return Table(spark, path, RAW_BARS, BAR_KEY)
+    return BucketedTable(spark, path, RAW_BARS, BAR_KEY, "trade_date", unique=True)
 
 
 def load_log(raw: Table) -> Table:
-    """The table beside ``raw`` that records what every load made of every file."""
-    return Table(raw.spark, f"{raw.folder.uri}_load_log", LOAD_LOG)
+    """The table beside ``raw`` that records what every load made of every file.
+
+    A load stages its entry and names it in the commit of its bars. If it stopped right after that, the entry
+    is added here, so the log never disagrees with the table.
+    """
+    log = Table(raw.spark, f"{raw.folder.uri}_load_log", LOAD_LOG)
+    entry, head = raw.head().notes.get("log_entry"), log.head()
+    if entry and entry["after_version"] == head.version:
+        log.append_staged(entry["folder"], head, **entry["notes"])
+    return log
 
 
 class Marts:
@@ -28,8 +41,8 @@ class Marts:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = str(location)
-        self.daily = Table(spark, f"{location}/stock_daily_mart", DAILY_MART, BAR_KEY)
-        self.monthly = Table(spark, f"{location}/stock_monthly_mart", MONTHLY_MART, MONTH_KEY)
+        self.daily = BucketedTable(spark, f"{location}/stock_daily_mart", DAILY_MART, BAR_KEY, "trade_date")
+        self.monthly = BucketedTable(spark, f"{location}/stock_monthly_mart", MONTHLY_MART, MONTH_KEY, "month_start")
 
     def create(self) -> Marts:
         """Create whichever mart is absent."""
@@ -39,15 +52,16 @@ class Marts:
 
 
 class Warehouse:
-    """Both namespaces under one root folder."""
+    """Both namespaces under one root folder, and the ``journal`` of the scheduled runs."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.raw = raw_table(spark, f"{root}/raw/stock_prices_raw")
         self.marts = Marts(spark, f"{root}/mart")
+        self.journal = BucketedTable(spark, f"{root}/raw/run_journal", RUN_JOURNAL, ["ticker", "run_date"], "run_date")
 
     @property
-    def tables(self) -> dict[str, Table]:
+    def tables(self) -> dict[str, BucketedTable]:
         return {
             "raw.stock_prices_raw": self.raw,
             "mart.stock_daily_mart": self.marts.daily,
@@ -60,9 +74,14 @@ class Warehouse:
         self.marts.create()
         return self
 
+    def compact(self) -> None:
+        """Merge the files that loads have piled up. No row changes, and readers keep the version that they opened."""
+        for table in self.tables.values():
+            table.compact()
+
     def register_views(self) -> None:
-        """Let SQL address the tables, as they are now, by names like ``raw.stock_prices_raw``."""
-        for name, table in self.tables.items():
+        """Let SQL address the tables and the two logs, as they are now, by names like ``raw.stock_prices_raw``."""
+        for name, table in {**self.tables, "raw.load_log": load_log(self.raw), "raw.run_journal": self.journal}.items():
             namespace = name.partition(".")[0]
             location = table.folder.uri.rpartition("/")[0].replace("'", r"\'")
             self.spark.sql(f"create schema if not exists {namespace} location '{location}'")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from barmill.functions.dates import clock_slot, slot_start
 from barmill.functions.vendor import CENT_TOLERANCE, is_complete
 from barmill.operators.feed import priced_quotes, with_stored_close
+from barmill.sources.bucketed import BucketedTable
+from barmill.sources.layout import month_number
 from barmill.sources.scratch import pinned
 from barmill.sources.table import Table
 from barmill.streaming.ledger import QUARTER_MINUTES, QuoteLedger
@@ -39,7 +41,7 @@ def keep_feed_health(quotes: DataFrame, path: str, window_quarters: int = 4) ->
                 F.expr("max(last_batch) as last_batch"),
             )
         )
-        health.upsert(windows.where(f"last_batch = {batch_id}"), batch_id=batch_id)
+        health.upsert(pinned(windows.where(f"last_batch = {batch_id}")), batch_id=batch_id)
 
     return run_available(quotes, health, recount)
 
@@ -50,7 +52,7 @@ def keep_fetch_sessions(quotes: DataFrame, path: str, gap_minutes: int = 10) ->
     What a batch adds is first summed per clock slot as long as the gap, within which all
     downloads share a session. The window per ticker thus grows with time but not with traffic.
     """
-    sessions = Table(quotes.sparkSession, path, FETCH_SESSIONS, ["ticker"])
+    sessions = BucketedTable(quotes.sparkSession, path, FETCH_SESSIONS, ["ticker", "last_fetch"], "last_fetch")
     ledger = QuoteLedger(sessions)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
@@ -67,20 +69,28 @@ def keep_fetch_sessions(quotes: DataFrame, path: str, gap_minutes: int = 10) ->
             )
             .drop("slot")
         )
-        known = sessions.read(before).join(added.select("ticker").distinct(), "ticker", "left_semi")
-        sessions.upsert(_join_up(added.unionByName(known), gap_minutes), after=before, batch_id=batch_id)
+        # A session that ended more than the gap before the batch's earliest download is out of its reach.
+        reach = added.selectExpr(month_number(f"min(first_fetch) - interval {gap_minutes} minutes")).first()[0] or 0
+        months = [month for month in sessions.extent(before).months if month >= reach]
+        tickers = added.select("ticker").distinct()
+        known = pinned(sessions.near(added, before, months).join(tickers, "ticker", "left_semi"))
+        joined = pinned(_join_up(added.unionByName(known), gap_minutes))
+        sessions.upsert(joined, after=before, old=known, batch_id=batch_id)
 
     return run_available(quotes, sessions, extend)
 
 
-def keep_restatement_alerts(quotes: DataFrame, bars: DataFrame, path: str, share: float = 0.01) -> Table:
+def keep_restatement_alerts(quotes: DataFrame, raw: BucketedTable, path: str, share: float = 0.01) -> Table:
     """Upsert one alert per download with a close that is more than ``share`` away from the stored one."""
-    alerts = Table(quotes.sparkSession, path, RESTATEMENT_ALERTS, ["ticker", "fetched_at"])
+    download = ["ticker", "fetched_at"]
+    alerts = BucketedTable(quotes.sparkSession, path, RESTATEMENT_ALERTS, download, "fetched_at", bucketed_by=download)
     ledger = QuoteLedger(alerts)
     restated = F.expr(f"abs(close_px - stored_close) > greatest({CENT_TOLERANCE}D, {share}D * abs(stored_close))")
 
     def compare(batch: DataFrame, batch_id: int) -> None:
-        downloads = ledger.record(with_stored_close(priced_quotes(batch), bars), batch_id, mark=restated)
+        priced, stored = priced_quotes(batch), raw.head()
+        bars = raw.near(priced.withColumnRenamed("ticker", "symbol"), stored)
+        downloads = ledger.record(with_stored_close(priced, bars, raw.layout(stored).buckets), batch_id, mark=restated)
         raised = downloads.where(f"marked > 0 and last_batch = {batch_id}").selectExpr(
             "ticker",
             "fetched_at",
@@ -89,7 +99,7 @@ def keep_restatement_alerts(quotes: DataFrame, bars: DataFrame, path: str, share
             "date(first_marked) as first_date",
             "date(last_marked) as last_date",
         )
-        alerts.upsert(raised, batch_id=batch_id)
+        alerts.upsert(pinned(raised), batch_id=batch_id)
 
     return run_available(quotes, alerts, compare)
 

@@ -9,12 +9,17 @@ from barmill.functions.dates import month_start
 from barmill.functions.exact import bigint_sum
 from barmill.functions.vendor import is_complete
 from barmill.operators.feed import QUOTE_KEY, RECENCY, priced_quotes, with_trade_date
-from barmill.operators.joins import within_reach
+from barmill.operators.joins import unstored_days
 from barmill.operators.keys import first_per_key, last_per_key
 from barmill.plans.reporting import log
+from barmill.sources.bucketed import BucketedTable
+from barmill.sources.scratch import pinned
 from barmill.sources.table import Table
+from barmill.streaming.ledger import QuoteLedger
 from barmill.streaming.runner import run_available
 
+STATE_PARTITIONS = "spark.barmill.statePartitions"
+
 _DAY = "trade_date date, close_px double, volume bigint, fetched_at timestamp_ntz, quote_id bigint"
 _DAY_COLUMNS = ["trade_date", "close_px", "volume", *RECENCY]
 
@@ -32,26 +37,30 @@ MONTHLY_STATISTICS = (
 def keep_first_seen(quotes: DataFrame, path: str) -> Table:
     """Append the first complete quote of each ticker and day; a written bar never changes.
 
-    The table's note ``incomplete_quotes`` counts the deliveries that were passed over as incomplete.
+    The table's note ``incomplete_quotes`` counts the quotes that were passed over as incomplete, each once.
     """
-    bars = Table(quotes.sparkSession, path, FIRST_SEEN_BARS, QUOTE_KEY)
+    bars = BucketedTable(quotes.sparkSession, path, FIRST_SEEN_BARS, QUOTE_KEY, "trade_date")
+    passed_over = QuoteLedger(bars)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         before = bars.head()
-        incomplete = before.notes.get("incomplete_quotes", 0) + batch.where(~is_complete()).count()
+        newly_incomplete = passed_over.record(batch.where(~is_complete()), batch_id).agg(F.sum("new_quotes")).first()[0]
+        incomplete = before.notes.get("incomplete_quotes", 0) + (newly_incomplete or 0)
         complete = with_trade_date(batch.where(is_complete())).drop("bar_time")
-        written = within_reach(bars.read(before), complete, "ticker")
-        unseen = first_per_key(complete, QUOTE_KEY, ["quote_id"]).join(written, QUOTE_KEY, "left_anti")
-        bars.append(unseen, after=before, batch_id=batch_id, incomplete_quotes=incomplete)
+        new_days = unstored_days(complete, bars.near(complete, before), "ticker", bars.layout(before).buckets)
+        unseen = first_per_key(complete, QUOTE_KEY, ["quote_id"]).join(new_days.hint("merge"), QUOTE_KEY, "left_semi")
+        bars.append(pinned(unseen), after=before, batch_id=batch_id, incomplete_quotes=incomplete)
         log.info("%d incomplete quotes so far", incomplete)
 
     return run_available(quotes, bars, append_unseen)
 
 
-def keep_price_board(quotes: DataFrame, path: str) -> Table:
+def keep_price_board(quotes: DataFrame, path: str, state_partitions: int | None = None) -> Table:
     """Upsert the newest close of every ticker, ignoring days that lie after their own download.
 
-    The state is one quote per ticker. Taking the greatest is blind to order and to repeats.
+    The state is one quote per ticker. Taking the greatest is blind to order and to repeats. Spark fixes the number
+    of state stores at the first start, so give as many ``state_partitions`` as the largest cluster will need. The
+    default is the setting ``spark.barmill.statePartitions``, or else one per core.
     """
     spark = quotes.sparkSession
     board = Table(spark, path, PRICE_BOARD, ["ticker"])
@@ -59,8 +68,8 @@ def keep_price_board(quotes: DataFrame, path: str) -> Table:
     return run_available(
         last_per_key(credible, ["ticker"], ["trade_date", *RECENCY]),
         board,
-        lambda changed, batch_id: board.upsert(changed, batch_id=batch_id),
-        state_partitions=spark.sparkContext.defaultParallelism,
+        lambda changed, batch_id: board.upsert(pinned(changed), batch_id=batch_id),
+        state_partitions or int(spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism),
     )
 
 
@@ -71,12 +80,13 @@ def keep_monthly_statistics(quotes: DataFrame, path: str) -> Table:
     newer download of a day can take the older one's place without a trace.
     """
     month = ["ticker", "month_start"]
-    months = Table(quotes.sparkSession, path, MONTHLY_STATISTICS, month)
+    months = BucketedTable(quotes.sparkSession, path, MONTHLY_STATISTICS, month, "month_start")
 
     def restate(batch: DataFrame, batch_id: int) -> None:
         before = months.head()
         usable = priced_quotes(batch).where("close_px > 0").select("ticker", *_DAY_COLUMNS)
-        touched = months.read(before).join(usable.select("ticker", month_start()).distinct(), month, "left_semi")
+        keys = pinned(usable.select("ticker", month_start()).distinct())
+        touched = months.near(keys, before).join(keys, month, "left_semi")
         rivals = usable.unionByName(touched.selectExpr("ticker", "inline(days)"))
         statistics = (
             last_per_key(rivals, QUOTE_KEY, RECENCY)
@@ -90,6 +100,6 @@ def keep_monthly_statistics(quotes: DataFrame, path: str) -> Table:
                 F.expr(f"collect_list(struct({', '.join(_DAY_COLUMNS)})) as days"),
             )
         )
-        months.upsert(statistics, after=before, batch_id=batch_id)
+        months.upsert(pinned(statistics), after=before, batch_id=batch_id)
 
     return run_available(quotes, months, restate)

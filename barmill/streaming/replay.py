@@ -1,4 +1,4 @@
-"""Backfilling a streaming job from a table of what arrived in the past."""
+"""Feeding a table to a streaming job, piece by piece."""
 
 from __future__ import annotations
 
@@ -6,39 +6,65 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from barmill.sources.scratch import shared_root
+from barmill.sources.scratch import temporary_dir
 from barmill.sources.storage import Folder
 from barmill.sources.table import Table
 
+Job = Callable[[DataFrame], Table]
+
 # Small row groups let every core take part in reading a small piece.
 _ROW_GROUP_BYTES = 4 * 2**20
 
 
-def replay(archive: DataFrame, order: str, job: Callable[[DataFrame], Table], batches: int = 3) -> Table:
-    """Feed all of ``archive`` to ``job`` as a stream, in ascending ``order``, and return the job's table.
-
-    The rows are cut at quantiles of the order column, which takes no shuffle, and the pieces
-    enter a watched folder one at a time. The job is started afresh for each piece, as a schedule
-    would do, and has only its saved progress to go on.
-    """
-    spark = archive.sparkSession
-    scratch = Folder(spark, shared_root(spark))
-    with scratch.temporary("replay") as name:
-        folder = Folder(spark, scratch.path(name))
-        writer = _in_pieces(archive, order, batches).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(folder.path("held"), partitionBy="piece")
+class Conveyor:
+    """A watched folder of Parquet files that rows are put into, and that keeps all that it has passed on."""
 
+    def __init__(self, folder: Folder, schema: StructType) -> None:
+        self._folder, self._schema = folder, schema
         folder.make("arrived")
-        stream = spark.readStream.schema(archive.schema).parquet(folder.path("arrived"), recursiveFileLookup=True)
-        for number in range(batches):
-            if folder.exists(f"held/piece={number}"):
-                folder.move(f"held/piece={number}", f"arrived/{number}")
-            table = job(stream)
-    return table
-
-
-def _in_pieces(archive: DataFrame, order: str, count: int) -> DataFrame:
-    cuts = archive.agg(F.percentile_approx(order, [(n + 1) / count for n in range(count)], 100)).scalar()
-    piece = " + ".join(["0", *(f"int({order} > cuts[{n}])" for n in range(count - 1))])
-    return archive.withColumn("cuts", cuts).selectExpr(*archive.columns, f"coalesce({piece}, 0) as piece")
+
+    def unsent(self, rows: DataFrame) -> DataFrame:
+        """The rows that have not been put in before."""
+        reader = rows.sparkSession.read.schema(self._schema)
+        sent = reader.parquet(self._folder.path("arrived"), recursiveFileLookup=True)
+        return rows.join(sent, self._schema.names, "left_anti")
+
+    def send(self, rows: DataFrame, order: str, job: Job, batches: int) -> Table:
+        """Feed ``rows`` to ``job`` as a stream, in ascending ``order``, and return the job's table.
+
+        The rows are cut at quantiles of the order column, which takes no shuffle, and the pieces
+        enter the folder one at a time. The job is started afresh for each piece, as a schedule
+        would do, and has only its saved progress to go on.
+        """
+        folder, reader = self._folder, rows.sparkSession.readStream.schema(self._schema)
+        stream = reader.parquet(folder.path("arrived"), recursiveFileLookup=True)
+        with folder.temporary("held") as held:
+            writer = _in_pieces(rows, order, batches).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(folder.path(f"{held}/rows"), partitionBy="piece")
+            for number in range(batches):
+                if folder.exists(f"{held}/rows/piece={number}"):
+                    folder.move(f"{held}/rows/piece={number}", f"arrived/{held}-{number}")
+                table = job(stream)
+        return table
+
+
+def replay(archive: DataFrame, order: str, job: Job, batches: int = 3) -> Table:
+    """Backfill a streaming job from a table of what arrived in the past, and return the job's table."""
+    with temporary_dir(archive.sparkSession, "replay") as scratch:
+        return Conveyor(Folder(archive.sparkSession, scratch), archive.schema).send(archive, order, job, batches)
+
+
+def in_order(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """The rows as ``count`` pieces of about equal size, each before the next by the ``order`` column."""
+    numbered = _in_pieces(rows, order, count)
+    return [numbered.where(f"piece = {number}").drop("piece") for number in range(count)]
+
+
+def _in_pieces(rows: DataFrame, order: str, count: int) -> DataFrame:
+    if count == 1:
+        return rows.withColumn("piece", F.lit(0))
+    quantiles = F.percentile_approx(order, [n / count for n in range(1, count)], 40 * count)
+    cuts = F.lit(rows.agg(quantiles.cast("array<string>")).first()[0]).cast(ArrayType(rows.schema[order].dataType))
+    return rows.withColumn("piece", F.greatest(F.size(F.filter(cuts, lambda cut: cut < F.col(order))), F.lit(0)))

@@ -8,6 +8,7 @@ which also makes a repeated batch harmless.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,24 +16,43 @@ from pyspark.sql import DataFrame
 from barmill.operators.loading import BY_ARRIVAL
 from barmill.plans.load import append_files, report_files
 from barmill.plans.merge import merge_daily
+from barmill.sources.bucketed import BucketedTable
+from barmill.sources.landing import MAX_FILE_BYTES, Landing
+from barmill.sources.storage import Folder
 from barmill.sources.table import Table
+from barmill.sources.warehouse import load_log
+from barmill.streaming.replay import Conveyor
 from barmill.streaming.runner import run_available
 
 
-def ingest_files(files: DataFrame, raw: Table, run_time: datetime) -> Table:
+def ingest_landing(
+    landing_dir: str,
+    raw: BucketedTable,
+    run_time: datetime,
+    files_per_batch: int | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> Table:
     """Append the unseen bars of the files that arrived since the last run; the earliest arrival wins.
 
-    ``files`` is a stream of ``file_name``, ``arrived_at`` and ``csv_text``. What became of each
-    file, with the reason for a rejection, goes to the load log.
+    The files are found and read just as a load does it, so an extract counts only while it is the published
+    attempt of its date. The stream carries their listing, not the files, and Spark therefore remembers a few
+    Parquet files per batch instead of every landing file. A file that is written anew arrives again.
+    Returns the load log, which says what became of each file.
     """
+    landing, history = Landing(raw.spark, landing_dir), load_log(raw.create())
 
-    def load(batch: DataFrame, _: int) -> None:
-        report_files(append_files(batch, raw, run_time, BY_ARRIVAL))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        files = landing.texts(landing.not_withdrawn(batch), max_file_bytes)
+        report_files(append_files(files, raw, run_time, BY_ARRIVAL, batch_id=batch_id))
 
-    return run_available(files, raw, load)
+    listing = landing.listing()
+    arrivals = Conveyor(Folder(raw.spark, history.folder.path("arrivals")), listing.schema)
+    arrived = arrivals.unsent(listing).hint("rebalance")
+    batches = max(math.ceil(arrived.count() / files_per_batch), 1) if files_per_batch else 1
+    return arrivals.send(arrived, "arrived_at", lambda stream: run_available(stream, history, load), batches)
 
 
-def maintain_daily_mart(bars: DataFrame, mart: Table, run_time: datetime) -> Table:
+def maintain_daily_mart(bars: DataFrame, mart: BucketedTable, run_time: datetime) -> Table:
     """Merge a stream of loaded bars into the daily mart, one commit per batch."""
 
     def merge(batch: DataFrame, _: int) -> None:

@@ -36,6 +36,7 @@ def write_tables(folder: Path) -> str:
         "symbol_sectors": _sectors(),
         "stock_splits": _splits(),
         "trading_calendar": _calendar(),
+        "legacy_prices_raw": _legacy_bars(),
     }
     for name, rows in tables.items():
         generator.shuffle(rows)
@@ -87,6 +88,16 @@ def _bars(generator: random.Random) -> list[dict]:
     return rows
 
 
+def _legacy_bars() -> list[dict]:
+    rows = [bar(symbol, "2024-01-02", close) for symbol in ODD_SYMBOLS for close in (0, -1, MAX_PRICE)]
+    rows += [{**bar("NULLS", "2024-01-03", 1), name: None} for name in rows[0]]
+    names = ["", "NULL", "\U0001f402" * 150, "x" * 150 + " ", "x" * 40_000]
+    rows += [bar("NAMES", day, 2, MAX_VOLUME, company_name=name) for day, name in zip(DAYS, names)]
+    # This load time lies in the hour that American clocks skipped that night.
+    sound_at_last = bar("NULLS", "2024-01-03", 4, ingested_at=datetime(2024, 3, 10, 2, 30))
+    return [*rows, bar("T" * 20 + " ", DAYS[0], 3), sound_at_last]
+
+
 def _watchlist() -> list[tuple]:
     odd = zip(ODD_SYMBOLS, cycle(ODD_COMPANIES))
     plain = [(symbol, "Plain Co") for symbol in ("ZQINDEX", "LINK1", "DIRTY", "SILENT", "", "T" * 21, "é" * 120)]

@@ -41,6 +41,7 @@ _COLUMNS = {
     "stock_splits": {"symbol": _TEXT, "ex_date": _DAY, "new_shares": pa.int32(), "old_shares": pa.int32()},
     "trading_calendar": {"session_date": _DAY, "market": _TEXT},
 }
+_COLUMNS["legacy_prices_raw"] = _COLUMNS["stock_prices_raw"]
 
 
 def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
@@ -58,6 +59,11 @@ def bars_frame(spark: SparkSession, *parts: Iterable[dict]) -> DataFrame:
     return frame(spark, "stock_prices_raw", [row for part in parts for row in part])
 
 
+def raw_rows(spark: SparkSession, *parts: Iterable[dict]) -> DataFrame:
+    """Bars with all the columns of the warehouse's raw table."""
+    return bars_frame(spark, *parts).selectExpr("*", "string(null) as source_file")
+
+
 def bar(symbol: str, day: date | str, close: object, volume: int = 100, **changes: object) -> dict:
     """A bar whose other prices lie around the close, so that reading the wrong column shows."""
     close = round(Decimal(str(close)), 4)

@@ -8,14 +8,20 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barmill.cli import main
 from barmill.plans.export import export_series
 from barmill.plans.layout import ClusteredBars
+from barmill.plans.load import run_load
+from barmill.plans.migrate import run_migration
+from barmill.plans.publish import DAILY_TABLE, MONTHLY_TABLE, publish_marts
+from barmill.plans.transform import run_transform
+from barmill.schemas import DAILY_MART
 from barmill.sources.database import SETTINGS_PREFIX, Database
 from barmill.sources.inputs import Inputs
 from tests.comparing import assert_same_rows
-from tests.rows import bars_frame, series
+from tests.rows import RUN_TIME, bar, bars_frame, csv_line, csv_text, raw_rows, series, tuples
 
 
 @pytest.fixture
@@ -63,7 +69,51 @@ def test_a_warehouse_is_migrated_from_a_database_and_published_back(spark, datab
     for command in (["migrate", "--table", "old_bars"], ["transform"], ["publish"]):
         assert main([*command, *root]) == 0
     assert_same_rows(warehouse.raw.read().drop("source_file"), bars)
-    assert_same_rows(database.read("stock_daily_mart", split_by="id"), warehouse.marts.daily.read())
+    assert_same_rows(database.read(DAILY_TABLE, split_by="id").select(*DAILY_MART.names), warehouse.marts.daily.read())
+
+
+def test_migrating_twice_equals_migrating_once_and_later_ids_lie_above(spark, database, warehouse, landing):
+    rows = [bar("AAA", "2024-01-02", 1, volume=None), *(bar("AAA", "2024-01-02", close) for close in (2, 3))]
+    rows += [bar("T" * 21, "2024-01-02", 4), bar("AAA ", "2024-01-02", 5, id=2**40)]
+    database.dump("old_bars", bars_frame(spark, rows))
+    first = run_migration(database, "old_bars", warehouse)
+    assert first.counts == {"migrated": 2, "null_value": 1, "repeated_key": 1, "long_text": 1}
+
+    (landing / "AAA_raw_1.csv").write_text(csv_text(csv_line("AAA", "2024-01-03", 6)))
+    run_load(str(landing), warehouse.raw, RUN_TIME)
+    assert_same_rows(run_migration(database, "old_bars", warehouse).rows, first.rows)
+    assert tuples(warehouse.raw.read(), "close_price", f"id > {2**40}") == [(2, False), (5, False), (6, True)]
+
+
+def test_a_migration_that_misses_rows_stores_no_bar(spark, database, warehouse, monkeypatch):
+    database.dump("old_bars", bars_frame(spark, series("AAA", [1, 2])))
+    monkeypatch.setattr(database, "count", lambda table: 3)
+    with pytest.raises(RuntimeError, match="has 3 rows"):
+        run_migration(database, "old_bars", warehouse)
+    assert warehouse.raw.read().isEmpty()
+
+
+def test_dashboard_tables_keep_their_keys_and_the_rows_that_break_them_are_withheld(spark, database, warehouse):
+    sound = [*series("A", [1], company_name="\U0001f402" * 150), *series("A ", [1])]
+    faulty = [*series("T" * 21, [1]), *series("TWICE", [1]) * 2, *series("HEAVY", [1, 1], volume=2**62)]
+    warehouse.raw.append(raw_rows(spark, sound, faulty), vetted=True)
+    run_transform(warehouse.raw, warehouse.marts, RUN_TIME)
+    publish_marts(warehouse.marts, database)
+    daily, monthly = publish_marts(warehouse.marts, database).values()
+
+    assert (daily.published, monthly.published) == tuple(map(database.count, (DAILY_TABLE, MONTHLY_TABLE))) == (4, 3)
+    why = ["left(symbol, 5)", "reasons"]
+    assert tuples(daily.withheld, *why) == [("TTTTT", ["long_symbol"]), *[("TWICE", ["repeated_key"])] * 2]
+    assert tuples(monthly.withheld, *why) == [("HEAVY", ["volume_overflow"]), ("TTTTT", ["long_symbol"])]
+    days = warehouse.marts.daily.read()
+    for refused in (days.where("symbol = 'TWICE'"), days.where("symbol = 'HEAVY'").withColumn("id", F.lit(1))):
+        with pytest.raises(Exception, match="duplicate key"):
+            database.replace(DAILY_TABLE, refused)
+    assert database.count(DAILY_TABLE) == 4
+    with database._transaction() as statement:
+        indexes = "select count(*) from sys.sysconglomerates where conglomeratename like '%MART_BY_%'"
+        found = statement.executeQuery(indexes)
+        assert found.next() and found.getInt(1) == 4
 
 
 def test_a_table_name_cannot_carry_sql(database, lookalikes):

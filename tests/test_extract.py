@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from barmill.functions.labels import landing_file_name
 from barmill.operators.extract import extract_bars, normalize_columns
 from barmill.plans.extract import run_extract
 from barmill.sources.landing import read_landing
@@ -95,6 +96,36 @@ def test_a_failed_or_empty_download_does_not_stop_the_others(spark, watchlist, l
     }
 
 
+def test_the_later_of_a_days_two_downloaded_bars_wins(spark, watchlist):
+    def made_up_vendor(ticker: str, years: int) -> pd.DataFrame:
+        unfinished, final = [9, 9, 9, 9, 100], [8, 9, 8, 8, 900]
+        names = ["Open", "High", "Low", "Close", "Volume"]
+        return pd.DataFrame([unfinished, final], pd.DatetimeIndex([MONDAY] * 2), names)
+
+    quotes = download_quotes(watchlist, made_up_vendor, years=5, connections=1, pause_seconds=0)
+    assert tuples(extract_bars(quotes, watchlist, MONDAY), "volume") == [(900,)] * 3
+
+
+def test_every_failed_ticker_is_stored_with_the_run(spark, quotes, landing):
+    silent = [f"S{number:02d}" for number in range(50)]
+    watchlist = frame(spark, "watchlist", [(ticker, "Co") for ticker in ("AAA", *silent)])
+    run_extract(quotes, watchlist, str(landing), MONDAY)
+    (manifest,) = landing.glob("runs/2025-03-03/*/manifest")
+    failed = spark.read.parquet(str(manifest)).where("status = 'failed'")
+    assert [ticker for (ticker,) in tuples(failed, "ticker")] == silent
+
+
+def test_a_tickers_file_name_is_the_one_that_is_written(spark, landing):
+    tickers = ["BRK.B", "BRK_B", "L" * 65]
+    watchlist = frame(spark, "watchlist", [(ticker, "Co") for ticker in tickers])
+    rows = [quote(n, ticker, "2025-03-03", 1.0, "2025-03-03") for n, ticker in enumerate(tickers)]
+    quotes = frame(spark, "vendor_quotes", rows)
+    run_extract(quotes, watchlist, str(landing), MONDAY)
+    names = {name for (name,) in watchlist.select(landing_file_name("ticker", MONDAY)).collect()}
+    assert names == {path.name for path in landing.rglob("*.csv")}
+    assert len(names) == 3 and "BRK_B_raw_2025-03-03.csv" in names
+
+
 def test_a_missing_vendor_column_is_named(quotes):
     with pytest.raises(ValueError, match="lack close, volume"):
         normalize_columns(quotes.drop("close_px", "volume"))

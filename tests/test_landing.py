@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from barmill.operators.landing import accepted_bars, faulty_rows, file_verdicts, header_report, vetted_lines, text_rows
 from barmill.plans.landing_care import archive_landing, quarantine
 from barmill.sources.inputs import Inputs
-from barmill.sources.landing import read_landing, restore_files, writing_files
+from barmill.sources.landing import Landing, read_landing
 from tests.comparing import assert_same_rows
 from tests.rows import HEADER, csv_line, csv_text, frame, tuples
 
@@ -68,10 +68,10 @@ def test_a_large_file_is_spread_over_tasks_yet_numbered_and_rejected_as_one(spar
 
 def test_names_and_texts_survive_a_folder(spark, awkward_dir, landing):
     archive = Inputs(spark, awkward_dir).landing_files.drop("arrived_at")
-    assert restore_files(archive, str(landing)) == archive.count() == len(list(landing.iterdir()))
+    assert Landing(spark, str(landing)).drop(archive) == archive.count() == len(list(landing.glob("inbox/*/*")))
     read_back = read_landing(spark, str(landing))
     assert_same_rows(header_report(read_back), header_report(archive))
-    assert_same_rows(text_rows(read_back).drop("path_id"), text_rows(archive))
+    assert_same_rows(text_rows(read_back).drop("path"), text_rows(archive))
 
 
 def test_a_task_that_is_lost_after_writing_its_files_does_no_harm(spark, landing):
@@ -80,9 +80,11 @@ def test_a_task_that_is_lost_after_writing_its_files_does_no_harm(spark, landing
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("simulated loss")
 
-    written = writing_files(files(spark, "one", "two", "three"), str(landing))
-    assert written.mapInArrow(lose_first_attempt, written.schema).count() == 3
-    assert [path.read_text() for path in sorted(landing.iterdir())] == ["one", "two", "three"]
+    def losing(written):
+        return written.mapInArrow(lose_first_attempt, written.schema)
+
+    assert Landing(spark, str(landing)).publish("today", files(spark, "one", "two", "three"), losing).count() == 3
+    assert sorted(path.read_text() for path in landing.glob("runs/today/*/files/*/*")) == ["one", "three", "two"]
 
 
 def test_quarantine_keeps_the_original_cells(spark, tmp_path):

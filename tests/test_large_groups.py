@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from barmill.operators.components import least_connected
 from barmill.operators.correlation import comovement_clusters, peer_correlations
 from barmill.operators.feed import hot_tickers, priced_quotes, with_stored_close
-from barmill.operators.joins import within_reach
-from barmill.operators.numbering import RANGE_NO, fresh_ids, number_rows
+from barmill.operators.joins import unstored_days, within_reach
+from barmill.operators.numbering import RANGE_NO, fresh_ids, number_rows, rows_before
 from barmill.operators.ranking import exact_medians, with_rank
 from barmill.operators.revisions import revision_history
 from barmill.operators.tiles import TILE, into_tiles
@@ -30,6 +30,8 @@ def test_numbering_in_ranges_equals_one_global_window(spark):
     assert numbered.select(RANGE_NO).distinct().count() == 24
     expected = rows.withColumn("id", F.row_number().over(Window.orderBy("name", "n")).cast("bigint"))
     assert_same_rows(numbered.drop(RANGE_NO), expected)
+    firsts = expected.groupBy("name").agg(F.expr("min(id) - 1 as rows_before"))
+    assert_same_rows(rows_before(rows, "name", 3000, rows_per_range=130), firsts)
 
 
 def test_fresh_ids_are_distinct_and_close_above_the_given_one(spark):
@@ -38,19 +40,20 @@ def test_fresh_ids_are_distinct_and_close_above_the_given_one(spark):
     assert tuples(ids, "count(distinct n)", "min(n)", "max(n) < 1060") == [(1000, 51, True)]
 
 
-def test_a_small_batch_narrows_the_stored_bars_and_a_large_one_leaves_them(spark):
+def test_a_batch_narrows_the_stored_bars_and_learns_which_days_are_new(spark):
     stored = bars_frame(spark, series("AAA", range(5)), series("BBB", range(5)))
     batch = bars_frame(spark, [bar("AAA", "2024-01-02", 1), bar("AAA", "2024-01-04", 1), bar("CCC", "2024-01-01", 1)])
-    narrowed = within_reach(stored, batch, "symbol", min_stored_bytes=0)
+    narrowed = within_reach(stored, batch, "symbol", buckets=2)
     assert tuples(narrowed, "symbol", "day(trade_date)") == [("AAA", 2), ("AAA", 3), ("AAA", 4)]
-    assert within_reach(stored, batch, "symbol", min_stored_bytes=0, max_bytes=10) is stored
+    assert tuples(unstored_days(batch.union(batch), stored, "symbol"), "symbol", "day(trade_date)") == [("CCC", 1)]
 
 
-def test_ranks_in_bands_equal_a_window_over_the_group(spark):
+@pytest.mark.parametrize("crowded_rows", [100, 10_000])
+def test_ranks_in_bands_equal_a_window_over_the_group(spark, crowded_rows):
     rows = spark.range(4000).selectExpr("id", "id % 3 as part", "bigint(hash(id) % 300) * (id % 2) * 9973 as score")
     group = Window.partitionBy("part")
     expected = rows.select("id", F.rank().over(group.orderBy(F.desc("score"))), F.count("*").over(group))
-    assert tuples(with_rank(rows, ["part"], "score"), "id", "rank", "group_size") == tuples(expected)
+    assert tuples(with_rank(rows, ["part"], "score", crowded_rows), "id", "rank", "group_size") == tuples(expected)
 
 
 @pytest.mark.parametrize("accuracy", [20, 10_000])
@@ -85,11 +88,15 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 def test_quotes_of_hot_tickers_meet_the_same_stored_closes(spark, sample_dir):
     tables = Inputs(spark, sample_dir)
     priced = priced_quotes(tables.quotes)
-    assert hot_tickers(priced, 2000)[0] == "ZQINDEX"
+    assert ("ZQINDEX",) in tuples(hot_tickers(priced, 2000), "ticker")
     assert_same_rows(with_stored_close(priced, tables.bars, hot_rows=2000), with_stored_close(priced, tables.bars))
 
 
-def test_versions_of_a_polled_ticker_are_stitched_across_minutes(spark):
+def test_any_number_of_tickers_can_be_hot(spark):
+    assert hot_tickers(spark.range(3000).selectExpr("string(id % 1000) as ticker"), 2).count() == 1000
+
+
+def test_versions_of_a_polled_ticker_are_stitched_across_stretches(spark):
     generator, rows, close, volume = random.Random(5), [], 1.0, None
     for quote_id in range(1500):
         if generator.random() < (0.6 if quote_id % 400 < 200 else 0.02):
@@ -98,4 +105,6 @@ def test_versions_of_a_polled_ticker_are_stitched_across_minutes(spark):
         ticker, day = generator.choice(["HOT"] * 9 + ["COLD"]), generator.choice(["2025-03-02"] + ["2025-03-03"] * 5)
         rows += [quote(quote_id, ticker, day, close, fetched, volume=volume)] * generator.choice([1, 1, 3])
     feed = frame(spark, "vendor_quotes", rows)
-    assert_same_rows(revision_history(feed, hot_rows=500), revision_history(feed))
+    at_one_moment = feed.withColumn("fetched_at", F.expr("timestamp_ntz'2025-03-03 10:00:00'"))
+    for quotes in (feed, at_one_moment):
+        assert_same_rows(revision_history(quotes, hot_rows=300), revision_history(quotes))

@@ -7,7 +7,8 @@ from datetime import date
 import pytest
 
 from barmill.plans.extract import run_extract
-from barmill.plans.load import import_bars, run_load
+from barmill.plans.load import run_load
+from barmill.plans.migrate import import_bars
 from barmill.queries.loading import load_landing_to_raw
 from barmill.queries.sql import statements
 from barmill.sources.inputs import Inputs
@@ -49,6 +50,9 @@ def test_the_first_sound_line_wins_and_every_file_is_accounted_for(warehouse, la
         ("null_rows", 0, 0, True),
         ("duplicate_keys", 0, 0, True),
     ]
+    day = date(2024, 1, 2)
+    assert tuples(report.coverage) == [("AAA", "Made Up Co", 1, day, day), ("BBB", "Made Up Co", 1, day, day)]
+    assert tuples(report.sample, "symbol", "trade_date") == [("AAA", day)]
 
 
 def test_loading_again_changes_nothing_and_later_files_only_add(warehouse, landing):
@@ -80,6 +84,31 @@ def test_a_broken_file_does_not_take_down_its_namesake_in_another_folder(spark,
     assert (report.inserted, report.rejected_files) == (1, 1)
 
 
+def test_a_loaded_extract_is_not_read_again_unless_a_rerun_replaces_it(spark, warehouse, landing):
+    def extract(run_date: date, bar_day: str) -> None:
+        quotes = frame(spark, "vendor_quotes", [quote(1, "AAA", bar_day, 2.0, "2025-03-03")])
+        run_extract(quotes, frame(spark, "watchlist", [("AAA", "Alpha")]), str(landing), run_date)
+
+    def load() -> tuple:
+        report = run_load(str(landing), warehouse.raw, RUN_TIME)
+        return tuples(report.files, "file_name", "inserted"), [run.split("/")[1] for run in report.finished_runs]
+
+    extract(date(2025, 3, 3), "2025-03-03")
+    assert load() == ([("AAA_raw_2025-03-03.csv", 1)], [])
+    extract(date(2025, 3, 4), "2025-03-04")
+    assert load() == ([("AAA_raw_2025-03-04.csv", 1)], ["2025-03-03"])
+    extract(date(2025, 3, 3), "2025-02-28")
+    assert load() == ([("AAA_raw_2025-03-03.csv", 1)], ["2025-03-04"])
+
+
+def test_files_are_taken_from_the_inbox_and_from_no_other_subfolder(warehouse, landing):
+    for folder, ticker in (("inbox/one", "AAA"), ("inbox/two", "BBB"), ("archive", "CCC")):
+        (landing / folder).mkdir(parents=True)
+        (landing / folder / "X_raw_1.csv").write_text(csv_text(csv_line(ticker, "2024-01-02", 1)))
+    report = run_load(str(landing), warehouse.raw, RUN_TIME)
+    assert tuples(report.files, "path", "inserted") == [("inbox/one/X_raw_1.csv", 1), ("inbox/two/X_raw_1.csv", 1)]
+
+
 def test_an_import_refuses_repeated_keys_and_a_table_that_has_bars(spark, warehouse):
     one_bar = [bar("AAA", "2024-01-02", 1)]
     with pytest.raises(ValueError, match="repeat a key"):

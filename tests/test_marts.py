@@ -15,8 +15,9 @@ from barmill.plans import transform
 from barmill.plans.merge import merge_corrections, merge_daily, merge_monthly
 from barmill.plans.transform import refresh_daily, run_transform, strict_refresh
 from barmill.schemas import DAILY_COLUMNS, DAILY_METRICS, MONTHLY_COLUMNS
+from barmill.sources.versions import VersionedFolder
 from tests.comparing import assert_same_rows
-from tests.rows import RUN_TIME, bar, bars_frame, frame, quote, series, tuples
+from tests.rows import RUN_TIME, bar, bars_frame, frame, quote, raw_rows, series, tuples
 
 BASIC = [
     *series("AAA", [100, 102, 101, 105, 104, 110, 108, 108, 112.5], date(2024, 1, 29)),
@@ -33,7 +34,7 @@ def as_text(rows, *columns: str) -> list[str]:
 
 
 def add_bars(spark, warehouse, *parts) -> None:
-    warehouse.raw.append(bars_frame(spark, *parts).withColumn("source_file", F.lit(None)))
+    warehouse.raw.append(raw_rows(spark, *parts))
 
 
 def failed(checks) -> dict[str, int]:
@@ -102,6 +103,23 @@ def test_failed_checks_and_renames_are_warned_of_and_stop_nothing(spark, warehou
     assert "null_returns FAILED" in caplog.text and "1 symbol-months occur more than once" in caplog.text
 
 
+def test_every_repeated_symbol_month_is_stored(spark, warehouse):
+    symbols = [f"S{number:02d}" for number in range(50)]
+    names = {"2024-01-02": "Old", "2024-01-03": "New"}
+    add_bars(spark, warehouse, [bar(symbol, day, 1, company_name=names[day]) for symbol in symbols for day in names])
+    run_transform(warehouse.raw, warehouse.marts, RUN_TIME)
+    stored = spark.read.parquet(*VersionedFolder(spark, f"{warehouse.marts.location}/repeated_months").current())
+    assert tuples(stored) == [(symbol, date(2024, 1, 1), 2) for symbol in symbols]
+
+
+def test_bars_of_one_day_follow_their_ids(spark, warehouse):
+    twice = raw_rows(spark, [bar("AAA", "2024-01-02", close) for close in (4, 5, 2)] + [bar("AAA", "2024-02-01", 3)])
+    warehouse.raw.append(twice.orderBy(F.desc("id")), vetted=True)
+    run_transform(warehouse.raw, warehouse.marts, RUN_TIME)
+    assert as_text(warehouse.marts.daily.read(), "int(daily_return_pct)") == ["-", "25", "-60", "50"]
+    assert as_text(warehouse.marts.monthly.read(), "int(month_open_price)", "int(month_close_price)") == ["4 2", "3 3"]
+
+
 def test_each_check_catches_its_own_fault(spark):
     raw = bars_frame(spark, BASIC)
     daily, monthly = with_daily_metrics(raw), monthly_metrics(raw)
@@ -127,8 +145,8 @@ def test_a_failed_refresh_keeps_the_old_mart(spark, warehouse, monkeypatch):
     refresh_daily(warehouse.raw, warehouse.marts, RUN_TIME)
     old = tuples(warehouse.marts.daily.read())
 
-    def with_a_hole(bars, run_time):
-        return daily_mart_rows(bars, run_time).withColumn("volume", F.expr("if(id = 13, null, volume)"))
+    def with_a_hole(*arguments):
+        return daily_mart_rows(*arguments).withColumn("volume", F.expr("if(id = 13, null, volume)"))
 
     monkeypatch.setattr(transform, "daily_mart_rows", with_a_hole)
     with pytest.raises(Exception, match="volume must not be null"):
@@ -174,6 +192,16 @@ def test_merging_into_the_daily_mart_equals_a_refresh(warehouse, split_history):
     assert merge_daily(mart, new, RUN_TIME).isEmpty() and mart.head().version == version
 
 
+def test_a_symbol_that_was_halted_for_years_finds_its_run_up(spark, warehouse):
+    halted, busy = series("HALTED", range(1, 41), date(2019, 1, 1)), series("BUSY", range(1, 200))
+    bars = bars_frame(spark, halted, busy, [bar("HALTED", busy[-1]["trade_date"], 7)])
+    is_new = f"trade_date = '{busy[-1]['trade_date']}'"
+    mart = warehouse.marts.daily
+    mart.replace(daily_mart_rows(bars.where(f"not {is_new}"), RUN_TIME))
+    merge_daily(mart, bars.where(is_new), RUN_TIME)
+    assert_same_rows(mart.read().select(*DAILY_COLUMNS), with_daily_metrics(bars).select(*DAILY_COLUMNS))
+
+
 def test_merging_into_the_monthly_mart_equals_a_refresh(warehouse, split_history):
     bars, old, new = split_history
     mart = warehouse.marts.monthly

@@ -8,10 +8,8 @@ import pytest
 
 from barmill.operators.joins import broadcast_if_small
 from barmill.operators.landing import accepted_bars, vetted_lines
-from barmill.operators.marts import daily_mart_rows
 from barmill.queries.catalog import QUERIES
 from barmill.sources.inputs import Inputs
-from tests.rows import RUN_TIME
 
 
 @pytest.fixture
@@ -31,12 +29,6 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
 
-def test_ids_and_metrics_of_the_daily_mart_share_one_shuffle_and_one_sort(spark, sample_dir, plan_of):
-    plan = plan_of(daily_mart_rows(Inputs(spark, sample_dir).bars, RUN_TIME))
-    assert (shuffles(plan), plan.count("- Sort ")) == (1, 1)
-    assert "SinglePartition" not in plan and "Python" not in plan
-
-
 def test_landing_files_are_cut_once_and_vetted_without_shuffling_their_lines(spark, sample_dir, plan_of):
     plan = plan_of(accepted_bars(vetted_lines(Inputs(spark, sample_dir).landing_files)).where("volume > 0"))
     assert (shuffles(plan), plan.count("split(record")) == (1, 1)

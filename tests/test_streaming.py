@@ -10,17 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from barmill.plans.extract import run_extract
+from barmill.plans.load import run_load
+from barmill.queries.settings import scratch_warehouse
 from barmill.queries.sql import statements
 from barmill.schemas import INPUT_TABLES
 from barmill.sources.inputs import Inputs
-from barmill.sources.landing import stream_landing
 from barmill.sources.versions import VersionedFolder
-from barmill.sources.warehouse import Marts, load_log
+from barmill.sources.warehouse import Marts, load_log, raw_table
 from barmill.streaming import monitors, quotes
+from barmill.streaming import warehouse as warehouse_streams
 from barmill.streaming.replay import replay
-from barmill.streaming.warehouse import ingest_files, maintain_daily_mart
+from barmill.streaming.warehouse import ingest_landing, maintain_daily_mart
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import RUN_TIME, arrow_table, csv_line, csv_text, quote, tuples
+from tests.rows import RUN_TIME, arrow_table, csv_line, csv_text, frame, quote, tuples
 
 
 @pytest.fixture
@@ -30,7 +33,7 @@ def crashing(monkeypatch):
 
     def publish_and_die(folder, after, **changes):
         publish(folder, after, **changes)
-        if changes.keys() & {"folders", "upserts"}:
+        if "folders" in changes:
             raise RuntimeError("simulated crash")
 
     monkeypatch.setattr(VersionedFolder, "publish", publish_and_die)
@@ -61,13 +64,13 @@ def crashing(monkeypatch):
     ],
 )
 def test_neither_arrival_order_nor_crashes_change_the_result(spark, awkward_dir, tmp_path, crashing, name):
-    tables, path = Inputs(spark, awkward_dir), str(tmp_path)
+    tables, raw, path = Inputs(spark, awkward_dir), scratch_warehouse(spark, awkward_dir).raw, str(tmp_path)
     job = {
         "stream_latest_quote": partial(quotes.keep_price_board, path=path),
         "stream_monthly_summary": partial(quotes.keep_monthly_statistics, path=path),
         "stream_feed_health": partial(monitors.keep_feed_health, path=path),
         "stream_fetch_sessions": partial(monitors.keep_fetch_sessions, path=path),
-        "stream_restatement_alerts": partial(monitors.keep_restatement_alerts, bars=tables.bars, path=path),
+        "stream_restatement_alerts": partial(monitors.keep_restatement_alerts, raw=raw, path=path),
         "stream_daily_mart": partial(maintain_daily_mart, mart=Marts(spark, path).daily, run_time=RUN_TIME),
     }[name]
     # Copies of a quote, and the parts of a download, end up in different batches.
@@ -81,11 +84,12 @@ def test_a_written_bar_stays_and_incomplete_quotes_are_counted_once(spark, tmp_p
     batches = [
         [quote(1, "AAA", "2025-03-03", None, "2025-03-03"), quote(2, "AAA", "2025-03-04", 2.0, "2025-03-04")],
         [
+            quote(1, "AAA", "2025-03-03", None, "2025-03-03"),
             quote(2, "AAA", "2025-03-04", 2.0, "2025-03-04"),
             quote(3, "AAA", "2025-03-04", 3.0, "2025-03-05"),
             quote(4, "AAA", "2025-03-03", 4.0, "2025-03-05"),
             quote(5, "AAA", "2001-01-02", 5.0, "2001-01-02"),
-            quote(6, None, "2025-03-03", 6.0, "2025-03-05"),
+            *[quote(6, None, "2025-03-03", 6.0, "2025-03-05")] * 2,
         ],
     ]
     stream = spark.readStream.schema(INPUT_TABLES["vendor_quotes"]).parquet(str(landing))
@@ -96,13 +100,13 @@ def test_a_written_bar_stays_and_incomplete_quotes_are_counted_once(spark, tmp_p
     assert bars.head().notes["incomplete_quotes"] == 2
 
 
-def test_a_watched_folder_is_loaded_in_order_of_arrival_and_no_file_twice(spark, warehouse, landing):
+def test_a_watched_folder_is_loaded_in_order_of_arrival_and_no_file_twice(warehouse, landing):
     def arrive(name: str, day: int, *lines: str) -> None:
         (landing / name).write_text(csv_text(*lines))
         os.utime(landing / name, (day * 86400, day * 86400))
 
     def ingest() -> list[tuple]:
-        ingest_files(stream_landing(spark, str(landing), files_per_batch=2), warehouse.raw, RUN_TIME)
+        ingest_landing(str(landing), warehouse.raw, RUN_TIME, files_per_batch=2)
         return tuples(warehouse.raw.read(), "day(trade_date)", "source_file")
 
     arrive("Z_raw_1.csv", 20001, csv_line("AAA", "2024-01-01", 1))
@@ -121,13 +125,72 @@ def test_a_watched_folder_is_loaded_in_order_of_arrival_and_no_file_twice(spark,
     assert warehouse.raw.read().select("id").distinct().count() == 3
 
 
-def test_a_batch_of_files_that_is_replayed_inserts_nothing(spark, warehouse, landing, crashing, monkeypatch):
+def test_a_replayed_batch_of_files_inserts_nothing_and_is_logged_once(warehouse, landing, crashing, monkeypatch):
     (landing / "A_raw_1.csv").write_text(csv_text(csv_line("AAA", "2024-01-01", 1)))
     with pytest.raises(StreamingQueryException, match="simulated crash"):
-        ingest_files(stream_landing(spark, str(landing)), warehouse.raw, RUN_TIME)
+        ingest_landing(str(landing), warehouse.raw, RUN_TIME)
     after_crash = warehouse.raw.head()
 
     monkeypatch.undo()
-    ingest_files(stream_landing(spark, str(landing)), warehouse.raw, RUN_TIME)
+    ingest_landing(str(landing), warehouse.raw, RUN_TIME)
     assert (warehouse.raw.head(), warehouse.raw.read().count()) == (after_crash, 1)
-    assert tuples(load_log(warehouse.raw).read(), "inserted", "skipped") == [(0, 1)]
+    assert tuples(load_log(warehouse.raw).read(), "inserted", "skipped") == [(1, 0)]
+
+
+@pytest.fixture
+def extract(spark, landing):
+    """Lands one bar with the given close, always for the same run date."""
+
+    def run(close: float) -> None:
+        feed = frame(spark, "vendor_quotes", [quote(1, "AAA", "2025-03-28", close, "2025-03-31")])
+        run_extract(feed, frame(spark, "watchlist", [("AAA", "Alpha")]), str(landing), RUN_TIME.date())
+
+    return run
+
+
+def fail(*_, **__) -> None:
+    raise RuntimeError("simulated crash")
+
+
+def test_ingest_and_load_agree_and_take_only_the_published_attempt(spark, extract, landing, tmp_path, monkeypatch):
+    extract(10.0)
+    extract(20.0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(VersionedFolder, "publish", fail)
+        extract(30.0)
+    (landing / "EMPTY_raw_1.csv").touch()
+    (landing / "HUGE_raw_1.csv").write_text(csv_text(*[csv_line("HUGE", "2024-01-02", 1)] * 50))
+
+    for job in (ingest_landing, run_load):
+        raw = raw_table(spark, str(tmp_path / job.__name__))
+        job(str(landing), raw, RUN_TIME, max_file_bytes=1000)
+        assert tuples(raw.read(), "symbol", "close_price") == [("AAA", 20)]
+        assert tuples(load_log(raw).read(), "file_name", "reason", "inserted") == [
+            ("AAA_raw_2025-03-31.csv", None, 1),
+            ("EMPTY_raw_1.csv", "empty file", 0),
+            ("HUGE_raw_1.csv", "too large or unreadable", 0),
+        ]
+
+
+def test_an_attempt_that_is_replaced_while_the_stream_is_down_is_not_loaded(extract, warehouse, landing, monkeypatch):
+    extract(10.0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(warehouse_streams, "append_files", fail)
+        ingest_landing(str(landing), warehouse.raw, RUN_TIME)
+    extract(20.0)
+    ingest_landing(str(landing), warehouse.raw, RUN_TIME)
+    assert tuples(warehouse.raw.read(), "close_price") == [(20,)]
+
+
+def test_a_repaired_file_arrives_again(warehouse, landing):
+    for close in ("bad", 5):
+        (landing / "A_raw_1.csv").write_text(csv_text(csv_line("AAA", "2024-01-01", close)))
+        history = ingest_landing(str(landing), warehouse.raw, RUN_TIME)
+    assert tuples(history.read(), "status", "inserted") == [("loaded", 1), ("rejected", 0)]
+
+
+def test_the_number_of_state_stores_is_a_setting(spark, awkward_dir, tmp_path, set_setting):
+    set_setting(quotes.STATE_PARTITIONS, "3")
+    job = partial(quotes.keep_price_board, path=str(tmp_path))
+    replay(Inputs(spark, awkward_dir).quotes, "quote_id", job, batches=1)
+    assert sorted(path.name for path in tmp_path.glob("_progress/state/0/[0-9]*")) == ["0", "1", "2"]

@@ -5,31 +5,40 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
+from barmill.sources.bucketed import BucketedTable
 from barmill.sources.scratch import CHECKPOINT_SETTING, scratch_dir
-from barmill.sources.table import MAX_PENDING_UPSERTS, Table
+from barmill.sources.table import Table
 from barmill.sources.versions import ConcurrentWriteError
-from tests.rows import bar, bars_frame, tuples
+from tests.rows import bar, raw_rows, tuples
 
-SCHEMA = "name string, amount int"
+SCHEMA = "name string, amount int, day date"
 
 
-@pytest.fixture
-def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "a table"), SCHEMA, ["name"])
+@pytest.fixture(params=["plain", "bucketed"])
+def table(request, spark, tmp_path) -> Table:
+    definition = spark, str(tmp_path / "a table's folder"), SCHEMA, ["name", "day"]
+    return Table(*definition) if request.param == "plain" else BucketedTable(*definition, dated_by="day")
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.sql(f"select * from values {', '.join(map(str, values))} as t(name, amount)")
+    def listed(*values: tuple):
+        named = spark.sql(f"select * from values {', '.join(map(str, values))} as t(name, amount)")
+        return named.selectExpr("*", "date'2024-01-02' as day")
+
+    return listed
+
+
+def amounts(stored) -> list[tuple]:
+    return tuples(stored, "name", "amount")
 
 
 def test_a_new_table_is_typed_and_empty_and_creating_it_again_keeps_its_rows(table, rows):
-    assert table.create().read().dtypes == [("name", "string"), ("amount", "int")]
+    assert table.create().read().dtypes == [("name", "string"), ("amount", "int"), ("day", "date")]
     assert table.read().isEmpty()
     table.append(rows(("a", 1)))
-    assert tuples(table.create().read()) == [("a", 1)]
+    assert amounts(table.create().read()) == [("a", 1)]
 
 
 def test_a_reader_keeps_the_version_that_it_opened(table, rows):
@@ -37,8 +46,8 @@ def test_a_reader_keeps_the_version_that_it_opened(table, rows):
     opened = table.read()
     table.append(rows(("b", 2)))
     table.replace(rows(("c", 3)))
-    assert tuples(opened) == [("a", 1)]
-    assert tuples(table.read()) == [("c", 3)]
+    assert amounts(opened) == [("a", 1)]
+    assert amounts(table.read()) == [("c", 3)]
     assert len(table.folder.superseded()) == 2
 
 
@@ -47,8 +56,8 @@ def test_a_write_that_fails_in_one_task_changes_nothing(spark, table, rows, writ
     table.replace(rows(("a", 1)))
     doomed = spark.range(0, 8, 1, 4).selectExpr("string(id) as name", "if(id = 7, raise_error('lost'), id) as amount")
     with pytest.raises(Exception, match="lost"):
-        getattr(table, write)(doomed)
-    assert tuples(table.read()) == [("a", 1)]
+        getattr(table, write)(doomed.selectExpr("*", "date'2024-01-02' as day"))
+    assert amounts(table.read()) == [("a", 1)]
 
 
 def test_content_that_validation_refuses_is_not_published(table, rows):
@@ -58,7 +67,7 @@ def test_content_that_validation_refuses_is_not_published(table, rows):
     table.replace(rows(("a", 1)))
     with pytest.raises(ValueError, match="2 rows"):
         table.replace(rows(("b", 2), ("c", 3)), validate=refuse)
-    assert tuples(table.read()) == [("a", 1)]
+    assert amounts(table.read()) == [("a", 1)]
 
 
 def test_the_slower_of_two_writers_fails(table, rows):
@@ -66,7 +75,7 @@ def test_the_slower_of_two_writers_fails(table, rows):
     table.append(rows(("a", 1)), after=seen_by_both)
     with pytest.raises(ConcurrentWriteError):
         table.append(rows(("a", 2)), after=seen_by_both)
-    assert tuples(table.read()) == [("a", 1)]
+    assert amounts(table.read()) == [("a", 1)]
 
 
 def test_an_upsert_replaces_all_rows_of_a_key_also_in_sql(spark, table, rows):
@@ -74,27 +83,28 @@ def test_an_upsert_replaces_all_rows_of_a_key_also_in_sql(spark, table, rows):
     table.upsert(rows(("a", 5), ("b", 6), ("b", 7)))
     table.upsert(rows(("b", 8), ("d", 9)))
     expected = [("a", 5), ("b", 8), ("c", 4), ("d", 9)]
-    assert tuples(table.read()) == tuples(spark.sql(table.as_sql())) == expected
-    table.compact()
-    assert (len(table.head().folders), table.head().upserts, tuples(table.read())) == (1, [], expected)
+    assert amounts(table.read()) == amounts(spark.sql(table.as_sql())) == expected
+    assert len(table.head().folders) == 1
 
 
-@pytest.mark.parametrize(("stored", "left_pending"), [(5, 0), (50_000, 1)])
-def test_pending_upserts_are_merged_and_a_large_table_is_not_rewritten(spark, table, rows, stored, left_pending):
-    table.replace(spark.range(stored).selectExpr("md5(string(id)) as name", "-1 as amount"), origin="test")
-    for amount in range(MAX_PENDING_UPSERTS):
-        table.upsert(rows((amount % 2, amount)).withColumn("name", F.expr("md5(string(name))")))
-    assert (len(table.head().upserts), table.head().notes["origin"]) == (left_pending, "test")
-    last = MAX_PENDING_UPSERTS - 1
-    assert tuples(table.read().groupBy("amount").count()) == [(-1, stored - 2), (last - 1, 1), (last, 1)]
+def test_compacting_changes_neither_rows_nor_notes(table, rows):
+    for amount in range(3):
+        table.append(rows((f"n{amount}", amount)), origin="test")
+    table.compact(max_folders=3)
+    assert len(table.head().folders) == 3
+    table.compact()
+    assert (len(table.head().folders), table.head().notes["origin"]) == (1, "test")
+    assert amounts(table.read()) == [("n0", 0), ("n1", 1), ("n2", 2)]
 
 
-def test_adopted_data_is_never_changed(table, rows, tmp_path):
+def test_adopted_data_is_never_changed(spark, rows, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "table"), SCHEMA, ["name", "day"], "day")
     rows(("a", 1)).write.parquet(str(tmp_path / "original"))
     before = {path: path.read_bytes() for path in (tmp_path / "original").iterdir()}
     table.adopt(str(tmp_path / "original")).append(rows(("b", 2)))
+    assert amounts(table.read()) == amounts(spark.sql(table.as_sql())) == [("a", 1), ("b", 2)]
     table.compact()
-    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+    assert amounts(table.read()) == [("a", 1), ("b", 2)]
     assert {path: path.read_bytes() for path in (tmp_path / "original").iterdir()} == before
     assert not any("original" in uri for uri in table.folder.superseded())
 
@@ -105,17 +115,32 @@ def test_a_table_refuses_another_schema(spark, table):
         Table(spark, table.folder.uri, "id bigint").append(spark.range(1))
 
 
+@pytest.mark.parametrize("write", ["append", "replace", "adopt"])
 @pytest.mark.parametrize(
     ("change", "refusal"),
-    [({"close_price": None}, "close_price must not be null"), ({"company_name": "x" * 151}, "longer than 150")],
+    [
+        ({"close_price": None}, "close_price must not be null"),
+        ({"company_name": "x" * 151}, "longer than 150"),
+        ({"symbol": "BBB"}, "repeat a key"),
+    ],
 )
-def test_the_raw_table_enforces_its_constraints(spark, warehouse, change, refusal):
-    faulty = bars_frame(spark, [bar("AAA", "2024-01-02", 1, **change)]).selectExpr("*", "null as source_file")
+def test_the_raw_table_enforces_its_constraints(spark, warehouse, tmp_path, write, change, refusal):
+    faulty = raw_rows(spark, [{**bar("AAA", "2024-01-02", 1), **change}, bar("BBB", "2024-01-02", 1)])
+    if write == "adopt":
+        faulty.write.parquet(faulty := str(tmp_path / "faulty"))
     with pytest.raises(Exception, match=refusal):
-        warehouse.raw.append(faulty)
+        getattr(warehouse.raw, write)(faulty)
     assert warehouse.raw.read().isEmpty()
 
 
+def test_the_raw_table_refuses_a_key_that_it_holds(spark, warehouse):
+    warehouse.raw.append(raw_rows(spark, [bar("AAA", "2024-01-02", 1)]))
+    warehouse.raw.append(raw_rows(spark, [bar("AAA ", "2024-01-02", 2)]))
+    with pytest.raises(ValueError, match="repeat a key"):
+        warehouse.raw.append(raw_rows(spark, [bar("AAA", "2024-01-03", 3), bar("AAA", "2024-01-02", 4)]))
+    assert warehouse.raw.read().count() == 2
+
+
 def test_a_cluster_must_name_its_scratch_folder():
     def cluster(settings: dict[str, str]) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -15,7 +15,7 @@ from barmill.queries.sql import statements
 from barmill.schemas import DAILY_COLUMNS
 from barmill.sources.inputs import Inputs
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import RUN_TIME, csv_line, csv_text, frame, quote, tuples
+from tests.rows import RUN_TIME, bar, csv_line, csv_text, frame, quote, raw_rows, tuples
 
 
 def test_restarts_end_with_the_tables_of_an_unbroken_run(warehouse, landing):
@@ -59,6 +59,29 @@ def test_a_stage_is_retried_once_and_later_stages_wait_for_it(spark, warehouse,
     assert (steps, warehouse.marts.daily.head().version) == ([FILES_LOADED] * 2, 0)
 
 
+def test_a_restarted_run_leaves_the_journal_of_an_unbroken_one(spark, warehouse, landing):
+    warehouse.raw.append(raw_rows(spark, [bar("AAA", "2025-03-26", 1), bar("GONE", "2024-01-02", 9)]))
+    closes = {"AAA": [1.5, 2.0, 3.0], "BAD": [4.0, None], "ZZZ": [5.0]}
+    days = [(ticker, f"2025-03-2{6 + n}", close) for ticker, own in closes.items() for n, close in enumerate(own)]
+    quotes = frame(spark, "vendor_quotes", [quote(n, *day, "2025-03-31") for n, day in enumerate(days)])
+    watchlist = frame(spark, "watchlist", [(ticker, "Co") for ticker in (*closes, "GONE")])
+    stops = stop_once_after(FILES_LOADED)
+    job = WeekdayRun(warehouse, str(landing), RUN_TIME, load_commits=2, retry=Retry(times=0), on_progress=stops)
+
+    with pytest.raises(PlannedStop):
+        job.take_in(quotes, watchlist)
+    assert (warehouse.raw.read().count(), warehouse.journal.read().count()) == (4, 0)
+    for _ in range(2):
+        job.take_in(quotes, watchlist)
+        columns = ["ticker", "status", "reason", "extracted", "inserted", "skipped", "stored_bars", "last_close"]
+        assert tuples(warehouse.journal.read(), *columns) == [
+            ("AAA", "loaded", None, 3, 2, 1, 3, 3),
+            ("BAD", "rejected", "row 2: open, high, low, close", 2, 0, 0, 0, None),
+            ("GONE", "failed", None, 0, 0, 0, 1, 9),
+            ("ZZZ", "loaded", None, 1, 1, 0, 1, 5),
+        ]
+
+
 def test_commands_run_rerun_and_query_a_warehouse(spark, awkward_dir, warehouse, landing, tmp_path, capsys):
     inputs, root = Inputs(spark, awkward_dir), str(tmp_path / "warehouse")
     warehouse.raw.adopt(inputs.path("stock_prices_raw"))
@@ -89,7 +112,8 @@ def test_single_commands_take_bars_from_the_feed_to_an_export(spark, awkward_dir
         main(["ingest", *folder, *root])
     main(["load", *folder, *root])
     main(["compact", *root])
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    expirable = [uri.split("/")[-2] for uri in capsys.readouterr().out.splitlines()]
+    assert expirable == ["stock_prices_raw"] * 2 + ["stock_prices_raw_load_log"] * 3
 
     main(["export", *root, "--to", str(export)])
     (exported,) = export.rglob("*.csv")
