@@ -30,7 +30,7 @@ NEIGHBOURS = 9
 _BACKGROUND = 0
 _BACKGROUND_IDF = 0.02
 # A word also counts as its first so many bytes, which its other forms share.
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 6)
 # The chi-squared statistic that one degree of freedom exceeds with a chance of 0.001.
 _SIGNIFICANT = 10.83
 # Keeps the vote of an example at distance 0 finite.
