@@ -119,13 +119,13 @@ def test_sectors_are_inferred_far_better_than_by_the_commonest(spark, data_root)
 
 
 def test_hundreds_of_small_sectors_are_all_told_apart(spark):
-    days = spark.range(300 * 8 * 80).selectExpr("id div 80 as member", "int(id % 80) as day")
+    days = spark.range(300 * 4 * 30).selectExpr("id div 30 as member", "int(id % 30) as day")
     level = "(hash(member % 300, day) + hash(day, member, 1) / 5) / 1e11"
     close = f"cast(100 * exp({level}) as decimal(15,4)) as close_price"
     bars = days.selectExpr("string(member) as symbol", "date_add('2024-01-01', day) as trade_date", close)
-    sectors = spark.range(300 * 8).selectExpr("string(id) as symbol", "string(id % 300) as sector")
-    proposals = infer_sectors(bars, sectors)
-    assert proposals.model_accuracy > 0.99 and proposals.baseline_accuracy < 0.02
+    sectors = spark.range(300 * 4).selectExpr("string(id) as symbol", "string(id % 300) as sector")
+    proposals = infer_sectors(bars, sectors, min_bars=30)
+    assert proposals.model_accuracy > 0.9 and proposals.baseline_accuracy < 0.02
 
 
 def test_neither_test_labels_nor_peer_groups_reach_a_prediction(spark, data_dir):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barmill.plans.extract import run_extract
 from barmill.plans.load import run_load
-from barmill.queries.settings import scratch_warehouse
+from barmill.queries.settings import live_warehouse
 from barmill.queries.sql import statements
 from barmill.schemas import INPUT_TABLES
 from barmill.sources.inputs import Inputs
@@ -26,6 +26,11 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.rows import RUN_TIME, arrow_table, csv_line, csv_text, frame, quote, tuples
 
 
+@pytest.fixture(scope="module")
+def raw(spark, awkward_dir):
+    return live_warehouse(spark, awkward_dir).raw
+
+
 @pytest.fixture
 def crashing(monkeypatch):
     """Makes a job die right after each commit of rows, before Spark records the batch, and restarts it."""
@@ -63,8 +68,8 @@ def crashing(monkeypatch):
         "stream_daily_mart",
     ],
 )
-def test_neither_arrival_order_nor_crashes_change_the_result(spark, awkward_dir, tmp_path, crashing, name):
-    tables, raw, path = Inputs(spark, awkward_dir), scratch_warehouse(spark, awkward_dir).raw, str(tmp_path)
+def test_neither_arrival_order_nor_crashes_change_the_result(spark, awkward_dir, raw, tmp_path, crashing, name):
+    tables, path = Inputs(spark, awkward_dir), str(tmp_path)
     job = {
         "stream_latest_quote": partial(quotes.keep_price_board, path=path),
         "stream_monthly_summary": partial(quotes.keep_monthly_statistics, path=path),
