@@ -7,35 +7,32 @@ After Quickjoin (Jacox and Samet, 2008) and ClusterJoin (Das Sarma, He and Chaud
 2. A region that fits a task is joined there (:mod:`barmill.llm.region_join`).
 3. A larger one is cut again by pivots of its own, for as long as that makes it clearly smaller.
 4. What no pivot can cut is a dense ball of near copies. It is joined in tiles. For groups, the members
-   within the radius of its centre are tied to that centre and need not be compared with each other.
+   that reach its centre within their own block are tied to that centre and need not meet each other.
 
 No link is lost at any step. A text without words has an empty set and links with nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.corpus import one_per_id, texts, without
-from barmill.llm.region_join import links_within
+from barmill.llm.region_join import links_around, links_within
 from barmill.llm.shingles import Similarity
 from barmill.llm.voronoi import HOT_HOLDERS, into_regions, measure
 from barmill.operators.components import least_connected
-from barmill.operators.joins import broadcast_if_small
-from barmill.sources.scratch import pinned
+from barmill.operators.joins import broadcast_if_small, pinned_compactly
 
-_BYTES_PER_WORD = 5
 _CLEARLY_SMALLER = 0.75
 
 
 class Limits(NamedTuple):
     """How much a task takes on: at most two blocks. These change the plan, and never the result."""
 
-    block_documents: int = 1024
+    block_documents: int = 128
     block_shingles: int = 2**20
     hot_holders: int = HOT_HOLDERS
 
@@ -50,14 +47,18 @@ class SimilarPairs(NamedTuple):
     pairs: DataFrame
 
 
-def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity(), limits: Limits = Limits()) -> SimilarPairs:
+def similar_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), limits: Limits = Limits()
+) -> SimilarPairs:
     """All links between different sets. Their number is quadratic in the size of a group of near copies."""
     classes, links = _join(texts(documents), similarity, limits, all_pairs=True)
     return SimilarPairs(classes, links.drop("region").distinct())
 
 
-def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(), limits: Limits = Limits()) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``class_id`` of each document."""
+def similarity_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), limits: Limits = Limits()
+) -> DataFrame:
+    """Each ``doc_id`` with ``n_shingles``, ``component_id`` (the least id that links lead to) and ``class_id``."""
     classes, links = _join(texts(documents), similarity, limits, all_pairs=False)
     least = broadcast_if_small(least_connected(links.select("doc_id", "other_id")).toDF("class_id", "least"))
     return classes.join(least, "class_id", "left").selectExpr(
@@ -73,63 +74,78 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _join(documents: DataFrame, similarity: Similarity, limits: Limits, all_pairs: bool) -> tuple[DataFrame, DataFrame]:
     if not 0 < similarity.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     everyone = documents.selectExpr("doc_id as member", "0L as region", "text")
-    measured = pinned(_measure(everyone, text_bytes // _BYTES_PER_WORD, similarity, limits))
-
-    copies = measured.where("size > 0").groupBy("digest").agg(F.min("member").alias("first"), F.count("*").alias("copies"))
+    measured = pinned_compactly(_measure(everyone, similarity, limits))
+    copies = measured.where("size > 0").groupBy("digest").agg(F.expr("min(member) first"), F.expr("count(*) copies"))
     classed = measured.join(broadcast_if_small(copies.where("copies > 1")), "digest", "left").selectExpr(
         "*", "member as doc_id", "coalesce(first, member) as class_id"
     )
     root = classed.where("doc_id = class_id").selectExpr("*", "0L region", "double(null) region_load", "0L visits")
-    members = _final_regions(into_regions(root, similarity), documents, similarity, limits)
-    links = _links(members, documents, similarity, all_pairs)
+    members = _live_regions(into_regions(root, similarity), similarity, limits)
+
+    # Most documents are in no region. The texts of the others are set apart, so the corpus is not read again.
+    suspects = pinned_compactly(documents.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi"))
+    links = _links(_final_regions(members, suspects, similarity, limits), suspects, similarity, all_pairs)
     return classed.selectExpr("doc_id", "size as n_shingles", "class_id"), links
 
 
-def _measure(members: DataFrame, shingles: int, similarity: Similarity, limits: Limits) -> DataFrame:
-    return measure(members, similarity.width, shingles, limits.block_documents // 4, limits.hot_holders)
+def _measure(members: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
+    return measure(members, similarity.width, limits.block_documents // 4, limits.hot_holders)
 
 
-def _final_regions(members: DataFrame, documents: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
-    """The members of the regions at which the recursion ends, with their ``load`` and their ``region_load``."""
+def _live_regions(members: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
+    """The members that may have a link in their region, with their ``load`` and their ``region_load``.
+
+    Two members that both only visit, at any level, meet in some other region. And a member has no link if all
+    that it shares with anyone would not be enough even with the region's smallest set.
+    """
     load = F.greatest(F.col("size") / limits.block_shingles, F.lit(1 / limits.block_documents))
-    members = pinned(members.withColumn("load", F.least(load, F.lit(1))))
-    # Two members that both only visit, at any level, meet in some other region.
+    members = pinned_compactly(members.withColumn("load", F.least(load, F.lit(1))))
     regions = (
         members.groupBy("region")
-        .agg(F.sum("load").alias("region_load"), F.count("*").alias("members"), F.bit_and("visits").alias("visits"))
+        .agg(
+            F.sum("load").alias("region_load"),
+            F.count("*").alias("members"),
+            F.bit_and("visits").alias("visits"),
+            F.min("size").alias("smallest"),
+        )
         .where("members > 1 and visits = 0")
-        .select("region", "region_load")
+        .select("region", "region_load", "smallest")
     )
-    members = members.join(broadcast_if_small(regions), "region")
+    over, under = similarity.threshold.as_integer_ratio()
+    may_link = f"shared * {under} >= (size + smallest - shared) * {over}"
+    return members.join(broadcast_if_small(regions), "region").where(may_link).drop("smallest")
+
+
+def _final_regions(members: DataFrame, documents: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
+    """The members of the regions at which the recursion ends."""
     goes_on = F.expr(f"region_load > 1 and coalesce(region_load <= {_CLEARLY_SMALLER} * parent_load, true)")
-    shingles = members.where(goes_on).agg(F.sum("size")).first()[0]
-    if not shingles:
+    if members.where(goes_on).isEmpty():
         return members
-
     parents = broadcast_if_small(members.where(goes_on).withColumn("member", F.monotonically_increasing_id()))
-    measured = _measure(documents.join(parents, "doc_id").select("member", "region", "text"), shingles, similarity, limits)
-    children = into_regions(measured.drop("size").join(parents, "member"), similarity)
-    return members.where(~goes_on).unionByName(_final_regions(children, documents, similarity, limits))
+    measured = _measure(documents.join(parents, "doc_id").select("member", "region", "text"), similarity, limits)
+    children = into_regions(measured.join(parents.drop("size", "shared"), "member"), similarity)
+    deeper = _final_regions(_live_regions(children, similarity, limits), documents, similarity, limits)
+    return members.where(~goes_on).unionByName(deeper)
 
 
 def _links(members: DataFrame, documents: DataFrame, similarity: Similarity, all_pairs: bool) -> DataFrame:
+    members = pinned_compactly(members)
     small = members.where("region_load <= 1").selectExpr("region", "doc_id", "load", "true as active")
     dense = members.where("region_load > 1").withColumn("at_home", F.expr("visits & 1 = 0"))
     if all_pairs or dense.isEmpty():
         homes = dense.selectExpr("region", "doc_id", "load", "at_home as active")
         return links_within(small.union(homes), documents, similarity, all_pairs)
 
-    centres = dense.groupBy("region").agg(F.expr("max(struct(typical, size, doc_id)).doc_id as centre"))
-    around = dense.join(broadcast_if_small(centres), "region").withColumn("active", F.expr("doc_id = centre"))
-    spokes = pinned(links_within(around, documents, similarity, all_pairs))
-    core = spokes.selectExpr("region", "explode(array(doc_id, other_id)) as doc_id", "true as in_core").distinct()
+    most_typical = F.expr("max(struct(typical, size, doc_id)).doc_id as centre")
+    dense = dense.join(broadcast_if_small(dense.groupBy("region").agg(most_typical)), "region")
+    spokes = pinned_compactly(links_around(dense, documents, similarity))
+    outside = F.expr("doc_id != centre and not other_id <=> centre")
+    dense = dense.join(broadcast_if_small(spokes), ["region", "doc_id"], "left").withColumn("outside", outside)
 
     # A pair that still matters has a member at home and a member outside the core. The lighter side is active.
-    dense = pinned(dense.join(core, ["region", "doc_id"], "left").withColumn("outside", F.isnull("in_core")))
     sides = dense.groupBy("region").agg(F.expr("sum(load * (int(outside) - int(at_home))) < 0 as few_outside"))
     rest = dense.join(broadcast_if_small(sides), "region").selectExpr(
         "region", "doc_id", "load", "if(few_outside, outside, at_home) as active"
     )
-    return spokes.union(links_within(small.union(rest), documents, similarity, all_pairs))
+    return spokes.union(links_within(pinned_compactly(small.union(rest)), documents, similarity, all_pairs))

@@ -25,23 +25,36 @@ def links_within(members: DataFrame, documents: DataFrame, similarity: Similarit
         F.expr("int(ceil(sum(if(active, load, 0)))) as active_blocks"),
         F.expr("int(ceil(sum(if(active, 0, load)))) as other_blocks"),
     )
-    placed = members.join(broadcast_if_small(blocks.where("active_blocks > 0")), "region").selectExpr(
-        "region",
-        "doc_id",
-        "int(if(active, 0, active_blocks) + pmod(xxhash64(doc_id), if(active, active_blocks, other_blocks))) as block",
-        "active_blocks + if(active, other_blocks, 0) as partners",
+    seats = (
+        members.join(broadcast_if_small(blocks.where("active_blocks > 0")), "region")
+        .withColumn("place", F.expr("pmod(xxhash64(doc_id), if(active, active_blocks, other_blocks))"))
+        .withColumn("block", F.expr("int(if(active, 0, active_blocks) + place)"))
+        .withColumn("partner", F.expr("explode(sequence(0, active_blocks + if(active, other_blocks, 0) - 1))"))
+        .selectExpr("region", "least(block, partner) low", "greatest(block, partner) high", "block", "doc_id")
     )
-    tiles = (
-        documents.join(broadcast_if_small(placed), "doc_id")
-        .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
-        .selectExpr("region", "least(block, partner) as low", "greatest(block, partner) as high", "block", "doc_id", "text")
-    )
-    return tiles.groupBy("region", "low", "high").applyInArrow(
+    return _joined_in_tiles(seats.withColumn("leads", F.lit(False)), documents, similarity, all_pairs)
+
+
+def links_around(members: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Some links of each region at a linear cost: every block is compared with itself and the region's ``centre``.
+
+    A member that reaches the centre, if only through others of its block, has the centre as its ``other_id``.
+    """
+    placed = members.withColumn("block", F.expr("int(pmod(xxhash64(doc_id), ceil(region_load)))"))
+    others = placed.where("doc_id != centre").selectExpr("region", "block", "doc_id", "false as leads")
+    seats = others.union(placed.selectExpr("region", "block", "centre", "true").distinct())
+    return _joined_in_tiles(seats.selectExpr("*", "block as low", "block as high"), documents, similarity, False)
+
+
+def _joined_in_tiles(seats: DataFrame, documents: DataFrame, similarity: Similarity, all_pairs: bool) -> DataFrame:
+    tiles = documents.join(broadcast_if_small(seats), "doc_id").groupBy("region", "low", "high")
+    return tiles.applyInArrow(
         lambda tile: _tile_links(tile, similarity, all_pairs), "region long, doc_id long, other_id long, jaccard double"
     )
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity, all_pairs: bool) -> pa.Table:
+    tile = tile.sort_by([("leads", "descending"), ("doc_id", "ascending")])
     doc_ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
     rows, columns = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     shingles, offsets = shingle_sets(tile["text"], similarity.width)
@@ -56,8 +69,8 @@ def _tile_links(tile: pa.Table, similarity: Similarity, all_pairs: bool) -> pa.T
         other_id, doc_id = np.sort([doc_ids[rows[row]], doc_ids[columns[column]]], axis=0)
         jaccard = common[row, column] / union[row, column]
     else:
-        least = _least_reachable(doc_ids, rows[row], columns[column])
-        doc_id, other_id = doc_ids[least != doc_ids], least[least != doc_ids]
+        first = doc_ids[_least_reachable(np.arange(len(tile)), rows[row], columns[column])]
+        doc_id, other_id = doc_ids[first != doc_ids], first[first != doc_ids]
         jaccard = pa.nulls(len(doc_id), pa.float64())
     region = pa.repeat(tile["region"][0], len(doc_id))
     return pa.table({"region": region, "doc_id": doc_id, "other_id": other_id, "jaccard": jaccard})
@@ -86,7 +99,6 @@ def _intersections(shingles: np.ndarray, offsets: np.ndarray, rows: np.ndarray,
 
 
 def _least_reachable(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    labels = labels.copy()
     while (labels[left] != labels[right]).any():
         np.minimum.at(labels, left, labels[right])
         np.minimum.at(labels, right, labels[left])

@@ -20,6 +20,7 @@ pivot, for all of its holders alike, so it cannot lose a link.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -48,17 +49,20 @@ _OVERLAPS = pa.schema(
     {"member": pa.int64(), "pivot": pa.int64(), "shared": pa.int64(), "size": pa.int64(), "digest": pa.binary()}
 )
 _DEALT = pa.schema([("bucket", pa.int64()), ("cells", pa.binary()), ("holders", pa.binary()), *_OVERLAPS])
+_SAMPLED = pa.schema({"cell": pa.int64(), "member": pa.int64(), "count": pa.int64()})
 
 
-def measure(members: DataFrame, width: int, shingles: int, crowd: int, hot_holders: int = HOT_HOLDERS) -> DataFrame:
+def measure(members: DataFrame, width: int, crowd: int, hot_holders: int = HOT_HOLDERS) -> DataFrame:
     """For each ``member``: the ``size`` and ``digest`` of its set, how much is ``shared``, and its ``overlaps``.
 
-    ``members`` have a unique number ``member``, a ``region`` and a ``text``, with about ``shingles`` in all.
+    ``members`` have a unique number ``member``, a ``region`` and a ``text``.
     The region of a real pivot has an odd number. Its members gathered because they have text in common, so
     what more than ``crowd`` of them hold goes to no pivot, and the rest of their text tells them apart.
     """
-    buckets = max(shingles // CELLS_PER_BUCKET, _MIN_BUCKETS)
-    hot = Shared(members.sparkSession, _hot_cells(members, width, hot_holders))
+    all_cells, hot_cells = _sampled_cells(members, width, hot_holders)
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = math.ceil(max(all_cells / CELLS_PER_BUCKET, _MIN_BUCKETS) / partitions) * partitions
+    hot = Shared(members.sparkSession, hot_cells)
 
     def deal(batches: Batches) -> Batches:
         for batch in bounded(batches, _DEALT_AT_ONCE):
@@ -66,12 +70,15 @@ def measure(members: DataFrame, width: int, shingles: int, crowd: int, hot_holde
 
     overlaps = (
         members.mapInArrow(deal, from_arrow_schema(_DEALT))
+        .withColumn("bucket", F.col("bucket").cast("int"))
+        .repartitionById(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _overlaps(bucket, crowd), from_arrow_schema(_OVERLAPS))
     )
     totals = [F.max("size").alias("size"), F.sum("shared").alias("shared")]
     return (
-        overlaps.groupBy("member", "pivot", "digest")
+        overlaps.repartition("member")
+        .groupBy("member", "pivot", "digest")
         .agg(*totals)
         .groupBy("member")
         .agg(
@@ -103,10 +110,11 @@ def into_regions(measured: DataFrame, similarity: Similarity) -> DataFrame:
         measured.where(f"(size - shared) * {under} <= size * {over}")
         .withColumn("nearest", F.array_max("overlaps"))
         .withColumn("typical", F.expr("aggregate(overlaps, shared, (rest, other) -> rest - other.shared) / size"))
-        .selectExpr("doc_id", "size", "region", "region_load", "visits", "typical", f"inline({windows})")
+        .selectExpr("doc_id", "size", "shared", "region", "region_load", "visits", "typical", f"inline({windows})")
         .selectExpr(
             "doc_id",
             "size",
+            "shared",
             "shiftleft(xxhash64(region, pivot), 1) + int(pivot is not null) as region",
             "shiftleft(visits, 1) + visiting as visits",
             "region_load as parent_load",
@@ -131,8 +139,8 @@ def _cells(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(cells), np.cumsum(np.concatenate(sizes))
 
 
-def _hot_cells(members: DataFrame, width: int, hot_holders: int) -> _HotCells:
-    """The cells that would overload a bucket, each with a holder as its pivot.
+def _sampled_cells(members: DataFrame, width: int, hot_holders: int) -> tuple[float, _HotCells]:
+    """About how many cells there are, and those that would overload a bucket, each with a holder as its pivot.
 
     Any holder makes a correct pivot, so a sample is enough: it decides where the work is done, never the result.
     """
@@ -140,19 +148,23 @@ def _hot_cells(members: DataFrame, width: int, hot_holders: int) -> _HotCells:
     def listed(batches: Batches) -> Batches:
         for batch in bounded(batches):
             cells, offsets = _cells(batch, width)
-            yield pa.record_batch({"cell": cells.view(np.int64), "member": batch["member"].take(owners(offsets))})
+            holders = batch["member"].take(owners(offsets))
+            yield _rows(_SAMPLED, cell=cells.view(np.int64), member=holders, count=np.ones(len(cells), np.int64))
+            yield _rows(_SAMPLED, count=[len(cells)])
 
     sample = members.where(F.pmod(F.xxhash64("member"), F.lit(hot_holders)) < _SAMPLED_HOLDERS)
-    hot = (
-        sample.mapInArrow(listed, "cell long, member long")
+    counted = (
+        sample.mapInArrow(listed, from_arrow_schema(_SAMPLED))
         .groupBy("cell")
-        .agg(F.count("*").alias("holders"), F.min("member").alias("pivot"))
-        .where(F.col("holders") >= _SAMPLED_HOLDERS // 2)
-        .orderBy(F.desc("holders"), "cell")
+        .agg(F.sum("count").alias("count"), F.min("member").alias("pivot"))
+        .where(F.col("count") >= _SAMPLED_HOLDERS // 2)
+        .orderBy(F.desc("count"), "cell")
         .limit(MAX_HOT_CELLS)
         .toArrow()
     )
-    return _HotCells(KeyTable.of(hot["cell"].to_numpy().view(np.uint64)), hot["pivot"].to_numpy())
+    # The first row is the one without a cell, which counts them all.
+    total, hot = sum(counted["count"][:1].to_pylist()) * hot_holders / _SAMPLED_HOLDERS, counted[1:]
+    return total, _HotCells(KeyTable.of(hot["cell"].to_numpy().view(np.uint64)), hot["pivot"].to_numpy())
 
 
 def _dealt(batch: pa.RecordBatch, width: int, buckets: int, hot: _HotCells) -> Batches:

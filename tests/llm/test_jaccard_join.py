@@ -33,7 +33,8 @@ def hard_corpus() -> list[tuple]:
     passages = [prose(10 + number, 30) for number in range(9)]
     texts += [" ".join(sorted(draw.sample(passages, draw.randint(2, 8)))) for _ in range(50)]
     texts += [edited(f"{prose(2, 80)} {prose(100 + number // 2, 20 + number // 2 * 3)}", 1) for number in range(50)]
-    texts += [prose(3, 40).upper().replace("É", "é")] * 20 + [prose(3, 40)] * 40 + ["a b", "A  b", "a b c", "x " * 9, "x " * 5]
+    texts += [prose(3, 40).upper().replace("É", "é")] * 20 + [prose(3, 40)] * 40
+    texts += ["a b", "A  b", "a b c", "x " * 9, "x " * 5]
     texts += [prose(200 + number, 60) for number in range(20)]
     draw.shuffle(texts)
     return [*ODD_ROWS, *enumerate([*passages, *texts])]
@@ -86,12 +87,13 @@ def test_every_link_between_different_sets_is_found_once(spark, similarity, limi
     assert {doc_id: row.class_id for doc_id, row in keyed(found.classes).items()} == first
 
     expected = plain_links({d: own for d, own in sets.items() if first[d] == d}, similarity.threshold)
-    assert sorted(((row.doc_id, row.other_id), row.jaccard) for row in found.pairs.collect()) == sorted(expected.items())
+    pairs = [((row.doc_id, row.other_id), row.jaccard) for row in found.pairs.collect()]
+    assert sorted(pairs) == sorted(expected.items())
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = prose(5, 12).split()
-    documents = table(spark, [(1, " ".join(words)), (2, " ".join(words[:10])), (3, " ".join(words[3:])), (4, ""), (5, "")])
+    documents = table(spark, list(enumerate(map(" ".join, [words, words[:10], words[3:], [], []]), start=1)))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert sorted(keyed(kept)) == [1, 3, 4, 5]
@@ -99,7 +101,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 def test_unrelated_documents_never_meet(spark):
     rows = [(number, f"{prose(number // 2, 200)} {number}") for number in range(100)]
-    measured = measure(table(spark, rows).selectExpr("doc_id as member", "0L as region", "text"), 5, 20_000, crowd=256)
+    measured = measure(table(spark, rows).selectExpr("doc_id as member", "0L as region", "text"), 5, crowd=256)
     root = measured.selectExpr("*", "member as doc_id", "0L as region", "1D as region_load", "0L as visits")
     regions = into_regions(root, Similarity()).groupBy("region").agg(F.sort_array(F.collect_list("doc_id")))
     assert sorted(members for _, members in regions.collect()) == [[n, n + 1] for n in range(0, 100, 2)]
