@@ -69,12 +69,15 @@ class BlockMaxIndex:
             searching = searching[(bound > 0) & (bound + _ROUNDING >= scores[searching, -1])]
             if len(searching) == 0:
                 break
-            opened = blocks[searching]
-            all_rows = np.hstack((rows[searching], opened[:, None] * self._block_size + np.arange(self._block_size)))
-            all_scores = np.hstack((scores[searching], self._block_scores(queries.rows(searching), opened)))
+            found = self._block_scores(queries.rows(searching), blocks[searching])
+            gains = found.max(axis=1) >= scores[searching, -1]
+            gaining = searching[gains]
+            opened = blocks[gaining, None] * self._block_size + np.arange(self._block_size)
+            all_rows = np.hstack((rows[gaining], opened))
+            all_scores = np.hstack((scores[gaining], found[gains]))
             best = np.lexsort((all_rows, -all_scores))[:, :count]
-            rows[searching] = np.take_along_axis(all_rows, best, axis=1)
-            scores[searching] = np.take_along_axis(all_scores, best, axis=1)
+            rows[gaining] = np.take_along_axis(all_rows, best, axis=1)
+            scores[gaining] = np.take_along_axis(all_scores, best, axis=1)
         return rows, scores
 
     def _block_scores(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.llm.arrays import KeyTable, offsets_of, owners, pack, sums, unpack
+from barmill.llm.arrays import KeyTable, offsets_of, owners, pack, ranges, run_offsets, sums, unpack
 from barmill.llm.block_max import BlockMaxIndex, Vectors
 from barmill.llm.corpus import one_per_id, spread, texts
 from barmill.llm.tasks import Batches, Shared, bounded
@@ -33,6 +33,12 @@ _BACKGROUND_IDF = 0.02
 _STEM_BYTES = (4, 6)
 # The chi-squared statistic that one degree of freedom exceeds with a chance of 0.001.
 _SIGNIFICANT = 10.83
+# A candidate term is this many times likelier in a toxic example than in another.
+_LIKELIER = 5
+_MAX_CANDIDATES = 100_000
+# Each toxic example nominates four words in all their forms. A term needs this share of its toxic holders.
+_NOMINEES = 12
+_SUPPORT = 0.05
 # Keeps the vote of an example at distance 0 finite.
 _DISTANCE_FLOOR = 0.05
 _COUNTED_AT_ONCE = 2 * 2**20
@@ -153,7 +159,32 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_words(examples: DataFrame) -> Vocabulary:
-    """The words that toxic examples hold significantly more often than others, by the G-test."""
+    """The candidates that are among the few strongest in a fair share of the toxic examples that hold them.
+
+    A group of near copies of one toxic text makes all of its rarer words look significant. The words that
+    really mark it occur in other toxic texts too, so they outrank those and leave them unchosen.
+    """
+    total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    candidates = _candidates(examples, total, toxic)
+    words = candidates["word"].to_numpy().view(np.uint64)
+    ranking = Shared(examples.sparkSession, KeyTable.of(words))
+
+    def nominate(batches: Batches) -> Batches:
+        for batch in bounded(batches):
+            hashes, offsets = _words(batch["text"])
+            rank = ranking.value.find(hashes)
+            row, rank = np.divmod(np.unique((owners(offsets) * _MAX_CANDIDATES + rank)[rank >= 0]), _MAX_CANDIDATES)
+            yield pa.record_batch({"rank": rank[ranges(0, np.diff(run_offsets(row))) < _NOMINEES]})
+
+    nominated = examples.where("toxic = 1").mapInArrow(nominate, "rank long").groupBy("rank").count()
+    ranks, nominations = (column.to_numpy() for column in nominated.toArrow().sort_by("rank").columns)
+    chosen = ranks[nominations >= _SUPPORT * candidates["toxic"].to_numpy()[ranks]][:MAX_TERMS]
+    idf = 1 + np.log((1 + total) / (1 + candidates["held"].to_numpy()[chosen]))
+    return Vocabulary(KeyTable.of(words[chosen]), np.append(_BACKGROUND_IDF, idf))
+
+
+def _candidates(examples: DataFrame, total: int, toxic: int) -> pa.Table:
+    """The words that toxic examples hold much more often than others, the most significant by the G-test first."""
 
     def count(batches: Batches) -> Batches:
         for batch in bounded(batches, _COUNTED_AT_ONCE):
@@ -163,25 +194,21 @@ def _telling_words(examples: DataFrame) -> Vocabulary:
             toxic = np.bincount(word, batch["toxic"].to_numpy()[row]).astype(np.int64)
             yield pa.record_batch({"word": words.view(np.int64), "held": np.bincount(word), "toxic": toxic})
 
-    total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-
     def fit(hits: str, tries: str) -> str:
         """The log likelihood of some hits at their own rate."""
         return " + ".join(f"coalesce(({n}) * ln(try_divide({n}, {tries})), 0)" for n in (hits, f"{tries} - ({hits})"))
 
     gain = f"{fit('toxic', 'held')} + {fit(f'{toxic} - toxic', f'{total} - held')} - ({fit(str(toxic), str(total))})"
-    telling = (
+    return (
         examples.mapInArrow(count, "word long, held long, toxic long")
         .groupBy("word")
         .agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
         .withColumn("statistic", F.expr(f"2 * ({gain})"))
-        .where(f"toxic * {total} > held * {toxic} and statistic >= {_SIGNIFICANT}")
+        .where(f"toxic * {total - toxic} > (held - toxic) * {_LIKELIER * toxic} and statistic >= {_SIGNIFICANT}")
         .orderBy(F.desc("statistic"), "word")
-        .limit(MAX_TERMS)
+        .limit(_MAX_CANDIDATES)
         .toArrow()
     )
-    idf = 1 + np.log((1 + total) / (1 + telling["held"].to_numpy()))
-    return Vocabulary(KeyTable.of(telling["word"].to_numpy().view(np.uint64)), np.append(_BACKGROUND_IDF, idf))
 
 
 def _points(examples: DataFrame, vocabulary: Vocabulary) -> pa.Table:
@@ -206,7 +233,9 @@ def _counts(of_point: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.append(of_point, 0)[points]
 
 
-def _vote(cosines: np.ndarray, examples: np.ndarray, toxic: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+def _vote(
+    cosines: np.ndarray, examples: np.ndarray, toxic: np.ndarray, neighbours: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The toxic share of the nearest examples, weighted by inverse distance, and how many of each point voted.
 
     The examples of one point tie, so those of them that vote are toxic in the point's proportion.

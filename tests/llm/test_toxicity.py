@@ -75,9 +75,18 @@ def test_the_examples_are_bounded_and_may_be_none(spark):
     assert all(row.score < 0.5 for row in score_toxicity(table(spark, ROWS[:5]), blank).collect())
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_terms(spark, model):
+    copies = [(1000 + 4 * number, f"{insulting(7, 300)} {number}") for number in range(60)]
+    labels = spark.range(2000).selectExpr("id as doc_id", "int(id % 4 = 0) as toxic")
+    swamped = fit_toxicity(table(spark, [*ROWS, *copies]), labels)
+    assert swamped.vocabulary.words.size <= model.vocabulary.words.size + 30
+    assert score_toxicity(table(spark, [(1, prose(7, 300))]), swamped).first().score < 0.5
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, data_root):
     folder = str(data_root / "sf0.1")
-    rows = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id").toPandas()
+    held_out = toxicity_scores(spark, folder).where("held_out")
+    rows = held_out.join(read_table(spark, folder, "labels"), "doc_id").toPandas()
     assert rows.predicted[rows.toxic == 1].mean() > 0.85
     assert rows.predicted[rows.toxic == 0].mean() < 0.01
     assert rows.score.mean() == pytest.approx(rows.toxic.mean(), abs=0.02)
