@@ -104,7 +104,9 @@ def append_files(
         unseen = pinned(unseen_bars(offered, raw.near(offered, before), file_order, raw.layout(before).buckets))
         outcomes = load_outcomes(lines, unseen).hint("rebalance").withColumn("loaded_at", wall_clock(run_time))
         staged = history.stage(outcomes.unionByName(history.scan([]), allowMissingColumns=True), logged)
-    if not unseen.isEmpty():
+    if unseen.isEmpty():
+        history.append_staged(staged, logged, **notes)
+    else:
         stamps = {
             "id": fresh_ids(unseen, above=raw.extent(before).highest_id),
             "ingested_at": wall_clock(run_time),
@@ -112,8 +114,7 @@ def append_files(
         }
         entry = {"folder": staged, "after_version": logged.version, "notes": notes}
         raw.append(unseen.withColumns(stamps), after=before, vetted=True, log_entry=entry)
-    history.append_staged(staged, logged, **notes)
-    return history.scan([staged])
+    return load_log(raw).scan([staged])
 
 
 def report_files(outcomes: DataFrame) -> tuple[int, int, int]:

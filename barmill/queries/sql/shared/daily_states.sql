@@ -7,9 +7,9 @@ WITH framed AS (
            sum(units) OVER week AS sum_7, sum(units * units) OVER week AS squares_7, count(*) OVER week AS n_7,
            sum(units) OVER month AS sum_30, count(*) OVER month AS n_30
     FROM (SELECT *, CAST(close_price::DECIMAL(38,4) * 10000 AS HUGEINT) AS units FROM raw_states)
-    WINDOW history AS (PARTITION BY state, symbol ORDER BY trade_date),
-           week AS (PARTITION BY state, symbol ORDER BY trade_date ROWS 6 PRECEDING),
-           month AS (PARTITION BY state, symbol ORDER BY trade_date ROWS 29 PRECEDING)
+    WINDOW history AS (PARTITION BY state, symbol ORDER BY trade_date, id),
+           week AS (PARTITION BY state, symbol ORDER BY trade_date, id ROWS 6 PRECEDING),
+           month AS (PARTITION BY state, symbol ORDER BY trade_date, id ROWS 29 PRECEDING)
 ),
 -- root is the integer square root of (2 * n * deviation in millionths) squared.
 guessed AS (

@@ -1,7 +1,7 @@
 -- The raw table as it is, as it was before February 2025, and after a weekday run.
-WITH stored AS (SELECT * EXCLUDE (id) FROM stock_prices_raw),
+WITH stored AS (SELECT * FROM stock_prices_raw),
 loadable AS (
-    SELECT date AS trade_date, ticker AS symbol, company AS company_name,
+    SELECT 0 AS id, date AS trade_date, ticker AS symbol, company AS company_name,
            TRY_CAST(open AS DECIMAL(13,2)) AS open_price, TRY_CAST(high AS DECIMAL(13,2)) AS high_price,
            TRY_CAST(low AS DECIMAL(13,2)) AS low_price, TRY_CAST(close AS DECIMAL(13,2)) AS close_price, volume
     FROM extracted

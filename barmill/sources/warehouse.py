@@ -26,8 +26,8 @@ def raw_table(spark: SparkSession, path: str) -> BucketedTable:
 def load_log(raw: Table) -> Table:
     """The table beside ``raw`` that records what every load made of every file.
 
-    A load stages its entry and names it in the commit of its bars. If it stopped right after that, the entry
-    is added here, so the log never disagrees with the table.
+    A load stages its entry and names it in the commit of its bars. Whoever opens the log next adds that
+    entry, so the two agree even if the load stopped in between.
     """
     log = Table(raw.spark, f"{raw.folder.uri}_load_log", LOAD_LOG)
     entry, head = raw.head().notes.get("log_entry"), log.head()
