@@ -1,4 +1,8 @@
-"""Training documents that hold passages of a benchmark, found through :mod:`barmill.llm.phrase_index`."""
+"""Training documents that hold passages of a benchmark, found through :mod:`barmill.llm.phrase_index`.
+
+A null or wordless text or item matches nothing, a long one is searched whole, and repeated items count once.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
+"""
 
 from __future__ import annotations
 

@@ -5,6 +5,9 @@ edit leaves most of a long paragraph recognisable. A section ends at a blank par
 whose hash begins with 0 or 1. Its ends thus depend on content and not on position, and an inserted
 paragraph changes its own section only. A letter before each hashed value keeps the levels apart, so
 two texts have the same root only if they are equal.
+
+A null text has the tree of an empty one, and a text of any length has one tree.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
 """
 
 from __future__ import annotations
@@ -44,7 +47,8 @@ def likeness(tree: Column, other: Column) -> Column:
     def dice(sides: Column) -> Column:
         return 2 * _weight(F.array_intersect(sides[0], sides[1])) / (_weight(sides[0]) + _weight(sides[1]))
 
-    leaves = (F.array_distinct(F.flatten(F.flatten(side["sections"]["paragraphs"])["leaves"])) for side in (tree, other))
+    paragraphs = (F.flatten(side["sections"]["paragraphs"]) for side in (tree, other))
+    leaves = (F.array_distinct(F.flatten(own["leaves"])) for own in paragraphs)
     return F.when(tree["root"] == other["root"], 1.0).otherwise(_let(F.array(*leaves), dice))
 
 
@@ -106,7 +110,8 @@ def _sections(paragraphs: Column) -> Column:
 
     def between(ends: Column) -> Column:
         starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-        return F.transform(F.zip_with(starts, ends, lambda start, end: F.slice(paragraphs, start + 1, end - start)), node)
+        groups = F.zip_with(starts, ends, lambda start, end: F.slice(paragraphs, start + 1, end - start))
+        return F.transform(groups, node)
 
     return _let(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), closes), between)
 

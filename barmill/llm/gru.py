@@ -161,7 +161,8 @@ class Trainer:
             self._mean += 0.1 * (gradient - self._mean)
             self._square += 0.01 * (gradient**2 - self._square)
             mean, square = self._mean / (1 - 0.9**self.updates), self._square / (1 - 0.99**self.updates)
-            self._weights -= self._rate / np.sqrt(1 + (self._age + self.updates) / 100) * mean / (np.sqrt(square) + 1e-6)
+            rate = self._rate / np.sqrt(1 + (self._age + self.updates) / 100)
+            self._weights -= rate * mean / (np.sqrt(square) + 1e-6)
 
 
 def log_likelihoods(network: Network, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -10,6 +10,9 @@ After Quickjoin (Jacox and Samet, 2008) and ClusterJoin (Das Sarma, He and Chaud
    that reach its centre within their own block are tied to that centre and need not meet each other.
 
 No link is lost at any step. A text without words has an empty set and links with nothing.
+
+A similarity of exactly the threshold links, and a text of any length is compared whole.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
 """
 
 from __future__ import annotations

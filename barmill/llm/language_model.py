@@ -7,6 +7,9 @@ how they are spelt, and divide a symbol's chance by their exact counts in the co
     P(word | history) = P(class | state) * P(symbol | class, state) * P(word | symbol)
 
 So every word has a chance, seen or not, while the network stays the same size for any corpus.
+
+A null or empty text is the end alone, and a long one is scored whole. Equally frequent words rank by hash.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
 """
 
 from __future__ import annotations
@@ -184,7 +187,8 @@ def _trained(network: gru.Network, age: int, documents: DataFrame, lexicon: Shar
             trainer.learn(np.concatenate(parts))
             tokens += sum(map(len, parts))
         if tokens:
-            yield pa.record_batch({"tokens": [tokens], "updates": [trainer.updates], "weights": [trainer.network.flat()]})
+            weights = trainer.network.flat()
+            yield pa.record_batch({"tokens": [tokens], "updates": [trainer.updates], "weights": [weights]})
 
     means = (
         documents.select("text")

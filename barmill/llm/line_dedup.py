@@ -5,6 +5,9 @@ hashes of keys are shuffled. They are range-partitioned by hash and document, so
 third of the corpus holds spreads over many tasks, and sorted by hash, document and position. Each task
 streams through its range; the first document of a key keeps its lines. The few rows at the ends of a
 range, whose key may go on in the next, are settled afterwards.
+
+A null or empty text is one empty line. A line that a document repeats counts once for it.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
 """
 
 from __future__ import annotations
@@ -53,7 +56,9 @@ def kept_text(text: Column, keep: Column) -> Column:
     return F.when(keep.isNull(), text).otherwise(F.array_join(F.transform(F.array(F.split(text, "\n")), runs)[0], "\n"))
 
 
-def drop_shared_lines(documents: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_shared_lines(
+    documents: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """The table with :func:`keep_bitmaps` applied to its texts. A document that loses every line becomes empty."""
     documents = one_per_id(documents)
     bitmaps = broadcast_if_small(_bitmaps(documents, min_length, min_documents).select("doc_id", "keep"))

@@ -3,6 +3,9 @@
 Pieces of one length are interchangeable, so the method runs on the corpus's exact histogram of lengths
 and gives patterns with repeat counts. That is one packing of the whole corpus, not one per partition,
 and its size depends on the capacity alone. Spark then deals the pieces out to the patterns' places.
+
+A null or empty text is one token, and a long one is cut. A hash orders the pieces of equal length.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
 """
 
 from __future__ import annotations

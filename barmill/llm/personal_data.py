@@ -3,6 +3,9 @@
 Patterns find the standard forms of e-mail addresses, IP addresses, cards and phone numbers. The field
 reads every line of every text, and adds what patterns miss: whatever kinds and formats its labelled
 table shows, such as national phone numbers, spelt-out addresses or names after a title.
+
+A null or empty text has no spans, and a line of any length is decoded whole. Tied paths take the lesser label.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
 """
 
 from __future__ import annotations

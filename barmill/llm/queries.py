@@ -45,7 +45,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model of the folder's labels. A fifth of them is held out, to measure it by."""
-    return fit_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(fold(5) != 0))
+    labels = read_table(spark, data_dir, "labels").where(fold(5) != 0)
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

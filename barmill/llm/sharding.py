@@ -4,6 +4,9 @@ A document descends from the root. At each level every child draws ``ln(u) / wei
 hash of the ``doc_id`` and the child's name, and the highest draw wins. A child's chance is thus its share
 of the weight, and its draw ignores its siblings: when weights change, documents move only into or out of
 the subtrees that changed, never between two that did not.
+
+No text, null, empty or long, affects a document's place. Equal draws go to the later child.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
 """
 
 from __future__ import annotations
@@ -64,7 +67,8 @@ def shard_of(doc_id: Column, tree: Sequence[Shard]) -> Column:
         nodes = {path: path[-1] if depth == 3 else place for place, path in enumerate(weights)}
         children: list[list[dict]] = [[] for _ in parents]
         for path, weight in weights.items():
-            children[parents[path[:-1]]].append({"name": "/".join(map(str, path)), "weight": weight, "node": nodes[path]})
+            child = {"name": "/".join(map(str, path)), "weight": weight, "node": nodes[path]}
+            children[parents[path[:-1]]].append(child)
         level = constant_array(children, DataType.fromDDL("array<struct<name: string, weight: double, node: int>>"))
         node, parents = _winner(doc_id, level[node]), nodes
     return node

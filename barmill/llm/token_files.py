@@ -12,6 +12,9 @@ control, data  the control bytes of all its documents, then their data bytes
 
 The Parquet table ``manifest`` lists the files. Every task attempt names its files afresh and Spark
 commits the manifest last, so what a lost executor leaves behind is never read.
+
+A null or empty text is the end id alone. Equally frequent ids are ranked by their value.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 A few words make a text toxic, and over all words its nearest examples would merely share its topic. So
 the words that tell the labels apart are terms of their own, and all others count as one background
 term with a small weight. The cosine thus sees which telling words a text has, and how densely.
+
+A null or wordless text scores lowest, and a long one is read whole. Equally near examples vote in a fixed order.
+Rows without an id, repeated ids, further columns and empty tables: see :mod:`barmill.llm`.
 """
 
 from __future__ import annotations

@@ -40,7 +40,8 @@ def plain_log_likelihood(network: gru.Network, symbols: np.ndarray) -> float:
 
 def test_lanes_and_windows_give_the_likelihood_of_whole_documents():
     draw, network = np.random.default_rng(1), random_network()
-    documents = [np.append(draw.integers(1, gru.SYMBOLS, length), gru.END) for length in (0, 100, 15, 16, 0, 70, 33, 90, 5)]
+    lengths = 0, 100, 15, 16, 0, 70, 33, 90, 5
+    documents = [np.append(draw.integers(1, gru.SYMBOLS, length), gru.END) for length in lengths]
     found = gru.log_likelihoods(network, np.concatenate(documents), np.array([len(own) for own in documents]))
     assert np.allclose(found, [plain_log_likelihood(network, own) for own in documents])
 
@@ -93,5 +94,6 @@ def test_the_model_learns_word_order(spark):
 
 def test_held_out_texts_are_likelier_than_by_unigrams(spark, sample_dir):
     held_out = language_model_scores(spark, sample_dir).where("held_out")
-    gain, better = held_out.selectExpr("sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))").first()
+    figures = "sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))"
+    gain, better = held_out.selectExpr(*figures).first()
     assert gain > 0.1 and better > 0.9

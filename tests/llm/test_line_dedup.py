@@ -34,7 +34,8 @@ def test_kept_lines_equal_a_plain_count(spark, set_setting, ranges, batch):
     set_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_setting("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     draw = random.Random(0)
-    lines = [*[HOT, f"\t{HOT.upper()} \r"] * 10, *["é" * 39, "é" * 40, "É" * 40, ""] * 3, *(prose(n, 9) for n in range(90))]
+    lines = [HOT, f"\t{HOT.upper()} \r"] * 10 + ["é" * 39, "é" * 40, "É" * 40, ""] * 3
+    lines += [prose(n, 9) for n in range(90)]
     rows = [*ODD_ROWS, *((n, "\n".join(draw.choices(lines, k=draw.randrange(12)))) for n in range(100))]
 
     documents = table(spark, rows)
@@ -44,7 +45,8 @@ def test_kept_lines_equal_a_plain_count(spark, set_setting, ranges, batch):
 
 
 def test_a_bitmap_lists_where_keeping_flips(spark):
-    rows = [(1, f"{HOT}\na\nb\n{HOT}\n{HOT}\nc"), (2, HOT), (3, f"a\n{HOT}"), (4, f"{HOT}\n" * 50_000), (5, f"{HOT}\n{HOT}")]
+    texts = [f"{HOT}\na\nb\n{HOT}\n{HOT}\nc", HOT, f"a\n{HOT}", f"{HOT}\n" * 50_000, f"{HOT}\n{HOT}"]
+    rows = list(enumerate(texts, start=1))
     bitmaps = sorted(map(tuple, keep_bitmaps(table(spark, rows)).collect()))
     assert bitmaps == [(1, 3, [0, 1, 3, 5]), (2, 1, [0, 1]), (3, 1, [1, 2]), (4, 50_000, [0, 50_000])]
 

@@ -64,7 +64,8 @@ def test_sequences_are_gapless_and_hold_every_document_whole(spark):
 
 
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_dir):
-    sequences, tokens = packed_sequences(spark, sample_dir).selectExpr("count(distinct sequence_id)", "sum(length)").first()
+    pieces = packed_sequences(spark, sample_dir)
+    sequences, tokens = pieces.selectExpr("count(distinct sequence_id)", "sum(length)").first()
     assert sequences <= 1.005 * tokens / 2048 + 1
 
 

@@ -59,8 +59,11 @@ def plain_spans(text: str) -> list[tuple]:
     return [(kind, *m.span()) for kind, (form, valid) in rules.items() for m in re.finditer(form, text) if valid(m[0])]
 
 
+FRAGMENTS = [*"a@.+- (é1", "@b.c", "0.25.", "256", "0000", "4111 1111"]
+
+
 @settings(max_examples=1500)
-@given(st.lists(st.sampled_from([*"a@.+- (é1", "@b.c", "0.25.", "256", "0000", "4111 1111"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_patterns_find_what_plain_regular_expressions_do(text):
     assert pattern_spans(text) == plain_spans(text)
 
@@ -84,7 +87,8 @@ def test_tagged_spans_are_added_to_those_of_the_patterns(spark, tagger):
         "paid by card 3782 822463 10005 and 4111 1111 1111 1111.": "paid by card [CARD] and [CARD].",
         f"{prose(1, 30_000)} lives in 12 Maple Street now": f"{prose(1, 30_000)} lives in [ADDRESS] now",
     }
-    harmless = ["Version 2.0.1 of 2024-05-17 costs $19.99", "not 999.1.2.3 or 4111 1111 1111 1112", "A Title In Capitals " * 9]
+    harmless = ["Version 2.0.1 of 2024-05-17 costs $19.99", "not 999.1.2.3 or 4111 1111 1111 1112"]
+    harmless.append("A Title In Capitals " * 9)
     rows = [*ODD_ROWS, *enumerate([*redacted, *harmless])]
     found = keyed(find_personal_data(table(spark, rows), tagger, redact=True))
     assert {d: row.text for d, row in found.items()} == {d: redacted.get(text, text) for d, text in by_id(rows).items()}
@@ -94,9 +98,11 @@ def test_tagged_spans_are_added_to_those_of_the_patterns(spark, tagger):
 def test_a_table_of_ones_own_teaches_new_kinds(spark):
     rows = [(f"{prose(n, n % 4)} badge ZX-{n:05d} {prose(-n, 3)}", n) for n in range(40)]
     labelled = [(text, [("badge", text.index("ZX"), text.index("ZX") + 8)]) for text, _ in rows]
-    odd = [(None, None), ("", []), ("no spans", None), ("broken", [(None, 0, 2), ("badge", 3, None), ("badge", 50, 60)])]
+    broken = [(None, 0, 2), ("badge", 3, None), ("badge", 50, 60)]
+    odd = [(None, None), ("", []), ("no spans", None), ("broken", broken)]
     tagger = fit_tagger(spark.createDataFrame([*labelled, *labelled, *odd], SCHEMA))
-    assert find_personal_data(table(spark, [(1, "my QA-77123 is lost")]), tagger, True).first().text == "my [BADGE] is lost"
+    redacted = find_personal_data(table(spark, [(1, "my QA-77123 is lost")]), tagger, redact=True)
+    assert redacted.first().text == "my [BADGE] is lost"
 
 
 def test_empty_tables_leave_the_patterns(spark):
@@ -107,5 +113,6 @@ def test_empty_tables_leave_the_patterns(spark):
 
 def test_ordinary_prose_is_left_alone(spark, data_root):
     report = personal_data_report(spark, str(data_root / "sf0.1"))
-    flagged, clean = report.where("n_email + n_ip + n_card + n_phone = 0").selectExpr("count_if(spans != '')", "count(*)").first()
+    unmatched = report.where("n_email + n_ip + n_card + n_phone = 0")
+    flagged, clean = unmatched.selectExpr("count_if(spans != '')", "count(*)").first()
     assert flagged <= clean / 1000

@@ -16,7 +16,8 @@ KEYS = 90_000
 
 def moves(spark, tree: list[Shard]) -> Counter:
     """How many keys go from each shard of ``TREE`` to each shard of ``tree``."""
-    pairs = spark.range(KEYS).groupBy(shard_of(F.col("id"), TREE).alias("old"), shard_of(F.col("id"), tree).alias("new"))
+    old, new = (shard_of(F.col("id"), shards) for shards in (TREE, tree))
+    pairs = spark.range(KEYS).groupBy(old.alias("old"), new.alias("new"))
     return Counter({(old, new): count for old, new, count in pairs.count().collect()})
 
 
@@ -49,7 +50,8 @@ def test_slots_are_gapless_whatever_the_partitioning_and_files_follow_them(spark
 
     write_shards(table(spark, rows), TREE, str(tmp_path / "shards"))
     slots = defaultdict(list)
-    for row in spark.read.parquet(str(tmp_path / "shards")).orderBy("_metadata.file_name", "_metadata.row_index").collect():
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    for row in written.orderBy("_metadata.file_name", "_metadata.row_index").collect():
         assert row.shard == placed[row.doc_id].shard
         slots[row.shard].append(placed[row.doc_id].slot)
     assert all(own == list(range(len(own))) for own in slots.values())
