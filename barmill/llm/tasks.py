@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Iterable, Iterator
 from typing import Generic, TypeVar
@@ -40,6 +41,14 @@ class Shared(Generic[Value]):
     def value(self) -> Value:
         held = self._broadcast.value
         if "value" not in held:
+            _release_memory()
             held["value"] = pickle.loads(held["packed"])
             del held["packed"]
         return held["value"]
+
+
+def _release_memory() -> None:
+    """Give back what earlier operators have freed. A worker would otherwise keep the peak of every allocator."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
