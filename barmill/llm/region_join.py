@@ -30,7 +30,8 @@ def links_within(members: DataFrame, documents: DataFrame, similarity: Similarit
         .withColumn("place", F.expr("pmod(xxhash64(doc_id), if(active, active_blocks, other_blocks))"))
         .withColumn("block", F.expr("int(if(active, 0, active_blocks) + place)"))
         .withColumn("partner", F.expr("explode(sequence(0, active_blocks + if(active, other_blocks, 0) - 1))"))
-        .selectExpr("region", "least(block, partner) low", "greatest(block, partner) high", "block", "doc_id")
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .selectExpr("region", "bigint(high) * active_blocks + low as tile", "low", "high", "block", "doc_id")
     )
     return _joined_in_tiles(seats.withColumn("leads", F.lit(False)), documents, similarity, all_pairs)
 
@@ -43,11 +44,19 @@ def links_around(members: DataFrame, documents: DataFrame, similarity: Similarit
     placed = members.withColumn("block", F.expr("int(pmod(xxhash64(doc_id), ceil(region_load)))"))
     others = placed.where("doc_id != centre").selectExpr("region", "block", "doc_id", "false as leads")
     seats = others.union(placed.selectExpr("region", "block", "centre", "true").distinct())
-    return _joined_in_tiles(seats.selectExpr("*", "block as low", "block as high"), documents, similarity, False)
+    diagonal = seats.selectExpr("*", "block as tile", "block as low", "block as high")
+    return _joined_in_tiles(diagonal, documents, similarity, all_pairs=False)
 
 
 def _joined_in_tiles(seats: DataFrame, documents: DataFrame, similarity: Similarity, all_pairs: bool) -> DataFrame:
-    tiles = documents.join(broadcast_if_small(seats), "doc_id").groupBy("region", "low", "high")
+    """The tiles of a region go to consecutive tasks, where hashing would give some tasks several and others none."""
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = (
+        documents.join(broadcast_if_small(seats), "doc_id")
+        .withColumn("task", F.expr(f"int(pmod(hash(region) + bigint(tile), {tasks}))"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "region", "tile")
+    )
     return tiles.applyInArrow(
         lambda tile: _tile_links(tile, similarity, all_pairs), "region long, doc_id long, other_id long, jaccard double"
     )
