@@ -103,8 +103,9 @@ def append_files(
         offered = accepted_bars(lines)
         unseen = pinned(unseen_bars(offered, raw.near(offered, before), file_order, raw.layout(before).buckets))
         outcomes = load_outcomes(lines, unseen).hint("rebalance").withColumn("loaded_at", wall_clock(run_time))
-        staged = history.stage(outcomes.unionByName(history.scan([]), allowMissingColumns=True), logged)
-    if unseen.isEmpty():
+        outcomes = outcomes.unionByName(history.scan([]), allowMissingColumns=True)
+        staged, nothing_new = side_by_side(raw.spark, lambda: history.stage(outcomes, logged), unseen.isEmpty)
+    if nothing_new:
         history.append_staged(staged, logged, **notes)
     else:
         stamps = {

@@ -60,9 +60,10 @@ class BucketedTable(Table):
         layout, laid_out = self.layout(commit), _periods(commit.folders)
         if months is not None:
             laid_out = {period: laid_out[period] for period in set(map(layout.period_of, months)) & laid_out.keys()}
-        rows = self.scan(_adopted(commit.folders))
-        if laid_out:
-            rows = self.spark.sql(self._bucketed_select(laid_out, layout.buckets)).union(rows)
+        adopted = _adopted(commit.folders)
+        rows = self.spark.sql(self._bucketed_select(laid_out, layout.buckets)) if laid_out else self.scan(adopted)
+        if laid_out and adopted:
+            rows = rows.union(self.scan(adopted))
         return rows if months is None else rows.where(f"{month_number(self.dated_by)} in ({_listed(months)})")
 
     def lookup(self, symbol: str | None = None, first: date = date.min, last: date = date.max) -> DataFrame:
@@ -79,7 +80,7 @@ class BucketedTable(Table):
         """
         symbol = self.key[0]
         own_months = F.collect_set(F.expr(month_number(self.dated_by))) if months is None else F.lit(None)
-        symbols, found = batch.agg(F.approx_count_distinct(symbol), own_months).first()
+        symbols, found = batch.agg(F.approx_count_distinct(symbol, rsd=0.2), own_months).first()
         rows = self.read(commit, found if months is None else months)
         if symbols >= self.layout(commit).buckets:
             return rows
@@ -114,9 +115,10 @@ class BucketedTable(Table):
         after, rows = after or self.head(), self._conformed(rows, checked=not vetted)
         if self._unique and not vetted:
             self._refuse_repeats(rows, self.near(rows, after))
-        layout = self._layout_with(Extent.of(rows, self.dated_by), after)
+        added = Extent.of(rows, self.dated_by)
+        layout = self._layout_with(added, after)
         if layout == self.layout(after) or not _periods(after.folders):
-            self._store(rows, after, notes, layout, replaced=set())
+            self._store(rows, after, notes, layout, replaced=set(), extent=added)
         else:
             self._store(self.read(after).union(rows), after, notes, layout)
 
@@ -137,7 +139,7 @@ class BucketedTable(Table):
         layout, fitting = self.layout(head), Layout.fitting(self.extent(head))
         crowded = {period for period, versions in _periods(head.folders).items() if len(versions) > max_folders}
         if _adopted(head.folders) or fitting.buckets != layout.buckets:
-            self._store(self.read(head), head, {}, fitting)
+            self._store(self.read(head), head, {}, fitting, extent=self.extent(head))
         elif crowded:
             self._store(self._read_periods(head, crowded), head, {}, layout, replaced=crowded)
 
@@ -174,17 +176,20 @@ class BucketedTable(Table):
         notes: dict[str, Any],
         layout: Layout,
         replaced: set[int] | None = None,
+        extent: Extent | None = None,
         validate: Validation | None = None,
         placed: bool = False,
     ) -> None:
-        """Write rows, and commit them in place of the ``replaced`` periods, by default of the whole table."""
+        """Write rows, and commit them in place of the ``replaced`` periods, by default of the whole table.
+
+        Unless their ``extent`` is known, it is measured on what was written.
+        """
         name = self.folder.new_name(after)
         self._write(rows, name, layout, placed)
-        written = self.scan([name]).select(*self.schema.names)
         if validate:
-            validate(written)
-        extent = Extent.of(written, self.dated_by)
-        folders = [f"{name}{_PERIOD}{period}" for period in sorted(set(map(layout.period_of, extent.months)))]
+            validate(self.scan([name]).select(*self.schema.names))
+        extent = extent or Extent.of(self.scan([name]), self.dated_by)
+        folders = [f"{name}/{period}" for period in self.folder.matching(f"{name}{_PERIOD}*")]
         if replaced is not None:
             months, highest_id = self.extent(after)
             others = Counter({month: months[month] for month in months if layout.period_of(month) not in replaced})
