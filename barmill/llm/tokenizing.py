@@ -126,6 +126,9 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
+            # The library's own word cache would never be hit, and a worker keeps one for every tokenizer it has had.
+            if hasattr(self._tokenizer.model, "_resize_cache"):
+                self._tokenizer.model._resize_cache(0)
         return self._tokenizer
 
 
