@@ -20,6 +20,18 @@ Value = TypeVar("Value")
 # Small enough for the arrays made from a batch to stay in the processor's cache.
 BATCH_BYTES = 2**19
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 7 * 2**19
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session says how much.
+
+    By default it is 64 MB, which every task holds several times over, outside the JVM's heap and in its worker.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
 
 def bounded(batches: Batches, max_bytes: int = BATCH_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``max_bytes`` in ``column``. A longer row is a batch of its own."""
