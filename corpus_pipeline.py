@@ -4,6 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 Odd input is treated as :mod:`barmill.llm` says: a null text counts as empty and stays null, a row without
 an id goes, rows that repeat an id become one, further columns pass through, and no rows give no rows.
+Every stage also bounds the session's Arrow batches, unless that has been set already.
 """
 
 from __future__ import annotations
@@ -16,32 +17,38 @@ from barmill.llm.decontamination import drop_contaminated
 from barmill.llm.jaccard_join import drop_near_duplicates
 from barmill.llm.line_dedup import drop_shared_lines
 from barmill.llm.queries import packing_plan, toxicity_model
+from barmill.llm.tasks import limit_transfers
 from barmill.llm.toxicity import drop_toxic
 from barmill.sources.scratch import scratch_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled examples vote toxic. Texts without words stay."""
+    limit_transfers(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the long lines that five or more documents share, and count ``n_chars`` anew. No document goes."""
+    limit_transfers(spark)
     return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near duplicates. Texts without words are in no group, and stay."""
+    limit_transfers(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    limit_transfers(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence. An empty text is its end id alone."""
+    limit_transfers(spark)
     return packing_plan(docs)
 
 
