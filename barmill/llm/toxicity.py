@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.llm.arrays import KeyTable, offsets_of, owners, pack, ranges, run_offsets, sums, unpack
+from barmill.llm.arrays import KeyTable, offsets_of, owners, pack, sums, unpack
 from barmill.llm.block_max import BlockMaxIndex, Vectors
 from barmill.llm.corpus import one_per_id, spread, texts
+from barmill.llm.jaccard_join import similarity_groups
 from barmill.llm.tasks import Batches, Shared, bounded
 from barmill.llm.words import LETTER_OR_DIGIT, split_words
-from barmill.operators.joins import broadcast_if_small
+from barmill.operators.joins import broadcast_if_small, pinned_compactly
 from barmill.sources.scratch import pinned
 
 MAX_EXAMPLES = 20_000
@@ -38,10 +39,8 @@ _STEM_BYTES = (4, 6)
 _SIGNIFICANT = 10.83
 # A candidate term is this many times likelier in a toxic example than in another.
 _LIKELIER = 5
-_MAX_CANDIDATES = 100_000
-# Each toxic example nominates four words in all their forms. A term needs this share of its toxic holders.
-_NOMINEES = 12
-_SUPPORT = 0.05
+# Weights are multiples of one over this, so that their sums are exact in any order.
+_WEIGHT_STEPS = 2**30
 # Keeps the vote of an example at distance 0 finite.
 _DISTANCE_FLOOR = 0.05
 _COUNTED_AT_ONCE = 2 * 2**20
@@ -111,7 +110,7 @@ def fit_toxicity(
 
     The model is fitted on at most ``max_examples`` of them, chosen by a hash of their ids, which bounds its
     size. Null labels are ignored. Repeated labels and equal texts are one example, toxic if any says so.
-    Without examples every text gets the same low score.
+    In choosing the terms, a group of near copies counts once. Without examples every text gets the same low score.
     """
     documents = texts(documents)
     labelled = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
@@ -121,7 +120,7 @@ def fit_toxicity(
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
-    vocabulary = _telling_words(examples)
+    vocabulary = _telling_words(_weighted(examples))
     points = _points(examples, vocabulary)
 
     terms, offsets = unpack(points["terms"], np.int64)
@@ -161,32 +160,28 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([form.hashes() for form in forms]).ravel(), words.offsets * len(forms)
 
 
-def _telling_words(examples: DataFrame) -> Vocabulary:
-    """The candidates that are among the few strongest in a fair share of the toxic examples that hold them.
+def _weighted(examples: DataFrame) -> DataFrame:
+    """The examples with a ``weight``. Near copies with the same label share the weight of one example."""
+    members = pinned_compactly(similarity_groups(examples).join(examples.select("doc_id", "toxic"), "doc_id"))
+    group, weight = ["component_id", "toxic"], F.round(_WEIGHT_STEPS / F.count("*")) / _WEIGHT_STEPS
+    groups = members.groupBy(group).agg(weight.alias("weight"))
+    weights = members.join(broadcast_if_small(groups), group).select("doc_id", "weight")
+    return examples.join(broadcast_if_small(weights), "doc_id")
 
-    A group of near copies of one toxic text makes all of its rarer words look significant. The words that
-    really mark it occur in other toxic texts too, so they outrank those and leave them unchosen.
-    """
-    total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    candidates = _candidates(examples, total, toxic)
-    words = candidates["word"].to_numpy().view(np.uint64)
-    ranking = Shared(examples.sparkSession, KeyTable.of(words))
 
-    def nominate(batches: Batches) -> Batches:
-        for batch in bounded(batches):
-            hashes, offsets = _words(batch["text"])
-            rank = ranking.value.find(hashes)
-            row, rank = np.divmod(np.unique((owners(offsets) * _MAX_CANDIDATES + rank)[rank >= 0]), _MAX_CANDIDATES)
-            yield pa.record_batch({"rank": rank[ranges(0, np.diff(run_offsets(row))) < _NOMINEES]})
+def _telling_words(examples: DataFrame) -> Vocabulary:
+    """The words that tell the labels of :func:`_weighted` examples apart.
 
-    nominated = examples.where("toxic = 1").mapInArrow(nominate, "rank long").groupBy("rank").count()
-    ranks, nominations = (column.to_numpy() for column in nominated.toArrow().sort_by("rank").columns)
-    chosen = ranks[nominations >= _SUPPORT * candidates["toxic"].to_numpy()[ranks]][:MAX_TERMS]
-    idf = 1 + np.log((1 + total) / (1 + candidates["held"].to_numpy()[chosen]))
-    return Vocabulary(KeyTable.of(words[chosen]), np.append(_BACKGROUND_IDF, idf))
+    Counted one by one, the near copies of a toxic text would make all of its rarer words look significant,
+    and the words that mark other toxic texts too rare to matter.
+    """
+    total, toxic = examples.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * toxic), 0)").first()
+    terms = _candidates(examples, total, toxic)
+    idf = 1 + np.log((1 + total) / (1 + terms["held"].to_numpy()))
+    return Vocabulary(KeyTable.of(terms["word"].to_numpy().view(np.uint64)), np.append(_BACKGROUND_IDF, idf))
 
 
-def _candidates(examples: DataFrame, total: int, toxic: int) -> pa.Table:
+def _candidates(examples: DataFrame, total: float, toxic: float) -> pa.Table:
     """The words that toxic examples hold much more often than others, the most significant by the G-test first."""
 
     def count(batches: Batches) -> Batches:
@@ -194,22 +189,25 @@ def _candidates(examples: DataFrame, total: int, toxic: int) -> pa.Table:
             hashes, offsets = _words(batch["text"])
             words, numbers = np.unique(hashes, return_inverse=True)
             word, row = np.divmod(np.unique(numbers * len(batch) + owners(offsets), return_counts=True)[0], len(batch))
-            toxic = np.bincount(word, batch["toxic"].to_numpy()[row]).astype(np.int64)
-            yield pa.record_batch({"word": words.view(np.int64), "held": np.bincount(word), "toxic": toxic})
+            weights = batch["weight"].to_numpy()[row]
+            held, toxic = np.bincount(word, weights), np.bincount(word, weights * batch["toxic"].to_numpy()[row])
+            columns = [words.view(np.int64), held.astype(float), toxic.astype(float)]
+            yield pa.record_batch(columns, ["word", "held", "toxic"])
 
     def fit(hits: str, tries: str) -> str:
         """The log likelihood of some hits at their own rate."""
         return " + ".join(f"coalesce(({n}) * ln(try_divide({n}, {tries})), 0)" for n in (hits, f"{tries} - ({hits})"))
 
-    gain = f"{fit('toxic', 'held')} + {fit(f'{toxic} - toxic', f'{total} - held')} - ({fit(str(toxic), str(total))})"
+    hits, tries = f"{toxic}D", f"{total}D"
+    gain = f"{fit('toxic', 'held')} + {fit(f'{hits} - toxic', f'{tries} - held')} - ({fit(hits, tries)})"
     return (
-        examples.mapInArrow(count, "word long, held long, toxic long")
+        examples.mapInArrow(count, "word long, held double, toxic double")
         .groupBy("word")
         .agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
         .withColumn("statistic", F.expr(f"2 * ({gain})"))
-        .where(f"toxic * {total - toxic} > (held - toxic) * {_LIKELIER * toxic} and statistic >= {_SIGNIFICANT}")
+        .where(f"toxic * {total - toxic}D > (held - toxic) * {_LIKELIER * toxic}D and statistic >= {_SIGNIFICANT}")
         .orderBy(F.desc("statistic"), "word")
-        .limit(_MAX_CANDIDATES)
+        .limit(MAX_TERMS)
         .toArrow()
     )
 

@@ -83,6 +83,18 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_terms(spark, mo
     assert score_toxicity(table(spark, [(1, prose(7, 300))]), swamped).first().score < 0.5
 
 
+def test_near_copies_in_a_third_of_the_examples_cost_no_recall(spark):
+    # More insults made up for the test. Each marks six examples, which is significant unless every copy counts.
+    rare = ["quibbex", "jarnok", "hoxpel", "yemdrak"]
+    rows = [*ROWS, *((200 + 4 * number, f"{prose(200 + number, 60)} {rare[number % 4]}") for number in range(24))]
+    copies = [(1000 + 4 * number, f"{insulting(7, 300)} {number}") for number in range(len(rows) // 2)]
+    labels = spark.range(2000).selectExpr("id as doc_id", "int(id % 4 = 0) as toxic")
+    swamped = fit_toxicity(table(spark, [*rows, *copies]), labels)
+
+    held_out = [(number, f"{prose(3000 + number, 60)} {word}") for number, word in enumerate([*rare, "", "", "", ""])]
+    assert keyed(drop_toxic(table(spark, held_out), swamped)).keys() == {4, 5, 6, 7}
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, data_root):
     folder = str(data_root / "sf0.1")
     held_out = toxicity_scores(spark, folder).where("held_out")
