@@ -45,7 +45,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "refuse a mart that would hold a failed calculation"},
     "--retry-pause": {"type": float, "default": Retry.pause_seconds, "help": "seconds before a stage's one retry"},
     "--files-per-batch": {"type": int, "help": "about how many files to load in one commit"},
-    "--max-file-bytes": {"type": int, "default": MAX_FILE_BYTES, "help": "reject a landing file that is larger"},
+    "--max-file-bytes": {"type": int, "default": MAX_FILE_BYTES, "help": "read a larger landing file in sections"},
     "--output": {"help": "write the whole result here as Parquet instead of showing its first rows"},
     "--conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting; may be repeated"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that 'list' shows"},

@@ -13,7 +13,7 @@ from barmill.schemas import PRICE
 # matching linear, also in a file that breaks off inside quotes.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_IN_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _QUOTED_CELL = rf'(?s)^"({_IN_QUOTES})"?(.*)'
 _WITH_EXPONENT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+\s*$"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
@@ -26,17 +26,17 @@ def without_mark(text: str) -> str:
 
 def first_record(text: str) -> str:
     """A text's first non-empty record, or the empty string if it has none."""
-    return f"regexp_extract({text}, r'{_RECORD}', 0)"
+    return f"regexp_extract({text}, r'{RECORD}', 0)"
 
 
 def records(text: str) -> str:
     """A text's non-empty records."""
-    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
+    return f"regexp_extract_all({text}, r'{RECORD}', 0)"
 
 
 def record_groups(text: str, size: int) -> str:
     """A text cut into texts of ``size`` non-empty records each, and a last one of the rest."""
-    return rf"regexp_extract_all({text}, r'(?:{_RECORD}[\r\n]*+){{1,{size}}}+', 0)"
+    return rf"regexp_extract_all({text}, r'(?:{RECORD}[\r\n]*+){{1,{size}}}+', 0)"
 
 
 def cells(record: str) -> str:

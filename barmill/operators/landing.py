@@ -4,6 +4,9 @@
 with any further columns that identify it. Those label every line made from the file. The texts are
 shuffled once; converting the lines and rejecting a file whole need no further shuffle. An unusually
 large file is cut into parts first, so that its lines are spread over many tasks.
+
+A file may also come as several sections, each with the header. They count the data rows that precede
+them in ``rows_before``, which is null or absent for whole files. The results are the same either way.
 """
 
 from __future__ import annotations
@@ -42,7 +45,8 @@ _MISSING = f"array_except({_REQUIRED}, header)"
 
 def header_report(files: DataFrame) -> DataFrame:
     """Per file, whether its header will do, and which names are missing or extra."""
-    return _with_header(files).selectExpr(
+    first_sections = _with_header(files).where("coalesce(rows_before, 0) = 0")
+    return first_sections.selectExpr(
         "file_name",
         f"size({_MISSING}) = 0 as header_ok",
         f"header = {_REQUIRED} as standard_order",
@@ -104,11 +108,13 @@ def faulty_rows(files: DataFrame) -> DataFrame:
 
 
 def _labels(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "csv_text"]
+    return [name for name in files.columns if name not in ("csv_text", "rows_before")]
 
 
 def _with_header(files: DataFrame) -> DataFrame:
     """The files named ``*_raw_*.csv``, with the names in their ``header``."""
+    if "rows_before" not in files.columns:
+        files = files.withColumn("rows_before", F.lit(None).cast("long"))
     named = files.where(r"file_name like r'%\_raw\_%.csv'")
     texts = named.withColumn("csv_text", F.expr(csv_cells.without_mark("csv_text")))
     first = texts.selectExpr("*", f"{csv_cells.first_record('csv_text')} as first_record")
@@ -123,9 +129,9 @@ def _parts(files: DataFrame) -> DataFrame:
     texts = f"if({is_large}, {csv_cells.record_groups('csv_text', PART_RECORDS)}, array(csv_text))"
     return (
         _with_header(files)
-        .selectExpr("*", f"{is_large} as is_large")
-        .selectExpr(*labels, "header", "is_large", f"posexplode_outer({texts}) as (part, text)")
-        .repartition(*labels, "part")
+        .selectExpr("*", f"{is_large} or rows_before is not null as is_large")
+        .selectExpr(*labels, "header", "is_large", "rows_before", f"posexplode_outer({texts}) as (part, text)")
+        .repartition(*labels, "rows_before", "part")
     )
 
 
@@ -133,7 +139,7 @@ def _bound_rows(files: DataFrame) -> DataFrame:
     """One row per data row, or per file without any, with its cells picked out by header name."""
     slots = [f"int(array_position(header, '{name}')) - 1 as {name}_slot" for name in LANDING_COLUMNS]
     header_fault = f"""
-        case when header is null then 'too large or unreadable'
+        case when header is null then 'unreadable'
              when size(header) = 0 then 'empty file'
              when size({_MISSING}) > 0 then concat('missing columns: ', array_join({_MISSING}, ', '))
         end as header_fault"""
@@ -145,9 +151,10 @@ def _bound_rows(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"{csv_cells.cells('record')} as cells")
         .selectExpr(
             *_labels(files),
+            "rows_before",
             "part",
             "is_large",
-            f"greatest(part * {PART_RECORDS}L, 1) + position as row_no",
+            f"coalesce(rows_before, 0) + greatest(part * {PART_RECORDS}L, 1) + position as row_no",
             "coalesce(header_fault, if(position is null, 'no data rows', null)) as file_fault",
             "size(cells) > width as has_surplus",
             "header",
@@ -170,9 +177,9 @@ def _vetted_by_part(files: DataFrame) -> DataFrame:
     labels = _labels(files)
     return (
         _converted_rows(files)
-        .selectExpr(*labels, "part", "is_large", "row_no", *BAR_COLUMNS, f"{fault} as fault")
-        .withColumn("reason", first_fault.over(Window.partitionBy(*labels, "part", "is_large")))
-        .drop("part", "fault")
+        .selectExpr(*labels, "rows_before", "part", "is_large", "row_no", *BAR_COLUMNS, f"{fault} as fault")
+        .withColumn("reason", first_fault.over(Window.partitionBy(*labels, "rows_before", "part", "is_large")))
+        .drop("rows_before", "part", "fault")
     )
 
 

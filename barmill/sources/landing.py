@@ -14,8 +14,10 @@ import re
 import time
 import uuid
 import zlib
+from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator, Sequence
 from fnmatch import fnmatchcase
+from itertools import chain
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -24,17 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barmill.functions.csv_cells import RECORD
 from barmill.sources.scratch import pinned
 from barmill.sources.storage import Folder, arrow_location
 from barmill.sources.versions import VersionedFolder
 
 # A file's path is relative to the landing folder, and tells namesakes apart.
 LISTING = "file_name string, path string, size bigint, arrived_at timestamp_ntz"
-# A text is one value in a task's memory, several times over. This is some 2,500 times a usual file.
+# A text is one value in a task's memory, several times over. A file beyond this size is read in sections.
 MAX_FILE_BYTES = 256 * 2**20
 
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_BATCH = 8 * 2**20
+# Python 3.10 has no possessive quantifiers. Greedy ones match the same, as a record that has begun cannot fail.
+_RECORD = re.compile(re.sub(r"(?<=[+*?])\+", "", RECORD).encode())
 
 
 class Landing(Folder):
@@ -85,24 +90,31 @@ class Landing(Folder):
         return listing.where(~F.col("path").startswith("runs/") | attempt.isin(self.published()))
 
     def texts(self, listing: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-        """The listed files with their ``csv_text``, which is null if a file is too large, gone or forbidden."""
+        """The listed files with their ``csv_text``, which is null if a file is gone or forbidden.
+
+        A file over ``max_file_bytes`` comes in several rows. Each is a section: the header and the data rows
+        that follow the first ``rows_before``. That column is null for a file that comes whole.
+        """
         uri = self.uri
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = arrow_location(uri)
             for batch in batches:
-                contents, held = [], 0
-                for end, path in enumerate(batch["path"].to_pylist(), start=1):
-                    contents.append(_content(system, f"{root}/{path}", max_file_bytes))
-                    held += len(contents[-1] or b"")
-                    if held >= _BYTES_PER_BATCH or end == len(batch):
-                        yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
-                        contents, held = [], 0
+                sections = (
+                    (row, *section)
+                    for row, path in enumerate(batch["path"].to_pylist())
+                    for section in _sections(system, f"{root}/{path}", max_file_bytes)
+                )
+                for group in _filling(sections, _BYTES_PER_BATCH, lambda section: len(section[-1] or b"")):
+                    rows, rows_before, contents = zip(*group)
+                    listed = batch.take(list(rows)).append_column("rows_before", pa.array(rows_before, pa.int64()))
+                    yield listed.append_column("content", pa.array(contents, pa.binary()))
 
         total = listing.agg(F.sum("size")).first()[0] or 0
         files = listing.drop("size").repartition(max(total // _BYTES_PER_TASK, self._cores), "path")
-        with_content = files.mapInArrow(read, StructType([*files.schema]).add("content", "binary"))
-        return with_content.selectExpr(*files.columns, "make_valid_utf8(string(content)) as csv_text")
+        schema = StructType([*files.schema]).add("rows_before", "long").add("content", "binary")
+        with_content = files.mapInArrow(read, schema)
+        return with_content.selectExpr(*files.columns, "rows_before", "make_valid_utf8(string(content)) as csv_text")
 
     def _dropped_files(self) -> DataFrame:
         uri, folders = self.uri, ["", *(f"inbox/{name}/" for name in self.matching("inbox/*"))]
@@ -156,7 +168,7 @@ class Landing(Folder):
 
 
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """``file_name``, ``path`` and ``csv_text`` of the dropped files and of every published run."""
+    """``file_name``, ``path`` and the :meth:`Landing.texts` of the dropped files and of every published run."""
     landing = Landing(spark, landing_dir)
     return landing.texts(landing.listing().drop("arrived_at"))
 
@@ -170,9 +182,53 @@ def _is_landing_file(stored_name: str) -> bool:
     return not stored_name.startswith(".") and fnmatchcase(unquote(stored_name), "*_raw_*.csv")
 
 
-def _content(system: arrow_fs.FileSystem, path: str, max_bytes: int) -> bytes | None:
+def _sections(system: arrow_fs.FileSystem, path: str, max_bytes: int) -> Iterator[tuple[int | None, bytes | None]]:
+    """A file's content, whole or in sections, each with the number of data rows before it."""
     try:
         with system.open_input_file(path) as source:
-            return source.read() if source.size() <= max_bytes else None
+            if source.size() <= max_bytes:
+                yield None, source.read()
+                return
+            section_bytes = min(max(max_bytes, 1), _BYTES_PER_BATCH)
+            records = _records(source, section_bytes)
+            header, rows_before = next(records, b""), 0
+            groups = _filling(records, section_bytes, len)
+            for group in chain([next(groups, [])], groups):
+                # After an empty line, no start of a header is taken for the file's byte-order mark.
+                yield rows_before, b"\n".join([b"", header, *group])
+                rows_before += len(group)
     except (FileNotFoundError, PermissionError):
-        return None
+        # As a section, so that it rejects any that were read before it too.
+        yield 0, None
+
+
+def _records(source: pa.NativeFile, block_bytes: int) -> Iterator[bytes]:
+    """A file's non-empty records. They are read in order, as only that tells whether a line break is in quotes."""
+    start = 0
+    while source.read(len(BOM_UTF8)) == BOM_UTF8:
+        start += len(BOM_UTF8)
+    source.seek(start)
+
+    unfinished = b""
+    while block := source.read(max(block_bytes, len(unfinished))):
+        text, unfinished = unfinished + block, b""
+        for record in _RECORD.finditer(text):
+            if record.end() < len(text):
+                yield record[0]
+            else:
+                unfinished = record[0]
+    if unfinished:
+        yield unfinished
+
+
+def _filling(items: Iterator, full_bytes: int, size: Callable[..., int]) -> Iterator[list]:
+    """Consecutive items in lists, each of which ends as soon as it has ``full_bytes``."""
+    group, held = [], 0
+    for item in items:
+        group.append(item)
+        held += size(item)
+        if held >= full_bytes:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group

@@ -36,6 +36,28 @@ def test_cells_are_those_that_pythons_csv_module_finds(spark, bodies):
     assert tuples(found, "file_name", "row_no", "cells") == expected
 
 
+def test_files_read_in_sections_give_the_same_lines_as_whole_ones(spark, landing):
+    lines = [csv_line(f"S{number}", "2024-01-02", 1) for number in range(30)]
+    two_lines = '2024-01-02,Q,"Café ""A"",\r\nand B",1,1,1,1,1'
+    texts = {
+        "sound": "\ufeff" + "\r\n\n".join([HEADER, *lines, *[two_lines] * 20]),
+        "late_faults": csv_text(*lines, "x", *lines, "y"),
+        "open_quote": csv_text(*lines, '"x', *lines),
+        "no_rows": HEADER + "\n" * 200,
+        "blank": "\n" * 200,
+    }
+    for name, text in texts.items():
+        (landing / f"{name}_raw_1.csv").write_bytes(text.encode())
+    folder = Landing(spark, str(landing))
+    listing = folder.listing().drop("arrived_at")
+    whole, sections = folder.texts(listing), folder.texts(listing, max_file_bytes=101)
+
+    found = vetted_lines(sections).collect()
+    assert sum(line.reason is None for line in found) == 50
+    assert sorted(found, key=repr) == sorted(vetted_lines(whole).collect(), key=repr)
+    assert sorted(header_report(sections).collect()) == sorted(header_report(whole).collect())
+
+
 def test_numbers_at_the_edges_of_their_types(spark):
     cases = {
         ("1e-999999999", "0.99999999999999999999999"): ("0", 0),
