@@ -61,10 +61,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pieces(documents: DataFrame) -> DataFrame:
+    pieces = cut_into_pieces(documents, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Each piece of some documents with its token ``ids``, their checksum, and its place in the training sequences."""
+    return place_pieces(_pieces(documents), SEQUENCE_LENGTH)
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of some documents goes in the training sequences, with the checksum of its ids."""
-    pieces = cut_into_pieces(documents, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_LENGTH)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return place_pieces(_pieces(documents).drop("ids"), SEQUENCE_LENGTH)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from barmill.llm.corpus import read_table
 from barmill.llm.decontamination import drop_contaminated
 from barmill.llm.jaccard_join import drop_near_duplicates
 from barmill.llm.line_dedup import drop_shared_lines
-from barmill.llm.queries import packing_plan, toxicity_model
+from barmill.llm.queries import packed_pieces, toxicity_model
 from barmill.llm.tasks import limit_transfers
 from barmill.llm.toxicity import drop_toxic
 from barmill.sources.scratch import scratch_dir
@@ -47,9 +47,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence. An empty text is its end id alone."""
+    """Every piece of every document, with its token ``ids`` and its place in a training sequence.
+
+    A sequence is the ``ids`` of one ``sequence_id`` in the order of ``offset``. An empty text is its end id alone.
+    """
     limit_transfers(spark)
-    return packing_plan(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from barmill.llm.packing import assemble_sequences
+from barmill.llm.tokenizing import tokenizer_file
 from tests.llm.samples import ODD_ROWS, by_id, keyed, prose, table
 from tests.llm.test_toxicity import ROWS, insulting
 
@@ -49,6 +53,18 @@ def test_only_the_survivors_are_packed(spark, folder):
     assert pieces[310].length < pieces[314].length / 2
 
 
+def test_the_packed_sequences_hold_every_token_of_every_document(spark, folder):
+    rows = [*PLANTED, (340, prose(340, 3000))]
+    placed = corpus_pipeline.pack_sequences(spark, table(spark, rows), folder)
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()}
+    found = {doc_id: [] for doc_id, _ in rows}
+    for piece in placed.orderBy("piece").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert found == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for doc_id, text in rows}
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_no_documents_give_no_rows(spark, folder, stage):
     assert stage(spark, table(spark, []), folder).count() == 0
