@@ -93,6 +93,20 @@ def dense_returns(vectors: pa.Table | pa.RecordBatch, fill: float = 0.0) -> tupl
     return days, matrix
 
 
+def whole_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut a task's batches, which are sorted by ``symbol``, anew so that no symbol's rows are parted."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*unfinished, batch])
+        symbols, last = rows["symbol"], batch["symbol"][-1]
+        last_begins = pc.index(pc.equal(symbols, last) if last.is_valid else symbols.is_null(), True).as_py()
+        if last_begins:
+            yield rows.slice(0, last_begins)
+        unfinished = rows.slice(last_begins).to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], symbols: int = 1024) -> Iterator[pa.RecordBatch]:
     """Cut a task's batches small enough for each to be held as a dense matrix."""
     for batch in batches:

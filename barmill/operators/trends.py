@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barmill.functions.exact import from_units, pct_change, units
 from barmill.operators.marts import LONG_FRAME, SHORT_FRAME
-from barmill.operators.series import as_series, history
+from barmill.operators.series import as_series, history, whole_histories
+from barmill.operators.tasks import task_count
 
 
 def year_range(bars: DataFrame, days: int = 364) -> DataFrame:
@@ -84,25 +86,25 @@ def trailing_returns(bars: DataFrame, months: Sequence[int] = (1, 3, 12)) -> Dat
 def exponential_averages(bars: DataFrame, spans: Sequence[int] = (SHORT_FRAME, LONG_FRAME)) -> DataFrame:
     """``ema_<span>`` for every bar: weight 2 / (span + 1) on the close, starting from the first close.
 
-    Each value depends on the one before, which no window frame expresses, so whole
-    histories go through pandas' recurrence, a batch of symbols at a time.
+    Each value depends on the one before, which no window frame expresses, so the sorted bars
+    stream through pandas' recurrence. A worker holds one batch of bars and one unfinished history.
     """
     names = [f"ema_{span}" for span in spans]
 
-    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in names)}>>")
-    def smooth(histories: pa.Array) -> pa.Array:
-        closes = pd.Series(histories.flatten().to_numpy())
-        by_symbol = closes.groupby(histories.value_parent_indices().to_numpy())
-        averages = [by_symbol.ewm(span=span, adjust=False).mean().to_numpy() for span in spans]
-        offsets = pc.subtract(histories.offsets, histories.offsets[0])
-        return type(histories).from_arrays(offsets, pa.StructArray.from_arrays(averages, names))
-
-    return (
-        as_series(bars, "close_price")
-        .withColumn("averages", smooth(F.expr("cast(series.close_price as array<double>)")))
-        .selectExpr("symbol", "inline(arrays_zip(series, averages))")
-        .selectExpr("symbol", "series.*", "averages.*")
-    )
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_histories(batches):
+            symbol_no = pc.dictionary_encode(rows["symbol"].combine_chunks(), null_encoding="encode").indices
+            by_symbol = pd.Series(rows["close"].to_numpy()).groupby(symbol_no.to_numpy())
+            smoothed = rows.drop_columns("close")
+            for name, span in zip(names, spans):
+                averages = by_symbol.ewm(span=span, adjust=False).mean().to_numpy()
+                smoothed = smoothed.append_column(name, pa.array(averages))
+            yield from smoothed.to_batches()
+
+    closes = bars.select("symbol", "trade_date", "close_price")
+    schema = StructType([*closes.schema.toNullable(), *(StructField(name, DoubleType()) for name in names)])
+    ordered = closes.repartition(task_count(closes), "symbol").sortWithinPartitions(*closes.columns)
+    return ordered.selectExpr("*", "double(close_price) as close").mapInArrow(smooth, schema)
 
 
 def bull_bear_phases(bars: DataFrame, percent: int = 20) -> DataFrame:
