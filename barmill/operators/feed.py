@@ -14,6 +14,7 @@ from barmill.functions.vendor import CENT_TOLERANCE, is_finite
 from barmill.operators.joins import broadcast_if_small, within_reach
 from barmill.operators.keys import last_per_key
 from barmill.operators.quality import measure, names_that_hold
+from barmill.operators.tasks import grouped_in_tasks, task_count
 from barmill.schemas import BAR_KEY, COMPANY_LENGTH, SYMBOL_LENGTH, VENDOR_PRICE_COLUMNS
 
 QUOTE_KEY = ["ticker", "trade_date"]
@@ -92,19 +93,24 @@ def refused_quotes(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def repeated_quotes(quotes: DataFrame) -> DataFrame:
-    """Ticker-days with several rows, and how many distinct quotes and finite closes those are."""
+    """Ticker-days with several rows, and how many distinct quotes and finite closes those are.
+
+    Rows meet by quote, then by close, then by day. So no task holds more than its share of them,
+    even if one day has most of the quotes, or most of the closes.
+    """
+    tasks, close_key = task_count(quotes), [*QUOTE_KEY, "close"]
+    close = F.when(is_finite("close_px"), F.col("close_px")).alias("close")
+    rows = with_trade_date(quotes).select(*QUOTE_KEY, close, "quote_id")
     # A quote has one close, so counts per close add up without seeing any quote twice.
-    per_close = (
-        with_trade_date(quotes)
-        .groupBy(*QUOTE_KEY, F.when(is_finite("close_px"), F.col("close_px")).alias("close"))
-        .agg(F.expr("count(*) as deliveries"), F.expr("count(distinct quote_id) as quotes"))
+    per_close = grouped_in_tasks(rows, tasks, close_key, dealt_by=["quote_id"]).agg(
+        F.expr("count(*) as row_count"), F.expr("count(distinct quote_id) as quote_count")
     )
-    per_day = per_close.groupBy(*QUOTE_KEY).agg(
-        F.expr("sum(deliveries) as row_count"),
-        F.expr("sum(quotes) as quote_count"),
-        F.expr("count(close) as close_count"),
+    totals = [F.sum(name).alias(name) for name in ("row_count", "quote_count")]
+    parts = grouped_in_tasks(per_close, tasks, QUOTE_KEY, dealt_by=close_key).agg(
+        *totals, F.expr("count(distinct close) as close_count")
     )
-    return per_day.where("row_count > 1")
+    per_day = parts.repartition(tasks, *QUOTE_KEY).groupBy(*QUOTE_KEY)
+    return per_day.agg(*totals, F.expr("sum(close_count) as close_count")).where("row_count > 1")
 
 
 def reconcile(quotes: DataFrame, bars: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 400_000
 MAX_TASKS = 100_000
@@ -18,3 +19,9 @@ def task_count(rows: DataFrame) -> int:
     """Enough tasks for each to get about ``ROWS_PER_TASK`` of the rows, which are counted, and one for every core."""
     wanted = min(math.ceil(rows.count() / ROWS_PER_TASK), MAX_TASKS)
     return max(wanted, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def grouped_in_tasks(rows: DataFrame, tasks: int, key: list[str], dealt_by: list[str]) -> GroupedData:
+    """Deal rows out by some columns, and group each task's own by ``key``. A large group is thus cut into parts."""
+    numbered = rows.withColumn("task_no", F.pmod(F.hash(*dealt_by), F.lit(tasks)))
+    return numbered.repartitionById(tasks, "task_no").groupBy("task_no", *key)
