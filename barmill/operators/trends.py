@@ -31,7 +31,7 @@ def year_range(bars: DataFrame, days: int = 364) -> DataFrame:
     def extremes(part: str, close: str, frame: WindowSpec) -> dict[str, Column]:
         return {f"{part}_{f}": F.expr(f"{f}({close})").over(frame) for f in ("max", "min", "count")}
 
-    placed = bars.repartition("symbol").selectExpr(
+    placed = bars.repartition(task_count(bars), "symbol").selectExpr(
         "symbol",
         "trade_date",
         "close_price",

@@ -9,7 +9,8 @@ import pytest
 
 from barmill.operators import tasks
 from barmill.operators.feed import repeated_quotes
-from tests.rows import frame, quote, tuples
+from barmill.operators.trends import year_range
+from tests.rows import bars_frame, frame, quote, series, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -33,3 +34,9 @@ def test_a_day_that_is_spread_over_tasks_counts_each_quote_and_close_once(spark)
     unlabelled, single = quote(300, None, None, 2.0, "2025-03-04"), quote(301, "ONCE", "2025-03-03", 2.0, "2025-03-04")
     quotes = frame(spark, "vendor_quotes", [*polls, *polls, unlabelled, unlabelled, single])
     assert tuples(repeated_quotes(quotes)) == [(None, None, 2, 1, 1), ("POLLED", date(2025, 3, 3), 600, 300, 2)]
+
+
+@pytest.mark.parametrize("symbols", [200, 800])
+def test_year_ranges_are_found_in_tasks_of_a_fixed_size(spark, symbols):
+    bars = bars_frame(spark, *(series(f"S{n}", [1, 3, 2]) for n in range(symbols)))
+    assert most_rows_in_a_task(year_range(bars)) < 200
