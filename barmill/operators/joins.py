@@ -41,18 +41,23 @@ def within_reach(stored: DataFrame, batch: DataFrame, symbol: str, buckets: int
     return stored.join(spans.hint("shuffle_hash"), reached, "left_semi")
 
 
-def unstored_days(batch: DataFrame, stored: DataFrame, symbol: str, buckets: int | None = None) -> DataFrame:
-    """Each pair of ``symbol`` column and ``trade_date`` that a batch has and the stored bars lack.
+def unstored_day_sets(batch: DataFrame, stored: DataFrame, symbol: str, buckets: int | None = None) -> DataFrame:
+    """For each value of a batch's ``symbol`` column, ``new_days``: the dates that it has and the stored bars lack.
 
     The two sides meet as one set of days per symbol. The calendar bounds such a set, however often
     a day is offered, and it takes four bytes a day to shuffle.
     """
     offered = into_buckets(batch.groupBy(symbol).agg(F.collect_set("trade_date").alias("offered")), symbol, buckets)
     known = stored.groupBy(symbol).agg(F.collect_set("trade_date").alias("known"))
-    missing = "explode(array_except(offered, coalesce(known, array()))) as trade_date"
+    missing = "array_except(offered, coalesce(known, array())) as new_days"
     return offered.join(known.hint("merge"), symbol, "left").selectExpr(symbol, missing)
 
 
+def unstored_days(batch: DataFrame, stored: DataFrame, symbol: str, buckets: int | None = None) -> DataFrame:
+    """:func:`unstored_day_sets` as pairs of ``symbol`` column and ``trade_date``."""
+    return unstored_day_sets(batch, stored, symbol, buckets).selectExpr(symbol, "explode(new_days) as trade_date")
+
+
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """The checkpointed rows, and their bytes in memory as taken in the same pass."""
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *(_bytes(f"`{f.name}`", f.dataType) for f in rows.schema)])

@@ -72,14 +72,21 @@ def vetted_lines(files: DataFrame) -> DataFrame:
 
     The reason is null in a sound file. A file without data rows gives one line of nulls.
     """
-    return _vetted_whole(_vetted_by_part(files), _labels(files))
+    labels = _labels(files)
+    part = Window.partitionBy(*labels, "first_row", "is_large")
+    first_fault = F.expr("min_by(reason, if(reason is null, null, coalesce(row_no, 0)))").over(part)
+    lines = _judged_lines(files).withColumn("reason", first_fault).drop("first_row")
+    return _vetted_whole(lines.drop("is_large"), lines.where("is_large"), labels)
 
 
 @contextmanager
 def cached_lines(files: DataFrame) -> Iterator[DataFrame]:
-    """:func:`vetted_lines` for a block that uses them more than once. The files are read only once."""
-    with cached(_vetted_by_part(files)) as lines:
-        yield _vetted_whole(lines, _labels(files))
+    """:func:`vetted_lines` for a block that uses them more than once. The files are read only once.
+
+    The faults of all files are looked up in the cache, so the lines need no sort.
+    """
+    with cached(_judged_lines(files).drop("first_row", "is_large")) as lines:
+        yield _vetted_whole(lines, lines, _labels(files))
 
 
 def file_labels(lines: DataFrame) -> list[str]:
@@ -131,7 +138,8 @@ def _parts(files: DataFrame) -> DataFrame:
         _with_header(files)
         .selectExpr("*", f"{is_large} or rows_before is not null as is_large")
         .selectExpr(*labels, "header", "is_large", "rows_before", f"posexplode_outer({texts}) as (part, text)")
-        .repartition(*labels, "rows_before", "part")
+        .selectExpr("*", f"coalesce(rows_before, 0) + greatest(part * {PART_RECORDS}L, 1) as first_row")
+        .repartition(*labels, "first_row")
     )
 
 
@@ -151,10 +159,9 @@ def _bound_rows(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"{csv_cells.cells('record')} as cells")
         .selectExpr(
             *_labels(files),
-            "rows_before",
-            "part",
+            "first_row",
             "is_large",
-            f"coalesce(rows_before, 0) + greatest(part * {PART_RECORDS}L, 1) + position as row_no",
+            "first_row + position as row_no",
             "coalesce(header_fault, if(position is null, 'no data rows', null)) as file_fault",
             "size(cells) > width as has_surplus",
             "header",
@@ -170,24 +177,18 @@ def _converted_rows(files: DataFrame) -> DataFrame:
     return conform_to_raw(_bound_rows(files)).selectExpr("*", faults)
 
 
-def _vetted_by_part(files: DataFrame) -> DataFrame:
-    """The converted lines, with the first fault of their own part as ``reason``."""
-    fault = "coalesce(file_fault, concat('row ', row_no, ': ', nullif(faults, '')))"
-    first_fault = F.expr("min_by(fault, if(fault is null, null, coalesce(row_no, 0)))")
-    labels = _labels(files)
-    return (
-        _converted_rows(files)
-        .selectExpr(*labels, "rows_before", "part", "is_large", "row_no", *BAR_COLUMNS, f"{fault} as fault")
-        .withColumn("reason", first_fault.over(Window.partitionBy(*labels, "rows_before", "part", "is_large")))
-        .drop("rows_before", "part", "fault")
-    )
+def _judged_lines(files: DataFrame) -> DataFrame:
+    """The converted lines, each with its own fault as ``reason``."""
+    reason = "coalesce(file_fault, concat('row ', row_no, ': ', nullif(faults, ''))) as reason"
+    return _converted_rows(files).selectExpr(*_labels(files), "first_row", "is_large", "row_no", *BAR_COLUMNS, reason)
 
 
-def _vetted_whole(lines: DataFrame, labels: list[str]) -> DataFrame:
-    """Extend the first fault of each large file to all of its parts."""
-    faulty_parts = lines.where("is_large and reason is not null")
-    faults = faulty_parts.groupBy(*labels).agg(F.expr("min_by(reason, coalesce(row_no, 0)) as first_fault"))
-    if not faults.isEmpty():
-        lines = lines.join(broadcast_if_small(faults), labels, "left")
-        lines = lines.withColumn("reason", F.coalesce("first_fault", "reason"))
-    return lines.drop("is_large", "first_fault")
+def _vetted_whole(lines: DataFrame, examined: DataFrame, labels: list[str]) -> DataFrame:
+    """Extend a file's first fault among the ``examined`` lines to all of its ``lines``."""
+    file = F.struct(*labels)
+    faulty = examined.where("reason is not null").groupBy(file.alias("faulty_file"))
+    faults = faulty.agg(F.expr("min_by(reason, coalesce(row_no, 0)) as first_fault"))
+    if faults.isEmpty():
+        return lines
+    judged = lines.join(broadcast_if_small(faults), file == F.col("faulty_file"), "left")
+    return judged.withColumn("reason", F.coalesce("first_fault", "reason")).drop("faulty_file", "first_fault")

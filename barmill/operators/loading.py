@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.joins import broadcast_if_small, unstored_days
+from barmill.operators.joins import broadcast_if_small, unstored_day_sets
 from barmill.operators.keys import first_per_key
 from barmill.operators.landing import file_labels, file_verdicts
 from barmill.schemas import BAR_COLUMNS, BAR_KEY
@@ -22,10 +22,13 @@ def unseen_bars(
     """The bars to append. The first write wins: a stored bar, then the first file, then its first line.
 
     Most lines repeat stored days. The new days are therefore found first, from keys alone and bucket by
-    bucket. While they fit a broadcast, Catalyst drops the other lines before it reduces the rivals.
+    bucket, and the other lines are dropped before the rivals are reduced. While one set of new days per
+    symbol fits a broadcast, those lines are not even shuffled.
     """
-    new_days = broadcast_if_small(unstored_days(offered, stored, "symbol", buckets))
-    return first_per_key(offered, BAR_KEY, [*file_order, "row_no"]).join(new_days, BAR_KEY, "left_semi")
+    day_sets = unstored_day_sets(offered, stored, "symbol", buckets).withColumnRenamed("symbol", "new_symbol")
+    is_new = F.expr("symbol = new_symbol and array_contains(new_days, trade_date)")
+    rivals = offered.join(broadcast_if_small(day_sets), is_new, "left_semi")
+    return first_per_key(rivals, BAR_KEY, [*file_order, "row_no"])
 
 
 def load_outcomes(lines: DataFrame, unseen: DataFrame) -> DataFrame:
