@@ -30,8 +30,9 @@ def first_record(text: str) -> str:
 
 
 def records(text: str) -> str:
-    """A text's non-empty records."""
-    return f"regexp_extract_all({text}, r'{RECORD}', 0)"
+    """A text's non-empty records. Without quotes or carriage returns, they are simply its lines."""
+    needs_matching = rf"""contains({text}, '"') or contains({text}, '\r')"""
+    return rf"if({needs_matching}, regexp_extract_all({text}, r'{RECORD}', 0), array_remove(split({text}, '\n'), ''))"
 
 
 def record_groups(text: str, size: int) -> str:
@@ -74,7 +75,8 @@ def as_volume(cell: str) -> str:
     number = _vanishing_as_zero(cell)
     # Decimals beyond the cast's scale are dropped first, lest a run of nines round up.
     shortened = rf"if(length({cell}) > 19, regexp_replace({number}, r'(\.\d{{19}})\d+\s*$', '$1'), {number})"
-    return f"try_cast(try_cast({shortened} as decimal(38,19)) as bigint)"
+    whole_part = f"try_cast(try_cast({shortened} as decimal(38,19)) as bigint)"
+    return rf"if({cell} rlike r'^\d{{1,18}}\z', try_cast({cell} as bigint), {whole_part})"
 
 
 def _vanishing_as_zero(cell: str) -> str:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from barmill.functions import csv_cells
 from barmill.operators.landing import cached_lines, vetted_lines
 from barmill.operators.loading import unseen_bars
 from tests.comparing import assert_same_rows
 from tests.executed import executed_nodes
-from tests.rows import bars_frame, csv_line, csv_text, frame, series, tuples
+from tests.rows import RUN_TIME, bars_frame, csv_line, csv_text, frame, series, tuples
 
 
 def test_stored_days_are_dropped_before_any_line_is_sorted_or_shuffled(spark, capsys):
@@ -28,3 +29,15 @@ def test_cached_lines_get_their_files_first_fault_without_a_sort(spark):
     assert not any(node.startswith("Window") for node in nodes)
     assert found["reason"].to_pylist().count("row 2: close") == 3
     assert_same_rows(found, vetted_lines(files))
+
+
+def test_a_text_without_quotes_is_cut_without_the_record_pattern(spark, monkeypatch):
+    monkeypatch.setattr(csv_cells, "RECORD", "matches nothing")
+    files = frame(spark, "landing_files", [("A_raw_1.csv", RUN_TIME, "\na,b\n\n,\n \nc")])
+    assert files.selectExpr(csv_cells.records("csv_text")).first()[0] == ["a,b", ",", " ", "c"]
+
+
+def test_plain_and_other_volumes_are_read_alike(spark):
+    volumes = {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "1" * 19: int("1" * 19), "7.9": 7, "-7": -7, "": None}
+    cells = spark.createDataFrame([(cell,) for cell in volumes], "cell string")
+    assert dict(tuples(cells, "cell", csv_cells.as_volume("cell"))) == volumes
